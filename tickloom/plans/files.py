@@ -1,4 +1,4 @@
-"""Bars as CSV files. The ``bar_files`` table is an archived folder, restored before it is read."""
+"""Bars as CSV files. The ``bar_files`` table is an archived folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,35 +13,32 @@ from tickloom.sources.inputs import load, load_timeframes
 from tickloom.workspace import new_folder
 
 
-def restored_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the archived files."""
-    folder = new_folder(spark, "bar-files")
-    archive.restore(load(spark, data_dir, "bar_files"), folder)
-    return folder
+def _restored(spark: SparkSession, data_dir: str) -> str:
+    return archive.restore(load(spark, data_dir, "bar_files"))
 
 
 def csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar line of the batch and live files as a typed row; unreadable lines are set aside."""
-    folder, quarantine = restored_folder(spark, data_dir), new_folder(spark, "unreadable-lines")
+    folder, quarantine = _restored(spark, data_dir), new_folder(spark, "unreadable-lines")
     bars = read_csv_folder(spark, folder, quarantine, load_timeframes(spark, data_dir))
     return archive.with_archived_numbers(bars, load(spark, data_dir, "bar_files"))
 
 
 def csv_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files loaded into one bar table, with one price unit and no repeated bars."""
-    folder, target = restored_folder(spark, data_dir), new_folder(spark, "import")
+    folder, target = _restored(spark, data_dir), new_folder(spark, "import")
     return import_csv_history(spark, folder, target, load_timeframes(spark, data_dir)).read()
 
 
 def restart_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that restarts of the live job wrote more than once."""
-    folder, timeframes = restored_folder(spark, data_dir), load_timeframes(spark, data_dir)
-    return repeated_lines(bar_csv.read_bar_files(spark, folder, timeframes, [bar_csv.LIVE]).bars)
+    lines, timeframes = load(spark, data_dir, "bar_files"), load_timeframes(spark, data_dir)
+    return repeated_lines(bar_csv.parse_lines(lines, timeframes, [bar_csv.LIVE]).bars)
 
 
 def candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the batch files hold after the candle responses have been merged into them."""
-    folder, timeframes = restored_folder(spark, data_dir), load_timeframes(spark, data_dir)
+    folder, timeframes = _restored(spark, data_dir), load_timeframes(spark, data_dir)
     refresh_csv_history(load(spark, data_dir, "candle_responses"), folder, timeframes)
     refreshed = bar_csv.read_bar_files(spark, folder, timeframes, [bar_csv.BATCH])
     return refreshed.bars.select(*BAR_KEY, *bar_csv.VALUES)

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.series import Series, total
 from tickloom.sources.text_files import write_named_files
+from tickloom.workspace import new_folder
 
 
-def restore(archive: DataFrame, folder: str) -> None:
-    """Write the archived files into ``folder``, every row as exactly one line."""
+def restore(archive: DataFrame) -> str:
+    """Write the archived files into a new shared folder, every row as exactly one line, and return it."""
+    folder = new_folder(archive.sparkSession, "restored-files")
     one_line = F.replace(F.col("line_text"), F.lit("\n"), F.lit("\r"))
     write_named_files(archive.withColumn("line_text", one_line), folder, ["line_no"])
+    return folder
 
 
 def with_archived_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame:

@@ -76,23 +76,31 @@ def read_bar_files(
     zone: str = MARKET.zone,
     recursive: bool = False,
 ) -> BarFiles:
-    """Read the files of ``layouts`` and ignore all others. Headers and blank lines are skipped.
+    """Read the files of ``layouts`` in ``folder`` as :func:`parse_lines` does; no other file is opened."""
+    endings = (f"{layout.spell(frame)}{EXTENSION}" for layout in layouts for frame in timeframes)
+    lines = read_numbered_lines(spark, folder, "*{" + ",".join(endings) + "}", recursive)
+    return parse_lines(lines, timeframes, layouts, zone)
 
-    A value that is empty or junk is null. ``time_text`` is the time as the file spells it.
+
+def parse_lines(
+    lines: DataFrame,
+    timeframes: Sequence[Timeframe] = TIMEFRAMES,
+    layouts: Sequence[Layout] = (LIVE, BATCH),
+    zone: str = MARKET.zone,
+) -> BarFiles:
+    """Type the rows of ``file_name``, ``line_no`` and ``line_text`` whose file is of one of ``layouts``.
+
+    Headers and blank lines are skipped, and a value that is empty or junk is null. ``time_text``
+    is the time as the file spells it.
     """
-    kinds = [(layout, frame) for layout in layouts for frame in timeframes]
-    pattern = "{" + ",".join(f"{layout.prefix}*{layout.suffix(frame)}" for layout, frame in kinds) + "}"
+    series = F.coalesce(*(_series_named(layout, frame) for layout in layouts for frame in timeframes))
     fields = F.col("fields")
     has_all_fields = F.array_size(fields).isin(1 + len(OHLCV), 1 + len(VALUES))
     lines = (
-        read_numbered_lines(spark, folder, pattern, recursive)
-        .withColumn("fields", F.split("line_text", ","))
+        with_computed(lines, series=series, fields=F.split("line_text", ","))
+        .where(F.col("series").isNotNull())
         .withColumn("time_text", strip(F.get(fields, 0)))
-    )
-    lines = with_computed(
-        lines,
-        series=F.coalesce(*(_series_named(layout, frame) for layout, frame in kinds)),
-        bar_ts=F.when(has_all_fields, clock.parse_wall_time(F.col("time_text"), zone)),
+        .transform(with_computed, bar_ts=F.when(has_all_fields, clock.parse_wall_time(F.col("time_text"), zone)))
     )
     values = [parse_number(F.get(fields, index)).alias(name) for index, name in enumerate(VALUES, 1)]
     is_bar = F.col("bar_ts").isNotNull()
