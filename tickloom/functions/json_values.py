@@ -1,93 +1,90 @@
-"""Loosely typed JSON, held as variants so that the number 0 and the text "0" stay apart."""
+"""Loosely typed JSON, read so that the number 0 and the text "0" stay apart.
 
-from collections.abc import Iterable
+Asked for a string, ``from_json`` accepts any value and gives its text, but forgets its type. So
+before parsing, a space is put after every quotation mark. Outside strings that changes nothing;
+inside, it starts each string with a space, which no other value's text does. A *value* in this
+module is such marked text, null for a JSON null or a missing field. Variants would keep the types
+too, at twice the cost.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from tickloom.functions.numbers import parse_number
+from tickloom.functions.columns import with_computed
 
-_END_MARK = "end of document"
+_MARK = " "
+_END = "end"
+_ZERO_OR_EMPTY = r"^(-?[0.]+([eE].*)?|\[\s*\]|\{\s*\})$"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# How false, zero and the empty containers read once cast to text.
-_EMPTY_SPELLINGS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
-# Whole numbers too long for a bigint are parsed as decimals without a fraction.
-_LONG_INTEGER_TYPE = r"^DECIMAL\((19|[23]\d),0\)"
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a way that has each evaluated once per row.
+def with_values(rows: DataFrame, text: str) -> DataFrame:
+    """Add the ``kind`` of the JSON in the column ``text``, and the ``values`` at its top.
 
-    A filter on a projected column is pushed below the projection with its own copy of the
-    expression. It cannot pass a generator, so the columns are emitted by a one-row generator.
+    An ``array`` has its elements as values, and an ``object`` itself. Anything else, also a
+    document followed by more text, is of kind ``other`` and has none.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.withColumn("_values", values).select(*rows.columns, F.inline(F.array("_values")))
-
+    without_escaped_quotes = _replace(_replace(F.col(text), "\\\\", "\\u005c"), '\\"', "\\u0022")
+    marked = F.ltrim(_replace(without_escaped_quotes, '"', f'"{_MARK}'), F.lit(" \t\r\n"))
+    document, frame = F.col("_document"), F.col("_frame")
+    as_array = F.when(is_object(document), F.concat(F.lit("["), document, F.lit("]"))).when(
+        is_array(document), document
+    )
+    # Spark stops reading after one value, so the text must be followed by an end that it cannot hold.
+    framed = F.concat(F.lit("["), as_array, F.lit(f',["{_END}"]]'))
+    parsed = with_computed(
+        rows.withColumn("_document", marked), _frame=F.from_json(framed, "array<array<string>>", _STRICT)
+    )
+    values = F.get(frame, 0)
+    is_whole = F.get(frame, 1) == F.lit([_END])
+    kind = F.when(is_whole & is_array(document), "array").when(is_whole & (F.array_size(values) == 1), "object")
+    return parsed.withColumns(
+        {"kind": kind.otherwise("other"), "values": F.when(kind.isNotNull(), values).otherwise(F.array())}
+    ).drop("_document", "_frame")
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Parse the column ``text`` into the variant ``name``, null unless all of it is one JSON value.
 
-    Spark stops reading after the first value, so the text is parsed inside an array that has to
-    end on a known mark. The session is told to keep the last of an object's repeated keys;
-    by default it would discard the whole document.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]'))
-    frame = F.col("_frame")
-    is_whole = (F.array_size(frame) == 2) & (as_text(F.get(frame, 1)) == _END_MARK)
-    parsed = rows.withColumn("_frame", as_array(F.try_parse_json(framed)))
-    return with_computed(parsed, **{name: F.when(is_whole, F.get(frame, 0))}).drop("_frame")
+def is_object(value: Column) -> Column:
+    """Whether the value is a JSON object."""
+    return value.startswith("{")
 
 
-def as_array(value: Column) -> Column:
-    """The elements of an array; null for any other value."""
-    return value.try_cast("array<variant>")
+def is_array(value: Column) -> Column:
+    """Whether the value is a JSON array."""
+    return value.startswith("[")
 
 
-def _object_type(fields: Iterable[str]) -> StructType:
-    return StructType([StructField(field, VariantType()) for field in fields])
+def fields_of(value: Column, names: Sequence[str]) -> Column:
+    """A struct of the values of an object's named fields; null for any other value."""
 
+    def struct_type(mark: str) -> str:
+        return "struct<" + ", ".join(f"`{mark}{name}`: string" for name in names) + ">"
 
-def as_object(value: Column, fields: Iterable[str]) -> Column:
-    """A struct of the named fields of an object, found in one pass; null for any other value."""
-    return value.try_cast(_object_type(fields))
+    return F.from_json(F.when(is_object(value), value), struct_type(_MARK)).cast(struct_type(""))
 
 
-def as_objects(value: Column, fields: Iterable[str]) -> Column:
-    """:func:`as_object` for each element of an array; null for any other value."""
-    return value.try_cast(ArrayType(_object_type(fields)))
+def as_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def as_text(value: Column) -> Column:
-    """Any value as text; null if it is missing or a JSON null."""
-    return value.try_cast("string")
-
-
-def is_string(value: Column) -> Column:
-    """Whether the value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def as_string(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return F.when(is_string(value), as_text(value))
+    """The text of a JSON string, or any other value as JSON writes it."""
+    return F.coalesce(as_string(value), value)
 
 
 def as_identifier(value: Column) -> Column:
     """A string as it is, or an integer's digits; null for any other value."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin("STRING", "BIGINT") | kind.rlike(_LONG_INTEGER_TYPE), as_text(value))
-
-
-def as_number(value: Column) -> Column:
-    """A finite number, or the one that a string spells; null for any other value."""
-    return parse_number(as_text(value))
+    return F.coalesce(as_string(value), F.when(value.rlike(r"^-?\d+$"), value))
 
 
-def text_if_set(value: Column) -> Column:
-    """The value as text, or null if it is missing, null, false, the number 0 or empty."""
-    text = as_text(value)
-    return F.when((text != "") & (~text.isin(*_EMPTY_SPELLINGS) | is_string(value)), text)
+def if_set(value: Column) -> Column:
+    """The value, or null if it is false, the number 0 or empty."""
+    # Most values are ruled out by their first character, which spares them the pattern.
+    is_hollow = F.left(value, F.lit(1)).isin(*"0-[{") & value.rlike(_ZERO_OR_EMPTY)
+    return F.when(~value.isin("false", _MARK) & ~is_hollow, value)

@@ -1,24 +1,22 @@
 """Numbers to and from text, and arithmetic that gives null instead of failing."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\r\f\v"
 
-# A cast alone would also take Java spellings such as 1d and 0x1p3.
-_DECIMAL_TEXT = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
+# A cast also takes Java's spellings 1d, 1f and 0x1p3, each of which has one of these letters.
+_NOT_DECIMAL = "[dDfFxX]"
 
 
 def finite(number: Column) -> Column:
-    """``number``, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    """``number``, or null if it is NaN or infinite; zero times either of those is NaN."""
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """The finite number that decimal text spells, white space around it allowed; else null."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+    return finite(F.when(~text.rlike(_NOT_DECIMAL), text).try_cast("double"))
 
 
 def strip(text: Column) -> Column:

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import clock
 from tickloom.market import MARKET, TIMEFRAMES, Market, Timeframe
 from tickloom.operators import feed, quality, responses
 from tickloom.operators.history import first_by, one_per_bar
@@ -30,10 +29,9 @@ def ingest_feed(messages: DataFrame, instruments: DataFrame, folder: str, zone:
     entries = checkpoint(feed.unpack(messages))
     ticks = feed.typed_ticks(entries, instruments)
     table = Table(spark, f"{folder}/ticks", ticks.schema, dated_by="ts", zone=zone)
-    by_date = ticks.withColumn("trade_date", clock.local_date("ts", zone)).hint("rebalance", "trade_date")
     run_together(
         spark,
-        lambda: table.append_missing(by_date, ["msg_id", "pos"]),
+        lambda: table.append_missing(ticks, ["msg_id", "pos"]),
         lambda: set_aside(feed.without_ticks(entries), f"{folder}/quarantine", ["msg_id"]),
     )
     return table

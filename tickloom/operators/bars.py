@@ -5,8 +5,8 @@ arrived first, and the ticks that gave the open and the close. Parts merge in an
 what lets bars be pre-aggregated before a shuffle, rolled up, and revised by a stream.
 """
 
-from collections.abc import Callable, Sequence
-from math import gcd
+from collections.abc import Sequence
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,93 +22,96 @@ PART_SCHEMA = (
     "open_ts timestamp, open_seq bigint, close_ts timestamp, close_seq bigint"
 )
 
+_DAY = ("symbol", "trade_date")
+
 # The longest bucket whose microseconds fit in 31 bits, beside 32 bits of ``seq``.
 _PACKED_MINUTES = 35
 
-Rank = Callable[[Column, Column], Column]
-
-
-def by_time_then_seq(ts: Column, seq: Column) -> Column:
-    """The order of ticks in general."""
-    return F.when(ts.isNotNull(), F.struct(ts, seq))
-
-
-def by_time(ts: Column, _: Column) -> Column:
-    """The order of parts that cover separate stretches of time, so that no ties are left."""
-    return ts
+# Orders for the opening or closing ticks of parts, as SQL over their {ts} and {seq}. The first is
+# always right, but a struct makes Spark sort where a number lets it hash.
+BY_TIME_THEN_SEQ = "if({ts} IS NULL, NULL, struct({ts}, {seq}))"
+BY_TIME = "{ts}"
+_TIME_IN_BAR = "shiftleft(unix_micros({ts}) - unix_micros(bar_ts), 32)"
+_BY_TIME_THEN_LOW_HALF = _TIME_IN_BAR + " + ({seq} & 4294967295)"
+_BY_TIME_THEN_HIGH_HALF = _TIME_IN_BAR + " + _high_half"
+
+_MERGED = (
+    "min_by(open, _opened) AS open",
+    "max(high) AS high",
+    "min(low) AS low",
+    "max_by(close, _closed) AS close",
+    "sum(volume) AS volume",
+    "sum(n_ticks) AS n_ticks",
+    "min(first_seq) AS first_seq",
+    "min_by(open_volume, _opened) AS open_volume",
+    "min(open_ts) AS open_ts",
+    "min_by(open_seq, _opened) AS open_seq",
+    "max(close_ts) AS close_ts",
+    "max_by(close_seq, _closed) AS close_seq",
+)
 
 
 def as_parts(ticks: DataFrame) -> DataFrame:
     """Turn each tick into a part. One without a price adds only its volume and its count."""
-    priced_ts = F.when(F.col("price").isNotNull(), F.col("ts"))
     return ticks.withColumns(
         {
             **dict.fromkeys(PRICES, F.col("price")),
-            "volume": zero_if_null("volume"),
-            "n_ticks": F.lit(1).cast("bigint"),
-            "first_seq": F.col("seq"),
-            "open_volume": zero_if_null("volume"),
-            "open_ts": priced_ts,
-            "open_seq": F.col("seq"),
-            "close_ts": priced_ts,
-            "close_seq": F.col("seq"),
+            **dict.fromkeys(["volume", "open_volume"], zero_if_null("volume")),
+            **dict.fromkeys(["first_seq", "open_seq", "close_seq"], F.col("seq")),
+            **dict.fromkeys(["open_ts", "close_ts"], F.expr("if(price IS NULL, NULL, ts)")),
+            "n_ticks": F.lit(1),
         }
     )
 
 
-def merge_parts(parts: DataFrame, keys: Sequence[Column | str], rank: Rank = by_time_then_seq) -> DataFrame:
+def merge_parts(parts: DataFrame, keys: Sequence[Column | str], order: str = BY_TIME_THEN_SEQ) -> DataFrame:
     """Merge the parts that share ``keys`` into one."""
-    opened = rank(F.col("open_ts"), F.col("open_seq"))
-    closed = rank(F.col("close_ts"), F.col("close_seq"))
-    return parts.groupBy(*keys).agg(
-        F.min_by("open", opened).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", closed).alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum("n_ticks").alias("n_ticks"),
-        F.min("first_seq").alias("first_seq"),
-        F.min_by("open_volume", opened).alias("open_volume"),
-        F.min("open_ts").alias("open_ts"),
-        F.min_by("open_seq", opened).alias("open_seq"),
-        F.max("close_ts").alias("close_ts"),
-        F.max_by("close_seq", closed).alias("close_seq"),
-    )
+    ranks = {
+        "_opened": F.expr(order.format(ts="open_ts", seq="open_seq")),
+        "_closed": F.expr(order.format(ts="close_ts", seq="close_seq")),
+    }
+    return parts.withColumns(ranks).groupBy(*keys).agg(*map(F.expr, _MERGED))
 
 
-def bucket_parts(ticks: DataFrame, minutes: int, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """One part per ``keys`` and epoch-aligned bucket ``bar_ts``, with or without a price.
+def rough_parts(ticks: DataFrame, minutes: int, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Reduce ticks to a few parts per ``keys`` and bucket; a part's ``bar_ts`` lies in its bucket.
 
-    Ordering by a (ts, seq) struct would make Spark sort every tick. The time within the bucket
-    and half of ``seq`` fit one bigint, so two hash aggregates do the same work: the first settles
-    the low half of ``seq`` over the ticks, the second the high half over the few parts left.
+    The time within a short bucket and the low half of ``seq`` fit one bigint, so the ticks are
+    hashed rather than sorted. The high half joins the key and is left to the next merge.
     """
-    if minutes > _PACKED_MINUTES:
-        finer = max(length for length in range(1, _PACKED_MINUTES + 1) if minutes % length == 0)
-        coarse_ts = clock.bucket_start("bar_ts", minutes).alias("bar_ts")
-        return merge_parts(bucket_parts(ticks, finer, keys), [*keys, coarse_ts], by_time)
+    length = max(length for length in range(1, _PACKED_MINUTES + 1) if minutes % length == 0)
+    placed = {"bar_ts": clock.bucket_start("ts", length), "_high_half": F.expr("shiftright(bigint(seq), 32)")}
+    return merge_parts(as_parts(ticks).withColumns(placed), [*keys, *placed], _BY_TIME_THEN_LOW_HALF)
 
-    def packed_with(half: Callable[[Column], Column]) -> Rank:
-        return lambda ts, seq: F.shiftleft(clock.micros_between("bar_ts", ts), 32) + half(seq)
 
-    def high_half(seq: Column) -> Column:
-        return F.shiftright(seq.cast("bigint"), 32)
+def _finish(rough: DataFrame, keys: Sequence[str], bar_ts: Column, longest: int) -> DataFrame:
+    """Merge rough parts into the bars that start at ``bar_ts`` and last ``longest`` minutes at most."""
+    order = _BY_TIME_THEN_HIGH_HALF if longest <= _PACKED_MINUTES else BY_TIME_THEN_SEQ
+    return merge_parts(rough.withColumn("bar_ts", bar_ts), [*keys, "bar_ts"], order)
 
-    def low_half(seq: Column) -> Column:
-        return seq.bitwiseAND(2**32 - 1)
 
-    parts = as_parts(ticks).withColumn("bar_ts", clock.bucket_start("ts", minutes))
-    parts = merge_parts(parts, [*keys, "bar_ts", high_half(F.col("seq"))], packed_with(low_half))
-    return merge_parts(parts, [*keys, "bar_ts"], packed_with(high_half))
+def bucket_parts(ticks: DataFrame, minutes: int, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """One part per ``keys`` and epoch-aligned bucket ``bar_ts``, with or without a price."""
+    return _finish(rough_parts(ticks, minutes, keys), keys, clock.bucket_start("bar_ts", minutes), minutes)
 
 
 def timeframe_parts(
     ticks: DataFrame, timeframes: Sequence[Timeframe], keys: Sequence[str] = ("symbol",)
 ) -> DataFrame:
-    """One part per ``keys``, timeframe and bucket. Ticks are read once; the rest is a roll-up."""
-    finest = bucket_parts(ticks, gcd(*(frame.minutes for frame in timeframes)), keys)
-    bar_ts = clock.bucket_start("bar_ts", F.col("bar_minutes")).alias("bar_ts")
-    return merge_parts(per_timeframe(finest, timeframes), [*keys, "timeframe", bar_ts], by_time)
+    """One part per ``keys``, timeframe and bucket.
+
+    Ticks are reduced once. The parts of each stretch that all timeframes divide are then brought
+    together, so they are multiplied by the timeframes only after the last shuffle.
+    """
+    lengths = [frame.minutes for frame in timeframes]
+    finest = (
+        rough_parts(ticks, gcd(*lengths), keys)
+        .withColumn("_stretch", clock.bucket_start("bar_ts", lcm(*lengths)))
+        .repartition(*keys, "_stretch")
+    )
+    bar_ts = clock.bucket_start("bar_ts", F.col("bar_minutes"))
+    parts = _finish(per_timeframe(finest, timeframes), [*keys, "_stretch", "timeframe"], bar_ts, max(lengths))
+    return parts.drop("_stretch")
 
 
 def priced(parts: DataFrame) -> DataFrame:
@@ -140,18 +143,21 @@ def local_ohlcv(ticks: DataFrame, lengths: Sequence[int], zone: str = MARKET.zon
         raise ValueError(f"bars counted from midnight last from a minute to a day, got {list(lengths)}")
     # Every region's offset is a whole number of quarter hours.
     offset = clock.fixed_offset_minutes(zone)
-    finest = bucket_parts(ticks, gcd(15 if offset is None else offset, clock.MINUTES_PER_DAY, *lengths))
-    parts = finest.withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
-    bar_ts = clock.local_bucket_start("bar_ts", F.col("bar_minutes"), zone).alias("bar_ts")
-    bars = priced(merge_parts(parts, ["symbol", "bar_minutes", bar_ts], by_time))
+    parts = (
+        rough_parts(ticks, gcd(15 if offset is None else offset, clock.MINUTES_PER_DAY, *lengths))
+        .withColumn("trade_date", clock.local_date("bar_ts", zone))
+        .repartition(*_DAY)
+        .withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
+    )
+    bar_ts = clock.local_bucket_start("bar_ts", F.col("bar_minutes"), zone)
+    bars = priced(_finish(parts, [*_DAY, "bar_minutes"], bar_ts, max(lengths)))
     return bars.select("symbol", "bar_minutes", "bar_ts", *OHLCV)
 
 
 def daily_parts(ticks: DataFrame, zone: str = MARKET.zone) -> DataFrame:
     """One part per symbol and local ``trade_date``."""
-    day = ("symbol", "trade_date")
     dated = ticks.withColumn("trade_date", clock.local_date("ts", zone))
-    return merge_parts(bucket_parts(dated, _PACKED_MINUTES, day), day, by_time)
+    return merge_parts(rough_parts(dated, _PACKED_MINUTES, _DAY), _DAY)
 
 
 def session_ohlcv(ticks: DataFrame, market: Market = MARKET) -> DataFrame:
@@ -167,18 +173,17 @@ def session_grid(ticks: DataFrame, minutes: int, market: Market = MARKET) -> Dat
 
     A bucket without a price has ``traded`` false and repeats the day's latest close, if any.
     """
-    day = ("symbol", "trade_date")
     slotted = ticks.where(clock.in_session("ts", market)).withColumns(
         {
             "trade_date": clock.local_date("ts", market.zone),
             "slot": clock.steps_in(clock.session_minute("ts", market), minutes),
         }
     )
-    parts = bucket_parts(slotted, _PACKED_MINUTES, [*day, "slot"]).repartition(*day)
-    slots = merge_parts(parts, [*day, "slot"], by_time)
+    parts = rough_parts(slotted, _PACKED_MINUTES, [*_DAY, "slot"]).repartition(*_DAY)
+    slots = merge_parts(parts, [*_DAY, "slot"])
 
     # Each filled slot also emits the empty ones up to the next; the day's first, those before it.
-    in_day = Window.partitionBy(*day).orderBy("slot")
+    in_day = Window.partitionBy(*_DAY).orderBy("slot")
     slots_per_day = -(-market.session_minutes // minutes)
     spans = slots.withColumns(
         {

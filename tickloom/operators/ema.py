@@ -1,27 +1,26 @@
 """Exponential moving averages over series of any length.
 
-Spark shuffles and sorts; each task then smooths its Arrow batches one after another, all the
-series in a batch at once. A cut series takes one more pass: every piece is reduced to its effect
-on the average, and chaining those effects gives each piece the exact value to start from.
+Spark shuffles and sorts. Only the values and a mark on each first row then cross to Python, where a
+task smooths its Arrow batches one after another, all the series in a batch at once. A cut series
+takes one more pass: every piece is reduced to its effect on the average, and chaining those effects
+gives each piece the exact value to start from.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tickloom.functions.smoothing import Progress, Stretch, smooth
 from tickloom.operators.series import PIECE, Series
+from tickloom.schemas import doubles
 
-_STARTS = "_starts_piece"
-_SEEDS = "_seeds"
-_EFFECTS = "_effects"
+# Where a series that was left whole finds its seed: after those of the pieces.
+_UNCUT = -1
 
 
 def with_emas(series: Series, **averages: tuple[Column, float]) -> Series:
@@ -34,92 +33,85 @@ def with_emas(series: Series, **averages: tuple[Column, float]) -> Series:
     spans = {name: span for name, (_, span) in averages.items()}
     if any(span < 1 for span in spans.values()):
         raise ValueError(f"a span is at least 1, got {list(spans.values())}")
-    series = series.with_columns(**{name: value.cast("double") for name, (value, _) in averages.items()})
-    output = series.rows.schema.toNullable()
-    rows = _in_order(series, series.rows)
+    values = {name: value.cast("double") for name, (value, _) in averages.items()}
+    seeds = np.tile(Progress(), (1, len(spans), 1))
     if series.is_cut:
-        rows = series.join_pieces(rows, _piece_seeds(series, spans))
-        rows = rows.withColumn(_SEEDS, F.when(F.col(_STARTS), F.col(_SEEDS)))
-    rows = rows.sortWithinPartitions(*series.piece_keys, *series.order)
-    return replace(series, rows=rows.mapInArrow(partial(_smooth_batches, spans, output.names), output))
+        seeds = np.concatenate([_piece_seeds(series, values, spans), seeds])
+
+    def smoothed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return _smooth_batches(spans, seeds, batches)
+
+    # A result depends on the rows before it, so Spark must neither skip rows nor drop the sort.
+    smoother = F.arrow_udf(smoothed, doubles(spans)).asNondeterministic()
+    seed_no = F.coalesce(PIECE, F.lit(_UNCUT)) if series.is_cut else F.lit(_UNCUT)
+    rows = (
+        series.rows.withColumn("_seed_no", F.when(F.row_number().over(series.window) == 1, seed_no))
+        .sortWithinPartitions(*series.piece_keys, *series.order)
+        .withColumn("_emas", smoother("_seed_no", *values.values()))
+    )
+    return replace(series, rows=rows.select(*series.rows.drop(*spans).columns, "_emas.*"))
 
 
-def _in_order(series: Series, rows: DataFrame) -> DataFrame:
-    """Bring each piece together and flag its first row."""
-    return rows.withColumn(_STARTS, F.row_number().over(series.window) == 1)
+def _floats(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
 
 
-def _piece_seeds(series: Series, spans: dict[str, float]) -> DataFrame:
-    """For each piece of a cut series, the progress of every average on entering it."""
-    keys = series.piece_keys
+def _smooth_batches(
+    spans: dict[str, float], seeds: np.ndarray, batches: Iterator[Sequence[pa.Array]]
+) -> Iterator[pa.Array]:
+    unfinished = seeds[_UNCUT].copy()
+    for seed_no, *columns in batches:
+        # The first run continues the previous batch's last one, and may be empty.
+        starts = np.append(0, np.flatnonzero(seed_no.is_valid()))
+        entering = np.concatenate([[unfinished], seeds[seed_no.drop_null().to_numpy()]])
+        levels = []
+        for index, (values, span) in enumerate(zip(columns, spans.values())):
+            progress = smooth(_floats(values), starts, span, Progress(*entering[:, index].T))
+            levels.append(pa.array(progress.level, from_pandas=True))
+            unfinished[index] = progress.level[-1], progress.idle[-1]
+        yield pa.StructArray.from_arrays(levels, list(spans))
 
-    def schema_with(numbers: str) -> StructType:
-        fields = [series.rows.schema[key] for key in keys]
-        return StructType([*fields, StructField(numbers, ArrayType(DoubleType()))]).toNullable()
 
-    return (
-        _in_order(series, series.cut_rows)
-        .sortWithinPartitions(*keys, *series.order)
-        .select(*keys, _STARTS, *spans)
-        .mapInArrow(partial(_piece_effects, spans, keys), schema_with(_EFFECTS))
+def _piece_seeds(series: Series, values: dict[str, Column], spans: dict[str, float]) -> np.ndarray:
+    """The progress of every average on entering each piece. ``MAX_CUTS`` bounds their number."""
+    effects_schema = series.rows.select(*series.piece_keys).schema.toNullable().add("effects", "binary")
+    chained = (
+        series.cut_rows.repartition(PIECE)
+        .sortWithinPartitions(PIECE, *series.order)
+        .select(*series.piece_keys, *(value.alias(name) for name, value in values.items()))
+        .mapInArrow(lambda batches: _piece_effects(spans, batches), effects_schema)
         .groupBy(*series.keys)
-        .applyInArrow(lambda pieces: _chain_effects(spans, pieces), schema_with(_SEEDS))
+        .applyInArrow(lambda pieces: _chain_effects(spans, pieces), f"{PIECE} int, seeds binary")
+        .toArrow()
     )
+    pieces = chained[PIECE].to_numpy()
+    seeds = np.tile(Progress(), (pieces.max(initial=0) + 1, len(spans), 1))
+    seeds[pieces] = np.frombuffer(b"".join(chained["seeds"].to_pylist())).reshape(-1, *seeds.shape[1:])
+    return seeds
 
 
-def _floats(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch[name].to_numpy(zero_copy_only=False)
-
-
-def _run_starts(batch: pa.RecordBatch) -> np.ndarray:
-    """Where each piece begins in a batch, counting a piece that spills over from the last one."""
-    return np.union1d([0], np.flatnonzero(batch[_STARTS].to_numpy(zero_copy_only=False)))
-
-
-def _smooth_batches(
-    spans: dict[str, float], columns: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    unfinished = np.empty((len(spans), len(Progress._fields)))
-    for batch in filter(len, batches):
-        starts = _run_starts(batch)
-        seeds = np.tile(Progress(), (len(starts), len(spans), 1))
-        if _SEEDS in batch.schema.names:
-            given = batch[_SEEDS].take(starts)
-            has_seed = given.is_valid().to_numpy(zero_copy_only=False)
-            seeds[has_seed] = given.flatten().to_numpy().reshape(-1, *unfinished.shape)
-        if not batch[_STARTS][0].as_py():
-            seeds[0] = unfinished
-
-        output = {name: batch[name] for name in columns}
-        for index, (name, span) in enumerate(spans.items()):
-            progress = smooth(_floats(batch, name), starts, span, Progress(*seeds[:, index].T))
-            output[name] = pa.array(progress.level, from_pandas=True)
-            unfinished[index] = progress.level[-1], progress.idle[-1]
-        yield pa.record_batch(output)
-
+def _piece_effects(spans: dict[str, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each piece, which may span many batches, to one :class:`Stretch` per average."""
 
-def _piece_effects(
-    spans: dict[str, float], keys: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts = _run_starts(batch)
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch[PIECE].to_numpy(), prepend=_UNCUT))
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield batch.slice(start, end - start)
 
-    for key, piece in groupby(runs(), lambda run: run.select(keys).take([0])):
-        effects = {name: Stretch() for name in spans}
+    for key, piece in groupby(runs(), lambda run: run.drop_columns(list(spans)).take([0])):
+        effects = dict.fromkeys(spans, Stretch())
         for run in piece:
-            effects = {name: effects[name].extended(_floats(run, name), spans[name]) for name in spans}
-        yield key.append_column(_EFFECTS, pa.array([np.ravel(list(effects.values()))]))
+            effects = {name: effects[name].extended(_floats(run[name]), span) for name, span in spans.items()}
+        yield key.append_column("effects", pa.array([np.array(list(effects.values())).tobytes()]))
 
 
 def _chain_effects(spans: dict[str, float], pieces: pa.Table) -> pa.Table:
+    """From the effects of one series' pieces, the progress on entering each."""
     pieces = pieces.sort_by(PIECE)
-    progress = [Progress()] * len(spans)
-    seeds = []
-    for numbers in pieces[_EFFECTS].to_pylist():
-        seeds.append(np.ravel(progress))
-        effects = map(Stretch._make, np.reshape(numbers, (len(spans), -1)))
+    progress, seeds = [Progress()] * len(spans), []
+    for packed in pieces["effects"].to_pylist():
+        seeds.append(np.array(progress).tobytes())
+        effects = map(Stretch._make, np.frombuffer(packed).reshape(len(spans), -1))
         progress = list(map(Stretch.applied, effects, progress, spans.values()))
-    return pieces.drop_columns(_EFFECTS).append_column(_SEEDS, pa.array(seeds))
+    return pa.table({PIECE: pieces[PIECE], "seeds": seeds})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, json_values
+from tickloom.functions.columns import with_computed
 from tickloom.functions.numbers import parse_number
 from tickloom.market import MARKET, Market
 
@@ -26,24 +27,8 @@ CHANNEL = ("exchange_type", "token")
 TICK_COLUMNS = ("msg_id", "pos", *CHANNEL, "symbol", "ts", "price", "volume", "ingest_ts")
 
 
-def _with_items(messages: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Add the payload's ``kind`` and its ``items``: a struct per tick object, null per other value."""
-    document = F.col("_document")
-    parsed = json_values.with_computed(
-        json_values.with_document(messages, "payload", "_document"),
-        _one=json_values.as_object(document, fields),
-        _many=json_values.as_objects(document, fields),
-    )
-    is_object, is_array = F.col("_one").isNotNull(), F.col("_many").isNotNull()
-    return parsed.select(
-        *messages.columns,
-        F.when(is_object, "object").when(is_array, "array").otherwise("other").alias("kind"),
-        F.when(is_object, F.array("_one")).when(is_array, F.col("_many")).otherwise(F.array()).alias("items"),
-    )
-
-
-def _tick_count() -> Column:
-    return F.array_size(F.array_compact("items"))
+def _tick_values() -> Column:
+    return F.filter("values", json_values.is_object)
 
 
 def unpack(messages: DataFrame) -> DataFrame:
@@ -53,31 +38,27 @@ def unpack(messages: DataFrame) -> DataFrame:
     Price and volume are 0 when unset and null when junk. A message without ticks has a null
     ``pos`` and keeps its ``payload``.
     """
-    has_ticks = _tick_count() > 0
-    items = _with_items(messages.distinct(), TICK_FIELDS).withColumns(
-        {"payload": F.when(~has_ticks, F.col("payload")), "items": F.when(has_ticks, F.col("items"))}
+    parsed = json_values.with_values(messages.distinct(), "payload")
+    has_ticks = F.col("_has_ticks")
+    entries = (
+        with_computed(parsed, _has_ticks=F.exists("values", json_values.is_object))
+        .withColumn("payload", F.when(~has_ticks, F.col("payload")))
+        .select(*messages.columns, F.posexplode_outer(F.when(has_ticks, F.col("values"))).alias("pos", "_value"))
+        .where(F.col("pos").isNull() | json_values.is_object(F.col("_value")))
+        .transform(with_computed, _tick=json_values.fields_of(F.col("_value"), TICK_FIELDS))
     )
-    entries = items.select(*messages.columns, F.posexplode_outer("items").alias("pos", "tick"))
-    entries = entries.where(F.col("tick").isNotNull() | F.col("pos").isNull())
 
     def first_set(*fields: str) -> Column:
-        return F.coalesce(*(json_values.text_if_set(F.col("tick")[field]) for field in fields))
-
-    texts = entries.withColumns(
-        {
-            "_price": F.coalesce(first_set(*PRICE_FIELDS), F.lit("0")),
-            "_volume": F.coalesce(first_set("volume"), F.lit("0")),
-            "_epoch": first_set(*TIME_FIELDS),
-        }
-    )
-    return json_values.with_computed(
-        texts,
-        token=json_values.as_identifier(F.col("tick.token")),
-        name=json_values.as_string(F.col("tick.name")),
-        price=parse_number(F.col("_price")),
-        volume=parse_number(F.col("_volume")),
-        epoch=parse_number(F.col("_epoch")),
-    ).drop("tick", "_price", "_volume", "_epoch")
+        return F.coalesce(*(json_values.if_set(F.col(f"_tick.{field}")) for field in fields))
+
+    return with_computed(
+        entries,
+        token=json_values.as_identifier(F.col("_tick.token")),
+        name=json_values.as_string(F.col("_tick.name")),
+        price=parse_number(F.coalesce(first_set(*PRICE_FIELDS), F.lit("0"))),
+        volume=parse_number(F.coalesce(first_set("volume"), F.lit("0"))),
+        epoch=parse_number(first_set(*TIME_FIELDS)),
+    ).drop("_value", "_tick")
 
 
 def without_ticks(entries: DataFrame) -> DataFrame:
@@ -128,14 +109,14 @@ def message_counts(messages: DataFrame, zone: str = MARKET.zone) -> DataFrame:
     """Per day of arrival and payload kind: messages, redeliveries, ticks and skipped array items."""
     deliveries = messages.groupBy("msg_id", "ingest_ts", "payload").agg(F.count("*").alias("deliveries"))
     return (
-        _with_items(deliveries, ("token",))
-        .withColumn("n_ticks", _tick_count())
+        json_values.with_values(deliveries, "payload")
+        .withColumn("n_ticks", F.array_size(_tick_values()))
         .groupBy(clock.local_date("ingest_ts", zone).alias("trade_date"), "kind")
         .agg(
             F.count("*").alias("n_messages"),
             F.sum(F.col("deliveries") - 1).alias("n_redelivered"),
             F.sum("n_ticks").alias("n_ticks"),
-            F.sum(F.array_size("items") - F.col("n_ticks")).alias("n_skipped"),
+            F.sum(F.array_size("values") - F.col("n_ticks")).alias("n_skipped"),
         )
     )
 
@@ -143,9 +124,10 @@ def message_counts(messages: DataFrame, zone: str = MARKET.zone) -> DataFrame:
 def token_coverage(instruments: DataFrame, subscriptions: DataFrame, messages: DataFrame) -> DataFrame:
     """Every (exchange type, token) that is listed, subscribed or heard, with what each source knows."""
     heard = (
-        _with_items(messages.where(F.col("exchange_type").isNotNull()).distinct(), ("token",))
-        .select("exchange_type", "ingest_ts", F.explode(F.col("items")["token"]).alias("raw"))
-        .transform(json_values.with_computed, token=json_values.as_identifier(F.col("raw")))
+        json_values.with_values(messages.where(F.col("exchange_type").isNotNull()).distinct(), "payload")
+        .select("exchange_type", "ingest_ts", F.explode(_tick_values()).alias("value"))
+        .transform(with_computed, tick=json_values.fields_of(F.col("value"), ["token"]))
+        .withColumn("token", json_values.as_identifier(F.col("tick.token")))
         .groupBy(*CHANNEL)
         .agg(F.count("*").alias("n_ticks"), F.max("ingest_ts").alias("last_seen"))
     )

@@ -11,7 +11,7 @@ from tickloom.functions import clock
 from tickloom.functions.numbers import zero_if_null
 from tickloom.functions.timeframes import minutes_of
 from tickloom.market import MARKET, TIMEFRAMES, Market, Timeframe
-from tickloom.operators.bars import as_parts, bucket_parts, by_time, merge_parts, rolled_values
+from tickloom.operators.bars import BY_TIME, as_parts, bucket_parts, merge_parts, rolled_values
 from tickloom.schemas import BAR_KEY, OHLCV, PRICES, SERIES
 from tickloom.workspace import checkpoint
 
@@ -162,7 +162,7 @@ def compare_with_ticks(
     loose = as_parts(ticks).withColumn("minute", clock.bucket_start("ts", 1))
     edges = minutes.where(~is_whole).join(loose, place).where(_covers(F.col("ts")))
     edges = merge_parts(edges, [*own, "minute"])
-    live = merge_parts(edges.unionByName(whole.select(*edges.columns)), own, by_time)
+    live = merge_parts(edges.unionByName(whole.select(*edges.columns)), own, BY_TIME)
 
     close, live_close = F.col("own_close"), F.col("close") / market.live_price_scale
     agrees = F.abs(live_close - close) <= tolerance * F.abs(close) + 1e-9

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, json_values
-from tickloom.functions.numbers import parse_number
+from tickloom.functions.columns import with_computed
+from tickloom.functions.numbers import parse_number, zero_if_null
 from tickloom.schemas import OHLCV, SERIES
 
 # The API's error code for a busy server, the word that marks a client error as rate limiting,
@@ -21,19 +22,18 @@ REQUEST = ("run_id", *SERIES)
 def triage(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` (ok, empty, retryable or error), ``code``, ``message`` and ``n_candles``.
 
-    Responses that are ok also get ``candles``, each an array of texts or null if it is no array.
-    A client's ``error_text`` outranks the payload, and an unreadable payload counts as a failure.
+    Responses that are ok also get their ``data`` as a JSON value. A client's ``error_text``
+    outranks the payload, and an unreadable payload counts as a failure.
     """
-    body = F.col("_body")
-    parsed = json_values.with_document(responses, "payload", "_document").withColumn(
-        "_body", json_values.as_object(F.col("_document"), ("status", "message", "errorcode", "data"))
-    )
-    parsed = json_values.with_computed(
-        parsed,
-        _refused=json_values.text_if_set(body["status"]).isNull(),
-        _code=F.coalesce(json_values.as_text(body["errorcode"]), F.lit(UNKNOWN_CODE)),
-        _message=F.coalesce(json_values.as_text(body["message"]), F.lit(UNKNOWN_MESSAGE)),
-        _candles=body["data"].try_cast("array<array<string>>"),
+    document = F.when(F.col("kind") == "object", F.get("values", 0))
+    body = json_values.fields_of(document, ("status", "message", "errorcode", "data"))
+    data = F.col("_body.data")
+    parsed = with_computed(
+        with_computed(json_values.with_values(responses, "payload"), _body=body),
+        _refused=json_values.if_set(F.col("_body.status")).isNull(),
+        _code=F.coalesce(json_values.as_text(F.col("_body.errorcode")), F.lit(UNKNOWN_CODE)),
+        _message=F.coalesce(json_values.as_text(F.col("_body.message")), F.lit(UNKNOWN_MESSAGE)),
+        _length=F.when(json_values.is_array(data), F.json_array_length(data)),
     )
 
     def failure(is_retryable: Column) -> Column:
@@ -44,7 +44,7 @@ def triage(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(call_failed, failure(F.lower("error_text").contains(RATE_LIMIT_WORD)))
         .when(refused, failure(F.col("_code") == RETRYABLE_CODE))
-        .when(F.array_size("_candles") > 0, "ok")
+        .when(F.col("_length") > 0, "ok")
         .otherwise("empty")
     )
     is_ok = F.col("outcome") == "ok"
@@ -53,8 +53,8 @@ def triage(responses: DataFrame) -> DataFrame:
         "outcome",
         F.when(refused, F.col("_code")).alias("code"),
         F.when(refused, F.col("_message")).otherwise(F.col("error_text")).alias("message"),
-        F.when(is_ok, F.array_size("_candles")).otherwise(0).alias("n_candles"),
-        F.when(is_ok, F.col("_candles")).alias("candles"),
+        F.when(is_ok, F.col("_length")).otherwise(0).alias("n_candles"),
+        F.when(is_ok, data).alias("data"),
     )
 
 
@@ -77,13 +77,15 @@ def settle_requests(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
 
 
 def examine(responses: DataFrame) -> DataFrame:
-    """:func:`triage` with the candles' ``times``; one malformed candle makes the outcome ``unreadable``."""
+    """:func:`triage` with ``candles`` and their ``times``; one malformed candle makes it ``unreadable``."""
 
     def time_of(candle: Column) -> Column:
-        return F.when(F.array_size(candle) <= 1 + len(OHLCV), clock.parse_instant(F.get(candle, 0)))
+        time = clock.parse_instant(json_values.as_string(F.get(candle, 0)))
+        return F.when(F.array_size(candle) <= 1 + len(OHLCV), time)
 
-    timed = json_values.with_computed(triage(responses), times=F.transform("candles", time_of))
-    is_malformed = F.exists("times", lambda time: time.isNull())
+    listed = with_computed(triage(responses), candles=F.from_json("data", "array<array<string>>")).drop("data")
+    timed = with_computed(listed, times=F.transform("candles", time_of))
+    is_malformed = zero_if_null(F.array_size(F.array_compact("times"))) < F.col("n_candles")
     return timed.withColumn("outcome", F.when(is_malformed, "unreadable").otherwise(F.col("outcome")))
 
 

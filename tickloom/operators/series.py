@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.workspace import checkpoint
+from tickloom.functions.columns import with_computed
+from tickloom.workspace import checkpoint, source_bytes
 
 PIECE = "_piece"
 PIECE_ROWS_SETTING = "spark.tickloom.pieceRows"
@@ -26,6 +28,9 @@ DEFAULT_PIECE_ROWS = 250_000
 MAX_CUTS = 65_536
 _LANDMARKS_PER_PIECE = 8
 
+# Sources smaller than one piece at this many bytes a row are not searched for long series.
+_BYTES_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class Running:
@@ -67,13 +72,14 @@ class Series:
     """Rows that form one series per ``keys``, each ascending in ``order``.
 
     Keys and order columns must not be null, and together they must identify a row. If any series
-    is cut, ``rows`` has the extra column ``_piece``, which is null for the series left whole.
+    is cut, ``rows`` has the extra column ``_piece``, which numbers the pieces of all series together
+    and is null for the series left whole.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: pa.Table
+    cuts: pa.Table | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: bool = False) -> Series:
@@ -83,7 +89,7 @@ class Series:
         that they come straight from a table or a cache.
         """
         keys, order = tuple(keys), tuple(order)
-        series = cls(rows, keys, order, _find_cuts(rows, keys, order).toArrow())
+        series = cls(rows, keys, order, _find_cuts(rows, keys, order))
         return replace(series, rows=series.placed(rows, stored))
 
     def placed(self, rows: DataFrame, stored: bool = False) -> DataFrame:
@@ -99,7 +105,7 @@ class Series:
     @property
     def is_cut(self) -> bool:
         """Whether any series was long enough to be cut."""
-        return self.cuts.num_rows > 0
+        return self.cuts is not None
 
     @property
     def piece_keys(self) -> list[str]:
@@ -134,7 +140,7 @@ class Series:
 
     def join_pieces(self, rows: DataFrame, per_piece: DataFrame) -> DataFrame:
         """Attach a table with one row per piece, which ``MAX_CUTS`` keeps small enough to broadcast."""
-        return rows.join(F.broadcast(checkpoint(per_piece)), self.piece_keys, "left")
+        return rows.join(F.broadcast(checkpoint(per_piece.drop(*self.keys))), PIECE, "left")
 
     def running(self, **aggregates: Running) -> Series:
         """Add aggregates over each series from its first row up to and including the current one."""
@@ -225,8 +231,8 @@ class Series:
         return edges.withColumn("_edge", nearest).select(*self.piece_keys, F.inline("_edge"))
 
 
-def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    """One row per long series with its sorted cut points, at most ``MAX_CUTS`` points in all.
+def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> pa.Table | None:
+    """Each long series with its sorted cut points, at most ``MAX_CUTS`` in all, and its first piece.
 
     The rows with the lowest hashes serve as landmarks, spread evenly over the data whatever its
     skew, and a cut is made after every few landmarks of a series. The hash reads only keys and
@@ -235,6 +241,8 @@ def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -
     piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     if piece_rows < 1:
         raise ValueError(f"{PIECE_ROWS_SETTING} must be at least 1, got {piece_rows}")
+    if source_bytes(rows) < piece_rows * _BYTES_PER_ROW:
+        return None
     per_piece = min(_LANDMARKS_PER_PIECE, piece_rows)
     highest_hash = -(2**63) + 2**64 * per_piece // piece_rows - 1
     row_hash = F.xxhash64(*keys, *order)
@@ -245,21 +253,25 @@ def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -
         .limit(MAX_CUTS * per_piece)
     )
     landmark_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        landmarks.withColumn(PIECE, F.floor((landmark_no - 1) / per_piece))
-        .where(F.col(PIECE) > 0)
-        .groupBy(*keys, PIECE)
-        .agg(F.min(F.struct(*order)).alias("_cut"))
+    cuts = (
+        landmarks.withColumn("_passed", landmark_no - 1)
+        .where((F.col("_passed") > 0) & (F.col("_passed") % per_piece == 0))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .toArrow()
     )
+    if len(cuts) == 0:
+        return None
+    pieces = np.array([len(points) + 1 for points in cuts["_cuts"]], np.int32)
+    return cuts.append_column("_first_piece", pa.array(np.cumsum(pieces, dtype=np.int32) - pieces))
 
 
 def _number_pieces(rows: DataFrame, order: tuple[str, ...], most_cuts: int) -> DataFrame:
     """Count the ``_cuts`` at or before each row, by a binary search that stays in generated code."""
-    rows = rows.withColumn(PIECE, F.when(F.col("_cuts").isNotNull(), 0))
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(PIECE) + 2**power
+        further = passed + 2**power
         has_passed = F.try_element_at("_cuts", further) <= F.struct(*order)
-        rows = rows.withColumn(PIECE, F.when(has_passed, further).otherwise(F.col(PIECE)))
-    return rows
+        rows = rows.withColumn("_passed", F.when(has_passed, further).otherwise(passed))
+    return with_computed(rows, **{PIECE: F.col("_first_piece") + passed})

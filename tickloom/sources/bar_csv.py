@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.json_values import with_computed
+from tickloom.functions.columns import with_computed
 from tickloom.functions.numbers import parse_number, strip, two_decimals
 from tickloom.functions.timeframes import look_up
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
@@ -117,11 +117,12 @@ def parse_lines(
 def _series_named(layout: Layout, frame: Timeframe) -> Column:
     """Layout, symbol and timeframe if ``file_name`` is of this layout and timeframe; else null."""
     name, prefix, suffix = F.col("file_name"), layout.prefix, layout.suffix(frame)
-    symbol = F.substring(name, len(prefix) + 1, F.length(name) - len(prefix + suffix))
+    symbol_length = F.length(name) - len(prefix + suffix)
+    symbol = F.substring(name, len(prefix) + 1, symbol_length)
     series = F.struct(
         F.lit(layout.name).alias("layout"), symbol.alias("symbol"), F.lit(frame.label).alias("timeframe")
     )
-    return F.when(name.startswith(prefix) & name.endswith(suffix), series)
+    return F.when(name.startswith(prefix) & name.endswith(suffix) & (symbol_length >= 0), series)
 
 
 def write_bar_files(

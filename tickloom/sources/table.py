@@ -32,7 +32,7 @@ class Table:
     """A table at ``path``; it reads as empty until something is written.
 
     With ``dated_by``, files are partitioned by that time's local ``trade_date`` after the columns
-    in ``partition_by``. With ``sort_by``, each file holds one sorted range of its partition.
+    in ``partition_by``. With ``sort_by``, the rows of each file are in that order.
 
     A stream passes its batch number as ``version`` to a write. Repeating a version does nothing,
     which makes a batch that is delivered twice harmless.
@@ -115,9 +115,11 @@ class Table:
         if kind != "append":
             self._remove_own_hidden_versions(version)
         rows = rows.to(self.schema).withColumns(self._derived)
+        if self._partition_by:
+            # Few files for a small partition, while adaptive execution splits a large one.
+            rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
-            layout = [*self._partition_by, *self._sort_by]
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         name = f"version={version:010d}-{kind}"
         if remove := self.folder.publish(name, rows.write.partitionBy(*self._partition_by).parquet):
             self._written_here[name] = remove

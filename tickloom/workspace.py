@@ -43,6 +43,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the sources behind ``rows``; huge if it has none."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that caches DataFrames until the block ends, for work as short as a micro-batch."""
