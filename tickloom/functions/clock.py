@@ -104,10 +104,13 @@ def local_bucket_start(ts: Column | str, minutes: Column | int, zone: str) -> Co
 
     A bucket of a day is the whole local date, also when a clock change makes that longer.
     """
-    midnight = at_local_minute(local_date(ts, zone), 0, zone)
-    elapsed = floor_to(micros_between(midnight, ts), minutes_to_micros(minutes))
-    within_day = F.timestamp_micros(F.unix_micros(midnight) + elapsed)
-    return F.when(F.lit(minutes) < MINUTES_PER_DAY, within_day).otherwise(midnight)
+    length = minutes_to_micros(minutes)
+    if fixed_offset_minutes(zone) is None:
+        since_midnight = micros_between(at_local_minute(local_date(ts, zone), 0, zone), ts)
+        length = F.when(length < DAY, length).otherwise(2 * DAY)
+    else:
+        since_midnight = F.pmod(wall_micros(ts, zone), F.lit(DAY))
+    return F.timestamp_micros(F.unix_micros(ts) - since_midnight % length)
 
 
 def session_minute(ts: Column | str, market: Market) -> Column:

@@ -10,6 +10,7 @@ from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.operators.history import first_by, one_per_bar, stack
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.schedule import bars_per_run
+from tickloom.operators.ticks import listed
 from tickloom.schemas import BAR_KEY, SERIES
 from tickloom.sources.bar_csv import BATCH, VALUES, write_bar_files
 from tickloom.sources.folders import Folder
@@ -59,8 +60,8 @@ def replay_schedule(
     All runs are computed in one pass. A bar keeps the version of the first run that saw it, even
     if it was unfinished then, so repeating a run changes nothing.
     """
-    fetched = bars_per_run(ticks, runs, instruments, timeframes, zone)
-    first_seen = one_per_bar(fetched, first_by("run_id"), values=["run_id", *VALUES])
+    fetched = bars_per_run(ticks, runs, timeframes, zone)
+    first_seen = listed(one_per_bar(fetched, first_by("run_id"), values=["run_id", *VALUES]), instruments)
     table = bar_table(ticks.sparkSession, folder, first_seen.schema, zone)
     table.append_missing(first_seen, BAR_KEY)
     return table

@@ -73,14 +73,20 @@ def merge_parts(parts: DataFrame, keys: Sequence[Column | str], order: str = BY_
     return parts.withColumns(ranks).groupBy(*keys).agg(*map(F.expr, _MERGED))
 
 
+def _packed_length(minutes: int) -> int:
+    return max(length for length in range(1, _PACKED_MINUTES + 1) if minutes % length == 0)
+
+
 def rough_parts(ticks: DataFrame, minutes: int, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Reduce ticks to a few parts per ``keys`` and bucket; a part's ``bar_ts`` lies in its bucket.
 
     The time within a short bucket and the low half of ``seq`` fit one bigint, so the ticks are
     hashed rather than sorted. The high half joins the key and is left to the next merge.
     """
-    length = max(length for length in range(1, _PACKED_MINUTES + 1) if minutes % length == 0)
-    placed = {"bar_ts": clock.bucket_start("ts", length), "_high_half": F.expr("shiftright(bigint(seq), 32)")}
+    placed = {
+        "bar_ts": clock.bucket_start("ts", _packed_length(minutes)),
+        "_high_half": F.expr("shiftright(bigint(seq), 32)"),
+    }
     return merge_parts(as_parts(ticks).withColumns(placed), [*keys, *placed], _BY_TIME_THEN_LOW_HALF)
 
 
@@ -143,14 +149,12 @@ def local_ohlcv(ticks: DataFrame, lengths: Sequence[int], zone: str = MARKET.zon
         raise ValueError(f"bars counted from midnight last from a minute to a day, got {list(lengths)}")
     # Every region's offset is a whole number of quarter hours.
     offset = clock.fixed_offset_minutes(zone)
-    parts = (
-        rough_parts(ticks, gcd(15 if offset is None else offset, clock.MINUTES_PER_DAY, *lengths))
-        .withColumn("trade_date", clock.local_date("bar_ts", zone))
-        .repartition(*_DAY)
-        .withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
-    )
-    bar_ts = clock.local_bucket_start("bar_ts", F.col("bar_minutes"), zone)
-    bars = priced(_finish(parts, [*_DAY, "bar_minutes"], bar_ts, max(lengths)))
+    length = _packed_length(gcd(15 if offset is None else offset, clock.MINUTES_PER_DAY, *lengths))
+    by_day = rough_parts(ticks, length).withColumn("trade_date", clock.local_date("bar_ts", zone))
+    finest = _finish(by_day.repartition(*_DAY), _DAY, F.col("bar_ts"), length)
+    parts = finest.withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
+    bar_ts = clock.local_bucket_start("bar_ts", F.col("bar_minutes"), zone).alias("bar_ts")
+    bars = priced(merge_parts(parts, [*_DAY, "bar_minutes", bar_ts], BY_TIME))
     return bars.select("symbol", "bar_minutes", "bar_ts", *OHLCV)
 
 

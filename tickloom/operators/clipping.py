@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.market import MARKET
-from tickloom.workspace import checkpoint
+from tickloom.workspace import broadcast_if_small, checkpoint
 
 # Added to the limit so that floating-point noise removes nothing from a day of equal prices.
 SLACK = 1e-6
@@ -41,7 +41,7 @@ def price_spikes(
     packed = levels.groupBy(*_DAY).agg(F.sort_array(F.collect_list(F.struct("price", "weight"))).alias("levels"))
     removed.append(packed.mapInArrow(partial(_clip_in_task, deviations), _REMOVED))
 
-    spikes = dated.join(reduce(DataFrame.unionByName, removed), [*_DAY, "price"])
+    spikes = dated.join(broadcast_if_small(reduce(DataFrame.unionByName, removed)), [*_DAY, "price"])
     return spikes.select("seq", "symbol", "price", "round_no")
 
 

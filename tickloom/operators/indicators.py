@@ -6,7 +6,7 @@ runs from the start of the series; add a column to the keys to restart it per da
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -134,6 +134,12 @@ def read_indicators(rules: IndicatorRules) -> list[Column]:
     ]
 
 
+def enriched(series: Series, rules: IndicatorRules = BATCH_RULES) -> Series:
+    """Add the EMAs, RSI and VWAP to series of bars."""
+    state = with_state(series, rules)
+    return replace(state, rows=state.rows.select(*series.rows.columns, *read_indicators(rules)))
+
+
 def with_indicators(
     bars: DataFrame,
     keys: Sequence[str] = SERIES,
@@ -141,8 +147,7 @@ def with_indicators(
     rules: IndicatorRules = BATCH_RULES,
 ) -> DataFrame:
     """Add the EMAs, RSI and VWAP to bars, restarted for each value of ``keys``, in one shuffle."""
-    state = with_state(Series.of(bars, keys, order), rules)
-    return state.rows.select(*bars.columns, *read_indicators(rules))
+    return enriched(Series.of(bars, keys, order), rules).result()
 
 
 def rsi_steps(bars: DataFrame, period: int = BATCH_RULES.period, keys: Sequence[str] = SERIES) -> DataFrame:

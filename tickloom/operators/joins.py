@@ -9,32 +9,19 @@ from pyspark.sql import functions as F
 from tickloom.operators.series import Series, latest
 
 
-def asof_join(series: Series, lookups: DataFrame) -> Series:
-    """Attach to each row of ``series`` the latest row of ``lookups`` at or before its time.
-
-    The time is the first order column. ``lookups`` has the series' keys and that column, at most
-    one row for each; its other columns are attached, null where there is no such row. Use this when
-    the series is the larger side, and :func:`values_as_of` when it is the side looked up.
-    """
-    values = [name for name in lookups.columns if name not in (*series.keys, series.order[0])]
-    ties = {name: F.lit(None).cast(series.rows.schema[name].dataType) for name in series.order[1:]}
-    return _match(series, series.rows, series.placed(lookups.withColumns(ties)), values)
-
-
 def values_as_of(series: Series, moments: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Attach to each of ``moments`` the ``values`` of the series' latest row at or before it."""
-    return _match(series, series.placed(moments), series.rows, values).result()
-
+    """Attach to each of ``moments`` the ``values`` of the series' latest row at or before it.
 
-def _match(series: Series, askers: DataFrame, answers: DataFrame, values: Sequence[str]) -> Series:
-    """Interleave both sides by time, answers first on a tie, and carry the last answer forward."""
-    time = series.order[0]
-    answers = answers.select(*series.piece_keys, time, F.struct(*values).alias("_answer"))
-    rows = askers.withColumn("_asks", F.lit(True)).unionByName(
-        answers.withColumn("_asks", F.lit(False)), allowMissingColumns=True
+    ``moments`` has the series' keys and its one order column. Both sides are interleaved by that
+    time, the series first on a tie, and the last values are carried forward.
+    """
+    (time,) = series.order
+    answers = series.rows.select(
+        *series.piece_keys, time, F.lit(False).alias("_asks"), F.struct(*values).alias("_answer")
     )
+    rows = series.placed(moments).withColumn("_asks", F.lit(True)).unionByName(answers, allowMissingColumns=True)
     matched = replace(series, rows=rows, order=(time, "_asks")).running(_answer=latest(F.col("_answer")))
-    return replace(series, rows=matched.rows.where("_asks").select(*askers.columns, "_answer.*"))
+    return matched.rows.where("_asks").select(*moments.columns, "_answer.*")
 
 
 def repeat_for_runs(rows: DataFrame, runs: DataFrame, spread_by: str, shards: int = 64) -> DataFrame:

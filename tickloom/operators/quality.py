@@ -13,7 +13,7 @@ from tickloom.functions.timeframes import minutes_of
 from tickloom.market import MARKET, TIMEFRAMES, Market, Timeframe
 from tickloom.operators.bars import BY_TIME, as_parts, bucket_parts, merge_parts, rolled_values
 from tickloom.schemas import BAR_KEY, OHLCV, PRICES, SERIES
-from tickloom.workspace import checkpoint
+from tickloom.workspace import broadcast_if_small, checkpoint
 
 
 def with_tick_verdict(ticks: DataFrame, market: Market = MARKET, max_lead_seconds: int = 60) -> DataFrame:
@@ -160,7 +160,7 @@ def compare_with_ticks(
     whole = minutes.join(bucket_parts(ticks, 1).withColumnRenamed("bar_ts", "minute"), place, "left")
     whole = whole.withColumns({name: F.when(is_whole, F.col(name)) for name in ("n_ticks", "close_ts")})
     loose = as_parts(ticks).withColumn("minute", clock.bucket_start("ts", 1))
-    edges = minutes.where(~is_whole).join(loose, place).where(_covers(F.col("ts")))
+    edges = loose.join(broadcast_if_small(minutes.where(~is_whole)), place).where(_covers(F.col("ts")))
     edges = merge_parts(edges, [*own, "minute"])
     live = merge_parts(edges.unionByName(whole.select(*edges.columns)), own, BY_TIME)
 

@@ -7,6 +7,7 @@ from tickloom.functions import clock, json_values
 from tickloom.functions.columns import with_computed
 from tickloom.functions.numbers import parse_number, zero_if_null
 from tickloom.schemas import OHLCV, SERIES
+from tickloom.workspace import spread
 
 # The API's error code for a busy server, the word that marks a client error as rate limiting,
 # what stands in for a missing code or message, and how often a request is tried.
@@ -29,7 +30,7 @@ def triage(responses: DataFrame) -> DataFrame:
     body = json_values.fields_of(document, ("status", "message", "errorcode", "data"))
     data = F.col("_body.data")
     parsed = with_computed(
-        with_computed(json_values.with_values(responses, "payload"), _body=body),
+        with_computed(json_values.with_values(spread(responses), "payload"), _body=body),
         _refused=json_values.if_set(F.col("_body.status")).isNull(),
         _code=F.coalesce(json_values.as_text(F.col("_body.errorcode")), F.lit(UNKNOWN_CODE)),
         _message=F.coalesce(json_values.as_text(F.col("_body.message")), F.lit(UNKNOWN_MESSAGE)),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.operators.bars import multi_ohlcv
-from tickloom.operators.indicators import with_indicators
+from tickloom.operators.indicators import enriched
 from tickloom.operators.joins import repeat_for_runs
-from tickloom.operators.ticks import listed
+from tickloom.operators.series import Series
 from tickloom.schemas import SERIES
 
 
@@ -56,12 +56,9 @@ def ticks_per_run(ticks: DataFrame, runs: DataFrame, zone: str = MARKET.zone) ->
 
 
 def bars_per_run(
-    ticks: DataFrame,
-    runs: DataFrame,
-    instruments: DataFrame,
-    timeframes: Sequence[Timeframe] = TIMEFRAMES,
-    zone: str = MARKET.zone,
+    ticks: DataFrame, runs: DataFrame, timeframes: Sequence[Timeframe] = TIMEFRAMES, zone: str = MARKET.zone
 ) -> DataFrame:
     """What every run fetches: its look-back as bars, with indicators restarted for the run."""
     bars = multi_ohlcv(ticks_per_run(ticks, runs, zone), timeframes, ["run_id", "symbol"]).drop("n_ticks")
-    return with_indicators(listed(bars, instruments), ["run_id", *SERIES])
+    # A look-back holds at most 180 bars of a series.
+    return enriched(Series.whole(bars, ["run_id", *SERIES], ["bar_ts"])).result()

@@ -92,6 +92,11 @@ class Series:
         series = cls(rows, keys, order, _find_cuts(rows, keys, order))
         return replace(series, rows=series.placed(rows, stored))
 
+    @classmethod
+    def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """Series that are known to be short, which saves searching for long ones."""
+        return cls(rows, tuple(keys), tuple(order), cuts=None)
+
     def placed(self, rows: DataFrame, stored: bool = False) -> DataFrame:
         """Assign any rows that have this series' key and order columns to its pieces."""
         if not self.is_cut:

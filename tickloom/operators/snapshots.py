@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.numbers import zero_if_null
+from tickloom.functions.timeframes import minutes_of
 from tickloom.market import BUFFER_TICKS, TIMEFRAMES, Timeframe
-from tickloom.operators.bars import bucket_parts, multi_ohlcv, ohlcv, priced, timeframe_parts
+from tickloom.operators.bars import bucket_parts, closes, multi_ohlcv, ohlcv, priced, timeframe_parts
 from tickloom.operators.indicators import (
     BATCH_RULES,
     LIVE_RULES,
     IndicatorRules,
+    enriched,
     gain,
     read_indicators,
-    with_indicators,
     with_state,
 )
-from tickloom.operators.joins import asof_join, repeat_for_runs, values_as_of
-from tickloom.operators.series import Series
+from tickloom.operators.joins import repeat_for_runs, values_as_of
+from tickloom.operators.series import Series, latest
 from tickloom.operators.ticks import newest_ticks, with_price
 from tickloom.schemas import BAR_KEY, SERIES
-from tickloom.workspace import checkpoint
+from tickloom.workspace import broadcast_if_small
+
+
+def _bar_series(
+    bars: DataFrame, keys: Sequence[str], ticks: DataFrame, timeframes: Sequence[Timeframe]
+) -> Series:
+    """Series of rolled-up bars. None is longer than its symbol's finest, which are cheaper to search."""
+    finest = closes(ticks, min(frame.minutes for frame in timeframes))
+    if Series.of(finest, ["symbol"], ["bar_ts"], stored=True).is_cut:
+        return Series.of(bars, keys, ["bar_ts"])
+    return Series.whole(bars, keys, ["bar_ts"])
 
 
 def _with_prior_state(series: Series, rules: IndicatorRules) -> Series:
@@ -58,7 +69,7 @@ def at_bar_open(
     """Each bar's first tick with the indicators it showed: earlier bars complete, this one not."""
     bars = timeframe_parts(with_price(ticks), timeframes)
     bars = bars.select(*BAR_KEY, "open", "open_volume", "close", "volume")
-    prior = _with_prior_state(Series.of(bars, SERIES, ["bar_ts"]), rules).rows
+    prior = _with_prior_state(_bar_series(bars, SERIES, ticks, timeframes), rules).rows
     opened = _advance(prior, F.col("open"), F.col("open_volume"), rules)
     return opened.select(*BAR_KEY, F.col("open").alias("price"), "volume", *read_indicators(rules))
 
@@ -106,33 +117,43 @@ def buffer_against_history(
     capacity: int = BUFFER_TICKS,
     rules: IndicatorRules = LIVE_RULES,
 ) -> DataFrame:
-    """Each series' current indicators from all its priced ticks, and from only the last ``capacity``."""
-    trades = with_price(ticks).select("symbol", "seq", "ts", "price", "volume")
-    buffered = newest_ticks(trades, capacity).drop("recency").withColumn("basis", F.lit("buffer"))
-    both = trades.withColumn("basis", F.lit("full")).unionByName(buffered)
+    """Each series' current indicators from all its priced ticks, and from only the last ``capacity``.
+
+    Where a symbol's ticks all fit the buffer, one computation serves as both answers.
+    """
+    trades = with_price(ticks)
+    evicted = newest_ticks(trades.select("symbol", "seq"), capacity + 1).where(F.col("recency") > capacity)
+    marked = trades.join(broadcast_if_small(evicted.selectExpr("symbol", "seq AS evicted")), "symbol", "left")
+    bases = (
+        F.when(F.col("seq") > F.col("evicted"), F.lit(["full", "buffer"]))
+        .when(F.col("evicted").isNotNull(), F.lit(["full"]))
+        .otherwise(F.lit(["both"]))
+    )
     keys = (*SERIES, "basis")
-    bars = multi_ohlcv(both, timeframes, ["symbol", "basis"]).select(*keys, "bar_ts", "close", "volume")
-    return (
-        with_indicators(bars, keys, rules=rules)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_bars"),
-            F.max("bar_ts").alias("bar_ts"),
-            *(F.max_by(name, "bar_ts").alias(name) for name in rules.names),
-        )
+    bars = multi_ohlcv(marked.withColumn("basis", F.explode(bases)), timeframes, ["symbol", "basis"])
+    series = _bar_series(bars.select(*keys, "bar_ts", "close", "volume"), keys, ticks, timeframes)
+    last_bars = enriched(series, rules).rows.groupBy(*keys).agg(
+        F.count("*").alias("n_bars"),
+        F.max("bar_ts").alias("bar_ts"),
+        *(F.max_by(name, "bar_ts").alias(name) for name in rules.names),
     )
+    answers = F.when(F.col("basis") == "both", F.lit(["full", "buffer"])).otherwise(F.array("basis"))
+    return last_bars.withColumn("basis", F.explode(answers))
 
 
-def ticks_with_finished_bar(
-    ticks: DataFrame, minutes: int, rules: IndicatorRules = BATCH_RULES
-) -> DataFrame:
-    """Give every tick the start and the indicators of its symbol's last bar that had ended by then."""
+def ticks_with_finished_bar(ticks: DataFrame, minutes: int, rules: IndicatorRules = BATCH_RULES) -> DataFrame:
+    """Give every tick the start and the indicators of its symbol's last bar that had ended by then.
+
+    All ticks of a bucket see the same bar, so it is looked up per bucket and then joined by equality.
+    That spreads a busy symbol over its buckets and sorts no tick.
+    """
     bars = ohlcv(ticks, minutes).select("symbol", "bar_ts", "close", "volume")
-    finished = with_indicators(bars, ["symbol"], rules=rules).select(
-        "symbol", clock.plus_minutes("bar_ts", minutes).alias("ts"), "bar_ts", *rules.names
+    series = enriched(Series.of(bars, ["symbol"], ["bar_ts"]), rules).with_columns(_found=F.col("bar_ts"))
+    asking = ticks.withColumn("bar_ts", clock.plus_minutes(clock.bucket_start("ts", minutes), -minutes))
+    found = values_as_of(series, asking.select("symbol", "bar_ts").distinct(), ["_found", *rules.names])
+    return asking.join(found.hint("shuffle_hash"), ["symbol", "bar_ts"]).select(
+        "seq", "symbol", "price", F.col("_found").alias("bar_ts"), *rules.names
     )
-    series = Series.of(ticks.select("seq", "symbol", "ts", "price"), ["symbol"], ["ts", "seq"], stored=True)
-    return asof_join(series, finished).result().drop("ts")
 
 
 def align_timeframes(
@@ -140,18 +161,27 @@ def align_timeframes(
 ) -> DataFrame:
     """The finest bars with their EMAs and RSI, and those of each coarser bar that ended no later.
 
-    The indicator columns are named after their timeframe, as in ``ema20_15min``.
+    The indicator columns are named after their timeframe, as in ``ema20_15min``. A symbol's bars of
+    all timeframes are laid out by their end, and each carries the latest of every timeframe.
     """
-    finest, *coarser = sorted(timeframes, key=lambda frame: frame.minutes)
+    timeframes = sorted(timeframes, key=lambda frame: frame.minutes)
+    shown = [*rules.emas, rules.rsi]
     bars = multi_ohlcv(ticks, timeframes).select(*BAR_KEY, "close", "volume")
-    enriched = checkpoint(with_indicators(bars, rules=rules).drop("volume", "vwap"))
-
-    def of(frame: Timeframe, *columns: Column | str) -> DataFrame:
-        shown = [F.col(name).alias(f"{name}_{frame.label}") for name in (*rules.emas, rules.rsi)]
-        return enriched.where(F.col("timeframe") == frame.label).select("symbol", *columns, *shown)
-
-    aligned = Series.of(of(finest, "bar_ts", "close"), ["symbol"], ["bar_ts"], stored=True)
-    for frame in coarser:
-        ends_together = clock.plus_minutes("bar_ts", frame.minutes - finest.minutes)
-        aligned = asof_join(aligned, of(frame, ends_together.alias("bar_ts")))
-    return aligned.result()
+    series = enriched(_bar_series(bars, SERIES, ticks, timeframes), rules)
+
+    length = minutes_of(timeframes)
+    order = {"_end": clock.plus_minutes("bar_ts", length), "_coarsest_first": -length}
+    lay_out = Series.of if series.is_cut else Series.whole
+    carried = lay_out(series.result().withColumns(order), ["symbol"], list(order)).running(
+        **{
+            f"_latest{index}": latest(F.when(F.col("timeframe") == frame.label, F.struct(*shown)))
+            for index, frame in enumerate(timeframes)
+        }
+    )
+    columns = [
+        F.col(f"_latest{index}.{name}").alias(f"{name}_{frame.label}")
+        for index, frame in enumerate(timeframes)
+        for name in shown
+    ]
+    finest = carried.rows.where(F.col("timeframe") == timeframes[0].label)
+    return finest.select("symbol", "bar_ts", "close", *columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.folders import Folder
-from tickloom.workspace import checkpoint
+from tickloom.workspace import broadcast_if_small, checkpoint
 
 # Written as %XX in file names: what a path cannot hold, a first character that would hide the
 # file, and a percent sign that would read as such an escape.
@@ -97,4 +97,4 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str, recursiv
         .withColumns({"file_name": _unescaped(F.col("file_name")), "shift": lines_before - F.col("first_row")})
     )
     line_no = (F.col("row") + F.col("shift") + 1).alias("line_no")
-    return scanned.join(splits, ["path", "split"]).select("file_name", line_no, "line_text")
+    return scanned.join(broadcast_if_small(splits), ["path", "split"]).select("file_name", line_no, "line_text")

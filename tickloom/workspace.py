@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate results that must outlive an executor."""
+"""Where intermediate results go: the shared folder that outlives executors, caches and broadcasts."""
 
 import atexit
 import shutil
@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 500_000
+
+# A source with less than this for each core may be read by too few tasks to keep them all busy.
+_BYTES_PER_CORE = 32 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -49,6 +54,18 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small source to all cores ahead of costly work; a large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source_bytes(rows) < cores * _BYTES_PER_CORE else rows
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count a narrow side of a join. Beyond ``max_rows`` the join shuffles both sides."""
+    rows = checkpoint(rows)
+    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
+
+
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that caches DataFrames until the block ends, for work as short as a micro-batch."""
