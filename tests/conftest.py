@@ -15,10 +15,11 @@ from tickloom.workspace import SHARED_FOLDER_SETTING
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Tiny Arrow batches and a zone with clock changes expose code that depends on either."""
+    """Tasks get two attempts. Tiny Arrow batches and a zone with clock changes expose code that depends on them."""
     session = build_session(
         {
             **local_settings(os.cpu_count()),
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",

@@ -10,11 +10,9 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tests.support.rows import arrow_table
 from tickloom.market import TIMEFRAMES
 from tickloom.schemas import INPUT_TABLES
 
@@ -251,9 +249,7 @@ class OddMarket:
 def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> None:
     """Write all input tables, their rows shuffled. With ``empty``, only ``timeframes`` has rows."""
     market = OddMarket(seed)
-    for table, schema_text in INPUT_TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(schema_text))
+    for table in INPUT_TABLES:
         rows = [] if empty and table != "timeframes" else getattr(market, table)()
         market.random.shuffle(rows)
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
+        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")

@@ -4,10 +4,10 @@
 job reads and rewrites only the timeframes and dates that its input touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.market import FIFTEEN_MINUTE, Timeframe
+from tickloom.market import FIFTEEN_MINUTE, MARKET, Timeframe
 from tickloom.operators.bars import ohlcv
 from tickloom.operators.history import chosen, first_by, first_copies, last_by, one_per_bar, stack
 from tickloom.operators.indicators import (
@@ -18,45 +18,61 @@ from tickloom.operators.indicators import (
     with_state,
 )
 from tickloom.operators.series import Series
-from tickloom.schemas import BAR, BAR_KEY, ENRICHED_BAR, OHLCV, SERIES
+from tickloom.schemas import BAR, BAR_KEY, BAR_KEY_SCHEMA, ENRICHED_BAR, OHLCV, SERIES, doubles
 from tickloom.sources.table import Table, bar_table
-from tickloom.workspace import checkpoint
+from tickloom.workspace import broadcast_if_small, checkpoint
 
 _RUNNING_TOTALS = ("bar_no", "turnover", "traded")
 
 
-def _replace_store(bars: DataFrame, folder: str) -> Table:
-    table = bar_table(bars.sparkSession, folder, bars.schema)
+def _replace_store(bars: DataFrame, folder: str, zone: str) -> Table:
+    table = bar_table(bars.sparkSession, folder, bars.schema, zone)
     table.replace(bars)
     return table
 
 
 def build_from_ticks(
-    ticks: DataFrame, folder: str, timeframe: Timeframe = FIFTEEN_MINUTE, rules: IndicatorRules = BATCH_RULES
+    ticks: DataFrame,
+    folder: str,
+    timeframe: Timeframe = FIFTEEN_MINUTE,
+    rules: IndicatorRules = BATCH_RULES,
+    zone: str = MARKET.zone,
 ) -> Table:
     """Write the ticks' bars with indicators. Other timeframes and dates in the folder stay as they are."""
     bars = with_indicators(ohlcv(ticks, timeframe.minutes), ["symbol"], rules=rules)
     bars = bars.withColumn("timeframe", F.lit(timeframe.label)).select(*BAR_KEY, *OHLCV, *rules.names)
-    table = bar_table(ticks.sparkSession, folder, bars.schema)
+    table = bar_table(ticks.sparkSession, folder, bars.schema, zone)
     table.replace_partitions(bars)
     return table
 
 
-def rebuild(stored: DataFrame, fetched: DataFrame, folder: str, rules: IndicatorRules = BATCH_RULES) -> Table:
+def rebuild(
+    stored: DataFrame, fetched: DataFrame, folder: str, rules: IndicatorRules = BATCH_RULES, zone: str = MARKET.zone
+) -> Table:
     """Replace the history with the newest version of every bar, indicators running over each series."""
     newest = one_per_bar(stack(stored, fetched), last_by("candle_id"), first_by("row_id"))
-    return _replace_store(with_indicators(newest, rules=rules), folder)
+    return _replace_store(with_indicators(newest, rules=rules), folder, zone)
 
 
-def deduplicate(stored: DataFrame, folder: str) -> Table:
+def deduplicate(stored: DataFrame, folder: str, zone: str = MARKET.zone) -> Table:
     """Replace the history with the first row of every bar."""
-    return _replace_store(first_copies(stored), folder)
+    return _replace_store(first_copies(stored), folder, zone)
+
+
+def merge_table(spark: SparkSession, folder: str, zone: str = MARKET.zone) -> Table:
+    """The table that :func:`merge` works on. ``run_id`` is the run that added a bar."""
+    return bar_table(spark, folder, f"{BAR_KEY_SCHEMA}, run_id bigint, {doubles(OHLCV)}", zone)
+
+
+def start_merged(history: Table, stored: DataFrame) -> None:
+    """Give a history that does not exist yet the first row of every stored bar, without a run."""
+    if not history.exists():
+        history.replace(one_per_bar(stored, first_by("row_id")).withColumn("run_id", F.lit(None)))
 
 
 def merge(history: Table, fetched: DataFrame) -> None:
     """Add each bar that the history lacks, in its first version. A stored bar is never changed."""
-    values = [name for name in history.schema.names if name not in BAR_KEY]
-    history.append_missing(one_per_bar(fetched, first_by("candle_id"), values=values), BAR_KEY)
+    history.append_missing(one_per_bar(fetched, first_by("candle_id"), values=["run_id", *OHLCV]), BAR_KEY)
 
 
 def _compare(old: DataFrame, fetched: DataFrame, carried: list[str]) -> DataFrame:
@@ -77,9 +93,9 @@ def _compare(old: DataFrame, fetched: DataFrame, carried: list[str]) -> DataFram
     )
 
 
-def upsert_table(spark: SparkSession, folder: str) -> Table:
+def upsert_table(spark: SparkSession, folder: str, zone: str = MARKET.zone) -> Table:
     """The table that :func:`upsert` works on. ``action`` says what the last change to a bar was."""
-    return bar_table(spark, folder, f"{BAR}, action string")
+    return bar_table(spark, folder, f"{BAR}, action string", zone)
 
 
 def upsert(history: Table, fetched: DataFrame) -> None:
@@ -88,9 +104,9 @@ def upsert(history: Table, fetched: DataFrame) -> None:
     history.replace_partitions(compared.withColumn("action", F.coalesce("change", "action")))
 
 
-def enriched_table(spark: SparkSession, folder: str) -> Table:
+def enriched_table(spark: SparkSession, folder: str, zone: str = MARKET.zone) -> Table:
     """The table that :func:`update_indicators` works on: enriched bars with their running totals."""
-    return bar_table(spark, folder, f"{ENRICHED_BAR}, bar_no bigint, turnover double, traded double")
+    return bar_table(spark, folder, f"{ENRICHED_BAR}, bar_no bigint, turnover double, traded double", zone)
 
 
 def _enriched_rows(state: Series, *extra: str) -> DataFrame:
@@ -110,31 +126,32 @@ def update_indicators(history: Table, fetched: DataFrame) -> DataFrame:
     """
     compared = _compare(history.read_around(fetched), fetched, [])
     changed = checkpoint(compared.where(F.col("change").isNotNull()).drop("change"))
-    dirty = changed.groupBy(*SERIES).agg(F.min("bar_ts").alias("dirty_from"))
-    stored = history.read()
-    plan = checkpoint(dirty.join(_anchors(stored, dirty), list(SERIES), "left"))
+    dirty = broadcast_if_small(changed.groupBy(*SERIES).agg(F.min("bar_ts").alias("dirty_from")))
+    stored = history.read().join(dirty, list(SERIES))
 
     bar_ts, anchor_ts = F.col("bar_ts"), F.col("anchor_ts")
-    tails = (
-        stored.join(plan, list(SERIES))
+    tails = checkpoint(
+        stack(stored, changed.join(dirty, list(SERIES)))
+        .join(broadcast_if_small(_anchors(stored)), list(SERIES), "left")
         .where(anchor_ts.isNull() | (bar_ts >= anchor_ts))
-        .join(changed.select(*BAR_KEY), list(BAR_KEY), "left_anti")
+        # A changed bar has no totals yet, so it comes ahead of the stored row that it replaces.
+        .withColumn("_version", F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy("bar_no")))
+        .where(F.col("_version") == 1)
     )
-    tails = checkpoint(stack(tails, changed.join(plan, list(SERIES))))
     state = with_state(Series.of(tails, SERIES, ["bar_ts"], stored=True), BATCH_RULES, bar_ts == anchor_ts)
     refreshed = _enriched_rows(state, "dirty_from").where(bar_ts >= F.col("dirty_from"))
 
-    untouched = history.read_around(tails).join(plan.drop("anchor_ts"), list(SERIES), "left")
+    untouched = history.read_around(tails).join(dirty, list(SERIES), "left")
     untouched = untouched.where(F.col("dirty_from").isNull() | (bar_ts < F.col("dirty_from")))
     history.replace_partitions(untouched.unionByName(refreshed))
-    return plan.drop("anchor_ts")
+    return dirty
 
 
-def _anchors(stored: DataFrame, dirty: DataFrame) -> DataFrame:
-    """Per series, the last bar with a close that lies a full RSI period before the first change."""
-    clean = stored.join(dirty, list(SERIES)).where(F.col("bar_ts") < F.col("dirty_from"))
+def _anchors(stored: DataFrame) -> DataFrame:
+    """Per series, the last bar with a close that lies a full RSI period before ``dirty_from``."""
+    clean = stored.where(F.col("bar_ts") < F.col("dirty_from"))
     ends = clean.groupBy(*SERIES).agg((F.max("bar_no") + 1 - BATCH_RULES.period).alias("latest_no"))
-    usable = clean.join(ends, list(SERIES)).where(
+    usable = clean.join(broadcast_if_small(ends), list(SERIES)).where(
         F.col("close").isNotNull() & (F.col("bar_no") <= F.col("latest_no"))
     )
     return usable.groupBy(*SERIES).agg(F.max("bar_ts").alias("anchor_ts"))

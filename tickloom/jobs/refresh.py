@@ -35,7 +35,9 @@ def refresh_csv_history(
         lambda: read_csv_folder(spark, folder, f"{audit}/unreadable_lines", timeframes, [BATCH], zone),
         lambda: decode_responses(responses, f"{audit}/unusable_responses"),
     )
-    fetched = with_indicators(decoded, keys=["response_id"], order=["pos"])
+    # The files keep whole seconds, so finer times must meet their stored bars as such.
+    fetched = decoded.withColumn("bar_ts", F.timestamp_seconds(F.unix_seconds("bar_ts")))
+    fetched = with_indicators(fetched, keys=["response_id"], order=["pos"])
     merged = one_per_bar(
         stack(stored, fetched), first_by("line_no"), first_by(F.struct("response_id", "pos")), values=VALUES
     )

@@ -12,7 +12,9 @@ from tickloom.functions.numbers import zero_if_null
 from tickloom.functions.timeframes import minutes_of
 from tickloom.market import MARKET, TIMEFRAMES, Market, Timeframe
 from tickloom.operators.bars import BY_TIME, as_parts, bucket_parts, merge_parts, rolled_values
-from tickloom.schemas import BAR_KEY, OHLCV, PRICES, SERIES
+from tickloom.operators.indicators import with_indicators
+from tickloom.operators.series import Series, latest
+from tickloom.schemas import BAR_KEY, INDICATORS, OHLCV, PRICES, SERIES
 from tickloom.workspace import broadcast_if_small, checkpoint
 
 
@@ -84,6 +86,41 @@ def missing_stretches(
     )
 
 
+def stuck_spells(bars: DataFrame, min_bars: int) -> DataFrame:
+    """The runs of at least ``min_bars`` consecutive bars of a symbol that all traded at one single price."""
+    price = F.col("price")
+    flat = bars.select("symbol", "bar_ts", F.when(F.col("high") == F.col("low"), F.col("high")).alias("price"))
+    begins = F.when(~price.eqNullSafe(F.col("price_before")), F.col("bar_ts"))
+    spells = Series.of(flat, ["symbol"], ["bar_ts"]).previous(price_before=price).running(start_ts=latest(begins))
+    return (
+        spells.rows.where(price.isNotNull())
+        .groupBy("symbol", "start_ts")
+        .agg(F.max("bar_ts").alias("end_ts"), F.max(price).alias("price"), F.count("*").alias("n_bars"))
+        .where(F.col("n_bars") >= min_bars)
+    )
+
+
+def compare_indicators(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per series of enriched bars and indicator: the values that are missing, and those that are stale.
+
+    Both are measured against a recomputation over the whole series. ``bars`` has one row per bar.
+    """
+    carried = bars.withColumnsRenamed({name: f"carried_{name}" for name in INDICATORS})
+
+    def findings(name: str) -> Column:
+        kept, fresh = F.col(f"carried_{name}"), F.col(name)
+        agrees = F.abs(kept - fresh) <= tolerance * F.greatest(F.abs(fresh), F.lit(1))
+        return F.struct(
+            F.lit(name).alias("indicator"),
+            F.count("*").alias("n_bars"),
+            F.count_if(kept.isNull() & fresh.isNotNull()).alias("n_missing"),
+            (F.count(kept) - F.count_if(agrees)).alias("n_stale"),
+        )
+
+    per_series = with_indicators(carried).groupBy(*SERIES).agg(F.array(*map(findings, INDICATORS)).alias("found"))
+    return per_series.select(*SERIES, F.inline("found"))
+
+
 def _per_minute(candles: DataFrame, timeframes: Sequence[Timeframe]) -> DataFrame:
     """Repeat each candle for every ``minute`` it overlaps, so that a range join is an equi-join."""
     last_instant = F.timestamp_micros(F.unix_micros("end_ts") - 1)

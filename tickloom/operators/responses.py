@@ -43,7 +43,7 @@ def triage(responses: DataFrame) -> DataFrame:
     call_failed = F.col("error_text").isNotNull()
     refused = ~call_failed & F.col("_refused")
     outcome = (
-        F.when(call_failed, failure(F.lower("error_text").contains(RATE_LIMIT_WORD)))
+        F.when(call_failed, failure(F.col("error_text").rlike(f"(?i){RATE_LIMIT_WORD}")))
         .when(refused, failure(F.col("_code") == RETRYABLE_CODE))
         .when(F.col("_length") > 0, "ok")
         .otherwise("empty")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
+from tickloom.functions.timeframes import interval_name_of, minutes_of
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.operators.bars import multi_ohlcv
 from tickloom.operators.indicators import enriched
@@ -38,6 +39,28 @@ def plan_requests(
     )
 
 
+def plan_refetches(
+    gaps: DataFrame, instruments: DataFrame, timeframes: Sequence[Timeframe] = TIMEFRAMES, zone: str = MARKET.zone
+) -> DataFrame:
+    """One candle request per instrument, timeframe and day with gaps, from its first missing bar to its last.
+
+    Calls are rate limited and a merge ignores bars that it already has, so one wide request is
+    cheaper than one for each gap.
+    """
+    days = gaps.groupBy(*SERIES, clock.local_date("gap_start", zone)).agg(
+        F.min("gap_start").alias("gap_start"), F.max("gap_end").alias("gap_end"), F.sum("n_missing").alias("n_missing")
+    )
+    return days.join(instruments, "symbol").select(
+        "token",
+        interval_name_of(timeframes).alias("interval_name"),
+        "symbol",
+        "exchange_name",
+        clock.format_minute("gap_start", zone).alias("fromdate"),
+        clock.format_minute(clock.plus_minutes("gap_end", -minutes_of(timeframes)), zone).alias("todate"),
+        "n_missing",
+    )
+
+
 def ticks_per_run(ticks: DataFrame, runs: DataFrame, zone: str = MARKET.zone) -> DataFrame:
     """Each tick once for every run that had received it and whose look-back holds it.
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.ingest import screen_candles
 from tickloom.operators import quality
-from tickloom.operators.history import frozen_bars, last_by, one_per_bar, stack
+from tickloom.operators.history import first_by, frozen_bars, last_by, one_per_bar, stack
+from tickloom.operators.schedule import plan_refetches
 from tickloom.schemas import BAR_KEY
+from tickloom.sources import bar_csv
 from tickloom.sources.inputs import load, load_timeframes
 from tickloom.workspace import new_folder
 
@@ -24,6 +26,19 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_stretches(bars, load_timeframes(spark, data_dir))
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle requests that would fill the gaps, one per instrument, timeframe and day."""
+    instruments, timeframes = load(spark, data_dir, "instruments"), load_timeframes(spark, data_dir)
+    return plan_refetches(bar_gaps(spark, data_dir), instruments, timeframes)
+
+
+def stale_indicator_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many indicator values in each batch file are missing or do not follow from its closes."""
+    lines, timeframes = load(spark, data_dir, "bar_files"), load_timeframes(spark, data_dir)
+    rows = bar_csv.parse_lines(lines, timeframes, [bar_csv.BATCH]).bars
+    return quality.compare_indicators(one_per_bar(rows, first_by("line_no"), values=bar_csv.VALUES))
+
+
 def frozen_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that were kept while unfinished, as a later version with other values shows."""
     return frozen_bars(load(spark, data_dir, "stored_bars"), load(spark, data_dir, "candles"))

@@ -1,6 +1,7 @@
 """The results of :mod:`tickloom.plans.audits` in DuckDB SQL."""
 
 from tickloom.plans import shared_sql as sql
+from tickloom.plans.files_sql import CSV_READ
 from tickloom.plans.history_sql import BARS_UNION
 
 _RULES = {
@@ -34,6 +35,29 @@ SELECT symbol, timeframe, min(bar_ts) AS gap_start, max(bar_ts + to_minutes(bar_
 FROM missing GROUP BY symbol, timeframe, trade_date, gap_no
 """
 
+REFETCH_REQUESTS = f"""
+SELECT token, interval_name, symbol, exchange_name,
+    strftime(min({sql.local("gap_start")}), '%Y-%m-%d %H:%M') AS fromdate,
+    strftime(max({sql.local("gap_end")} - to_minutes(bar_minutes)), '%Y-%m-%d %H:%M') AS todate,
+    sum(n_missing)::BIGINT AS n_missing
+FROM ({BAR_GAPS}) JOIN instruments USING (symbol) JOIN timeframes USING (timeframe)
+GROUP BY token, interval_name, symbol, exchange_name, {sql.local_date("gap_start")}
+"""
+
+_BATCH_LINES = f"""(
+    SELECT {sql.BAR_KEY}, line_no, close, volume, [{sql.INDICATORS}] AS carried
+    FROM ({CSV_READ}) WHERE layout = 'batch')"""
+
+STALE_INDICATOR_AUDIT = f"""
+SELECT symbol, timeframe, indicator, count(*) AS n_bars, count(fresh) FILTER (kept IS NULL) AS n_missing,
+    count(kept) FILTER (fresh IS NULL OR abs(kept - fresh) > 1e-6 * greatest(abs(fresh), 1)) AS n_stale
+FROM (
+    SELECT symbol, timeframe, unnest({sql.INDICATORS.split(", ")}) AS indicator,
+        unnest(carried) AS kept, unnest([{sql.INDICATORS}]) AS fresh
+    FROM {sql.with_indicators(sql.one_per_bar(_BATCH_LINES, "line_no"), "symbol, timeframe")})
+GROUP BY ALL
+"""
+
 FROZEN_BAR_AUDIT = f"""
 SELECT {sql.BAR_KEY}, n_versions, kept.close AS kept_close, latest.close AS latest_close,
     kept.volume AS kept_volume, latest.volume AS latest_volume

@@ -14,6 +14,12 @@ def feed_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(messages, instruments, new_folder(spark, "feed")).read()
 
 
+def subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's ticks that some subscription asked for, which are all that the live jobs look at."""
+    ticks = feed.typed_ticks(feed.unpack(load(spark, data_dir, "feed_messages")), load(spark, data_dir, "instruments"))
+    return feed.subscribed(ticks, load(spark, data_dir, "subscriptions")).select(*feed.TICK_COLUMNS)
+
+
 def tick_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ticks with millisecond times understood and prices in the candles' unit."""
     entries = feed.unpack(load(spark, data_dir, "feed_messages"))

@@ -50,13 +50,15 @@ FROM (SELECT *, len(list_filter(items, lambda item: json_type(item) = 'OBJECT'))
 GROUP BY ALL
 """
 
-SUBSCRIBED_PAIRS = "(SELECT DISTINCT subscription_id, exchange_type, unnest(tokens) AS token FROM subscriptions)"
+_SUBSCRIBED_PAIRS = "(SELECT DISTINCT subscription_id, exchange_type, unnest(tokens) AS token FROM subscriptions)"
+
+SUBSCRIBED_TICKS = f"SELECT * FROM ({FEED_TO_TICKS}) SEMI JOIN {_SUBSCRIBED_PAIRS} USING (exchange_type, token)"
 
 SUBSCRIPTION_COVERAGE = f"""
 SELECT exchange_type, token, symbol,
     coalesce(asked, 0) AS n_subscriptions, coalesce(heard, 0) AS n_ticks, last_seen
 FROM instruments
-FULL JOIN (SELECT exchange_type, token, count(*) AS asked FROM {SUBSCRIBED_PAIRS} GROUP BY ALL)
+FULL JOIN (SELECT exchange_type, token, count(*) AS asked FROM {_SUBSCRIBED_PAIRS} GROUP BY ALL)
     USING (exchange_type, token)
 FULL JOIN (
     SELECT exchange_type, token, count(*) AS heard, max(ingest_ts) AS last_seen FROM {_RAW_TICKS} GROUP BY ALL)

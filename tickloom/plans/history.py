@@ -10,7 +10,6 @@ from tickloom.operators import history
 from tickloom.operators.history import first_by, one_per_bar
 from tickloom.schemas import BAR_KEY, INDICATORS, OHLCV, SERIES
 from tickloom.sources.inputs import load
-from tickloom.sources.table import bar_table
 from tickloom.workspace import new_folder
 
 
@@ -48,11 +47,11 @@ def bars_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging the fetched candles into it, the stored row winning."""
-    stored = _stored_once(spark, data_dir).select(*BAR_KEY, F.lit("stored").alias("origin"), *OHLCV)
-    table = bar_table(spark, new_folder(spark, "history"), stored.schema)
-    table.replace(stored)
-    jobs.merge(table, load(spark, data_dir, "candles").withColumn("origin", F.lit("fetched")))
-    return table.read()
+    table = jobs.merge_table(spark, new_folder(spark, "history"))
+    jobs.start_merged(table, load(spark, data_dir, "stored_bars"))
+    jobs.merge(table, load(spark, data_dir, "candles"))
+    origin = F.when(F.col("run_id").isNull(), "stored").otherwise("fetched")
+    return table.read().select(*BAR_KEY, origin.alias("origin"), *OHLCV)
 
 
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of :mod:`tickloom.plans.streams` in DuckDB SQL, stated over the whole input at once."""
 
 from tickloom.plans import shared_sql as sql
-from tickloom.plans.feed_sql import FEED_TO_TICKS, SUBSCRIBED_PAIRS
+from tickloom.plans.feed_sql import SUBSCRIBED_TICKS
 from tickloom.plans.files_sql import CSV_READ
 from tickloom.plans.history_sql import BARS_UNION
 from tickloom.plans.ticks_sql import LAST_TICKS
@@ -27,7 +27,7 @@ def _closed_bars(ticks: str) -> str:
 
 _LIVE_TICKS = f"""(
     SELECT symbol, ts, price, volume, row_number() OVER (PARTITION BY symbol ORDER BY msg_id, pos) AS seq
-    FROM ({FEED_TO_TICKS}) SEMI JOIN {SUBSCRIBED_PAIRS} USING (exchange_type, token) WHERE price IS NOT NULL)"""
+    FROM ({SUBSCRIBED_TICKS}) WHERE price IS NOT NULL)"""
 
 _BUFFERS = f"""(
     SELECT o.seq AS opener, timeframe, bar_minutes, t.*

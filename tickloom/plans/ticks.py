@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.ingest import screen_ticks
 from tickloom.operators import ticks
+from tickloom.operators.bars import ohlcv
 from tickloom.operators.clipping import price_spikes
+from tickloom.operators.quality import stuck_spells
 from tickloom.sources.inputs import load
 from tickloom.workspace import new_folder
 
@@ -41,3 +43,8 @@ def volume_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spike_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prints: the ticks that repeated clipping at four deviations removes from their day."""
     return price_spikes(load(spark, data_dir, "ticks"))
+
+
+def stuck_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten or more 1-minute bars running at one price: a feed that still ticks but has stopped updating."""
+    return stuck_spells(ohlcv(load(spark, data_dir, "ticks"), minutes=1), min_bars=10)

@@ -62,3 +62,13 @@ WITH RECURSIVE passes AS (
 )
 SELECT seq, symbol, price, round_no FROM passes WHERE is_out
 """
+
+STUCK_PRICES = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_ts) AS n FROM {sql.tick_bars(1)}
+), flat AS (
+    SELECT *, n - row_number() OVER (PARTITION BY symbol, high ORDER BY n) AS spell_no FROM numbered WHERE high = low
+)
+SELECT symbol, min(bar_ts) AS start_ts, max(bar_ts) AS end_ts, high AS price, count(*) AS n_bars
+FROM flat GROUP BY symbol, high, spell_no HAVING count(*) >= 10
+"""

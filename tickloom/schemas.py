@@ -14,7 +14,8 @@ def doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
-BAR = f"symbol string, timeframe string, bar_ts timestamp, {doubles(OHLCV)}"
+BAR_KEY_SCHEMA = "symbol string, timeframe string, bar_ts timestamp"
+BAR = f"{BAR_KEY_SCHEMA}, {doubles(OHLCV)}"
 ENRICHED_BAR = f"{BAR}, {doubles(INDICATORS)}"
 
 INPUT_TABLES = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.series import Series, total
 from tickloom.sources.text_files import write_named_files
-from tickloom.workspace import new_folder
+from tickloom.workspace import broadcast_if_small, new_folder
 
 
 def restore(archive: DataFrame) -> str:
@@ -22,7 +22,7 @@ def with_archived_numbers(rows: DataFrame, archive: DataFrame) -> DataFrame:
     numbered = Series.of(lines, ["file_name"], ["archived_no"], stored=True).running(line_no=total(F.lit(1)))
     moved = numbered.result().where(F.col("line_no") != F.col("archived_no"))
     return (
-        rows.join(moved, ["file_name", "line_no"], "left")
+        rows.join(broadcast_if_small(moved), ["file_name", "line_no"], "left")
         .withColumn("line_no", F.coalesce("archived_no", "line_no"))
         .select(*rows.columns)
     )

@@ -22,7 +22,7 @@ from tickloom.functions.columns import with_computed
 from tickloom.functions.numbers import parse_number, strip, two_decimals
 from tickloom.functions.timeframes import look_up
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
-from tickloom.schemas import BAR_KEY, INDICATORS, OHLCV
+from tickloom.schemas import INDICATORS, OHLCV
 from tickloom.sources.text_files import read_numbered_lines, write_named_files
 
 # The fields after the time, in file order.
@@ -125,6 +125,20 @@ def _series_named(layout: Layout, frame: Timeframe) -> Column:
     return F.when(name.startswith(prefix) & name.endswith(suffix) & (symbol_length >= 0), series)
 
 
+def to_layout(
+    bars: DataFrame, layout: Layout, timeframes: Sequence[Timeframe] = TIMEFRAMES, zone: str = MARKET.zone
+) -> DataFrame:
+    """Enriched bars as ``file_name``, ``bar_ts`` and the layout's eleven columns, the time as text."""
+    timeframe = F.col("timeframe")
+    suffix = F.coalesce(
+        look_up(timeframe, {frame.label: layout.suffix(frame) for frame in timeframes}),
+        F.raise_error(F.concat(F.lit("no file name is known for the timeframe "), timeframe)),
+    )
+    name = F.concat(F.lit(layout.prefix), "symbol", suffix)
+    fields = bars.select(name, "bar_ts", layout.format_time("bar_ts", zone), *VALUES)
+    return fields.toDF("file_name", "bar_ts", *layout.header.split(","))
+
+
 def write_bar_files(
     bars: DataFrame,
     folder: str,
@@ -136,14 +150,8 @@ def write_bar_files(
 
     Nulls are empty fields, and numbers have as many digits as it takes to read them back unchanged.
     """
-    symbol, timeframe, bar_ts = map(F.col, BAR_KEY)
-    suffix = look_up(timeframe, {frame.label: layout.suffix(frame) for frame in timeframes})
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in VALUES]
-    lines = bars.select(
-        F.concat(F.lit(layout.prefix), symbol, suffix).alias("file_name"),
-        F.concat_ws(",", layout.format_time(bar_ts, zone), *fields).alias("line_text"),
-        bar_ts,
-    )
+    fields = (F.expr(f"coalesce(string({name}), '')") for name in layout.header.split(","))
+    lines = to_layout(bars, layout, timeframes, zone).withColumn("line_text", F.concat_ws(",", *fields))
     write_named_files(lines, folder, ["bar_ts"], layout.header)
 
 

@@ -29,9 +29,10 @@ class Folder:
         """Make the folder and its parents where they are missing."""
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of what the folder holds; none if it does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that match a glob; none if it does not exist."""
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._fs.listStatus(self._path, matching) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def move_to(self, target: "Folder") -> None:

@@ -10,6 +10,9 @@ from tickloom.schemas import INPUT_TABLES
 # Timeframes become literals in query plans, which is reasonable only for a short list.
 MAX_TIMEFRAMES = 64
 
+# The most input that a stream takes into one micro-batch while it catches up.
+BATCH_BYTES = 16 * 2**30
+
 
 def read_input(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
     """Read the files at ``path`` as the named input table."""
@@ -17,7 +20,7 @@ def read_input(spark: SparkSession, table: str, path: str, file_format: str = "p
 
 
 def read_input_stream(
-    spark: SparkSession, table: str, path: str, file_format: str = "parquet", batch_bytes: int = 16 * 2**30
+    spark: SparkSession, table: str, path: str, file_format: str = "parquet", batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow a folder into which a receiver lands files of the named table, oldest first."""
     reader = spark.readStream.schema(INPUT_TABLES[table]).format(file_format)

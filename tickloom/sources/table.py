@@ -66,21 +66,16 @@ class Table:
 
         ``before`` shows the table as it was ahead of that version.
         """
-        paths = self._live_paths(before)
-        if not paths:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).limit(0).select(*nothing).withColumns(self._derived)
-        root = str(self.folder)
-        schema = StructType(list(self.schema))
-        for name in self._derived:
-            schema.add(name, "date")
-        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{p}" for p in paths))
-        return rows.select(*schema.names)
+        return self._scan(self._live_paths(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows, with exactly the table's columns."""
         return self.scan(before).drop(*self._derived)
 
+    def read_version(self, version: int) -> DataFrame:
+        """Only the rows that one write brought."""
+        return self._scan(self.folder.names(f"version={version:010d}-*")).drop(*self._derived)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Whole partitions, among them all that ``rows`` would fall in."""
         if not self._partition_by:
@@ -109,6 +104,17 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
         self._write(rows, "patch", version)
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).limit(0).select(*nothing).withColumns(self._derived)
+        root = str(self.folder)
+        schema = StructType(list(self.schema))
+        for name in self._derived:
+            schema.add(name, "date")
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{p}" for p in paths))
+        return rows.select(*schema.names)
+
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         if version is None:
             version = max((number for number, _, _ in self._versions()), default=-1) + 1
@@ -153,8 +159,8 @@ class Table:
     def _partitions(self, version: str) -> set[str]:
         paths = {""}
         for column in self._partition_by:
-            children = ((path, name) for path in paths for name in (self.folder / (version + path)).names())
-            paths = {f"{path}/{name}" for path, name in children if name.startswith(f"{column}=")}
+            folders = {path: self.folder / (version + path) for path in paths}
+            paths = {f"{path}/{name}" for path, folder in folders.items() for name in folder.names(f"{column}=*")}
         return paths
 
 

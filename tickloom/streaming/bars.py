@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.jobs.history import merge
+from tickloom.functions.timeframes import per_timeframe
+from tickloom.jobs.history import merge, merge_table, start_merged
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.operators.bars import PART_SCHEMA, as_parts, daily_parts, merge_parts, priced, timeframe_parts
-from tickloom.operators.history import first_by, one_per_bar
 from tickloom.operators.ticks import with_price
-from tickloom.schemas import BAR_KEY, OHLCV, doubles
+from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, OHLCV
 from tickloom.sources.table import Table, bar_table
 from tickloom.streaming.job import StreamJob, into_parquet, per_batch
 
@@ -35,12 +35,13 @@ def current_bars_job(ticks: DataFrame, folder: str, timeframes: Sequence[Timefra
     No watermark could ever release state here, so the table itself is the state: each batch is
     merged into the dates that it touches.
     """
-    schema = f"symbol string, timeframe string, bar_ts timestamp, {PART_SCHEMA}"
-    table = bar_table(ticks.sparkSession, f"{folder}/bars", schema)
+    table = bar_table(ticks.sparkSession, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, {PART_SCHEMA}")
 
     def step(batch: DataFrame, batch_no: int) -> None:
-        parts = timeframe_parts(batch, timeframes)
-        table.replace_partitions(merge_parts(parts.unionByName(table.read_around(parts)), BAR_KEY), batch_no)
+        minutes = per_timeframe(batch.select(clock.bucket_start("ts", 1).alias("ts")).distinct(), timeframes)
+        touched = table.read_around(minutes.withColumn("bar_ts", clock.bucket_start("ts", F.col("bar_minutes"))))
+        revised = merge_parts(timeframe_parts(batch, timeframes).unionByName(touched), BAR_KEY)
+        table.replace_partitions(revised, batch_no)
 
     return per_batch(ticks, folder, step, lambda: priced(table.read()).select(*BAR_KEY, *OHLCV))
 
@@ -51,7 +52,7 @@ def quote_board_job(ticks: DataFrame, folder: str, zone: str = MARKET.zone) -> S
 
     def step(batch: DataFrame, batch_no: int) -> None:
         parts = daily_parts(with_price(batch), zone).unionByName(board.read(before=batch_no))
-        days = merge_parts(parts, ["symbol", "trade_date"])
+        days = merge_parts(parts.repartition("symbol"), ["symbol", "trade_date"])
         newest = days.groupBy("symbol").agg(F.max_by(F.struct(*days.columns), "trade_date").alias("day"))
         board.replace(newest.select("day.*"), batch_no)
 
@@ -67,8 +68,6 @@ def candle_merge_job(candles: DataFrame, folder: str, stored: DataFrame) -> Stre
 
     A new history starts from ``stored``. ``run_id`` is null on those rows.
     """
-    schema = f"symbol string, timeframe string, bar_ts timestamp, run_id bigint, {doubles(OHLCV)}"
-    history = bar_table(candles.sparkSession, f"{folder}/history", schema)
-    if not history.exists():
-        history.replace(one_per_bar(stored, first_by("row_id")).withColumn("run_id", F.lit(None)))
+    history = merge_table(candles.sparkSession, f"{folder}/history")
+    start_merged(history, stored)
     return per_batch(candles, folder, lambda batch, _: merge(history, batch), history.read)

@@ -4,7 +4,7 @@ Between batches a series keeps only its *tail*: one bar more than the RSI period
 totals. The next batch is computed as that tail followed by its new bars.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from math import gcd
 
@@ -15,20 +15,16 @@ from tickloom.functions import clock
 from tickloom.functions.numbers import zero_if_null
 from tickloom.functions.timeframes import per_timeframe
 from tickloom.market import ONE_MINUTE, Timeframe
-from tickloom.operators.bars import PART_SCHEMA, bucket_parts, merge_parts
+from tickloom.operators.bars import PART_SCHEMA, merge_parts, rough_parts
 from tickloom.operators.history import after_marks, first_by, one_per_bar, series_marks, stack
 from tickloom.operators.indicators import LIVE_RULES, IndicatorRules, read_indicators, with_state
 from tickloom.operators.series import Series, highest, latest
 from tickloom.operators.signals import direction_of, side_of
 from tickloom.operators.ticks import with_high_water, with_price
-from tickloom.schemas import BAR_KEY, SERIES, doubles
+from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, SERIES, doubles
 from tickloom.sources.table import Table
 from tickloom.streaming.job import StreamJob, per_batch
-from tickloom.workspace import caching, run_together
-
-Cache = Callable[[DataFrame], DataFrame]
-
-_KEY_SCHEMA = "symbol string, timeframe string, bar_ts timestamp"
+from tickloom.workspace import Cache, caching, run_together
 
 
 def is_new() -> Column:
@@ -57,9 +53,9 @@ def candle_indicators_job(candles: DataFrame, folder: str, rules: IndicatorRules
     A candle is accepted if it has a close and is later than every candle its series has accepted.
     """
     spark = candles.sparkSession
-    tail_schema = f"{_KEY_SCHEMA}, close double, volume double, {rules.totals_schema}, recency int"
+    tail_schema = f"{BAR_KEY_SCHEMA}, close double, volume double, {rules.totals_schema}, recency int"
     tails = Table(spark, f"{folder}/tails", tail_schema)
-    output = Table(spark, f"{folder}/bars", f"{_KEY_SCHEMA}, close double, {doubles(rules.names)}")
+    output = Table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, close double, {doubles(rules.names)}")
 
     def step(batch: DataFrame, batch_no: int) -> None:
         with caching() as cache:
@@ -84,7 +80,7 @@ def candle_indicators_job(candles: DataFrame, folder: str, rules: IndicatorRules
 
 def open_tail_schema(rules: IndicatorRules) -> str:
     """The tails that :func:`close_bars` continues from; each ends on its series' open bar."""
-    return f"{_KEY_SCHEMA}, {PART_SCHEMA}, {rules.totals_schema}, recency int"
+    return f"{BAR_KEY_SCHEMA}, {PART_SCHEMA}, {rules.totals_schema}, recency int"
 
 
 def has_just_closed() -> Column:
@@ -104,7 +100,7 @@ def close_bars(
     reached = ticks.withColumn("high_ts", clock.bucket_start("high_ts", finest))
     bar_ts, mark_ts = F.col("bar_ts"), F.col("mark_ts")
     in_time = (
-        per_timeframe(bucket_parts(reached, finest, ["symbol", "high_ts"]), timeframes)
+        per_timeframe(rough_parts(reached, finest, ["symbol", "high_ts"]), timeframes)
         .withColumn("bar_ts", clock.bucket_start("bar_ts", F.col("bar_minutes")))
         .where(bar_ts == clock.bucket_start("high_ts", F.col("bar_minutes")))
         .join(series_marks(tails), list(SERIES), "left")

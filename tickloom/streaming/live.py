@@ -6,9 +6,10 @@ Under a job's folder, ``bars`` is the table, ``csv`` and ``log`` get one subfold
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
@@ -21,13 +22,13 @@ from tickloom.operators.history import after_marks, series_marks, stack
 from tickloom.operators.indicators import LIVE_RULES, read_indicators
 from tickloom.operators.series import Series, highest, total
 from tickloom.operators.ticks import with_price
-from tickloom.schemas import BAR_KEY, ENRICHED_BAR, OHLCV, SERIES
+from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, ENRICHED_BAR, OHLCV, SERIES
 from tickloom.sources import bar_csv
 from tickloom.sources.folders import Folder
 from tickloom.sources.table import Table
-from tickloom.streaming.indicators import Cache, close_bars, has_just_closed, next_tails, open_tail_schema
+from tickloom.streaming.indicators import close_bars, has_just_closed, next_tails, open_tail_schema
 from tickloom.streaming.job import StreamJob, per_batch
-from tickloom.workspace import caching, run_together
+from tickloom.workspace import Cache, caching, run_together
 
 _ARRIVAL = ("msg_id", "pos")
 
@@ -59,7 +60,7 @@ def open_bars_job(
             .running(seq=total(F.lit(1)))
         )
         series = replace(series, rows=cache(series.rows))
-        return cache(buffered_snapshots(series.rows, timeframes, capacity, LIVE_RULES)), series.last(capacity)
+        return buffered_snapshots(series.rows, timeframes, capacity, LIVE_RULES), series.last(capacity)
 
     buffer_schema = (
         "symbol string, msg_id bigint, pos int, ts timestamp, price double, volume double, high_ts timestamp"
@@ -110,6 +111,16 @@ def _feed_job(
         spark, f"{folder}/quarantine", "msg_id bigint, pos int, ingest_ts timestamp, payload string, reason string"
     )
 
+    def publish(new_bars: DataFrame, batch_no: int) -> None:
+        bars.append(new_bars, batch_no)
+        written, name = bars.read_version(batch_no), f"batch-{batch_no:010d}"
+        write_csv = partial(bar_csv.write_bar_files, written, layout=bar_csv.LIVE, timeframes=timeframes, zone=zone)
+        run_together(
+            spark,
+            lambda: Folder(spark, f"{folder}/csv").publish(name, write_csv),
+            lambda: Folder(spark, f"{folder}/log").publish(name, written.select(bar_csv.log_line(zone)).write.text),
+        )
+
     def step(batch: DataFrame, batch_no: int) -> None:
         # Messages come in order, so one at or before the last batch's end is a redelivery.
         seen = last_message.read(before=batch_no)
@@ -120,29 +131,32 @@ def _feed_job(
         with caching() as cache:
             entries = cache(feed.unpack(batch))
             reason = F.when(F.col("pos").isNull(), "no_tick").when(F.col("price").isNull(), "junk_price")
-            rejects = entries.withColumn("reason", reason).dropna(subset="reason")
-            ticks = feed.subscribed(with_price(feed.typed_ticks(entries, instruments)), subscriptions)
-            ticks = ticks.select("symbol", *_ARRIVAL, "ts", "price", zero_if_null("volume").alias("volume"))
-            new_bars, carried = advance(cache(ticks), state.read(before=batch_no), cache)
-            bars.append(new_bars, batch_no)
 
-            def write_csv(path: str) -> None:
-                bar_csv.write_bar_files(new_bars, path, bar_csv.LIVE, timeframes, zone)
+            def build_bars() -> None:
+                ticks = feed.subscribed(with_price(feed.typed_ticks(entries, instruments)), subscriptions)
+                ticks = ticks.select("symbol", *_ARRIVAL, "ts", "price", zero_if_null("volume").alias("volume"))
+                new_bars, carried = advance(ticks, state.read(before=batch_no), cache)
+                run_together(spark, lambda: publish(new_bars, batch_no), lambda: state.replace(carried, batch_no))
 
-            name = f"batch-{batch_no:010d}"
-            log = new_bars.select(bar_csv.log_line(zone))
             run_together(
                 spark,
-                lambda: Folder(spark, f"{folder}/csv").publish(name, write_csv),
-                lambda: Folder(spark, f"{folder}/log").publish(name, log.write.text),
-                lambda: quarantine.append(rejects, batch_no),
-                lambda: state.replace(carried, batch_no),
+                lambda: quarantine.append(entries.withColumn("reason", reason).dropna(subset="reason"), batch_no),
                 lambda: last_message.replace(newest, batch_no),
+                build_bars,
             )
 
     return per_batch(messages, folder, step, bars.read)
 
 
+def console_job(spark: SparkSession, folder: str, lines_shown: int = 1000) -> StreamJob:
+    """Show the log of the live job in ``folder`` as it grows, for watching a handful of symbols."""
+    log = Folder(spark, f"{folder}/log")
+    log.create()
+    writer = spark.readStream.text(str(log), recursiveFileLookup=True).writeStream.format("console")
+    writer = writer.options(truncate=False, numRows=lines_shown, checkpointLocation=f"{folder}/console_progress")
+    return StreamJob(writer, lambda: spark.read.text(str(log), recursiveFileLookup=True))
+
+
 def resume_job(
     ticks: DataFrame,
     folder: str,
@@ -156,9 +170,8 @@ def resume_job(
     never changed; from then on the job keeps each series' last written bar itself.
     """
     spark = ticks.sparkSession
-    key_schema = "symbol string, timeframe string, bar_ts timestamp"
-    output = Table(spark, f"{folder}/bars", f"{key_schema}, seq bigint, price double, volume double")
-    last_bars = Table(spark, f"{folder}/last_bars", key_schema)
+    output = Table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, seq bigint, price double, volume double")
+    last_bars = Table(spark, f"{folder}/last_bars", BAR_KEY_SCHEMA)
 
     def written_before(batch_no: int) -> DataFrame:
         if batch_no > 0:

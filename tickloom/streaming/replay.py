@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources.folders import Folder
+from tickloom.sources.inputs import BATCH_BYTES
 from tickloom.streaming.job import StreamJob
-from tickloom.workspace import new_folder
+from tickloom.workspace import new_folder, source_bytes
 
 ROWS_PER_DELIVERY = 1_000_000_000
 
@@ -24,15 +25,18 @@ def replay(
     """Stream all of ``rows`` in ``arrival`` order through ``make_job(stream, folder)``; return its output.
 
     The rows land unchanged in consecutive deliveries of about equal size, at least two by default.
-    The job is stopped after each and built anew from its folder for the next.
+    The job is stopped after each and built anew from its folder for the next. Given the same
+    ``folder`` again, a replay that was interrupted goes on where it stood.
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "stream")
-    landing = Folder(spark, new_folder(spark, "replay"))
+    deliveries = deliveries or _delivery_count(rows)
+    landing = Folder(spark, f"{folder}/landing")
     waiting, inbox = landing / "waiting", landing / "inbox"
     inbox.create()
-    deliveries = deliveries or max(2, ceil(rows.count() / ROWS_PER_DELIVERY))
-    _with_delivery(rows, arrival, deliveries).write.partitionBy("delivery").parquet(str(waiting))
+    landing.publish(
+        "waiting", lambda path: _with_delivery(rows, arrival, deliveries).write.parquet(path, partitionBy="delivery")
+    )
 
     def run_job() -> StreamJob:
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(str(inbox))
@@ -41,14 +45,17 @@ def replay(
         return job
 
     job = None
-    for number in range(deliveries):
-        delivery = waiting / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(inbox / str(number))
-            job = run_job()
+    for number in sorted(int(name.removeprefix("delivery=")) for name in waiting.names("delivery=*")):
+        (waiting / f"delivery={number}").move_to(inbox / str(number))
+        job = run_job()
     return (job or run_job()).output()
 
 
+def _delivery_count(rows: DataFrame) -> int:
+    """Two for a source that fits one batch, which need not be counted."""
+    return 2 if source_bytes(rows) <= BATCH_BYTES else max(2, ceil(rows.count() / ROWS_PER_DELIVERY))
+
+
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
     """Number the rows' deliveries by quantiles of ``arrival``; equal arrivals stay together."""
     placed = rows.withColumn("_arrival", F.col(arrival).cast("double"))

@@ -18,6 +18,8 @@ MAX_BROADCAST_ROWS = 500_000
 # A source with less than this for each core may be read by too few tasks to keep them all busy.
 _BYTES_PER_CORE = 32 * 2**20
 
+Cache = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -67,7 +69,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 @contextmanager
-def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def caching() -> Iterator[Cache]:
     """A function that caches DataFrames until the block ends, for work as short as a micro-batch."""
     with ExitStack() as cleanup:
 
