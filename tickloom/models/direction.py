@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import zero_if_null
+from tickloom.models.linear import linear_term
 from tickloom.operators.indicators import BATCH_RULES, read_indicators, with_state
 from tickloom.operators.series import Series
 
@@ -59,5 +60,4 @@ def fit(labelled: DataFrame, cut: datetime) -> LogisticRegressionModel:
 
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Add ``p_up`` to rows of :func:`examples`."""
-    scored = model.transform(rows.withColumn("features", array_to_vector("inputs")))
-    return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 9).alias("p_up"))
+    return rows.withColumn("p_up", 1 / (1 + F.exp(-linear_term(model))))

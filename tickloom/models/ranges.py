@@ -1,7 +1,7 @@
 """How wide a symbol's next candle will be, by linear regression on the widths of its earlier ones.
 
-The regression works on square roots. Ranges are skewed, and squaring the fitted root lands near
-their median, which is the forecast with the least absolute error.
+Ranges are skewed, so the forecast aims at their median, which has the least absolute error. The
+regression works on square roots, which brings the mean near it, and is then reweighted toward it.
 """
 
 from datetime import datetime
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.market import MARKET, Market
+from tickloom.models.linear import linear_term
 from tickloom.operators.ema import with_emas
 from tickloom.operators.series import Series
 
 # A range beyond this is taken for a bad print and enters the model as this much.
 WIDEST_RANGE = 0.05
 
+# Reweighting divides by each example's error, but by no less than this.
+_SMALLEST_ERROR = 1e-3
+
 
 def examples(candles: DataFrame, market: Market = MARKET) -> DataFrame:
     """Each sound candle after its symbol's first, with ``inputs`` that were known before it began.
@@ -39,7 +43,7 @@ def examples(candles: DataFrame, market: Market = MARKET) -> DataFrame:
     return smoothed.rows.select("symbol", "bar_ts", "actual_range", "previous_range", inputs.alias("inputs"))
 
 
-def fit(rows: DataFrame, cut: datetime) -> LinearRegressionModel:
+def fit(rows: DataFrame, cut: datetime, reweightings: int = 2) -> LinearRegressionModel:
     """Fit on the examples before ``cut``.
 
     One narrow example of a range that stays as it was acts as a prior, so that a short history
@@ -49,12 +53,15 @@ def fit(rows: DataFrame, cut: datetime) -> LinearRegressionModel:
     known = rows.where(F.col("bar_ts") < cut).select("inputs", label)
     steady = 0.01
     prior = rows.sparkSession.range(1, numPartitions=1).select(F.lit([steady] * 3 + [0.0] * 2), F.lit(steady))
-    training = known.union(prior).select(array_to_vector("inputs").alias("features"), "label")
-    return LinearRegression(fitIntercept=False, solver="normal").fit(training)
+    training = known.union(prior).withColumn("features", array_to_vector("inputs"))
+    regression = LinearRegression(fitIntercept=False, solver="normal", weightCol="weight")
+    model = regression.fit(training.withColumn("weight", F.lit(1.0)))
+    for _ in range(reweightings):
+        error = F.greatest(F.abs(linear_term(model) - F.col("label")), F.lit(_SMALLEST_ERROR))
+        model = regression.fit(training.withColumn("weight", 1 / error))
+    return model
 
 
 def forecast(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     """Add ``forecast`` to rows of :func:`examples`."""
-    predicted = model.transform(rows.withColumn("features", array_to_vector("inputs")))
-    root = F.greatest("prediction", F.lit(0.0))
-    return predicted.select(*rows.columns, F.round(root * root, 12).alias("forecast"))
+    return rows.withColumn("forecast", F.greatest(linear_term(model), F.lit(0.0)) ** 2)
