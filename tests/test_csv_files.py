@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from tests.support.faults import stopping_before
+from tests.support.faults import failing_once, stopping_before
 from tests.support.rows import bars_of, frame, values
 from tickloom.jobs.ingest import import_csv_history
 from tickloom.jobs.refresh import refresh_csv_history
@@ -49,6 +49,16 @@ def test_an_export_replaces_its_own_series_only(spark, tmp_path):
     assert lines_of(tmp_path / "OTHER_ONE_MINUTE.csv") == ["old"]
 
 
+def test_a_long_series_written_in_pieces_is_the_same_file_even_when_tasks_are_lost(spark, tmp_path, request):
+    bars = with_indicators(bars_of(spark, list(range(300))).union(bars_of(spark, [1], symbol="SHORT")))
+    write_bar_files(bars, f"{tmp_path}/whole", BATCH)
+    request.getfixturevalue("short_pieces")
+    write_bar_files(failing_once(bars), f"{tmp_path}/pieces", BATCH)
+    whole, pieces = ({path.name: lines_of(path) for path in tmp_path.glob(f"{way}/*")} for way in ("whole", "pieces"))
+    assert len(whole["ACME_ONE_MINUTE.csv"]) == 301
+    assert pieces == whole
+
+
 def test_a_timeframe_without_a_file_name_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="no file name is known for the timeframe 1min"):
         write_bar_files(with_indicators(bars_of(spark, [1])), str(tmp_path), BATCH, [THREE_MINUTE])

@@ -24,13 +24,13 @@ def received(spark, *requests):
 
 
 def test_every_way_that_a_call_can_end(spark):
-    attempts = [OK, {"status": 1, "data": []}, BUSY, {"message": "", "errorcode": 7}, [OK], "Rate exceeded", "down"]
+    attempts = [OK, {"status": 1, "data": []}, BUSY, {"message": ["a"], "errorcode": 7}, [OK], "Rate exceeded", "down"]
     triaged = responses.triage(received(spark, attempts))
     assert values(triaged, "outcome", "code", "message", "n_candles", by="response_id") == [
         ("ok", None, None, 1),
         ("empty", None, None, 0),
         ("retryable", "AB1004", "Unknown API error", 0),
-        ("error", "7", "", 0),
+        ("error", "7", '["a"]', 0),
         ("error", "Unknown", "Unknown API error", 0),
         ("retryable", None, "Rate exceeded", 0),
         ("error", None, "down", 0),

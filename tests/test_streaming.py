@@ -86,8 +86,7 @@ def test_closed_bars_leave_out_late_ticks_and_redelivered_messages(spark, messag
         (101, 101, 101, 101, 0, 104),
         (110, 110, 110, 110, 20, 107),
     ]
-    in_files = bar_csv.read_bar_files(spark, f"{tmp_path}/csv", recursive=True).bars
-    assert_same_rows(in_files.select(*written.columns), written)
+    assert_same_rows(bar_csv.scan_bars(spark, f"{tmp_path}/csv", bar_csv.LIVE), written)
     log = values(live.console_job(spark, str(tmp_path)).output(), by="value")
     assert len(log) == 3
     assert log[0] == (

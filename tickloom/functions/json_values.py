@@ -75,7 +75,7 @@ def as_string(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """The text of a JSON string, or any other value as JSON writes it."""
-    return F.coalesce(as_string(value), value)
+    return F.coalesce(as_string(value), F.regexp_replace(value, rf'(?<!\\)"{_MARK}', '"'))
 
 
 def as_identifier(value: Column) -> Column:

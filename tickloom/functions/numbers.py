@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\r\f\v"
 
-# A cast also takes Java's spellings 1d, 1f and 0x1p3, each of which has one of these letters.
-_NOT_DECIMAL = "[dDfFxX]"
+# A cast alone would also take Java's 1d and 0x1p3, and pays for an exception on every empty field.
+_DECIMAL_TEXT = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
 def finite(number: Column) -> Column:
@@ -16,7 +16,7 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite number that decimal text spells, white space around it allowed; else null."""
-    return finite(F.when(~text.rlike(_NOT_DECIMAL), text).try_cast("double"))
+    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double"))
 
 
 def strip(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.market import MARKET, TIMEFRAMES, Market, Timeframe
 from tickloom.operators import feed, quality, responses
-from tickloom.operators.history import first_by, one_per_bar
+from tickloom.operators.history import first_in_order
 from tickloom.schemas import BAR_KEY
 from tickloom.sources import bar_csv
 from tickloom.sources.table import Table, bar_table
@@ -101,18 +101,11 @@ def import_csv_history(
     Unreadable lines go to ``<target>/quarantine``.
     """
     rows = read_csv_folder(spark, csv_folder, f"{target}/quarantine", timeframes, zone=market.zone)
-    is_live = F.col("is_live")
-    winners = one_per_bar(
-        rows.withColumn("is_live", F.col("layout") == bar_csv.LIVE.name),
-        first_by(F.when(~is_live, F.col("line_no"))),
-        first_by("line_no"),
-        values=["is_live", *bar_csv.VALUES],
-    )
+    is_live = F.col("layout") == bar_csv.LIVE.name
+    winners = first_in_order(rows.withColumn("is_live", is_live), ["is_live", "line_no"], ["layout", *bar_csv.VALUES])
     scale = F.when(is_live, market.live_price_scale).otherwise(1.0)
     in_prices = [name for name in bar_csv.VALUES if name not in ("volume", "rsi14")]
-    layout = F.when(is_live, bar_csv.LIVE.name).otherwise(bar_csv.BATCH.name).alias("layout")
-    bars = winners.withColumns({name: F.col(name) / scale for name in in_prices})
-    bars = bars.select(*BAR_KEY, layout, *bar_csv.VALUES)
+    bars = winners.withColumns({name: F.col(name) / scale for name in in_prices}).drop("is_live", "line_no")
     table = bar_table(spark, f"{target}/bars", bars.schema, market.zone)
     table.append_missing(bars, BAR_KEY)
     return table

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.ingest import decode_responses, read_csv_folder
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
-from tickloom.operators.history import first_by, one_per_bar, stack
-from tickloom.operators.indicators import with_indicators
+from tickloom.operators.history import first_by, first_in_order, one_per_bar, stack
+from tickloom.operators.indicators import enriched
 from tickloom.operators.schedule import bars_per_run
+from tickloom.operators.series import Series
 from tickloom.operators.ticks import listed
 from tickloom.schemas import BAR_KEY, SERIES
 from tickloom.sources.bar_csv import BATCH, VALUES, write_bar_files
@@ -37,10 +38,8 @@ def refresh_csv_history(
     )
     # The files keep whole seconds, so finer times must meet their stored bars as such.
     fetched = decoded.withColumn("bar_ts", F.timestamp_seconds(F.unix_seconds("bar_ts")))
-    fetched = with_indicators(fetched, keys=["response_id"], order=["pos"])
-    merged = one_per_bar(
-        stack(stored, fetched), first_by("line_no"), first_by(F.struct("response_id", "pos")), values=VALUES
-    )
+    fetched = enriched(Series.whole(fetched, ["response_id"], ["pos"])).result()
+    merged = first_in_order(stack(stored, fetched), ["response_id", "pos", "line_no"], VALUES)
     counts = decoded.groupBy(*SERIES).agg(F.count("*").alias("n_rows"))
     report = Table(spark, f"{audit}/rows_fetched", counts.schema)
     run_together(

@@ -7,10 +7,12 @@ chunks are evaluated in parallel.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
@@ -47,6 +49,8 @@ def buffered_snapshots(
         .withColumns(opens)
         .select("symbol", "chunk", "seq", F.unix_micros("ts").alias("time"), "price", "volume", *opens)
         .repartition(ticks.sparkSession.sparkContext.defaultParallelism, "symbol", "chunk")
+        .withColumn("is_needed", F.max(reduce(or_, map(F.col, opens))).over(Window.partitionBy("symbol", "chunk")))
+        .where("is_needed")
         .groupBy("symbol", "chunk")
         .applyInArrow(lambda chunk: _chunk_states(chunk, timeframes, capacity, rules), schema)
     )

@@ -8,13 +8,14 @@ gives each piece the exact value to start from.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.batches import consecutive_groups
 from tickloom.functions.smoothing import Progress, Stretch, smooth
 from tickloom.operators.series import PIECE, Series
 from tickloom.schemas import doubles
@@ -79,7 +80,7 @@ def _piece_seeds(series: Series, values: dict[str, Column], spans: dict[str, flo
         series.cut_rows.repartition(PIECE)
         .sortWithinPartitions(PIECE, *series.order)
         .select(*series.piece_keys, *(value.alias(name) for name, value in values.items()))
-        .mapInArrow(lambda batches: _piece_effects(spans, batches), effects_schema)
+        .mapInArrow(partial(_piece_effects, spans, series.piece_keys), effects_schema)
         .groupBy(*series.keys)
         .applyInArrow(lambda pieces: _chain_effects(spans, pieces), f"{PIECE} int, seeds binary")
         .toArrow()
@@ -90,16 +91,11 @@ def _piece_seeds(series: Series, values: dict[str, Column], spans: dict[str, flo
     return seeds
 
 
-def _piece_effects(spans: dict[str, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_effects(
+    spans: dict[str, float], keys: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Reduce each piece, which may span many batches, to one :class:`Stretch` per average."""
-
-    def runs() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = np.flatnonzero(np.diff(batch[PIECE].to_numpy(), prepend=_UNCUT))
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                yield batch.slice(start, end - start)
-
-    for key, piece in groupby(runs(), lambda run: run.drop_columns(list(spans)).take([0])):
+    for key, piece in consecutive_groups(batches, keys):
         effects = dict.fromkeys(spans, Stretch())
         for run in piece:
             effects = {name: effects[name].extended(_floats(run[name]), span) for name, span in spans.items()}

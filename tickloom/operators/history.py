@@ -46,6 +46,11 @@ def one_per_bar(versions: DataFrame, *preferences: Preference, values: Sequence[
     return versions.groupBy(*BAR_KEY).agg(*(chosen(name, *preferences).alias(name) for name in values))
 
 
+def first_in_order(versions: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The bar key with ``order`` and ``values`` of the version that sorts first by several columns, nulls first."""
+    return versions.groupBy(*BAR_KEY).agg(F.min(F.struct(*order, *values)).alias("first")).select(*BAR_KEY, "first.*")
+
+
 def stack(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Both sets of rows matched by column name; a column that one side lacks is null there."""
     return stored.unionByName(fetched, allowMissingColumns=True)
@@ -118,19 +123,15 @@ def load_counts(fetched: DataFrame, stored: DataFrame) -> DataFrame:
 
 def frozen_bars(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """The bars whose first version, which a keep-first merge holds on to, differs from their last."""
-
-    def version(*preferences: Preference) -> Column:
-        return F.struct(*(chosen(name, *preferences).alias(name) for name in OHLCV))
-
+    # A null sorts first, which puts the stored rows ahead of the fetched ones.
+    version = F.struct("candle_id", "row_id", F.struct(*OHLCV).alias("values"))
     compared = stack(stored, fetched).groupBy(*BAR_KEY).agg(
         F.count("*").alias("n_versions"),
-        version(first_by("row_id"), first_by("candle_id")).alias("kept"),
-        version(last_by("candle_id"), last_by("row_id")).alias("latest"),
+        F.min(version)["values"].alias("kept"),
+        F.max(version)["values"].alias("latest"),
     )
-    shown = [
-        F.col(side)[name].alias(f"{side}_{name}") for name in ("close", "volume") for side in ("kept", "latest")
-    ]
-    return compared.where(F.col("kept") != F.col("latest")).select(*BAR_KEY, "n_versions", *shown)
+    shown = [f"{side}.{name} AS {side}_{name}" for name in ("close", "volume") for side in ("kept", "latest")]
+    return compared.where("kept != latest").selectExpr(*BAR_KEY, "n_versions", *shown)
 
 
 def repeated_lines(bars: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.market import BUFFER_TICKS, MARKET
+from tickloom.operators.bars import as_parts, merge_parts
 from tickloom.operators.series import Series, highest, total
 
 
@@ -22,8 +23,10 @@ def listed(rows: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def last_prices(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every instrument with its last priced tick by ``ts``, then ``seq``; nulls if it never traded."""
-    last = with_price(ticks).groupBy("symbol").agg(F.max(F.struct("ts", "seq", "price")).alias("last"))
-    return instruments.join(last, "symbol", "left").select("token", "symbol", "last.*")
+    last = merge_parts(as_parts(with_price(ticks)), ["symbol"])
+    return instruments.join(last, "symbol", "left").selectExpr(
+        "token", "symbol", "close_ts AS ts", "close_seq AS seq", "close AS price"
+    )
 
 
 def newest_ticks(ticks: DataFrame, count: int = BUFFER_TICKS) -> DataFrame:

@@ -7,7 +7,6 @@ from tickloom.jobs.ingest import import_csv_history, read_csv_folder
 from tickloom.jobs.refresh import refresh_csv_history
 from tickloom.operators.history import first_by, one_per_bar, repeated_lines
 from tickloom.operators.indicators import with_indicators
-from tickloom.schemas import BAR_KEY
 from tickloom.sources import archive, bar_csv
 from tickloom.sources.inputs import load, load_timeframes
 from tickloom.workspace import new_folder
@@ -40,8 +39,7 @@ def candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the batch files hold after the candle responses have been merged into them."""
     folder, timeframes = _restored(spark, data_dir), load_timeframes(spark, data_dir)
     refresh_csv_history(load(spark, data_dir, "candle_responses"), folder, timeframes)
-    refreshed = bar_csv.read_bar_files(spark, folder, timeframes, [bar_csv.BATCH])
-    return refreshed.bars.select(*BAR_KEY, *bar_csv.VALUES)
+    return bar_csv.scan_bars(spark, folder, bar_csv.BATCH, timeframes)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

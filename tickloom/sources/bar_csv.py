@@ -22,8 +22,8 @@ from tickloom.functions.columns import with_computed
 from tickloom.functions.numbers import parse_number, strip, two_decimals
 from tickloom.functions.timeframes import look_up
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
-from tickloom.schemas import INDICATORS, OHLCV
-from tickloom.sources.text_files import read_numbered_lines, write_named_files
+from tickloom.schemas import BAR_KEY, INDICATORS, OHLCV
+from tickloom.sources.text_files import read_lines, read_numbered_lines, write_named_files
 
 # The fields after the time, in file order.
 VALUES = (*OHLCV, *INDICATORS)
@@ -68,20 +68,35 @@ class BarFiles(NamedTuple):
     unreadable: DataFrame
 
 
+def _name_pattern(timeframes: Sequence[Timeframe], layouts: Sequence[Layout]) -> str:
+    return "*{" + ",".join(layout.spell(frame) + EXTENSION for layout in layouts for frame in timeframes) + "}"
+
+
 def read_bar_files(
     spark: SparkSession,
     folder: str,
     timeframes: Sequence[Timeframe] = TIMEFRAMES,
     layouts: Sequence[Layout] = (LIVE, BATCH),
     zone: str = MARKET.zone,
-    recursive: bool = False,
 ) -> BarFiles:
-    """Read the files of ``layouts`` in ``folder`` as :func:`parse_lines` does; no other file is opened."""
-    endings = (f"{layout.spell(frame)}{EXTENSION}" for layout in layouts for frame in timeframes)
-    lines = read_numbered_lines(spark, folder, "*{" + ",".join(endings) + "}", recursive)
+    """Read the files of ``layouts`` in ``folder`` as :func:`parse_lines` does, accounting for every line."""
+    lines = read_numbered_lines(spark, folder, _name_pattern(timeframes, layouts))
     return parse_lines(lines, timeframes, layouts, zone)
 
 
+def scan_bars(
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    timeframes: Sequence[Timeframe] = TIMEFRAMES,
+    zone: str = MARKET.zone,
+) -> DataFrame:
+    """Just the enriched bars in one layout's files under ``folder`` and its subfolders, in a single pass."""
+    lines = read_lines(spark, folder, _name_pattern(timeframes, [layout]), recursive=True)
+    parsed = parse_lines(lines.withColumn("line_no", F.lit(None)), timeframes, [layout], zone)
+    return parsed.bars.select(*BAR_KEY, *VALUES)
+
+
 def parse_lines(
     lines: DataFrame,
     timeframes: Sequence[Timeframe] = TIMEFRAMES,

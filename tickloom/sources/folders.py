@@ -1,7 +1,8 @@
 """Folder operations on whichever file system Spark is configured for."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._fs.exists(self._path)
@@ -40,6 +46,15 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    @contextmanager
+    def scratch(self) -> Iterator["Folder"]:
+        """A new hidden child, which Spark's readers skip and which is removed when the block ends."""
+        child = self / f"_scratch-{uuid.uuid4().hex}"
+        try:
+            yield child
+        finally:
+            self._fs.delete(child._path, True)
+
     def publish(self, name: str, write: Callable[[str], None]) -> Callable[[], None] | None:
         """Let ``write`` fill a hidden folder, then reveal that as the child ``name`` by one rename.
 
@@ -49,10 +64,7 @@ class Folder:
         child = self / name
         if child.exists():
             return None
-        staging = self / f"_staging-{uuid.uuid4().hex}"
-        try:
+        with self.scratch() as staging:
             write(str(staging))
             staging.move_to(child)
-        finally:
-            self._fs.delete(staging._path, True)
         return lambda: self._fs.delete(child._path, True)

@@ -2,16 +2,18 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import chain
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.batches import consecutive_groups
+from tickloom.operators.series import PIECE, Series
 from tickloom.sources.folders import Folder
 from tickloom.workspace import broadcast_if_small, checkpoint
 
@@ -19,82 +21,115 @@ from tickloom.workspace import broadcast_if_small, checkpoint
 # file, and a percent sign that would read as such an escape.
 _UNSAFE_IN_NAME = re.compile(r"[/\\:\x00-\x1f]|^[._]|%(?=[0-9A-F]{2})")
 
+_COPY_BYTES = 16 * 2**20
+
 
 def write_named_files(lines: DataFrame, folder: str, order: Sequence[str], header: str | None = None) -> None:
     """Write each ``file_name`` with its ``line_text`` in ``order``; other files stay as they are.
 
-    Spark's own writers choose their file names, so the tasks write these. Each streams a file to a
-    hidden name and renames it when complete, which makes a retried task harmless.
+    Spark's own writers choose their file names, so the tasks write these. A long file is sorted and
+    written in pieces by many tasks, and one more only copies their bytes together.
     """
+    series = Series.of(lines.select("file_name", "line_text", *order), ["file_name"], order, stored=True)
+    piece = F.col(PIECE) if series.is_cut else F.lit(None).cast("int")
     target = Folder(lines.sparkSession, folder)
-    target.create()
-    (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", *order)
-        .select("file_name", F.concat("line_text", F.lit("\n")).alias("line"))
-        .mapInArrow(partial(_write_files, str(target), header), "file_name string")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    with target.scratch() as scratch:
+        scratch.create()
+        writer = _FileWriter(str(target), scratch.name, b"" if header is None else f"{header}\n".encode())
+        written = (
+            series.rows.repartition(*series.piece_keys)
+            .sortWithinPartitions(*series.piece_keys, *order)
+            .select("file_name", piece.alias("piece"), F.concat("line_text", F.lit("\n")).alias("line"))
+            .mapInArrow(writer.write_lines, "file_name string, piece int")
+        )
+        if series.is_cut:
+            long_files = written.dropna().groupBy("file_name")
+            written = long_files.applyInArrow(lambda pieces: writer.join_pieces(pieces), written.schema)
+        written.write.format("noop").mode("append").save()
+
+
+@dataclass
+class _FileWriter:
+    """Runs in tasks. A file gets its name only when it is complete, which makes a retry harmless."""
+
+    folder: str
+    scratch_name: str
+    header: bytes
+
+    def write_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stream sorted lines into whole files, or into the scratch folder if they are a piece of one."""
+        for key, runs in consecutive_groups(batches, ["file_name", "piece"]):
+            name, piece = key["file_name"][0].as_py(), key["piece"][0].as_py()
+            chunks = ("".join(run["line"].to_numpy(zero_copy_only=False)).encode() for run in runs)
+            if piece is None:
+                self._save_whole(name, chunks)
+            else:
+                self._save(f"{self.scratch_name}/{piece}", chunks)
+            yield key
+
+    def join_pieces(self, pieces: pa.Table) -> pa.Table:
+        """Make one file of its pieces."""
+        chunks = chain.from_iterable(map(self._read_piece, sorted(pieces["piece"].to_pylist())))
+        self._save_whole(pieces["file_name"][0].as_py(), chunks)
+        return pieces
+
+    @cached_property
+    def _files(self) -> fs.FileSystem:
+        scheme, _, path = self.folder.partition(":")
+        if scheme == "file":
+            return fs.SubTreeFileSystem(path, fs.LocalFileSystem())
+        file_system, path = fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else self.folder)
+        return fs.SubTreeFileSystem(path, file_system)
+
+    def _read_piece(self, piece: int) -> Iterator[bytes]:
+        with self._files.open_input_stream(f"{self.scratch_name}/{piece}") as file:
+            yield from iter(partial(file.read, _COPY_BYTES), b"")
+
+    def _save_whole(self, name: str, chunks: Iterable[bytes]) -> None:
+        self._save(_UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name), chain([self.header], chunks))
+
+    def _save(self, path: str, chunks: Iterable[bytes]) -> None:
+        unfinished = f"{self.scratch_name}/unfinished-{uuid.uuid4().hex}"
+        with self._files.open_output_stream(unfinished) as file:
+            file.writelines(chunks)
+        self._files.move(unfinished, path)
 
 
-def _open_file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else folder)
+def _unescaped(name: Column) -> Column:
+    literal_signs_kept = F.replace(F.regexp_replace(name, "%(?![0-9A-F]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.when(name.contains("%"), F.url_decode(literal_signs_kept)).otherwise(name)
+
 
+def _with_file_name(rows: DataFrame) -> DataFrame:
+    """Spark gives the ``path`` as a URL, which escapes the name once more than the writer did."""
+    on_disk = rows.withColumn("file_name", _unescaped(F.substring_index("path", "/", -1)))
+    return on_disk.withColumn("file_name", _unescaped(F.col("file_name")))
 
-def _write_files(folder: str, header: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def runs() -> Iterator[tuple[str, str]]:
-        for batch in batches:
-            names = pc.run_end_encode(batch["file_name"])
-            lines, ends = batch["line"].to_numpy(zero_copy_only=False), names.run_ends.to_pylist()
-            for name, start, end in zip(names.values.to_pylist(), [0, *ends], ends):
-                yield name, "".join(lines[start:end])
 
-    file_system, root = _open_file_system(folder)
-    for name, parts in groupby(runs(), lambda run: run[0]):
-        unfinished = f"{root}/.writing-{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished, compression=None) as file:
-            if header is not None:
-                file.write(f"{header}\n".encode())
-            for _, text in parts:
-                file.write(text.encode())
-        safe_name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
-        file_system.move(unfinished, f"{root}/{safe_name}")
-        yield pa.record_batch({"file_name": [name]})
+def _scan(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
+    files = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=recursive)
+    return files.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text")
 
 
-def _unescaped(name: Column) -> Column:
-    literal_signs_kept = F.replace(F.regexp_replace(name, "%(?![0-9A-F]{2})", "%25"), F.lit("+"), F.lit("%2B"))
-    return F.when(name.contains("%"), F.url_decode(literal_signs_kept)).otherwise(name)
+def read_lines(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
+    """``file_name`` and ``line_text`` of the files that match the glob ``pattern``."""
+    return _with_file_name(_scan(spark, folder, pattern, recursive)).select("file_name", "line_text")
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line_text`` of the files that match the glob ``pattern``.
+def read_numbered_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """:func:`read_lines` with each line's ``line_no``, from 1.
 
     The files are read once, into a checkpoint, so the caller is free to replace them. A large file
     is read in splits by many tasks. Rows are consecutive within a split, so adding up the sizes of
     the splits before it numbers every line without sorting any.
     """
-    reader = spark.read.schema("value string").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    scanned = checkpoint(
-        reader.text(folder, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = _scan(spark, folder, pattern, recursive=False)
+    scanned = checkpoint(lines.withColumn("row", F.monotonically_increasing_id()))
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
-    # Spark gives the path as a URL, which escapes the name once more.
     splits = (
         scanned.groupBy("path", "split")
         .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
-        .withColumn("file_name", _unescaped(F.substring_index("path", "/", -1)))
-        .withColumns({"file_name": _unescaped(F.col("file_name")), "shift": lines_before - F.col("first_row")})
+        .select("path", "split", (lines_before - F.col("first_row") + 1).alias("shift"))
     )
-    line_no = (F.col("row") + F.col("shift") + 1).alias("line_no")
-    return scanned.join(broadcast_if_small(splits), ["path", "split"]).select("file_name", line_no, "line_text")
+    numbered = scanned.join(broadcast_if_small(_with_file_name(splits)), ["path", "split"])
+    return numbered.selectExpr("file_name", "row + shift AS line_no", "line_text")

@@ -15,7 +15,7 @@ from tickloom.functions import clock
 from tickloom.functions.numbers import zero_if_null
 from tickloom.functions.timeframes import per_timeframe
 from tickloom.market import ONE_MINUTE, Timeframe
-from tickloom.operators.bars import PART_SCHEMA, merge_parts, rough_parts
+from tickloom.operators.bars import merge_parts, rough_parts
 from tickloom.operators.history import after_marks, first_by, one_per_bar, series_marks, stack
 from tickloom.operators.indicators import LIVE_RULES, IndicatorRules, read_indicators, with_state
 from tickloom.operators.series import Series, highest, latest
@@ -27,6 +27,10 @@ from tickloom.streaming.job import StreamJob, per_batch
 from tickloom.workspace import Cache, caching, run_together
 
 
+def _tail_schema(rules: IndicatorRules) -> str:
+    return f"{BAR_KEY_SCHEMA}, close double, volume double, {rules.totals_schema}, recency int"
+
+
 def is_new() -> Column:
     """Whether a row of a continued series was made by this batch rather than taken from the tail."""
     return F.col("recency").isNull()
@@ -53,8 +57,7 @@ def candle_indicators_job(candles: DataFrame, folder: str, rules: IndicatorRules
     A candle is accepted if it has a close and is later than every candle its series has accepted.
     """
     spark = candles.sparkSession
-    tail_schema = f"{BAR_KEY_SCHEMA}, close double, volume double, {rules.totals_schema}, recency int"
-    tails = Table(spark, f"{folder}/tails", tail_schema)
+    tails = Table(spark, f"{folder}/tails", _tail_schema(rules))
     output = Table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, close double, {doubles(rules.names)}")
 
     def step(batch: DataFrame, batch_no: int) -> None:
@@ -79,8 +82,8 @@ def candle_indicators_job(candles: DataFrame, folder: str, rules: IndicatorRules
 
 
 def open_tail_schema(rules: IndicatorRules) -> str:
-    """The tails that :func:`close_bars` continues from; each ends on its series' open bar."""
-    return f"{BAR_KEY_SCHEMA}, {PART_SCHEMA}, {rules.totals_schema}, recency int"
+    """The least that :func:`close_bars` needs of tails, each of which ends on its series' open bar."""
+    return f"{_tail_schema(rules)}, close_ts timestamp, first_seq bigint"
 
 
 def has_just_closed() -> Column:
@@ -94,7 +97,8 @@ def close_bars(
     """Add one batch of priced ticks, with ``seq`` and ``high_ts``, to the series and their state.
 
     A bar closes when the first tick of a later bucket arrives; ``closed_by`` is that tick's
-    ``seq``. A tick for a bucket that its series has left is dropped, for that timeframe only.
+    ``seq``. A tick for a bucket that its series has left is dropped, for that timeframe only. Of a
+    part's columns, only those that ``tails`` has are computed.
     """
     finest = gcd(*(frame.minutes for frame in timeframes))
     reached = ticks.withColumn("high_ts", clock.bucket_start("high_ts", finest))
@@ -110,6 +114,7 @@ def close_bars(
     is_open = F.col("recency") == 1
     open_bars = tails.where(is_open).withColumns(dict.fromkeys(["open_seq", "close_seq"], F.lit(-(2**63))))
     bars = merge_parts(stack(in_time, open_bars), BAR_KEY)
+    bars = bars.select(*(name for name in bars.columns if name in tails.columns))
     series = continue_series(tails.where(~is_open), bars, cache).windowed(
         lambda rows, window: rows.withColumn("closed_by", F.lead("first_seq").over(window)), ahead=1
     )

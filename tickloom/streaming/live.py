@@ -89,7 +89,7 @@ def closed_bars_job(
         closed = state.rows.where(has_just_closed()).select(*BAR_KEY, *OHLCV, *read_indicators(LIVE_RULES))
         return closed, next_tails(state, LIVE_RULES)
 
-    tail_schema = open_tail_schema(LIVE_RULES)
+    tail_schema = f"{open_tail_schema(LIVE_RULES)}, open double, high double, low double, open_ts timestamp"
     return _feed_job(messages, folder, instruments, subscriptions, timeframes, zone, tail_schema, advance)
 
 
@@ -176,8 +176,7 @@ def resume_job(
     def written_before(batch_no: int) -> DataFrame:
         if batch_no > 0:
             return last_bars.read(before=batch_no)
-        files = bar_csv.read_bar_files(spark, csv_folder, timeframes, [bar_csv.LIVE], zone, recursive=True)
-        return files.bars.select(*BAR_KEY)
+        return bar_csv.scan_bars(spark, csv_folder, bar_csv.LIVE, timeframes, zone)
 
     def step(batch: DataFrame, batch_no: int) -> None:
         with caching() as cache:
