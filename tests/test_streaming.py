@@ -9,6 +9,7 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.faults import stopping_before
 from tests.support.rows import at, frame, minute, ticks_of, values
 from tickloom.market import ONE_MINUTE
+from tickloom.operators.bars import ohlcv
 from tickloom.plans import streams_sql
 from tickloom.schemas import OHLCV
 from tickloom.sources import bar_csv
@@ -58,6 +59,17 @@ def test_state_in_the_state_store_survives_many_restarts(spark, odd_tables, job,
     assert_same_rows(streamed, run_sql(statement, odd_tables))
 
 
+def test_small_revisions_of_a_large_day_wait_for_more_before_it_is_rewritten(spark, tmp_path):
+    first_batch = [(seq, "ACME", minute(seq), 100, 1, minute(0)) for seq in range(8)]
+    revisions = [(8 + seq, "ACME", minute(0), 101 + seq, 1, minute(1 + seq)) for seq in range(4)]
+    captured = frame(spark, "ticks", first_batch + revisions)
+    job = partial(bars.current_bars_job, timeframes=[ONE_MINUTE], rewrite_bars=0)
+    streamed = replay(captured, "ingest_ts", job, deliveries=24, folder=str(tmp_path))
+    assert_same_rows(streamed.drop("timeframe"), ohlcv(captured, 1))
+    kinds = [path.name.rpartition("-")[2] for path in sorted(tmp_path.glob("bars/version=*"))]
+    assert kinds == ["patch", "append", "append", "patch", "append"]
+
+
 def live_job(spark, job, **settings):
     instruments = frame(spark, "instruments", [("700", "ACME", "MAIN", 1)])
     subscriptions = frame(spark, "subscriptions", [(1, 1, ["700"])])

@@ -37,6 +37,7 @@ def test_each_kind_of_write_hides_what_it_should(spark, table):
     assert held(table.read()) == "adef"
     assert held(table.read(before=2)) == "abc"
     assert held(table.read_version(2)) == "de"
+    assert held(table.read_appended()) == "f"
     assert held(table.read_around(notes(spark, x=6))) == "df"
     table.replace(table.read().where("note > 'd'"))
     assert held(table.read()) == "ef"

@@ -236,27 +236,34 @@ class Series:
         return edges.withColumn("_edge", nearest).select(*self.piece_keys, F.inline("_edge"))
 
 
-def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> pa.Table | None:
-    """Each long series with its sorted cut points, at most ``MAX_CUTS`` in all, and its first piece.
+def _landmarks(positions: DataFrame, share: float, most: int) -> DataFrame:
+    """About ``share`` of the rows but at most ``most``, spread evenly over the data whatever its skew.
 
-    The rows with the lowest hashes serve as landmarks, spread evenly over the data whatever its
-    skew, and a cut is made after every few landmarks of a series. The hash reads only keys and
-    order, so Spark evaluates it below any aggregation that produced them.
+    They are the rows with the lowest hashes. The hash reads only keys and order, so Spark evaluates
+    it below any aggregation that produced them.
     """
+    row_hash = F.xxhash64(*positions.columns)
+
+    def lowest(rows: DataFrame, share: float) -> DataFrame:
+        return rows.where(row_hash <= min(int(2**64 * share), 2**64 - 1) - 2**63)
+
+    landmarks = lowest(positions, share)
+    # The exact limit passes through one task, so a source that could hold far more is thinned first.
+    if source_bytes(positions) * share > most:
+        landmarks = checkpoint(landmarks)
+        landmarks = lowest(landmarks, share * 2 * most / max(1, landmarks.count()))
+    return landmarks.orderBy(row_hash).limit(most)
+
+
+def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> pa.Table | None:
+    """Each long series with its first piece and its sorted cut points: every few of its landmarks."""
     piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     if piece_rows < 1:
         raise ValueError(f"{PIECE_ROWS_SETTING} must be at least 1, got {piece_rows}")
     if source_bytes(rows) < piece_rows * _BYTES_PER_ROW:
         return None
     per_piece = min(_LANDMARKS_PER_PIECE, piece_rows)
-    highest_hash = -(2**63) + 2**64 * per_piece // piece_rows - 1
-    row_hash = F.xxhash64(*keys, *order)
-    landmarks = (
-        rows.select(*keys, *order)
-        .where(row_hash <= highest_hash)
-        .orderBy(row_hash)
-        .limit(MAX_CUTS * per_piece)
-    )
+    landmarks = _landmarks(rows.select(*keys, *order), per_piece / piece_rows, MAX_CUTS * per_piece)
     landmark_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = (
         landmarks.withColumn("_passed", landmark_no - 1)

@@ -14,7 +14,9 @@ and ``append`` hides nothing. A table has one writer at a time.
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import takewhile
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,12 @@ from tickloom.workspace import checkpoint
 _VERSION = re.compile(r"version=(\d+)-(replace|patch|append)")
 
 
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    name: str
+
+
 class Table:
     """A table at ``path``; it reads as empty until something is written.
 
@@ -76,9 +84,14 @@ class Table:
         """Only the rows that one write brought."""
         return self._scan(self.folder.names(f"version={version:010d}-*")).drop(*self._derived)
 
+    def read_appended(self) -> DataFrame:
+        """Only the rows appended since the last write of another kind."""
+        appends = takewhile(lambda version: version.kind == "append", reversed(self._versions()))
+        return self._scan([version.name for version in appends]).drop(*self._derived)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Whole partitions, among them all that ``rows`` would fall in."""
-        if not self._partition_by:
+        if not (self._partition_by and self.exists()):
             return self.read()
         # One value per folder level at most, such as the days of the calendar.
         touched = rows.withColumns(self._derived).agg(*map(F.collect_set, self._partition_by)).first()
@@ -117,7 +130,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         if version is None:
-            version = max((number for number, _, _ in self._versions()), default=-1) + 1
+            version = max((known.number for known in self._versions()), default=-1) + 1
         if kind != "append":
             self._remove_own_hidden_versions(version)
         rows = rows.to(self.schema).withColumns(self._derived)
@@ -138,11 +151,11 @@ class Table:
                 if name in self._written_here and name not in live:
                     self._written_here.pop(name)()
 
-    def _versions(self, before: int | None = None) -> list[tuple[int, str, str]]:
-        """Number, kind and folder name of each version, oldest first."""
+    def _versions(self, before: int | None = None) -> list[_Version]:
+        """Oldest first."""
         matches = filter(None, map(_VERSION.fullmatch, self.folder.names()))
-        versions = [(int(match[1]), match[2], match[0]) for match in matches]
-        return [version for version in versions if before is None or version[0] < before]
+        versions = [_Version(int(match[1]), match[2], match[0]) for match in matches]
+        return [version for version in versions if before is None or version.number < before]
 
     def _live_paths(self, before: int | None) -> list[str]:
         """The versions, or partitions of versions, that nothing newer hides."""

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources.folders import Folder
-from tickloom.sources.inputs import BATCH_BYTES
 from tickloom.streaming.job import StreamJob
 from tickloom.workspace import new_folder, source_bytes
 
-ROWS_PER_DELIVERY = 1_000_000_000
+# A job saves its state once per delivery, so deliveries are as large as the cluster comfortably takes.
+ROWS_PER_CORE = 2_000_000
 
 
 def replay(
@@ -52,8 +52,9 @@ def replay(
 
 
 def _delivery_count(rows: DataFrame) -> int:
-    """Two for a source that fits one batch, which need not be counted."""
-    return 2 if source_bytes(rows) <= BATCH_BYTES else max(2, ceil(rows.count() / ROWS_PER_DELIVERY))
+    """At least two. A source with fewer bytes than a delivery has rows need not be counted."""
+    capacity = ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return 2 if source_bytes(rows) <= capacity else max(2, ceil(rows.count() / capacity))
 
 
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
