@@ -1,5 +1,6 @@
 """The jobs that maintain a bar history: run again, run in batches, or stopped part-way."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,16 @@ def test_an_update_after_a_long_run_of_null_closes_continues_the_series(spark, t
     assert_same_rows(table.read().select(*expected.columns), expected)
 
 
+def test_every_file_of_a_bar_table_has_its_series_in_time_order(spark, odd_tables, stored, tmp_path):
+    history.deduplicate(stored, f"{tmp_path}/cleaned")
+    history.build_from_ticks(load(spark, odd_tables, "ticks"), f"{tmp_path}/built")
+    for name in ("cleaned", "built"):
+        files = list(tmp_path.glob(f"{name}/*/timeframe=*/trade_date=*/*.parquet"))
+        assert files
+        for file in files:
+            assert pd.read_parquet(file).set_index(["symbol", "bar_ts"]).index.is_monotonic_increasing
+
+
 def test_a_stopped_rebuild_leaves_the_old_history_readable(spark, stored, fetched, tmp_path):
     table = history.rebuild(stored.limit(0), candles_at(spark, {0: 10}), str(tmp_path))
     with stopping_before("version="):

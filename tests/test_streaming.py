@@ -14,7 +14,8 @@ from tickloom.plans import streams_sql
 from tickloom.schemas import OHLCV
 from tickloom.sources import bar_csv
 from tickloom.sources.inputs import load
-from tickloom.streaming import bars, indicators, live, monitors, ticks
+from tickloom.sources.table import Table
+from tickloom.streaming import bars, indicators, live, monitors, sinks, ticks
 from tickloom.streaming.replay import replay
 
 # Local time, price and volume in arrival order: disorder within a bar, a gap, and a tick two bars late.
@@ -59,6 +60,14 @@ def test_state_in_the_state_store_survives_many_restarts(spark, odd_tables, job,
     assert_same_rows(streamed, run_sql(statement, odd_tables))
 
 
+def test_a_candle_batch_that_is_delivered_again_after_a_stop_adds_no_row(spark, odd_tables, tmp_path):
+    job = partial(bars.candle_merge_job, stored=load(spark, odd_tables, "stored_bars"), compact_every=2)
+    run = partial(replay, load(spark, odd_tables, "candles"), "candle_id", job, deliveries=3, folder=str(tmp_path))
+    with stopping_before("-patch"):
+        run()
+    assert_same_rows(run(), run_sql(streams_sql.STREAM_CANDLE_MERGE, odd_tables))
+
+
 def test_small_revisions_of_a_large_day_wait_for_more_before_it_is_rewritten(spark, tmp_path):
     first_batch = [(seq, "ACME", minute(seq), 100, 1, minute(0)) for seq in range(8)]
     revisions = [(8 + seq, "ACME", minute(0), 101 + seq, 1, minute(1 + seq)) for seq in range(4)]
@@ -99,7 +108,8 @@ def test_closed_bars_leave_out_late_ticks_and_redelivered_messages(spark, messag
         (110, 110, 110, 110, 20, 107),
     ]
     assert_same_rows(bar_csv.scan_bars(spark, f"{tmp_path}/csv", bar_csv.LIVE), written)
-    log = values(live.console_job(spark, str(tmp_path)).output(), by="value")
+    assert values(Table(spark, f"{tmp_path}/quarantine", "msg_id bigint, reason string").read()) == [(4, "behind")]
+    log = values(sinks.console_job(spark, str(tmp_path)).output(), by="value")
     assert len(log) == 3
     assert log[0] == (
         "[CANDLE 1min] ACME 2025-02-05 09:15:00 | O:100.00 H:104.00 L:98.00 C:104.00 V:20.00"

@@ -43,6 +43,17 @@ def test_each_kind_of_write_hides_what_it_should(spark, table):
     assert held(table.read()) == "ef"
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
+    table.replace(notes(spark, a=4, b=5))
+    for note in "cd":
+        table.append(notes(spark, **{note: 5}))
+    table.compact(appends=3)
+    assert len(table.read().inputFiles()) == 4
+    table.compact()
+    assert len(table.read().inputFiles()) == 2
+    assert held(table.read()) == "abcd"
+
+
 def test_a_repeated_version_is_ignored(spark, table):
     table.append(notes(spark, a=5), version=0)
     table.append(notes(spark, b=5), version=0)

@@ -16,7 +16,7 @@ from tickloom.session import build_session, local_settings
 from tickloom.sources import bar_csv
 from tickloom.sources.inputs import read_input, read_input_stream
 from tickloom.sources.table import bar_table
-from tickloom.streaming import live
+from tickloom.streaming import live, sinks
 
 _LAYOUTS = {layout.name: layout for layout in (bar_csv.BATCH, bar_csv.LIVE)}
 _LIVE_JOBS = {"closed": live.closed_bars_job, "open": live.open_bars_job}
@@ -66,7 +66,7 @@ def _live(options: Options) -> None:
         options.timeframes,
         zone=options.zone,
     )
-    jobs = [job, live.console_job(options.spark, options.output)] if options.echo else [job]
+    jobs = [job, sinks.console_job(options.spark, options.output)] if options.echo else [job]
     if options.once:
         for each in jobs:
             each.catch_up()

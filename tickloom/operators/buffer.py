@@ -8,6 +8,7 @@ chunks are evaluated in parallel.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import compress
 from operator import or_
 
 import numpy as np
@@ -22,7 +23,6 @@ from tickloom.operators.indicators import IndicatorRules, read_indicators
 from tickloom.schemas import PRICES, SERIES, doubles
 
 _BUFFERS_PER_CHUNK = 8
-_MEASURES = ("close", "volume", "bar_no", "turnover", "traded")
 
 
 def buffered_snapshots(
@@ -39,17 +39,18 @@ def buffered_snapshots(
     chunks = F.sequence(own_chunk, clock.steps_in(F.col("seq") + capacity - 1, chunk_ticks))
     may_open = F.col("is_new") & (F.col("chunk") == own_chunk)
     opens = {
-        f"opens_{index}": may_open
-        & F.coalesce(clock.bucket_start("ts", frame.minutes) > F.col("high_ts"), F.lit(True))
+        f"opens_{index}": may_open & F.coalesce(clock.bucket_start("ts", frame.minutes) > F.col("high_ts"), F.lit(True))
         for index, frame in enumerate(timeframes)
     }
-    schema = f"symbol string, timeframe string, start bigint, {doubles([*_MEASURES, *rules.emas, 'rises', 'falls'])}"
+    opens_any_bar = F.max(reduce(or_, map(F.col, opens))).over(Window.partitionBy("symbol", "chunk"))
+    schema = f"symbol string, timeframe string, start bigint, {doubles(_state_names(rules))}"
     states = (
         ticks.withColumn("chunk", F.explode(chunks))
         .withColumns(opens)
         .select("symbol", "chunk", "seq", F.unix_micros("ts").alias("time"), "price", "volume", *opens)
-        .repartition(ticks.sparkSession.sparkContext.defaultParallelism, "symbol", "chunk")
-        .withColumn("is_needed", F.max(reduce(or_, map(F.col, opens))).over(Window.partitionBy("symbol", "chunk")))
+        # The work is far heavier than the bytes suggest, so the partitions must not be coalesced.
+        .repartition(int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "symbol", "chunk")
+        .withColumn("is_needed", opens_any_bar)
         .where("is_needed")
         .groupBy("symbol", "chunk")
         .applyInArrow(lambda chunk: _chunk_states(chunk, timeframes, capacity, rules), schema)
@@ -63,41 +64,40 @@ def buffered_snapshots(
     )
 
 
-def _chunk_states(
-    chunk: pa.Table, timeframes: Sequence[Timeframe], capacity: int, rules: IndicatorRules
-) -> pa.Table:
+def _state_names(rules: IndicatorRules) -> list[str]:
+    return ["close", "volume", "rises", "falls", *rules.totals]
+
+
+def _buffer_state(
+    start: np.ndarray, price: np.ndarray, volume: np.ndarray, period: int, fading: np.ndarray
+) -> list[float]:
+    """The values of :func:`_state_names` on the last bar of a buffer whose ticks are in time order."""
+    firsts = np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1], [True]]))
+    closes, volumes = price[firsts[1:] - 1], np.add.reduceat(volume, firsts[:-1])
+    changes = closes[1:] - closes[:-1]
+    recent = changes[-period:].tolist() if len(closes) >= period else []
+    rises, falls = sum(change for change in recent if change > 0), sum(-change for change in recent if change < 0)
+    # An EMA trails the last close by every change so far, each faded by the bars since it.
+    emas = closes[-1] - fading[:, fading.shape[1] - len(changes) :] @ changes
+    return [closes[-1], volumes[-1], rises, falls, len(closes), closes @ volumes, volumes.sum(), *emas]
+
+
+def _chunk_states(chunk: pa.Table, timeframes: Sequence[Timeframe], capacity: int, rules: IndicatorRules) -> pa.Table:
     """The indicator state of the buffer at each opening tick of one chunk."""
     chunk = chunk.sort_by([("time", "ascending"), ("seq", "ascending")])
     time, price, volume = (chunk[name].to_numpy() for name in ("time", "price", "volume"))
     by_arrival = np.argsort(chunk["seq"].to_numpy())
-    # An EMA trails the last close by every change so far, each faded by the bars since it.
+    starts = [time - time % (frame.minutes * clock.MINUTE) for frame in timeframes]
+    opens = np.column_stack([chunk[f"opens_{index}"] for index in range(len(timeframes))])[by_arrival]
     ages = np.arange(min(capacity, len(chunk)), 0, -1)
-    fading = np.array([retention(span) for span in rules.emas.values()])[:, None] ** ages
-
-    tables = []
-    for index, frame in enumerate(timeframes):
-        start = time - time % (frame.minutes * clock.MINUTE)
-        openers = np.flatnonzero(chunk[f"opens_{index}"].to_numpy()[by_arrival])
-        measures = np.empty((len(openers), len(_MEASURES)))
-        emas = np.empty((len(openers), len(rules.emas)))
-        recent = np.zeros((len(openers), rules.period))
-        for row, opener in enumerate(openers):
-            held = np.sort(by_arrival[max(0, opener + 1 - capacity) : opener + 1])
-            firsts = np.flatnonzero(start[held[1:]] != start[held[:-1]]) + 1
-            closes = price[held[np.append(firsts, len(held)) - 1]]
-            volumes = np.add.reduceat(volume[held], np.append(0, firsts))
-            changes = closes[1:] - closes[:-1]
-            measures[row] = closes[-1], volumes[-1], len(closes), closes @ volumes, volumes.sum()
-            emas[row] = closes[-1] - fading[:, len(ages) - len(changes) :] @ changes
-            recent[row, : len(changes)] = changes[-rules.period :]
+    fading = np.array([retention(span) ** ages for span in rules.emas.values()])
 
-        columns = {**dict(zip(_MEASURES, measures.T)), **dict(zip(rules.emas, emas.T))}
-        recent[columns["bar_no"] < rules.period] = 0.0
-        identity = {
-            "symbol": pa.repeat(chunk["symbol"][0], len(openers)),
-            "timeframe": pa.repeat(frame.label, len(openers)),
-            "start": start[by_arrival[openers]],
-        }
-        moves = {"rises": recent.clip(min=0).sum(axis=1), "falls": (-recent).clip(min=0).sum(axis=1)}
-        tables.append(pa.table({**identity, **columns, **moves}))
-    return pa.concat_tables(tables)
+    keys, states = [], []
+    for arrival in np.flatnonzero(opens.any(axis=1)):
+        held = np.sort(by_arrival[max(0, arrival + 1 - capacity) : arrival + 1], kind="stable")
+        prices, volumes = price[held], volume[held]
+        for frame, start in compress(zip(timeframes, starts), opens[arrival]):
+            keys.append((frame.label, start[held[-1]]))
+            states.append(_buffer_state(start[held], prices, volumes, rules.period, fading))
+    columns = [pa.repeat(chunk["symbol"][0], len(keys)), *map(pa.array, zip(*keys)), *np.transpose(states)]
+    return pa.table(columns, ["symbol", "timeframe", "start", *_state_names(rules)])

@@ -6,7 +6,7 @@ runs from the start of the series; add a column to the keys to restart it per da
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -136,8 +136,7 @@ def read_indicators(rules: IndicatorRules) -> list[Column]:
 
 def enriched(series: Series, rules: IndicatorRules = BATCH_RULES) -> Series:
     """Add the EMAs, RSI and VWAP to series of bars."""
-    state = with_state(series, rules)
-    return replace(state, rows=state.rows.select(*series.rows.columns, *read_indicators(rules)))
+    return with_state(series, rules).transform(lambda rows: rows.select(*series.rows.columns, *read_indicators(rules)))
 
 
 def with_indicators(

@@ -23,8 +23,8 @@ PIECE = "_piece"
 PIECE_ROWS_SETTING = "spark.tickloom.pieceRows"
 DEFAULT_PIECE_ROWS = 250_000
 
-# The most cuts made over all series together; beyond that, pieces grow instead. A series with one
-# cut has two pieces, so whatever holds a row per piece has at most twice this many rows.
+# The most cuts made over all series together; beyond that, pieces grow instead. A series has one
+# piece more than cuts, so whatever holds a row per piece has under twice this many rows.
 MAX_CUTS = 65_536
 _LANDMARKS_PER_PIECE = 8
 
@@ -131,6 +131,10 @@ class Series:
         """The rows as a plain DataFrame."""
         return self.rows.drop(PIECE)
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
+        """Apply a step that treats each row on its own and keeps the key, order and piece columns."""
+        return replace(self, rows=step(self.rows))
+
     def with_columns(self, **columns: Column) -> Series:
         """Add or replace columns that depend on their own row only."""
         return replace(self, rows=self.rows.withColumns(columns))
@@ -143,10 +147,6 @@ class Series:
         """Leave out columns that later steps do not need."""
         return replace(self, rows=self.rows.drop(*names))
 
-    def join_pieces(self, rows: DataFrame, per_piece: DataFrame) -> DataFrame:
-        """Attach a table with one row per piece, which ``MAX_CUTS`` keeps small enough to broadcast."""
-        return rows.join(F.broadcast(checkpoint(per_piece.drop(*self.keys))), PIECE, "left")
-
     def running(self, **aggregates: Running) -> Series:
         """Add aggregates over each series from its first row up to and including the current one."""
         return self._accumulate(aggregates, last_row=Window.currentRow)
@@ -191,11 +191,15 @@ class Series:
             later_pieces = Window.partitionBy(*self.keys).orderBy(F.desc(PIECE))
             rows_after = F.sum("count").over(later_pieces) - F.col("count")
             sizes = self.cut_rows.groupBy(*self.piece_keys).count()
-            rows = self.join_pieces(rows, sizes.select(*self.piece_keys, rows_after.alias("_after")))
+            rows = self._join_pieces(rows, sizes.select(*self.piece_keys, rows_after.alias("_after")))
             rows = rows.where(F.coalesce("_after", F.lit(0)) < count).drop("_after", PIECE)
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
         return rows.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
 
+    def _join_pieces(self, rows: DataFrame, per_piece: DataFrame) -> DataFrame:
+        """Attach a table with one row per piece, which ``MAX_CUTS`` keeps small enough to broadcast."""
+        return rows.join(F.broadcast(checkpoint(per_piece.drop(*self.keys))), PIECE, "left")
+
     def _accumulate(self, aggregates: dict[str, Running], last_row: int) -> Series:
         frame = self.window.rowsBetween(Window.unboundedPreceding, last_row)
         rows = self.rows.withColumns(
@@ -212,7 +216,7 @@ class Series:
         earlier = F.struct(
             *(each.over_frame(F.col(name)).over(before).alias(name) for name, each in aggregates.items())
         )
-        rows = self.join_pieces(rows, per_piece.select(*self.piece_keys, earlier.alias("_earlier")))
+        rows = self._join_pieces(rows, per_piece.select(*self.piece_keys, earlier.alias("_earlier")))
         continued = {
             name: each.continued(F.col("_earlier")[name], F.col(name)) for name, each in aggregates.items()
         }
@@ -270,6 +274,8 @@ def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -
         .where((F.col("_passed") > 0) & (F.col("_passed") % per_piece == 0))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        # Merely halving a series would not repay the extra passes.
+        .where(F.array_size("_cuts") > 1)
         .toArrow()
     )
     if len(cuts) == 0:

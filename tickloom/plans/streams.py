@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources import archive
 from tickloom.sources.inputs import load, load_timeframes
-from tickloom.streaming import bars, indicators, live, monitors, ticks
+from tickloom.streaming import bars, indicators, live, monitors, resume, ticks
 from tickloom.streaming.replay import replay
 
 
@@ -33,7 +33,7 @@ def live_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars appended by a live job that starts over the files it wrote earlier."""
     folder, timeframes = archive.restore(load(spark, data_dir, "bar_files")), load_timeframes(spark, data_dir)
-    job = partial(live.resume_job, csv_folder=folder, timeframes=timeframes)
+    job = partial(resume.resume_job, csv_folder=folder, timeframes=timeframes)
     return replay(load(spark, data_dir, "ticks"), "seq", job)
 
 

@@ -86,8 +86,7 @@ class Table:
 
     def read_appended(self) -> DataFrame:
         """Only the rows appended since the last write of another kind."""
-        appends = takewhile(lambda version: version.kind == "append", reversed(self._versions()))
-        return self._scan([version.name for version in appends]).drop(*self._derived)
+        return self._scan(self._recent_appends()).drop(*self._derived)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Whole partitions, among them all that ``rows`` would fall in."""
@@ -117,6 +116,11 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
         self._write(rows, "patch", version)
 
+    def compact(self, appends: int = 1) -> None:
+        """Once that many appends have piled up, rewrite the partitions that they touched as one version."""
+        if len(self._recent_appends()) >= appends:
+            self.replace_partitions(self.read_around(self.read_appended()))
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -157,12 +161,18 @@ class Table:
         versions = [_Version(int(match[1]), match[2], match[0]) for match in matches]
         return [version for version in versions if before is None or version.number < before]
 
+    def _recent_appends(self) -> list[str]:
+        return [version.name for version in takewhile(lambda each: each.kind == "append", self._versions()[::-1])]
+
     def _live_paths(self, before: int | None) -> list[str]:
         """The versions, or partitions of versions, that nothing newer hides."""
         live, patched = [], set()
         for _, kind, name in reversed(self._versions(before)):
-            partitions = self._partitions(name) if patched or kind == "patch" else set()
-            live += [name + rest for rest in sorted(partitions - patched)] if partitions & patched else [name]
+            partitions = self._partitions(name) if patched or kind == "patch" else {""}
+            if partitions & patched:
+                live += [name + partition for partition in sorted(partitions - patched)]
+            elif partitions:
+                live.append(name)
             if kind == "replace":
                 break
             if kind == "patch":

@@ -75,11 +75,17 @@ def quote_board_job(ticks: DataFrame, folder: str, zone: str = MARKET.zone) -> S
     return per_batch(ticks, folder, step, output)
 
 
-def candle_merge_job(candles: DataFrame, folder: str, stored: DataFrame) -> StreamJob:
+def candle_merge_job(candles: DataFrame, folder: str, stored: DataFrame, compact_every: int = 30) -> StreamJob:
     """Grow the history in ``<folder>/history`` from candles in ``candle_id`` order, never overwriting.
 
-    A new history starts from ``stored``. ``run_id`` is null on those rows.
+    A new history starts from ``stored``. ``run_id`` is null on those rows. Every batch reads the
+    history's keys, so its small files are compacted after ``compact_every`` batches.
     """
     history = merge_table(candles.sparkSession, f"{folder}/history")
     start_merged(history, stored)
-    return per_batch(candles, folder, lambda batch, _: merge(history, batch), history.read)
+
+    def step(batch: DataFrame, _: int) -> None:
+        merge(history, batch)
+        history.compact(appends=compact_every)
+
+    return per_batch(candles, folder, step, history.read)

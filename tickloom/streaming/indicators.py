@@ -5,7 +5,6 @@ totals. The next batch is computed as that tail followed by its new bars.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from math import gcd
 
 from pyspark.sql import Column, DataFrame
@@ -69,8 +68,7 @@ def candle_indicators_job(candles: DataFrame, folder: str, rules: IndicatorRules
             advancing = arrivals.running(high_ts=highest(F.col("bar_ts"))).rows.where("bar_ts = high_ts")
             accepted = after_marks(advancing, series_marks(kept))
             accepted = accepted.select(*BAR_KEY, "close", zero_if_null("volume").alias("volume"))
-            state = resume_state(continue_series(kept, accepted, cache), rules)
-            state = replace(state, rows=cache(state.rows))
+            state = resume_state(continue_series(kept, accepted, cache), rules).transform(cache)
             enriched = state.rows.where(is_new()).select(*BAR_KEY, "close", *read_indicators(rules))
             run_together(
                 spark,
@@ -140,8 +138,8 @@ def crossover_alerts_job(
                 .with_columns(side=F.when(is_new(), side_of(*map(F.col, rules.emas))).otherwise(side))
                 .preceding(held=latest(side))
                 .with_columns(side=F.coalesce(side, held))
+                .transform(cache)
             )
-            state = replace(state, rows=cache(state.rows))
             crossed = state.rows.where(has_just_closed() & (side != held))
             crossed = crossed.withColumns({"direction": direction_of(side), "trigger_seq": F.col("closed_by")})
             run_together(

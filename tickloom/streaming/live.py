@@ -1,36 +1,25 @@
-"""The live jobs: from raw feed messages to enriched bars, as a table, as CSV files and as a log.
-
-Under a job's folder, ``bars`` is the table, ``csv`` and ``log`` get one subfolder per batch, and
-``quarantine`` holds the messages without a tick and the ticks with a junk price.
-"""
+"""The live jobs: from raw feed messages to enriched bars, written as a table, as CSV files and as a log."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import partial
-from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import clock
-from tickloom.functions.numbers import zero_if_null
-from tickloom.functions.timeframes import per_timeframe
 from tickloom.market import BUFFER_TICKS, MARKET, TIMEFRAMES, Timeframe
-from tickloom.operators import feed
 from tickloom.operators.buffer import buffered_snapshots
-from tickloom.operators.history import after_marks, series_marks, stack
+from tickloom.operators.history import stack
 from tickloom.operators.indicators import LIVE_RULES, read_indicators
 from tickloom.operators.series import Series, highest, total
-from tickloom.operators.ticks import with_price
-from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, ENRICHED_BAR, OHLCV, SERIES
-from tickloom.sources import bar_csv
-from tickloom.sources.folders import Folder
+from tickloom.schemas import BAR_KEY, OHLCV
 from tickloom.sources.table import Table
 from tickloom.streaming.indicators import close_bars, has_just_closed, next_tails, open_tail_schema
+from tickloom.streaming.intake import ARRIVAL, FeedIntake
 from tickloom.streaming.job import StreamJob, per_batch
+from tickloom.streaming.sinks import BarSink
 from tickloom.workspace import Cache, caching, run_together
 
-_ARRIVAL = ("msg_id", "pos")
+_BUFFER_SCHEMA = "symbol string, msg_id bigint, pos int, ts timestamp, price double, volume double, high_ts timestamp"
+_TAIL_SCHEMA = f"{open_tail_schema(LIVE_RULES)}, open double, high double, low double, open_ts timestamp"
 
 # Given a batch's ticks and what the last batch carried: the new bars, and what to carry on.
 Advance = Callable[[DataFrame, DataFrame, Cache], tuple[DataFrame, DataFrame]]
@@ -52,20 +41,18 @@ def open_bars_job(
     """
 
     def advance(ticks: DataFrame, buffers: DataFrame, cache: Cache) -> tuple[DataFrame, DataFrame]:
-        rows = ticks.withColumn("is_new", F.lit(True))
-        rows = stack(rows, buffers.withColumn("is_new", F.lit(False)))
+        rows = stack(ticks.withColumn("is_new", F.lit(True)), buffers.withColumn("is_new", F.lit(False)))
         series = (
-            Series.of(rows, ["symbol"], _ARRIVAL, stored=True)
+            Series.of(rows, ["symbol"], ARRIVAL, stored=True)
             .preceding(high_ts=highest(F.greatest("ts", "high_ts")))
             .running(seq=total(F.lit(1)))
+            .transform(cache)
         )
-        series = replace(series, rows=cache(series.rows))
         return buffered_snapshots(series.rows, timeframes, capacity, LIVE_RULES), series.last(capacity)
 
-    buffer_schema = (
-        "symbol string, msg_id bigint, pos int, ts timestamp, price double, volume double, high_ts timestamp"
-    )
-    return _feed_job(messages, folder, instruments, subscriptions, timeframes, zone, buffer_schema, advance)
+    spark = messages.sparkSession
+    intake, sink = FeedIntake(folder, instruments, subscriptions), BarSink(spark, folder, timeframes, zone)
+    return _feed_job(messages, folder, intake, advance, Table(spark, f"{folder}/buffers", _BUFFER_SCHEMA), sink)
 
 
 def closed_bars_job(
@@ -82,125 +69,33 @@ def closed_bars_job(
     """
 
     def advance(ticks: DataFrame, tails: DataFrame, cache: Cache) -> tuple[DataFrame, DataFrame]:
-        arrivals = Series.of(ticks, ["symbol"], _ARRIVAL, stored=True)
+        arrivals = Series.of(ticks, ["symbol"], ARRIVAL, stored=True)
         numbered = arrivals.running(seq=total(F.lit(1)), high_ts=highest(F.col("ts"))).result()
-        state = close_bars(numbered, tails, timeframes, LIVE_RULES, cache)
-        state = replace(state, rows=cache(state.rows))
+        state = close_bars(numbered, tails, timeframes, LIVE_RULES, cache).transform(cache)
         closed = state.rows.where(has_just_closed()).select(*BAR_KEY, *OHLCV, *read_indicators(LIVE_RULES))
         return closed, next_tails(state, LIVE_RULES)
 
-    tail_schema = f"{open_tail_schema(LIVE_RULES)}, open double, high double, low double, open_ts timestamp"
-    return _feed_job(messages, folder, instruments, subscriptions, timeframes, zone, tail_schema, advance)
+    spark = messages.sparkSession
+    intake, sink = FeedIntake(folder, instruments, subscriptions), BarSink(spark, folder, timeframes, zone)
+    return _feed_job(messages, folder, intake, advance, Table(spark, f"{folder}/tails", _TAIL_SCHEMA), sink)
 
 
 def _feed_job(
-    messages: DataFrame,
-    folder: str,
-    instruments: DataFrame,
-    subscriptions: DataFrame,
-    timeframes: Sequence[Timeframe],
-    zone: str,
-    state_schema: str,
-    advance: Advance,
+    messages: DataFrame, folder: str, intake: FeedIntake, advance: Advance, state: Table, sink: BarSink
 ) -> StreamJob:
     spark = messages.sparkSession
-    bars = Table(spark, f"{folder}/bars", ENRICHED_BAR)
-    state = Table(spark, f"{folder}/state", state_schema)
-    last_message = Table(spark, f"{folder}/last_message", "msg_id bigint")
-    quarantine = Table(
-        spark, f"{folder}/quarantine", "msg_id bigint, pos int, ingest_ts timestamp, payload string, reason string"
-    )
-
-    def publish(new_bars: DataFrame, batch_no: int) -> None:
-        bars.append(new_bars, batch_no)
-        written, name = bars.read_version(batch_no), f"batch-{batch_no:010d}"
-        write_csv = partial(bar_csv.write_bar_files, written, layout=bar_csv.LIVE, timeframes=timeframes, zone=zone)
-        run_together(
-            spark,
-            lambda: Folder(spark, f"{folder}/csv").publish(name, write_csv),
-            lambda: Folder(spark, f"{folder}/log").publish(name, written.select(bar_csv.log_line(zone)).write.text),
-        )
 
-    def step(batch: DataFrame, batch_no: int) -> None:
-        # Messages come in order, so one at or before the last batch's end is a redelivery.
-        seen = last_message.read(before=batch_no)
-        for (last_id,) in seen.dropna().take(1):
-            batch = batch.where(F.col("msg_id") > last_id)
-        newest = batch.select("msg_id").union(seen).agg(F.max("msg_id").alias("msg_id"))
-
-        with caching() as cache:
-            entries = cache(feed.unpack(batch))
-            reason = F.when(F.col("pos").isNull(), "no_tick").when(F.col("price").isNull(), "junk_price")
-
-            def build_bars() -> None:
-                ticks = feed.subscribed(with_price(feed.typed_ticks(entries, instruments)), subscriptions)
-                ticks = ticks.select("symbol", *_ARRIVAL, "ts", "price", zero_if_null("volume").alias("volume"))
-                new_bars, carried = advance(ticks, state.read(before=batch_no), cache)
-                run_together(spark, lambda: publish(new_bars, batch_no), lambda: state.replace(carried, batch_no))
-
-            run_together(
-                spark,
-                lambda: quarantine.append(entries.withColumn("reason", reason).dropna(subset="reason"), batch_no),
-                lambda: last_message.replace(newest, batch_no),
-                build_bars,
-            )
-
-    return per_batch(messages, folder, step, bars.read)
-
-
-def console_job(spark: SparkSession, folder: str, lines_shown: int = 1000) -> StreamJob:
-    """Show the log of the live job in ``folder`` as it grows, for watching a handful of symbols."""
-    log = Folder(spark, f"{folder}/log")
-    log.create()
-    writer = spark.readStream.text(str(log), recursiveFileLookup=True).writeStream.format("console")
-    writer = writer.options(truncate=False, numRows=lines_shown, checkpointLocation=f"{folder}/console_progress")
-    return StreamJob(writer, lambda: spark.read.text(str(log), recursiveFileLookup=True))
-
-
-def resume_job(
-    ticks: DataFrame,
-    folder: str,
-    csv_folder: str,
-    timeframes: Sequence[Timeframe] = TIMEFRAMES,
-    zone: str = MARKET.zone,
-) -> StreamJob:
-    """Append the first tick of each bar after those in the live files under ``csv_folder``.
-
-    Ticks come in ``seq`` order. The files are read once, when the job is first set up, and are
-    never changed; from then on the job keeps each series' last written bar itself.
-    """
-    spark = ticks.sparkSession
-    output = Table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, seq bigint, price double, volume double")
-    last_bars = Table(spark, f"{folder}/last_bars", BAR_KEY_SCHEMA)
-
-    def written_before(batch_no: int) -> DataFrame:
-        if batch_no > 0:
-            return last_bars.read(before=batch_no)
-        return bar_csv.scan_bars(spark, csv_folder, bar_csv.LIVE, timeframes, zone)
+    def build_bars(ticks: DataFrame, batch_no: int, cache: Cache) -> None:
+        bars, carried = advance(ticks, state.read(before=batch_no), cache)
+        run_together(spark, lambda: sink.append(bars, batch_no), lambda: state.replace(carried, batch_no))
 
     def step(batch: DataFrame, batch_no: int) -> None:
         with caching() as cache:
-            marks = cache(series_marks(written_before(batch_no)))
-            opened = cache(after_marks(_bucket_openers(with_price(batch), timeframes, cache), marks))
-            reached = opened.select(*BAR_KEY).union(marks).groupBy(*SERIES).agg(F.max("bar_ts").alias("bar_ts"))
+            examined = cache(intake.examine(batch, batch_no))
             run_together(
-                spark, lambda: output.append(opened, batch_no), lambda: last_bars.replace(reached, batch_no)
+                spark,
+                lambda: intake.record(examined, batch_no),
+                lambda: build_bars(intake.admit(examined), batch_no, cache),
             )
 
-    return per_batch(ticks, folder, step, output.read)
-
-
-def _bucket_openers(ticks: DataFrame, timeframes: Sequence[Timeframe], cache: Cache) -> DataFrame:
-    """Per timeframe, the ticks whose bucket is later than those of all their symbol's earlier ticks."""
-    finest = clock.bucket_start("ts", gcd(*(frame.minutes for frame in timeframes)))
-    firsts = ticks.groupBy("symbol", finest.alias("ts")).agg(
-        F.min("seq").alias("seq"),
-        F.min_by("price", "seq").alias("price"),
-        F.min_by(zero_if_null("volume"), "seq").alias("volume"),
-    )
-    arrivals = Series.of(cache(firsts), ["symbol"], ["seq"], stored=True).preceding(high_ts=highest(F.col("ts")))
-    return (
-        per_timeframe(arrivals.result(), timeframes)
-        .withColumn("bar_ts", clock.bucket_start("ts", F.col("bar_minutes")))
-        .where(F.col("high_ts").isNull() | (F.col("bar_ts") > F.col("high_ts")))
-    )
+    return per_batch(messages, folder, step, sink.table.read)

@@ -67,15 +67,16 @@ def _newest_per_symbol(ticks: pa.Table, capacity: int) -> pa.Table:
 
 
 def _condense_ticks(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size, limit = [], 0, _CONDENSE_ROWS
+    """Keep thinning a task's ticks to each symbol's newest, within a fixed amount of memory."""
+    held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += len(batch)
-        if size >= limit:
+        if size >= _CONDENSE_ROWS:
             condensed = _newest_per_symbol(pa.Table.from_batches(held), capacity)
             held, size = condensed.to_batches(), len(condensed)
             # Many quiet symbols do not condense; pass them on rather than hold them.
-            if size > limit // 2:
+            if size > _CONDENSE_ROWS // 2:
                 yield from held
                 held, size = [], 0
     if size:
