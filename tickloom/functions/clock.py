@@ -43,7 +43,7 @@ def steps_in(value: Column, step: Column | int) -> Column:
 
 def minutes_to_micros(minutes: Column | int) -> Column:
     """A number of minutes as microseconds."""
-    return F.lit(minutes).cast("bigint") * MINUTE
+    return F.lit(minutes * MINUTE) if isinstance(minutes, int) else minutes.cast("bigint") * MINUTE
 
 
 def plus_minutes(ts: Column | str, minutes: Column | int) -> Column:

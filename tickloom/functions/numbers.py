@@ -1,5 +1,7 @@
 """Numbers to and from text, and arithmetic that gives null instead of failing."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ _DECIMAL_TEXT = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
 def finite(number: Column) -> Column:
-    """``number``, or null if it is NaN or infinite; zero times either of those is NaN."""
-    return F.nanvl(number + number * 0, F.lit(None))
+    """``number``, or null if it is NaN or infinite."""
+    # The remainder leaves finite numbers as they are and, unlike a comparison, evaluates them only once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:

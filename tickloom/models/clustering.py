@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
 from tickloom.workspace import caching, run_together
 
-_ROWS_PER_TASK = 100_000
 
-
-def fit_kmeans(rows: DataFrame, key: Sequence[str], clusters: int, starts: int = 3) -> KMeansModel | None:
+def fit_kmeans(
+    rows: DataFrame, key: Sequence[str], clusters: int, starts: int = 3, tolerance: float = 1e-4
+) -> KMeansModel | None:
     """Cluster the ``features`` vectors and keep the best of several starts; None without rows.
 
     MLlib draws its starting points per partition, so the rows are first laid out by ``key`` in a
@@ -21,11 +21,12 @@ def fit_kmeans(rows: DataFrame, key: Sequence[str], clusters: int, starts: int =
     size = rows.count()
     if size == 0:
         return None
+    # Tasks and their size grow together: 16 for a million rows, 16,000 for a million million.
+    tasks = ceil(sqrt(size / 4000))
+    attempts = [KMeans(k=clusters, seed=seed, initSteps=4, maxIter=300, tol=tolerance) for seed in range(starts)]
     with caching() as cache:
-        laid_out = rows.repartition(ceil(size / _ROWS_PER_TASK), *key).sortWithinPartitions(*key)
-        points = cache(laid_out.select("features"))
-        fits = [partial(KMeans(k=clusters, seed=seed, initSteps=4, maxIter=300).fit, points) for seed in range(starts)]
-        models = run_together(rows.sparkSession, *fits)
+        points = cache(rows.repartition(tasks, *key).sortWithinPartitions(*key).select("features"))
+        models = run_together(rows.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         return clusters - len(model.clusterCenters()), float(f"{model.summary.trainingCost:.9g}")

@@ -71,7 +71,7 @@ class RegimeModel:
     def fit(cls, measured: DataFrame) -> "RegimeModel":
         """Learn three clusters from the rows of :func:`measures` that have warmed up."""
         ready = _with_features(measured.where(F.col("efficiency").isNotNull()))
-        return cls(fit_kmeans(ready, ["symbol", "bar_ts"], clusters=3, starts=1))
+        return cls(fit_kmeans(ready, ["symbol", "bar_ts"], clusters=3, starts=1, tolerance=0.002))
 
     @property
     def names(self) -> list[str]:

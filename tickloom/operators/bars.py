@@ -122,7 +122,7 @@ def timeframe_parts(
 
 def priced(parts: DataFrame) -> DataFrame:
     """The parts that make a bar: those with a price."""
-    return parts.where(F.col("close").isNotNull())
+    return parts.where(F.isnotnull("close"))
 
 
 def ohlcv(ticks: DataFrame, minutes: int) -> DataFrame:

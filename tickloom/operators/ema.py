@@ -50,7 +50,7 @@ def with_emas(series: Series, **averages: tuple[Column, float]) -> Series:
         .sortWithinPartitions(*series.piece_keys, *series.order)
         .withColumn("_emas", smoother("_seed_no", *values.values()))
     )
-    return replace(series, rows=rows.select(*series.rows.drop(*spans).columns, "_emas.*"))
+    return replace(series, rows=rows.drop("_seed_no", *spans).selectExpr("*", "_emas.*").drop("_emas"))
 
 
 def _floats(values: pa.Array) -> np.ndarray:

@@ -84,4 +84,4 @@ def bars_per_run(
     """What every run fetches: its look-back as bars, with indicators restarted for the run."""
     bars = multi_ohlcv(ticks_per_run(ticks, runs, zone), timeframes, ["run_id", "symbol"]).drop("n_ticks")
     # A look-back holds at most 180 bars of a series.
-    return enriched(Series.whole(bars, ["run_id", *SERIES], ["bar_ts"])).result()
+    return enriched(Series.whole(bars, [*SERIES, "run_id"], ["bar_ts"])).result()

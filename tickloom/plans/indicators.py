@@ -23,7 +23,7 @@ def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicators_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators restarted for each fetch, over its candles in the order received."""
     candles = load(spark, data_dir, "candles").select("candle_id", "run_id", *BAR_KEY, "close", "volume")
-    return indicators.with_indicators(candles, ["run_id", *SERIES], ["candle_id"]).drop("close", "volume")
+    return indicators.with_indicators(candles, [*SERIES, "run_id"], ["candle_id"]).drop("close", "volume")
 
 
 def indicators_warmup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ live    ``live_ACME_3min.csv``       ``2025-02-05 09:15:00``        ``RSI14``
 ======  ===========================  =============================  =========
 
 The series is known only from the file name. Old batch files end after the volume.
+
+Nothing is inferred: both layouts are read into the declared schema of enriched bars. Lines are split
+here because Spark's CSV reader can neither number them nor tell a torn line from an old short one.
 """
 
 from collections.abc import Callable, Sequence

@@ -4,15 +4,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class Folder:
     """A folder that may not exist yet. ``folder / name`` is a child and ``str(folder)`` its path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = _hadoop_class(spark, "Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -37,7 +42,7 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in the folder that match a glob; none if it does not exist."""
-        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        matching = _hadoop_class(self.spark, "GlobFilter")(pattern)
         entries = self._fs.listStatus(self._path, matching) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tickloom.functions import clock
 from tickloom.market import MARKET
@@ -123,14 +123,12 @@ class Table:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).limit(0).select(*nothing).withColumns(self._derived)
+            nothing = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nothing)} LIMIT 0").withColumns(self._derived)
         root = str(self.folder)
-        schema = StructType(list(self.schema))
-        for name in self._derived:
-            schema.add(name, "date")
-        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{p}" for p in paths))
-        return rows.select(*schema.names)
+        schema = StructType([*self.schema, *(StructField(name, DateType()) for name in self._derived)])
+        files = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{path}" for path in paths))
+        return files.selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
         if version is None:

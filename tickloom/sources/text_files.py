@@ -107,8 +107,9 @@ def _with_file_name(rows: DataFrame) -> DataFrame:
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
-    files = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    return files.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text")
+    reader = spark.read.schema("line_text string").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
+    lines = reader.text(folder, lineSep="\n")
+    return lines.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:

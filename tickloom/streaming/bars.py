@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
+from tickloom.functions.timeframes import per_timeframe
 from tickloom.jobs.history import merge, merge_table, start_merged
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.operators.bars import PART_SCHEMA, as_parts, daily_parts, merge_parts, priced, timeframe_parts
+from tickloom.operators.history import stack
 from tickloom.operators.ticks import with_price
 from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, OHLCV
 from tickloom.sources.table import Table, bar_table
 from tickloom.streaming.job import StreamJob, into_parquet, per_batch
-from tickloom.workspace import caching
 
 
 def finished_bars_job(ticks: DataFrame, folder: str, minutes: int = 1, skew_minutes: int = 2) -> StreamJob:
@@ -41,15 +42,15 @@ def current_bars_job(
     table = bar_table(ticks.sparkSession, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, {PART_SCHEMA}")
 
     def step(batch: DataFrame, batch_no: int) -> None:
-        with caching() as cache:
-            parts = cache(timeframe_parts(batch, timeframes))
-            revisions = parts.unionByName(table.read_appended())
-            touched = table.read_around(revisions)
-            held = touched.count()
-            if held <= rewrite_bars or held <= 4 * revisions.count():
-                table.replace_partitions(merge_parts(parts.unionByName(touched), BAR_KEY), batch_no)
-            else:
-                table.append(parts, batch_no)
+        minutes = per_timeframe(batch.select(clock.bucket_start("ts", 1).alias("ts")).distinct(), timeframes)
+        buckets = minutes.withColumn("bar_ts", clock.bucket_start("ts", F.col("bar_minutes")))
+        parts, waiting = timeframe_parts(batch, timeframes), table.read_appended()
+        touched = table.read_around(stack(buckets, waiting))
+        held = touched.count()
+        if held <= rewrite_bars or held <= 4 * (batch.count() + waiting.count()):
+            table.replace_partitions(merge_parts(parts.unionByName(touched), BAR_KEY), batch_no)
+        else:
+            table.append(parts, batch_no)
 
     def output() -> DataFrame:
         bars = table.read() if table.read_appended().isEmpty() else merge_parts(table.read(), BAR_KEY)

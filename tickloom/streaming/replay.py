@@ -1,10 +1,9 @@
 """Feed a captured table to a streaming job, to backfill it or to rehearse it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources.folders import Folder
@@ -62,8 +61,14 @@ def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
     placed = rows.withColumn("_arrival", F.col(arrival).cast("double"))
     shares = [number / deliveries for number in range(1, deliveries)]
     bounds = placed.approxQuantile("_arrival", shares, 0.1 / deliveries) if shares else []
+    return placed.withColumn("delivery", _bounds_passed(F.col("_arrival"), bounds)).drop("_arrival")
+
+
+def _bounds_passed(value: Column, bounds: Sequence[float], passed: int = 0) -> Column:
+    """How many of the ascending ``bounds`` lie at or below ``value``, found by halving them."""
     if not bounds:
-        return rows.withColumn("delivery", F.lit(0))
-    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
-    numbered = Bucketizer(splits=splits, inputCol="_arrival", outputCol="delivery").transform(placed)
-    return numbered.select(*rows.columns, F.col("delivery").cast("int"))
+        return F.lit(passed)
+    middle = len(bounds) // 2
+    below = _bounds_passed(value, bounds[:middle], passed)
+    above = _bounds_passed(value, bounds[middle + 1 :], passed + middle + 1)
+    return F.when(value < bounds[middle], below).otherwise(above)
