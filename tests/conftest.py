@@ -18,11 +18,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Tasks get two attempts. Tiny Arrow batches and a zone with clock changes expose code that depends on them."""
     session = build_session(
         {
-            **local_settings(os.cpu_count()),
+            **local_settings(cores=3),
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

@@ -19,6 +19,18 @@ def test_an_ema_starts_at_the_first_close(spark):
     assert indicator(spark, "ema9", [103, 101, 110]) == approx([103, 102.6, 104.08])
 
 
+def test_fifteen_recorded_index_closes_give_their_known_indicators(spark):
+    # Consecutive 3-minute closes of a stock index, and EMA 9, 20, 50 and RSI on the last two bars.
+    closes = [24661.25, 24702.7, 24711.85, 24714.6, 24709.4, 24712.65, 24696.9, 24691.9]
+    closes += [24700.9, 24707.95, 24696.95, 24691.4, 24705.85, 24708.2, 24694.1]
+    known = [
+        (24700.419141390506, 24691.70839173852, 24678.40726360998, 67.79082985979653),
+        (24699.155313112406, 24691.9361639539, 24679.02266503704, 61.246148579253514),
+    ]
+    computed = values(with_indicators(bars_of(spark, closes)), "ema9", "ema20", "ema50", "rsi14", by="bar_ts")
+    np.testing.assert_allclose(computed[-2:], known, rtol=0, atol=1e-8)
+
+
 def test_an_ema_repeats_and_fades_over_null_closes(spark):
     assert indicator(spark, "ema9", [None, 10, None, 20, 30]) == approx([None, 10, 10, 12.380952381, 15.904761905])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import at, bars_of, frame, minute, ticks_of, values
-from tickloom.operators import quality
+from tickloom.operators import quality, reconcile
 from tickloom.operators.clipping import price_spikes
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.schedule import plan_refetches
@@ -45,5 +45,18 @@ def test_a_stuck_price_must_last_without_a_break(spark):
 def test_only_missing_and_altered_indicators_are_reported(spark):
     sound = with_indicators(bars_of(spark, list(range(10, 30))))
     altered = sound.withColumns({"ema9": F.col("ema9") + 1, "rsi14": F.lit(None).cast("double")})
-    findings = quality.compare_indicators(altered).where("n_missing + n_stale > 0")
+    findings = reconcile.compare_indicators(altered).where("n_missing + n_stale > 0")
     assert values(findings, "indicator", "n_missing", "n_stale", by="indicator") == [("ema9", 0, 20), ("rsi14", 7, 0)]
+
+
+def test_overlapping_candles_off_the_grid_each_see_exactly_their_own_ticks(spark):
+    ticks = ticks_of(spark, ("09:15:10", 100, 1), ("09:15:30", 200, 1), ("09:15:30", 300, 1), ("09:16:10", None, 1))
+    starts = ["09:14:10", "09:15:00", "09:15:10", "09:15:30", "09:15:31"]
+    candles = frame(spark, f"{BAR_KEY_SCHEMA}, close double", [("ACME", "1min", at(start), 3) for start in starts])
+    assert values(reconcile.compare_with_ticks(candles, ticks), "n_ticks", "status", by="bar_ts") == [
+        (0, "unchecked"),
+        (3, "agree"),
+        (3, "agree"),
+        (3, "agree"),
+        (1, "unchecked"),
+    ]

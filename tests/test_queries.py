@@ -31,6 +31,7 @@ CUT = [
     "lateness_profile",
     "volume_by_price",
     "bars_union",
+    "live_batch_reconcile",
     "indicator_update",
     "crossover_span_sweep",
     "rsi_episodes",

@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support.rows import values
+from tickloom.operators.joins import repeat_for_runs
 from tickloom.plans.catalog import QUERIES
 from tickloom.workspace import SHARED_FOLDER_SETTING, broadcast_if_small, new_folder, shared_folder
 
@@ -60,6 +62,12 @@ def test_a_side_is_broadcast_only_up_to_its_checked_size(spark, plan_of, max_row
     assert join in operators(plan_of(spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")))
 
 
+@pytest.mark.parametrize("inline_runs", [3, 2])
+def test_a_schedule_of_any_length_reaches_every_row(spark, inline_runs):
+    repeated = repeat_for_runs(spark.range(20), spark.range(3).toDF("run_id"), "id", inline_runs)
+    assert values(repeated, by="id run_id") == [(row, run) for row in range(20) for run in range(3)]
+
+
 def test_work_goes_into_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "trial").startswith(f"{shared_folder(spark)}/trial-")
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.faults import stopping_before
-from tests.support.rows import at, frame, minute, ticks_of, values
+from tests.support.rows import at, frame, minute, ticks_of, to_pandas, values
 from tickloom.market import ONE_MINUTE
 from tickloom.operators.bars import ohlcv
 from tickloom.plans import streams_sql
@@ -141,6 +141,15 @@ def test_the_buffer_evicts_by_arrival_across_restarts(spark):
     assert values(summary) == [("ACME", 3, 4, 5, 7, at("09:15:50"), at("09:19"), 103, 120, 80)]
 
 
+def test_thinning_ticks_within_a_task_loses_no_count_and_no_buffered_tick(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(monitors, "_CONDENSE_ROWS", 300)
+    captured = load(spark, odd_tables, "ticks")
+    summary = replay(captured, "seq", partial(monitors.tick_buffer_job, capacity=15), deliveries=1)
+    by_symbol = to_pandas(captured).groupby("symbol").seq
+    expected = [(symbol, max(0, len(seqs) - 15), seqs.nlargest(15).min()) for symbol, seqs in by_symbol]
+    assert values(summary, "symbol", "n_evicted", "first_seq", by="symbol") == expected
+
+
 def test_every_copy_of_a_tick_renews_the_memory_of_it(spark):
     arrivals = [0, 10, 20, 30.01]
     copies = frame(spark, "ticks", [(seq, "ACME", minute(0), None, 1, minute(m)) for seq, m in enumerate(arrivals)])

@@ -37,8 +37,7 @@ class Options(argparse.Namespace):
 
 def _list(_: Options) -> None:
     """Name the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:26}{inspect.getdoc(query)}")
+    print("".join(f"{name:26}{inspect.getdoc(query)}\n" for name, query in QUERIES.items()), end="")
 
 
 def _query(options: Options) -> None:

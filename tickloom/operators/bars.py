@@ -29,8 +29,8 @@ _PACKED_MINUTES = 35
 
 # Orders for the opening or closing ticks of parts, as SQL over their {ts} and {seq}. Each is a number,
 # which lets Spark hash where a struct would make it sort. The first is always right, but the slowest.
-BY_TIME_THEN_SEQ = "CAST(unix_micros({ts}) AS DECIMAL(19)) * " + str(2**64) + " + {seq}"
-BY_TIME = "{ts}"
+_BY_TIME_THEN_SEQ = "CAST(unix_micros({ts}) AS DECIMAL(19)) * " + str(2**64) + " + {seq}"
+_BY_TIME = "{ts}"
 _TIME_IN_BAR = "shiftleft(unix_micros({ts}) - unix_micros(bar_ts), 32)"
 _BY_TIME_THEN_LOW_HALF = _TIME_IN_BAR + " + ({seq} & 4294967295)"
 _BY_TIME_THEN_HIGH_HALF = _TIME_IN_BAR + " + _high_half"
@@ -64,7 +64,7 @@ def as_parts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def merge_parts(parts: DataFrame, keys: Sequence[Column | str], order: str = BY_TIME_THEN_SEQ) -> DataFrame:
+def merge_parts(parts: DataFrame, keys: Sequence[Column | str], order: str = _BY_TIME_THEN_SEQ) -> DataFrame:
     """Merge the parts that share ``keys`` into one."""
     ranks = {
         "_opened": F.expr(order.format(ts="open_ts", seq="open_seq")),
@@ -92,7 +92,7 @@ def rough_parts(ticks: DataFrame, minutes: int, keys: Sequence[str] = ("symbol",
 
 def _finish(rough: DataFrame, keys: Sequence[str], bar_ts: Column, longest: int) -> DataFrame:
     """Merge rough parts into the bars that start at ``bar_ts`` and last ``longest`` minutes at most."""
-    order = _BY_TIME_THEN_HIGH_HALF if longest <= _PACKED_MINUTES else BY_TIME_THEN_SEQ
+    order = _BY_TIME_THEN_HIGH_HALF if longest <= _PACKED_MINUTES else _BY_TIME_THEN_SEQ
     return merge_parts(rough.withColumn("bar_ts", bar_ts), [*keys, "bar_ts"], order)
 
 
@@ -154,7 +154,7 @@ def local_ohlcv(ticks: DataFrame, lengths: Sequence[int], zone: str = MARKET.zon
     finest = _finish(by_day.repartition(*_DAY), _DAY, F.col("bar_ts"), length)
     parts = finest.withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
     bar_ts = clock.local_bucket_start("bar_ts", F.col("bar_minutes"), zone).alias("bar_ts")
-    bars = priced(merge_parts(parts, [*_DAY, "bar_minutes", bar_ts], BY_TIME))
+    bars = priced(merge_parts(parts, [*_DAY, "bar_minutes", bar_ts], _BY_TIME))
     return bars.select("symbol", "bar_minutes", "bar_ts", *OHLCV)
 
 

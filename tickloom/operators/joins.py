@@ -24,12 +24,16 @@ def values_as_of(series: Series, moments: DataFrame, values: Sequence[str]) -> D
     return matched.rows.where("_asks").select(*moments.columns, "_answer.*")
 
 
-def repeat_for_runs(rows: DataFrame, runs: DataFrame, spread_by: str, shards: int = 64) -> DataFrame:
+def repeat_for_runs(rows: DataFrame, runs: DataFrame, spread_by: str, inline_runs: int = 10_000) -> DataFrame:
     """Repeat every row for each run of a schedule, where that repetition is the result asked for.
 
-    ``rows`` are dealt into shards by ``spread_by`` and each shard meets its own copy of the
-    schedule in an equi-join, so neither side has to fit in one task or in a broadcast.
+    Up to ``inline_runs`` runs travel with the plan as one array. Beyond that, ``rows`` are dealt into
+    shards by ``spread_by`` and each shard meets its own copy of the schedule, which need not fit in memory.
     """
+    if runs.count() <= inline_runs:
+        schedule = runs.agg(F.collect_list(F.struct(*runs.columns))).scalar()
+        return rows.withColumn("_runs", schedule).selectExpr("*", "inline(_runs)").drop("_runs")
+    shards = rows.sparkSession.sparkContext.defaultParallelism
     dealt = rows.withColumn("_shard", F.pmod(F.hash(spread_by), F.lit(shards)))
-    schedule = runs.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    return dealt.join(schedule, "_shard").drop("_shard")
+    copies = runs.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return dealt.join(copies, "_shard").drop("_shard")

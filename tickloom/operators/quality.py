@@ -1,21 +1,17 @@
-"""Checks on ticks and candles: broken rules, missing stretches, and sources that disagree."""
+"""Checks on ticks and candles: broken rules, missing stretches and stuck prices."""
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.numbers import zero_if_null
 from tickloom.functions.timeframes import minutes_of
 from tickloom.market import MARKET, TIMEFRAMES, Market, Timeframe
-from tickloom.operators.bars import BY_TIME, as_parts, bucket_parts, merge_parts, rolled_values
-from tickloom.operators.indicators import with_indicators
 from tickloom.operators.series import Series, latest
-from tickloom.schemas import BAR_KEY, INDICATORS, OHLCV, PRICES, SERIES
-from tickloom.workspace import broadcast_if_small, checkpoint
+from tickloom.schemas import OHLCV, PRICES, SERIES
 
 
 def with_tick_verdict(ticks: DataFrame, market: Market = MARKET, max_lead_seconds: int = 60) -> DataFrame:
@@ -98,115 +94,3 @@ def stuck_spells(bars: DataFrame, min_bars: int) -> DataFrame:
         .agg(F.max("bar_ts").alias("end_ts"), F.max(price).alias("price"), F.count("*").alias("n_bars"))
         .where(F.col("n_bars") >= min_bars)
     )
-
-
-def compare_indicators(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Per series of enriched bars and indicator: the values that are missing, and those that are stale.
-
-    Both are measured against a recomputation over the whole series. ``bars`` has one row per bar.
-    """
-    carried = bars.withColumnsRenamed({name: f"carried_{name}" for name in INDICATORS})
-
-    def findings(name: str) -> Column:
-        kept, fresh = F.col(f"carried_{name}"), F.col(name)
-        agrees = F.abs(kept - fresh) <= tolerance * F.greatest(F.abs(fresh), F.lit(1))
-        return F.struct(
-            F.lit(name).alias("indicator"),
-            F.count("*").alias("n_bars"),
-            F.count_if(kept.isNull() & fresh.isNotNull()).alias("n_missing"),
-            (F.count(kept) - F.count_if(agrees)).alias("n_stale"),
-        )
-
-    per_series = with_indicators(carried).groupBy(*SERIES).agg(F.array(*map(findings, INDICATORS)).alias("found"))
-    return per_series.select(*SERIES, F.inline("found"))
-
-
-def _per_minute(candles: DataFrame, timeframes: Sequence[Timeframe]) -> DataFrame:
-    """Repeat each candle for every ``minute`` it overlaps, so that a range join is an equi-join."""
-    last_instant = F.timestamp_micros(F.unix_micros("end_ts") - 1)
-    ended = candles.withColumn("end_ts", clock.plus_minutes("bar_ts", minutes_of(timeframes)))
-    return ended.withColumn("minute", F.explode(clock.buckets_covering("bar_ts", last_instant, 1)))
-
-
-def _covers(time: Column) -> Column:
-    return (F.col("bar_ts") <= time) & (time < F.col("end_ts"))
-
-
-def compare_with_roll_up(
-    candles: DataFrame, timeframes: Sequence[Timeframe] = TIMEFRAMES, tolerance: float = 1e-6
-) -> DataFrame:
-    """Judge each coarser candle against the roll-up of the finest candles within its time.
-
-    ``candles`` has one row per bar. ``status`` is ``incomplete``, ``match`` or ``mismatch``.
-    """
-    finest = min(timeframes, key=lambda frame: frame.minutes)
-    is_finest = F.col("timeframe") == finest.label
-    members = candles.where(is_finest).select(
-        F.col("symbol").alias("member_symbol"), F.col("bar_ts").alias("member_ts"), *OHLCV
-    )
-    own = {name: f"own_{name}" for name in OHLCV}
-    coarse = candles.where(~is_finest).withColumnsRenamed(own)
-    is_member = (
-        (F.col("symbol") == F.col("member_symbol"))
-        & (F.col("minute") == clock.bucket_start("member_ts", 1))
-        & _covers(F.col("member_ts"))
-    )
-    rolled = (
-        _per_minute(coarse, timeframes)
-        .join(members, is_member, "left")
-        .groupBy(*BAR_KEY, *own.values())
-        .agg(F.count("member_ts").alias("n_members"), *rolled_values("member_ts"))
-    )
-
-    def agrees(name: str) -> Column:
-        theirs, ours = F.col(name), F.col(own[name])
-        return theirs.eqNullSafe(ours) | (F.abs(theirs - ours) <= tolerance)
-
-    status = (
-        F.when(F.col("n_members") * finest.minutes != minutes_of(timeframes), "incomplete")
-        .when(reduce(and_, map(agrees, OHLCV)), "match")
-        .otherwise("mismatch")
-    )
-    return rolled.select(
-        *BAR_KEY,
-        "n_members",
-        status.alias("status"),
-        F.col(own["close"]).alias("close"),
-        F.col("close").alias("rolled_close"),
-    )
-
-
-def compare_with_ticks(
-    candles: DataFrame,
-    ticks: DataFrame,
-    timeframes: Sequence[Timeframe] = TIMEFRAMES,
-    market: Market = MARKET,
-    tolerance: float = 0.001,
-) -> DataFrame:
-    """Judge each candle's close against the last live price within its time.
-
-    ``candles`` has one row per bar. ``status`` is ``unchecked``, ``agree`` or ``differ``. Whole
-    minutes come pre-aggregated; raw ticks are joined only for the two minutes that a candle
-    starting off the minute covers in part.
-    """
-    own = [*BAR_KEY, "own_close"]
-    minutes = _per_minute(checkpoint(candles.select(*BAR_KEY, F.col("close").alias("own_close"))), timeframes)
-    is_whole = _covers(F.col("minute")) & (clock.plus_minutes("minute", 1) <= F.col("end_ts"))
-    place = ["symbol", "minute"]
-
-    whole = minutes.join(bucket_parts(ticks, 1).withColumnRenamed("bar_ts", "minute"), place, "left")
-    whole = whole.withColumns({name: F.when(is_whole, F.col(name)) for name in ("n_ticks", "close_ts")})
-    loose = as_parts(ticks).withColumn("minute", clock.bucket_start("ts", 1))
-    edges = loose.join(broadcast_if_small(minutes.where(~is_whole)), place).where(_covers(F.col("ts")))
-    edges = merge_parts(edges, [*own, "minute"])
-    live = merge_parts(edges.unionByName(whole.select(*edges.columns)), own, BY_TIME)
-
-    close, live_close = F.col("own_close"), F.col("close") / market.live_price_scale
-    agrees = F.abs(live_close - close) <= tolerance * F.abs(close) + 1e-9
-    return live.select(
-        *BAR_KEY,
-        zero_if_null("n_ticks").alias("n_ticks"),
-        close.alias("close"),
-        live_close.alias("live_close"),
-        F.when(agrees, "agree").when(~agrees, "differ").otherwise("unchecked").alias("status"),
-    )

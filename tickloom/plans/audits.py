@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.ingest import screen_candles
-from tickloom.operators import quality
+from tickloom.operators import quality, reconcile
 from tickloom.operators.history import first_by, frozen_bars, last_by, one_per_bar, stack
 from tickloom.operators.schedule import plan_refetches
 from tickloom.schemas import BAR_KEY
@@ -36,7 +36,7 @@ def stale_indicator_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many indicator values in each batch file are missing or do not follow from its closes."""
     lines, timeframes = load(spark, data_dir, "bar_files"), load_timeframes(spark, data_dir)
     rows = bar_csv.parse_lines(lines, timeframes, [bar_csv.BATCH]).bars
-    return quality.compare_indicators(one_per_bar(rows, first_by("line_no"), values=bar_csv.VALUES))
+    return reconcile.compare_indicators(one_per_bar(rows, first_by("line_no"), values=bar_csv.VALUES))
 
 
 def frozen_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,10 @@ def frozen_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 3 and 15-minute candles against the 1-minute candles beneath them."""
-    return quality.compare_with_roll_up(one_per_bar(load(spark, data_dir, "candles"), last_by("candle_id")))
+    return reconcile.compare_with_roll_up(one_per_bar(load(spark, data_dir, "candles"), last_by("candle_id")))
 
 
 def live_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest candles against the live ticks of the same times."""
     candles = one_per_bar(load(spark, data_dir, "candles"), last_by("candle_id"))
-    return quality.compare_with_ticks(candles, load(spark, data_dir, "ticks"), load_timeframes(spark, data_dir))
+    return reconcile.compare_with_ticks(candles, load(spark, data_dir, "ticks"), load_timeframes(spark, data_dir))
