@@ -120,10 +120,11 @@ def feed_outages_job(
         "exchange_type",
         F.unix_date(clock.local_date("ingest_ts", market.zone)).alias("day"),
         F.unix_micros(clock.bucket_start("ingest_ts", silence_minutes)).alias("cell"),
-        F.unix_micros("ingest_ts").alias("time"),
+        F.unix_micros("ingest_ts").alias("first"),
+        F.unix_micros("ingest_ts").alias("last"),
     )
     outages = (
-        heard.mapInArrow(_condense_arrivals, "exchange_type int, day int, time_min bigint, time_max bigint")
+        heard.mapInArrow(_condense_arrivals, heard.schema)
         .groupBy("exchange_type")
         .applyInPandasWithState(
             partial(_find_silences, silence_minutes * clock.MINUTE),
@@ -138,10 +139,12 @@ def feed_outages_job(
 
 
 def _condense_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and last arrival in each cell. A cell is too short to hide a silence."""
+    """A task's first and last arrival in each cell. A cell is too short to hide a silence."""
+    cells: list[pa.RecordBatch] = []
     for batch in batches:
-        cells = pa.table(batch).group_by(["exchange_type", "day", "cell"], use_threads=False)
-        yield from cells.aggregate([("time", "min"), ("time", "max")]).drop_columns("cell").to_batches()
+        grouped = pa.Table.from_batches([*cells, batch]).group_by(["exchange_type", "day", "cell"], use_threads=False)
+        cells = grouped.aggregate([("first", "min"), ("last", "max")]).rename_columns(batch.schema.names).to_batches()
+    yield from cells
 
 
 def _find_silences(
@@ -150,7 +153,7 @@ def _find_silences(
     # Spells of activity as rows of day, start and end, merged chunk by chunk.
     spells = np.array([[*state.get, state.get[1]]] if state.exists else [], np.int64).reshape(-1, 3)
     for chunk in chunks:
-        spells = np.concatenate([spells, chunk[["day", "time_min", "time_max"]].to_numpy(np.int64)])
+        spells = np.concatenate([spells, chunk[["day", "first", "last"]].to_numpy(np.int64)])
         day, start, end = spells[np.argsort(spells[:, 1])].T
         end = np.maximum.accumulate(end)
         breaks = (day[1:] != day[:-1]) | (start[1:] - end[:-1] > longest_pause)
