@@ -47,6 +47,13 @@ def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, empty=True)
+    return str(folder)
+
+
 @pytest.fixture
 def short_pieces(spark: SparkSession) -> Iterator[None]:
     """Cut every series of more than a few rows, as only the longest are cut in production."""

@@ -40,7 +40,11 @@ CUT = [
     "live_closed_bars",
 ]
 
+# Each of these writes, iterates or streams in a way of its own, which must also work on no rows.
+EMPTY = ["indicator_update", "candle_refresh", "correlation_groups", "benchmark_beta", "stream_bars", "live_open_bars"]
+
 CASES = [
+    *((name, "empty") for name in EMPTY),
     *((name, "cut") for name in CUT),
     *((name, tables) for tables in ("odd", "sample") for name in STATEMENTS),
 ]
@@ -48,7 +52,7 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def results(
-    request: pytest.FixtureRequest, spark: SparkSession, odd_tables: str, sample_tables: Path
+    request: pytest.FixtureRequest, spark: SparkSession, odd_tables: str, empty_tables: str, sample_tables: Path
 ) -> Iterator[dict[tuple[str, str], Future]]:
     """Actual and expected rows of the selected cases. Queries this small leave cores idle, so several run."""
     cutting = spark.newSession()
@@ -57,6 +61,7 @@ def results(
         "sample": (spark, str(sample_tables / "sf0.01")),
         "odd": (spark, odd_tables),
         "cut": (cutting, odd_tables),
+        "empty": (spark, empty_tables),
     }
 
     def run(name: str, tables: str) -> tuple:
@@ -72,5 +77,5 @@ def results(
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_gives_the_rows_of_its_statement(results, name, tables):
     actual, expected = results[name, tables].result()
-    assert len(expected) > 0
+    assert (len(expected) == 0) == (tables == "empty")
     assert_same_rows(actual, expected)

@@ -81,13 +81,13 @@ def test_small_revisions_of_a_large_day_wait_for_more_before_it_is_rewritten(spa
 
 def live_job(spark, job, **settings):
     instruments = frame(spark, "instruments", [("700", "ACME", "MAIN", 1)])
-    subscriptions = frame(spark, "subscriptions", [(1, 1, ["700"])])
+    subscriptions = frame(spark, "subscriptions", [(1, 1, ["700", "unlisted"])])
     return partial(job, instruments=instruments, subscriptions=subscriptions, timeframes=[ONE_MINUTE], **settings)
 
 
 @pytest.fixture
 def messages(spark):
-    """The trades as feed messages in three batches. The fifth message comes again in the last batch."""
+    """The trades as made-up feed messages in three batches. The fifth message comes again in the last batch."""
     rows = [
         (number, at(time), 1, json.dumps({"token": 700, "time": at(time).timestamp(), "ltp": price, "volume": volume}))
         for number, (time, price, volume) in enumerate(TRADES)
@@ -136,6 +136,19 @@ def test_a_tick_dated_ahead_holds_its_series_back_even_after_it_left_the_buffer(
     assert values(written, "bar_ts", by="bar_ts") == [minute(0), minute(30), minute(31)]
 
 
+def test_no_message_stops_the_live_job(spark, tmp_path):
+    # Hostile payloads, made up for the test.
+    long_name = "é" * 300
+    payloads = [json.dumps({"token": "unlisted", "name": name, "ltp": 1e40}) for name in (long_name, "../\0")]
+    payloads += ['{"token":"700","ltp":"junk"}', "[" * 5000 + "]" * 5000, None]
+    messages = frame(spark, "feed_messages", [(number, minute(0), 1, text) for number, text in enumerate(payloads)])
+    written = replay(messages, "msg_id", live_job(spark, live.open_bars_job), 1, str(tmp_path))
+    assert values(written, "symbol", by="symbol") == ["../\0", long_name]
+    assert len(list(tmp_path.glob("csv/*/live_*_1min.csv"))) == 2
+    quarantine = Table(spark, f"{tmp_path}/quarantine", "msg_id bigint, reason string").read()
+    assert values(quarantine, "reason", by="msg_id") == ["junk_price", "no_tick", "no_tick"]
+
+
 def test_the_buffer_evicts_by_arrival_across_restarts(spark):
     summary = replay(ticks_of(spark, *TRADES), "seq", partial(monitors.tick_buffer_job, capacity=3), deliveries=3)
     assert values(summary) == [("ACME", 3, 4, 5, 7, at("09:15:50"), at("09:19"), 103, 120, 80)]

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.market import Timeframe
 from tickloom.schemas import ENRICHED_BAR
@@ -12,6 +13,15 @@ from tickloom.sources.table import Table
 from tickloom.streaming.job import StreamJob
 from tickloom.workspace import run_together
 
+# Whatever its characters, a symbol of this length fits a file name of 255 bytes.
+_LONGEST_FILE_SYMBOL = 56
+
+
+def _short_symbol() -> Column:
+    """A tick can call itself anything, and a name too long for a file must not stop the job."""
+    shortened = F.concat(F.left("symbol", F.lit(20)), F.lit("~"), F.md5("symbol"))
+    return F.when(F.length("symbol") > _LONGEST_FILE_SYMBOL, shortened).otherwise(F.col("symbol"))
+
 
 class BarSink:
     """Appends to the table ``<folder>/bars``; ``csv`` and ``log`` beside it get one subfolder per batch."""
@@ -26,7 +36,7 @@ class BarSink:
         written, name = self.table.read_version(batch_no), f"batch-{batch_no:010d}"
 
         def write_csv(path: str) -> None:
-            write_bar_files(written, path, LIVE, self._timeframes, self._zone)
+            write_bar_files(written.withColumn("symbol", _short_symbol()), path, LIVE, self._timeframes, self._zone)
 
         run_together(
             written.sparkSession,
