@@ -8,7 +8,13 @@ import pytest
 from tests.support.rows import values
 from tickloom.operators.joins import repeat_for_runs
 from tickloom.plans.catalog import QUERIES
-from tickloom.workspace import SHARED_FOLDER_SETTING, broadcast_if_small, new_folder, shared_folder
+from tickloom.workspace import (
+    BROADCAST_ROWS_SETTING,
+    SHARED_FOLDER_SETTING,
+    broadcast_if_small,
+    new_folder,
+    shared_folder,
+)
 
 
 @pytest.fixture
@@ -59,7 +65,9 @@ def test_joins_on_time_are_joins_on_equality(query_plan, name):
 
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_up_to_its_checked_size(spark, plan_of, max_rows, join):
-    assert join in operators(plan_of(spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")))
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, max_rows)
+    assert join in operators(plan_of(session.range(100).join(broadcast_if_small(session.range(10)), "id")))
 
 
 @pytest.mark.parametrize("inline_runs", [3, 2])

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import with_computed
@@ -259,11 +259,17 @@ def _landmarks(positions: DataFrame, share: float, most: int) -> DataFrame:
     return landmarks.orderBy(row_hash).limit(most)
 
 
-def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> pa.Table | None:
-    """Each long series with its first piece and its sorted cut points: every few of its landmarks."""
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+def rows_per_piece(spark: SparkSession) -> int:
+    """About how many rows of one key a task is given."""
+    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     if piece_rows < 1:
         raise ValueError(f"{PIECE_ROWS_SETTING} must be at least 1, got {piece_rows}")
+    return piece_rows
+
+
+def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> pa.Table | None:
+    """Each long series with its first piece and its sorted cut points: every few of its landmarks."""
+    piece_rows = rows_per_piece(rows.sparkSession)
     if source_bytes(rows) < piece_rows * _BYTES_PER_ROW:
         return None
     per_piece = min(_LANDMARKS_PER_PIECE, piece_rows)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-MAX_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "spark.tickloom.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 # A source with less than this for each core may be read by too few tasks to keep them all busy.
 _BYTES_PER_CORE = 32 * 2**20
@@ -56,16 +57,21 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = _BYTES_PER_CORE) -> DataFrame:
     """Deal the rows of a small source to all cores ahead of costly work; a large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores) if source_bytes(rows) < cores * bytes_per_core else rows
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a narrow side of a join. Beyond ``max_rows`` the join shuffles both sides."""
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and count a narrow side of a join. Beyond :func:`broadcast_rows` the join shuffles both sides."""
     rows = checkpoint(rows)
-    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
+    return rows.hint("broadcast" if rows.count() <= broadcast_rows(rows.sparkSession) else "merge")
 
 
 @contextmanager
