@@ -20,7 +20,7 @@ def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     for word in keys.T:
         mixed = (mixed ^ word) * _MULTIPLIER
         mixed ^= mixed >> np.uint64(32)
-    return (mixed % np.uint64(size)).astype(np.int64)
+    return ((mixed * _MULTIPLIER) >> np.uint64(32)).astype(np.int64) % size
 
 
 class PerfectHash(NamedTuple):
