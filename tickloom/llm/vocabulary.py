@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -67,46 +68,69 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._can_cut = _is_plain_byte_level(self._tokenizer)
         self._forget()
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        self._can_cut = (
-            isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not (splitter.add_prefix_space or self._tokenizer.normalizer)
-            and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
-        )
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = [len(name.encode() if name in added else name) for name in vocabulary]
+        self._token_bytes = np.bincount(list(vocabulary.values()), sizes).astype(np.int32)
         byte = np.arange(256)
         self._is_letter = np.isin(byte, list(string.ascii_letters.encode()))
-        in_added = np.isin(byte, list("".join(token.content for token in added).encode()))
-        self._ends_letters = (byte < 0x80) & ~self._is_letter & ~in_added
+        self._ends_letters = (byte < 0x80) & ~self._is_letter & ~np.isin(byte, list("".join(added).encode()))
         # All white space outside ASCII begins with one of these four bytes.
         self._is_visible = (byte > 0x20) & ~np.isin(byte, [0xC2, 0xE1, 0xE2, 0xE3])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the bounds of each text within them."""
         data, bounds = raw_bytes(texts)
+        if not (self._can_cut and len(data)):
+            whole = (self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+            ids = pa.array(whole, self._ids.type)
+            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._can_cut and len(data):
-            is_cut[1:-1] = self._is_letter[data[:-1]] & self._ends_letters[data[1:]]
-            is_cut[:-2] |= (data[:-1] == ord(" ")) & self._is_visible[data[1:]]
+        is_cut[1:-1] = self._is_letter[data[:-1]] & self._ends_letters[data[1:]]
+        is_cut[:-2] |= (data[:-1] == ord(" ")) & self._is_visible[data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = fragments.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        ids = self._recalled(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
     def _forget(self) -> None:
         self._fragments, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
+    def _recalled(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids of distinct fragments, of which only the unseen ones are encoded."""
         if self._fragments.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
         places = pc.index_in(fragments, self._fragments).fill_null(-1).to_numpy().copy()
-        new = fragments.filter(places < 0)
-        places[places < 0] = len(self._fragments) + np.arange(len(new))
-        calls = (new[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(new), _FRAGMENTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(call.to_pylist(), add_special_tokens=False) for call in calls)
-        new_ids = pa.array((each.ids for each in chain.from_iterable(encoded)), self._ids.type)
-        self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), pa.concat_arrays([self._ids, new_ids])
+        if len(new := fragments.filter(places < 0)):
+            places[places < 0] = len(self._fragments) + np.arange(len(new))
+            self._fragments = pa.concat_arrays([self._fragments, new])
+            self._ids = pa.concat_arrays([self._ids, self._encoded(new)])
         return self._ids.take(places)
+
+    def _encoded(self, fragments: pa.Array) -> pa.ListArray:
+        """Many fragments go into one call. Tokens spell their text byte for byte, which shows where each ends."""
+        starts = range(0, len(fragments), _FRAGMENTS_PER_CALL)
+        calls = (fragments[start : start + _FRAGMENTS_PER_CALL].to_pylist() for start in starts)
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), np.uint32)
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), raw_bytes(fragments)[1], side="right")
+        return pa.ListArray.from_arrays(offsets, ids)
+
+
+def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and isinstance(model, tokenizers.models.BPE)
+        and splitter.use_regex
+        and tokenizer.normalizer is None
+        and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+    )
