@@ -28,6 +28,7 @@ _CC_VERSION = "(?:license )?([1-4].[05])"
 # "license", and punctuation other than a decimal point made a blank. $1 stands for the first group.
 SENTENCES = (
     ("COPYRIGHT", "copyright (?:c )?[0-9]{4}"),
+    ("ADDRESS", "^https?"),
     ("ALL-RIGHTS", "all rights reserved"),
     ("PUBLIC-DOMAIN", "(?:is|are|released|placed|dedicated) (?:in|into|to) the public domain"),
     ("UNLICENSE", "this is free and unencumbered software released into the public domain"),
@@ -94,7 +95,7 @@ RULES = (
     Rule(
         "Apache-2.0",
         "permissive",
-        f"{_HEAD}APACHE (?:APACHE-COMPLY )?(?:APACHE-COPY )?(?:APACHE-AS-IS )?(?:APACHE-SEE )?",
+        f"{_HEAD}APACHE (?:APACHE-COMPLY )?(?:APACHE-COPY )?(?:ADDRESS )?(?:APACHE-AS-IS )?(?:APACHE-SEE )?",
     ),
     Rule("MPL-2.0", "copyleft", f"{_HEAD}MPL "),
     Rule("LGPL-2.1-or-later", "copyleft", f"{_HEAD}LGPL-2.1 OR-LATER {_GNU_TAIL}"),
@@ -111,4 +112,4 @@ RULES = (
 )
 
 # Sentences that grant and forbid nothing, so that no rule needs to account for them.
-NEUTRAL = ("COPYRIGHT", "NO-LIABILITY")
+NEUTRAL = ("COPYRIGHT", "ADDRESS", "NO-LIABILITY")

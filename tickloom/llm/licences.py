@@ -25,12 +25,12 @@ _NOT_DENIED = "(?<!\\b(?:not|never|no longer|not be|isn t) )"
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, its ``licences``, their most demanding ``category``, ``sentences`` and ``needs_review``.
+    """For every row: ``doc_id``, ``licences``, ``category``, ``sentences`` and ``needs_review``.
 
-    ``licences`` are in order of appearance, each once, and ``sentences`` are the identifiers found.
-    ``needs_review`` says that some sentence about legal terms is part of no recognised notice. A text
-    without a notice, such as an empty one, has no licences and the category ``none``. Rows are
-    scanned on their own, whatever their ids.
+    ``licences`` are in order of appearance, each once, and ``category`` is that of the most demanding.
+    ``sentences`` are the identifiers found. ``needs_review`` says that some sentence about legal terms
+    is part of no recognised notice. A text without a notice, such as an empty one, has no licences and
+    the category ``none``. Rows are scanned on their own, whatever their ids.
     """
     text = F.col("text")
     legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(_CUE))
