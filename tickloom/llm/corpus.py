@@ -1,6 +1,6 @@
 """The corpus tables, and the joins that bring results back to their documents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.workspace import broadcast_if_small, broadcast_rows, checkpoint, new_folder, spread
@@ -64,15 +64,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", size
     return busy.unionByName(rows.join(busiest, key, "left_anti").join(table.hint("merge"), key, how))
 
 
-def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that an operator kept, given its ``doc_id``, ``text_key`` and ``kept`` for every row.
+def survivors(docs: DataFrame, verdicts: DataFrame, group: str = "text_key") -> DataFrame:
+    """The documents that an operator kept, given its ``doc_id``, ``text_key`` and ``kept`` for every row.
 
-    Rows with the same id and text are one document, which comes out once. Only the exceptions are
-    joined, so the texts are not shuffled while those are few.
+    Of the kept rows that share an id and the verdicts' column ``group``, one comes out. Only the
+    exceptions are joined, so the texts are not shuffled while those are few.
     """
-    documents = verdicts.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-    fates = documents.agg(F.bool_or("kept").alias("stays"), F.count("*").alias("rows"))
-    exceptions = broadcast_if_small(fates.where(~F.col("stays") | (F.col("rows") > 1)))
-    same = docs["doc_id"].eqNullSafe(exceptions["id"]) & (F.xxhash64(whole_text()) == exceptions["key"])
-    repeated = docs.join(exceptions, same & exceptions["stays"], "left_semi")
-    return docs.join(exceptions, same, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
+    rows = verdicts.select("doc_id", "text_key", group, "kept").toDF("id", "key", "of", "kept")
+    fates = rows.groupBy("id", "key", "of").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    stays = F.col("kept") & (F.row_number().over(Window.partitionBy("id", "of").orderBy("key")) == 1)
+    fates = fates.select("id", "key", "rows", stays.alias("stays"))
+    exceptions = broadcast_if_small(fates.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"))
+
+    keyed = docs.select(*DOCUMENT_COLUMNS, text_key())
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    repeated = keyed.join(exceptions.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return keyed.join(exceptions, same, "left_anti").union(repeated).drop("text_key")

@@ -50,7 +50,9 @@ class Mixture:
             raise ValueError("no weight may be negative")
 
 
-def mix(docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None) -> DataFrame:
+def mix(
+    docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None
+) -> DataFrame:
     """For every row: ``doc_id``, its levels, ``n_tokens``, its calibrated ``probability``, ``kept`` and ``text_key``.
 
     ``topic`` and ``tokens`` name columns of ``docs``. Without them, the topic is :func:`hashed_topic`
