@@ -20,17 +20,17 @@ def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the largest id."""
-    return survivors(docs.select(*DOCUMENT_COLUMNS), exact_dedup.deduplicate(docs))
+    return survivors(docs, exact_dedup.deduplicate(docs), group="text_sha256")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked fingerprints, keep the document with the smallest id."""
-    return survivors(docs.select(*DOCUMENT_COLUMNS), simhash.near_duplicates(docs, shingle_words=3, max_distance=2))
+    return survivors(docs, simhash.near_duplicates(docs, shingle_words=3, max_distance=2), group="component_id")
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, with flatter shares of sources, languages and topics."""
-    return survivors(docs.select(*DOCUMENT_COLUMNS), mixing.mix(docs))
+    return survivors(docs, mixing.mix(docs))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
