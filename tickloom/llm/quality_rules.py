@@ -34,7 +34,7 @@ class Rules:
     max_repeat_percent: int = 30
     max_character_distance: float = 0.25
     characters_to_judge: int = 100
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.2
     words_to_judge: int = 50
 
 
@@ -115,10 +115,12 @@ def apply_rules(docs: DataFrame, references: Mapping[str, Reference], rules: Rul
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     word_bins = max((len(reference.word_counts) for reference in references.values()), default=1)
-    strays = _beyond(
-        "character_distance", rules.max_character_distance, len(CHARACTER_CLASSES), "word_chars", rules.characters_to_judge
-    ) | _beyond("word_distance", rules.max_word_distance, word_bins, "n_words", rules.words_to_judge)
-    verdicts = [base_failed.alias("base_failed"), (~base_failed & ~strays).alias("kept")]
+    classes = len(CHARACTER_CLASSES)
+    odd_characters = _beyond("character_distance", rules.max_character_distance, classes, "word_chars")
+    odd_characters &= F.col("word_chars") >= rules.characters_to_judge
+    odd_words = _beyond("word_distance", rules.max_word_distance, word_bins, "n_words")
+    odd_words &= n_words >= rules.words_to_judge
+    verdicts = [base_failed.alias("base_failed"), (~(base_failed | odd_characters | odd_words)).alias("kept")]
     return measured.select("doc_id", *_COUNTS, *verdicts, "character_distance", "word_distance")
 
 
@@ -134,11 +136,10 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
-def _beyond(distance: str, limit: float, bins: int, length: str, least_length: int) -> Column:
+def _beyond(distance: str, limit: float, bins: int, length: str) -> Column:
     """A sample of the reference itself diverges by about (bins - 1) / (8 n ln 2); twice that is allowed on top."""
     chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), F.col(length))
-    too_far = F.col(distance) ** 2 > limit**2 + 2 * chance
-    return (F.col(length) >= least_length) & F.coalesce(too_far, F.lit(False))
+    return F.coalesce(F.col(distance) ** 2 > limit**2 + 2 * chance, F.lit(False))
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str | None, pa.RecordBatch]]:
