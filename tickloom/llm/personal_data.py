@@ -72,7 +72,7 @@ class Disclosure:
 
     strictness: float = 1.05
     context: int = 80
-    min_texts: int = 3
+    min_texts: int = 2
 
 
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure(), taxonomy: DataFrame | None = None) -> DataFrame:
