@@ -56,7 +56,7 @@ def fit_ordinal(
     rows_per_step = min(ROWS_PER_STEP, len(grades))
     for step in range(1, STEPS + 1):
         rows = draws.choice(len(grades), rows_per_step, replace=False)
-        slopes, threshold_slopes = _slopes(model, features.take(rows), values.take(rows), grades[rows])
+        slopes, threshold_slopes = log_likelihood_slopes(model, features.take(rows), values.take(rows), grades[rows])
         slope_sums[1:] += slopes[1:]
         slope_squares += slopes**2
         threshold_squares += threshold_slopes**2
@@ -66,7 +66,7 @@ def fit_ordinal(
     return OrdinalModel(model.weights[place], model.thresholds)
 
 
-def _slopes(
+def log_likelihood_slopes(
     model: OrdinalModel, features: pa.ListArray, values: pa.ListArray, grades: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradient of the rows' log-likelihood by the weights and by the thresholds."""
