@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.support.odd_market import write_tables
 from tickloom.operators.series import PIECE_ROWS_SETTING
 from tickloom.session import build_session, local_settings
+from tickloom.sources.table import COMPACT_EVERY_SETTING
 from tickloom.workspace import SHARED_FOLDER_SETTING
 
 
@@ -36,7 +37,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
-    """The folder that holds the sample tables at each scale."""
+    """The folder that holds the sample tables at each scale. Tests on generated tables run without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,3 +63,11 @@ def short_pieces(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(PIECE_ROWS_SETTING, 9)
     yield
     spark.conf.unset(PIECE_ROWS_SETTING)
+
+
+@pytest.fixture
+def frequent_compaction(spark: SparkSession) -> Iterator[None]:
+    """Have every third batch of a stream gather the files of those before it."""
+    spark.conf.set(COMPACT_EVERY_SETTING, 3)
+    yield
+    spark.conf.unset(COMPACT_EVERY_SETTING)

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.sources.folders import Folder
 
@@ -25,6 +26,23 @@ def stopping_before(name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_after_batch(number: int) -> Iterator[None]:
+    """Expect a stream to stop when that batch has written everything, but before Spark has noted that."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def with_stop(writer: DataStreamWriter, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def step_then_stop(batch: DataFrame, batch_no: int) -> None:
+            step(batch, batch_no)
+            if batch_no == number:
+                raise RuntimeError("injected stop")
+
+        return for_each_batch(writer, step_then_stop)
+
+    with patch.object(DataStreamWriter, "foreachBatch", with_stop), pytest.raises(Exception, match="injected stop"):
+        yield
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, but every task that reads them dies on its first attempt, after passing them on."""
 

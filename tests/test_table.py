@@ -57,9 +57,17 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
 def test_a_repeated_version_is_ignored(spark, table):
     table.append(notes(spark, a=5), version=0)
     table.append(notes(spark, b=5), version=0)
+    table.replace_partitions(notes(spark, c=5), version=0)
     assert held(table.read()) == "a"
 
 
+def test_accumulated_batches_end_in_one_file_a_date_also_for_rows_without_one(spark, table, frequent_compaction):
+    for batch_no, note in enumerate("abcdef"):
+        table.accumulate(notes(spark, **{note: 5 + batch_no // 4}).union(frame(spark, SCHEMA, [(None, "-")])), batch_no)
+    assert held(table.read()) == "------abcdef"
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_stop_during_a_write_leaves_the_old_rows_and_no_litter(spark, table, tmp_path):
     table.replace(notes(spark, a=5))
     with stopping_before("version="):

@@ -29,6 +29,14 @@ from tickloom.workspace import checkpoint
 
 _VERSION = re.compile(r"version=(\d+)-(replace|patch|append)")
 
+COMPACT_EVERY_SETTING = "spark.tickloom.compactEvery"
+DEFAULT_COMPACT_EVERY = 60
+
+
+def is_time_to_compact(spark: SparkSession, batch_no: int) -> bool:
+    """Whether this batch of a stream gathers the small files of those before it. A retry decides alike."""
+    return (batch_no + 1) % int(spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY))) == 0
+
 
 class _Version(NamedTuple):
     number: int
@@ -59,6 +67,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.zone = zone
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._derived = {"trade_date": clock.local_date(dated_by, zone)} if dated_by else {}
         self._partition_by = [*partition_by, *self._derived]
@@ -84,23 +93,36 @@ class Table:
         """Only the rows that one write brought."""
         return self._scan(self.folder.names(f"version={version:010d}-*")).drop(*self._derived)
 
-    def read_appended(self) -> DataFrame:
+    def read_appended(self, before: int | None = None) -> DataFrame:
         """Only the rows appended since the last write of another kind."""
-        return self._scan(self._recent_appends()).drop(*self._derived)
+        return self._scan(self._recent_appends(before)).drop(*self._derived)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
+    def read_around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Whole partitions, among them all that ``rows`` would fall in."""
-        if not (self._partition_by and self.exists()):
-            return self.read()
+        if not (self._partition_by and self._versions(before)):
+            return self.read(before)
         # One value per folder level at most, such as the days of the calendar.
-        touched = rows.withColumns(self._derived).agg(*map(F.collect_set, self._partition_by)).first()
-        wanted = (F.col(name).isin(values) for name, values in zip(self._partition_by, touched))
-        return self.scan().where(reduce(and_, wanted)).drop(*self._derived)
+        levels = (F.collect_set(F.struct(name))[name] for name in self._partition_by)
+        touched = rows.withColumns(self._derived).agg(*levels).first()
+        wanted = (
+            F.col(name).isin(values) | (F.col(name).isNull() & F.lit(None in values))
+            for name, values in zip(self._partition_by, touched)
+        )
+        return self.scan(before).where(reduce(and_, wanted)).drop(*self._derived)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows."""
         self._write(rows, "append", version)
 
+    def accumulate(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a stream's batch. Now and then, rewrite it together with the partitions that recent ones touched."""
+        if is_time_to_compact(self.spark, batch_no):
+            rows = checkpoint(rows.to(self.schema))
+            earlier = self.read_around(rows.union(self.read_appended(batch_no)), batch_no)
+            self.replace_partitions(rows.union(earlier), batch_no)
+        else:
+            self.append(rows, batch_no)
+
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key`` the table lacks. Equal keys must fall in the same partition."""
         if self.exists():
@@ -131,8 +153,11 @@ class Table:
         return files.selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        numbers = [known.number for known in self._versions()]
+        if version in numbers:
+            return
         if version is None:
-            version = max((known.number for known in self._versions()), default=-1) + 1
+            version = max(numbers, default=-1) + 1
         if kind != "append":
             self._remove_own_hidden_versions(version)
         rows = rows.to(self.schema).withColumns(self._derived)
@@ -159,8 +184,9 @@ class Table:
         versions = [_Version(int(match[1]), match[2], match[0]) for match in matches]
         return [version for version in versions if before is None or version.number < before]
 
-    def _recent_appends(self) -> list[str]:
-        return [version.name for version in takewhile(lambda each: each.kind == "append", self._versions()[::-1])]
+    def _recent_appends(self, before: int | None = None) -> list[str]:
+        newest_first = reversed(self._versions(before))
+        return [version.name for version in takewhile(lambda each: each.kind == "append", newest_first)]
 
     def _live_paths(self, before: int | None) -> list[str]:
         """The versions, or partitions of versions, that nothing newer hides."""
