@@ -10,7 +10,6 @@ from tickloom.functions.timeframes import per_timeframe
 from tickloom.jobs.history import merge, merge_table, start_merged
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.operators.bars import PART_SCHEMA, as_parts, daily_parts, merge_parts, priced, timeframe_parts
-from tickloom.operators.history import stack
 from tickloom.operators.ticks import with_price
 from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, OHLCV
 from tickloom.sources.table import Table, bar_table
@@ -30,33 +29,21 @@ def finished_bars_job(ticks: DataFrame, folder: str, minutes: int = 1, skew_minu
     return into_parquet(bars.select("symbol", F.col("window.start").alias("bar_ts"), *OHLCV), folder, "bars")
 
 
-def current_bars_job(
-    ticks: DataFrame, folder: str, timeframes: Sequence[Timeframe] = TIMEFRAMES, rewrite_bars: int = 10_000_000
-) -> StreamJob:
-    """Keep every bar's newest version in ``<folder>/bars``, from ticks in any order and however late.
+def current_bars_job(ticks: DataFrame, folder: str, timeframes: Sequence[Timeframe] = TIMEFRAMES) -> StreamJob:
+    """Keep every bar's newest version, and no other, in ``<folder>/bars``, from ticks in any order and however late.
 
     No watermark could ever release state here, so the table itself is the state: each batch is
-    merged into the dates that it touches. When those hold more than ``rewrite_bars`` bars, revisions
-    are appended and merged on reading until they make up a quarter of them, which bounds the rewriting.
+    merged into the timeframes and dates that it touches.
     """
     table = bar_table(ticks.sparkSession, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, {PART_SCHEMA}")
 
     def step(batch: DataFrame, batch_no: int) -> None:
         minutes = per_timeframe(batch.select(clock.bucket_start("ts", 1).alias("ts")).distinct(), timeframes)
         buckets = minutes.withColumn("bar_ts", clock.bucket_start("ts", F.col("bar_minutes")))
-        parts, waiting = timeframe_parts(batch, timeframes), table.read_appended()
-        touched = table.read_around(stack(buckets, waiting))
-        held = touched.count()
-        if held <= rewrite_bars or held <= 4 * (batch.count() + waiting.count()):
-            table.replace_partitions(merge_parts(parts.unionByName(touched), BAR_KEY), batch_no)
-        else:
-            table.append(parts, batch_no)
+        parts = timeframe_parts(batch, timeframes).unionByName(table.read_around(buckets, before=batch_no))
+        table.replace_partitions(merge_parts(parts, BAR_KEY), batch_no)
 
-    def output() -> DataFrame:
-        bars = table.read() if table.read_appended().isEmpty() else merge_parts(table.read(), BAR_KEY)
-        return priced(bars).select(*BAR_KEY, *OHLCV)
-
-    return per_batch(ticks, folder, step, output)
+    return per_batch(ticks, folder, step, lambda: priced(table.read()).select(*BAR_KEY, *OHLCV))
 
 
 def quote_board_job(ticks: DataFrame, folder: str, zone: str = MARKET.zone) -> StreamJob:
