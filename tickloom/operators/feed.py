@@ -11,6 +11,7 @@ from tickloom.functions import clock, json_values
 from tickloom.functions.columns import with_computed
 from tickloom.functions.numbers import parse_number
 from tickloom.market import MARKET, Market
+from tickloom.operators.joins import join_dimension
 
 # The feed's field names. Where several mean the same, the first that is set counts.
 PRICE_FIELDS = ("last_traded_price", "ltp")
@@ -36,7 +37,7 @@ def unpack(messages: DataFrame) -> DataFrame:
 
     A tick has its ``pos`` in the message, ``token``, ``name``, ``price``, ``volume`` and ``epoch``.
     Price and volume are 0 when unset and null when junk. A message without ticks has a null
-    ``pos`` and keeps its ``payload``.
+    ``pos`` and keeps its ``payload``; a tick with a junk price has its own JSON there.
     """
     parsed = json_values.with_values(messages.distinct(), "payload")
     has_ticks = F.col("_has_ticks")
@@ -51,14 +52,16 @@ def unpack(messages: DataFrame) -> DataFrame:
     def first_set(*fields: str) -> Column:
         return F.coalesce(*(json_values.if_set(F.col(f"_tick.{field}")) for field in fields))
 
-    return with_computed(
+    typed = with_computed(
         entries,
         token=json_values.as_identifier(F.col("_tick.token")),
         name=json_values.as_string(F.col("_tick.name")),
         price=parse_number(F.coalesce(first_set(*PRICE_FIELDS), F.lit("0"))),
         volume=parse_number(F.coalesce(first_set("volume"), F.lit("0"))),
         epoch=parse_number(first_set(*TIME_FIELDS)),
-    ).drop("_value", "_tick")
+    )
+    junk = F.when(F.col("price").isNull(), json_values.as_text(F.col("_value")))
+    return typed.withColumn("payload", F.coalesce("payload", junk)).drop("_value", "_tick")
 
 
 def without_ticks(entries: DataFrame) -> DataFrame:
@@ -68,7 +71,8 @@ def without_ticks(entries: DataFrame) -> DataFrame:
 
 def _named_ticks(entries: DataFrame, instruments: DataFrame) -> DataFrame:
     """The ticks, named by the instrument with their token, else by their own name, else as unknown."""
-    ticks = entries.where(F.col("pos").isNotNull()).join(instruments.select("token", "symbol"), "token", "left")
+    ticks = entries.where(F.col("pos").isNotNull())
+    ticks = join_dimension(ticks, instruments.select("token", "symbol"), ["token"], "left", spread_by="msg_id")
     return ticks.withColumn("symbol", F.coalesce("symbol", "name", F.lit(UNKNOWN_SYMBOL)))
 
 
@@ -102,7 +106,7 @@ def _subscribed_pairs(subscriptions: DataFrame) -> DataFrame:
 
 def subscribed(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The ticks whose exchange type and token stand together in some subscription."""
-    return ticks.join(_subscribed_pairs(subscriptions).distinct(), list(CHANNEL), "left_semi")
+    return join_dimension(ticks, _subscribed_pairs(subscriptions).distinct(), CHANNEL, "left_semi", spread_by="msg_id")
 
 
 def message_counts(messages: DataFrame, zone: str = MARKET.zone) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import Series, latest
+from tickloom.workspace import broadcast_rows
+
+MAX_SALTS = 256
 
 
 def values_as_of(series: Series, moments: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -24,6 +27,21 @@ def values_as_of(series: Series, moments: DataFrame, values: Sequence[str]) -> D
     return matched.rows.where("_asks").select(*moments.columns, "_answer.*")
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """Join many rows, of which one key may hold any share, to a far smaller narrow table.
+
+    The table is counted and, if small, broadcast. Otherwise every key is salted: its rows are dealt
+    out by ``spread_by``, and each salt meets its own copy of the table.
+    """
+    spark = rows.sparkSession
+    if dimension.count() <= broadcast_rows(spark):
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    salts = min(spark.sparkContext.defaultParallelism, MAX_SALTS)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def repeat_for_runs(rows: DataFrame, runs: DataFrame, spread_by: str, inline_runs: int = 10_000) -> DataFrame:
     """Repeat every row for each run of a schedule, where that repetition is the result asked for.
 

@@ -8,8 +8,10 @@ from tickloom.functions.numbers import zero_if_null
 from tickloom.market import MARKET
 from tickloom.operators.ema import with_emas
 from tickloom.operators.indicators import with_rsi
+from tickloom.operators.joins import join_dimension
 from tickloom.operators.series import Series
 from tickloom.operators.signals import OVERBOUGHT, settled, side_of
+from tickloom.workspace import broadcast_if_small
 
 # Two symbols are compared only if both have a return at this many of the same times.
 MIN_SHARED_RETURNS = 30
@@ -32,11 +34,12 @@ def biggest_movers(sessions: DataFrame, places: int = 10) -> DataFrame:
 
 def breadth(bars: DataFrame, instruments: DataFrame, span: int = 50) -> DataFrame:
     """Per exchange and bar: instruments that rose, fell, stood above their EMA or were overbought."""
-    series = Series.of(bars.select("symbol", "bar_ts", "close"), ["symbol"], ["bar_ts"])
-    enriched = with_emas(with_rsi(series).drop("rises", "falls"), ema=(F.col("close"), span)).rows
+    exchanges = instruments.select("symbol", "exchange_name")
+    listed = join_dimension(bars.select("symbol", "bar_ts", "close"), exchanges, ["symbol"], "inner", "bar_ts")
+    series = with_rsi(Series.of(listed, ["symbol"], ["bar_ts"])).drop("rises", "falls")
     counts = (
-        enriched.join(instruments.select("symbol", "exchange_name"), "symbol")
-        .groupBy("exchange_name", "bar_ts")
+        with_emas(series, ema=(F.col("close"), span))
+        .rows.groupBy("exchange_name", "bar_ts")
         .agg(
             F.count("*").alias("n_symbols"),
             F.count_if(F.col("delta") > 0).alias("n_up"),
@@ -94,7 +97,7 @@ def beta_against(bars: DataFrame, benchmark: str | None, min_shared: int = MIN_S
     spread = F.stddev_pop("log_return") * F.stddev_pop("market")
     return (
         log_returns(bars.where(~is_benchmark))
-        .join(market, "bar_ts")
+        .join(broadcast_if_small(market), "bar_ts")
         .groupBy("symbol")
         .agg(
             F.lit(benchmark).cast("string").alias("benchmark"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.market import BUFFER_TICKS, MARKET
 from tickloom.operators.bars import as_parts, merge_parts
+from tickloom.operators.joins import join_dimension
 from tickloom.operators.series import Series, highest, total
 
 
@@ -16,9 +17,9 @@ def with_price(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("price").isNotNull())
 
 
-def listed(rows: DataFrame, instruments: DataFrame) -> DataFrame:
+def listed(rows: DataFrame, instruments: DataFrame, spread_by: str = "bar_ts") -> DataFrame:
     """The rows whose symbol is exactly that of an instrument."""
-    return rows.join(instruments.select("symbol"), "symbol", "left_semi")
+    return join_dimension(rows, instruments.select("symbol"), ["symbol"], "left_semi", spread_by)
 
 
 def last_prices(ticks: DataFrame, instruments: DataFrame) -> DataFrame:

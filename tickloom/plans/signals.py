@@ -37,4 +37,4 @@ def rsi_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments whose 15-minute indicators agreed on a trend at the end of a day."""
     bars = ohlcv(load(spark, data_dir, "ticks"), minutes=15).select("symbol", "bar_ts", "close", "volume")
-    return listed(signals.daily_trends(with_indicators(bars, ["symbol"])), load(spark, data_dir, "instruments"))
+    return signals.daily_trends(with_indicators(listed(bars, load(spark, data_dir, "instruments")), ["symbol"]))
