@@ -14,7 +14,7 @@ from tickloom.market import THREE_MINUTE
 from tickloom.operators.indicators import with_indicators
 from tickloom.sources.bar_csv import BATCH, LIVE, read_bar_files, write_bar_files
 from tickloom.sources.table import Table
-from tickloom.sources.text_files import read_numbered_lines
+from tickloom.sources.text_files import TextFolder
 
 
 def lines_of(path):
@@ -34,6 +34,7 @@ def test_each_layout_has_its_own_name_header_and_time(spark, tmp_path):
 @pytest.mark.parametrize("layout", [BATCH, LIVE], ids=lambda layout: layout.name)
 def test_any_symbol_and_number_comes_back_unchanged(spark, tmp_path, layout):
     symbols = ["", "a/b", "../up", ".dot", "_under", "50%", "%41", "a+b c", "x:y", "[*]", "📈", "live_X_3min", "a\nb"]
+    symbols += ["L" * length for length in (57, 240, 241, 242, 300, 301)] + ["é/%41" * 100]
     bars = bars_of(spark, [0.1 + 0.2, None, 1e-300, -1.5e22])
     bars = with_indicators(bars.withColumn("symbol", F.explode(F.lit(symbols))))
     write_bar_files(bars, str(tmp_path / "with space"), layout)
@@ -68,7 +69,7 @@ def test_a_file_that_many_tasks_read_is_numbered_from_its_first_line(spark, tmp_
     (tmp_path / "long.txt").write_text("".join(f"{number}\n" for number in range(1, 3001)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    lines = read_numbered_lines(session, str(tmp_path), "*.txt")
+    lines = TextFolder(session, str(tmp_path), "*.txt").numbered_lines()
     assert values(lines, "line_no", "line_text", by="line_no") == [(number, str(number)) for number in range(1, 3001)]
 
 
@@ -112,3 +113,22 @@ def test_a_refresh_keeps_stored_rows_and_can_be_run_again_after_a_stop(spark, tm
     assert sorted(path.name for path in tmp_path.glob("*.csv")) == ["ACME_ONE_MINUTE.csv", "NEW_THREE_MINUTE.csv"]
     unusable = Table(spark, f"{tmp_path}/_audit/unusable_responses", "symbol string, reason string")
     assert values(unusable.read()) == [("LOST", "error")]
+
+
+def test_a_refresh_rewrites_only_the_files_that_change(spark, tmp_path):
+    first, second = (f"2025-02-05 09:{time}:00+05:30,1,1,1,1,1" for time in (15, 16))
+    stored = {"GAINS 5%": [first], "SAME": [first, second], "CLEAN": [first], "TWICE": [first] * 2}
+    stored["REVERSED"] = [second, first]
+    texts = {symbol: "\n".join([BATCH.header, *lines]) for symbol, lines in stored.items()}
+    for symbol, text in texts.items():
+        (tmp_path / f"{symbol}_ONE_MINUTE.csv").write_text(text)
+    payload = json.dumps({"status": True, "data": [["2025-02-05T09:16:00+05:30", 9, 9, 9, 9, 9]]})
+    calls = [(number, 1, symbol, "1min", payload, None) for number, symbol in enumerate(["GAINS 5%", "SAME"])]
+
+    def rewritten(**settings):
+        refresh_csv_history(frame(spark, "candle_responses", calls), str(tmp_path), **settings)
+        files = {symbol: tmp_path / f"{symbol}_ONE_MINUTE.csv" for symbol in texts}
+        return {symbol: len(lines_of(file)) - 1 for symbol, file in files.items() if file.read_text() != texts[symbol]}
+
+    assert rewritten() == {"GAINS 5%": 2}
+    assert rewritten(tidy_all=True) == {"GAINS 5%": 2, "TWICE": 1, "REVERSED": 2}

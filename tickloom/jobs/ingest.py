@@ -74,16 +74,8 @@ def decode_responses(received: DataFrame, quarantine: str) -> DataFrame:
     return responses.decode(examined)
 
 
-def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    quarantine: str,
-    timeframes: Sequence[Timeframe] = TIMEFRAMES,
-    layouts: Sequence[bar_csv.Layout] = (bar_csv.LIVE, bar_csv.BATCH),
-    zone: str = MARKET.zone,
-) -> DataFrame:
-    """The bars in a folder of CSV files. Unreadable lines go to ``quarantine`` with file and number."""
-    files = bar_csv.read_bar_files(spark, folder, timeframes, layouts, zone)
+def readable_bars(files: bar_csv.BarFiles, quarantine: str) -> DataFrame:
+    """The bars in some CSV files. Unreadable lines go to ``quarantine`` with file and number."""
     set_aside(files.unreadable, quarantine, ["file_name", "line_no", "line_text"])
     return files.bars.drop("time_text")
 
@@ -95,12 +87,13 @@ def import_csv_history(
     timeframes: Sequence[Timeframe] = TIMEFRAMES,
     market: Market = MARKET,
 ) -> Table:
-    """Add the bars of old batch and live files to ``<target>/bars``, all in the candles' price unit.
+    """Add the bars of the batch and live files at any depth to ``<target>/bars``, all in the candles' price unit.
 
     A batch row wins over a live one, then the earlier line. Indicators are carried as written.
     Unreadable lines go to ``<target>/quarantine``.
     """
-    rows = read_csv_folder(spark, csv_folder, f"{target}/quarantine", timeframes, zone=market.zone)
+    files = bar_csv.read_bar_files(spark, csv_folder, timeframes, zone=market.zone)
+    rows = readable_bars(files, f"{target}/quarantine")
     is_live = F.col("layout") == bar_csv.LIVE.name
     winners = first_in_order(rows.withColumn("is_live", is_live), ["is_live", "line_no"], ["layout", *bar_csv.VALUES])
     scale = F.when(is_live, market.live_price_scale).otherwise(1.0)

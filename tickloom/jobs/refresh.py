@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.jobs.ingest import decode_responses, read_csv_folder
+from tickloom.jobs.ingest import decode_responses, readable_bars
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.operators.history import first_by, first_in_order, one_per_bar, stack
 from tickloom.operators.indicators import enriched
@@ -13,17 +13,28 @@ from tickloom.operators.schedule import bars_per_run
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import listed
 from tickloom.schemas import BAR_KEY, SERIES
-from tickloom.sources.bar_csv import BATCH, VALUES, write_bar_files
+from tickloom.sources.bar_csv import BATCH, VALUES, name_pattern, parse_lines, write_bar_files
 from tickloom.sources.folders import Folder
 from tickloom.sources.table import Table, bar_table
-from tickloom.workspace import run_together
+from tickloom.sources.text_files import TextFolder
+from tickloom.workspace import broadcast_if_small, run_together
+
+# Files are picked by name in the plan. A refresh of more series than this scans the folder instead.
+_MOST_NAMED_FILES = 10_000
 
 
 def refresh_csv_history(
-    responses: DataFrame, folder: str, timeframes: Sequence[Timeframe] = TIMEFRAMES, zone: str = MARKET.zone
+    responses: DataFrame,
+    folder: str,
+    timeframes: Sequence[Timeframe] = TIMEFRAMES,
+    zone: str = MARKET.zone,
+    tidy_all: bool = False,
 ) -> DataFrame:
     """Merge the responses' candles into the batch CSV files in ``folder``; return rows fetched per series.
 
+    Only the files of the series that were asked for are read, or with ``tidy_all`` every file. One
+    is rewritten only if it gains a row, lacks its header, or has repeated or disordered times.
+
     Indicators restart with each response and are not recomputed after the merge, and a stored row
     wins whole. Files are replaced one by one, each complete, so a run that stopped is simply run
     again. Unusable responses, unreadable lines and the counts are kept under ``<folder>/_audit``.
@@ -31,23 +42,46 @@ def refresh_csv_history(
     spark = responses.sparkSession
     Folder(spark, folder).create()
     audit = f"{folder}/_audit"
+
+    def read_stored() -> DataFrame:
+        names = None if tidy_all else _files_asked_for(responses, timeframes)
+        lines = TextFolder(spark, folder, name_pattern(timeframes, [BATCH]), names=names).numbered_lines()
+        return readable_bars(parse_lines(lines, timeframes, [BATCH], zone), f"{audit}/unreadable_lines")
+
     stored, decoded = run_together(
-        spark,
-        lambda: read_csv_folder(spark, folder, f"{audit}/unreadable_lines", timeframes, [BATCH], zone),
-        lambda: decode_responses(responses, f"{audit}/unusable_responses"),
+        spark, read_stored, lambda: decode_responses(responses, f"{audit}/unusable_responses")
     )
     # The files keep whole seconds, so finer times must meet their stored bars as such.
-    fetched = decoded.withColumn("bar_ts", F.timestamp_seconds(F.unix_seconds("bar_ts")))
-    fetched = enriched(Series.whole(fetched, ["response_id"], ["pos"])).result()
-    merged = first_in_order(stack(stored, fetched), ["response_id", "pos", "line_no"], VALUES)
+    candles = decoded.withColumn("bar_ts", F.timestamp_seconds(F.unix_seconds("bar_ts")))
     counts = decoded.groupBy(*SERIES).agg(F.count("*").alias("n_rows"))
     report = Table(spark, f"{audit}/rows_fetched", counts.schema)
-    run_together(
-        spark, lambda: write_bar_files(merged, folder, BATCH, timeframes, zone), lambda: report.replace(counts)
-    )
+
+    def rewrite_changed() -> None:
+        versions = stack(stored, enriched(Series.whole(candles, ["response_id"], ["pos"])).result())
+        versions = versions.join(broadcast_if_small(_changed_series(stored, candles)), list(SERIES), "left_semi")
+        merged = first_in_order(versions, ["response_id", "pos", "line_no"], VALUES)
+        write_bar_files(merged, folder, BATCH, timeframes, zone)
+
+    run_together(spark, rewrite_changed, lambda: report.replace(counts))
     return report.read()
 
 
+def _files_asked_for(responses: DataFrame, timeframes: Sequence[Timeframe]) -> list[str] | None:
+    asked = responses.select(*SERIES).dropna().distinct().take(_MOST_NAMED_FILES + 1)
+    suffixes = {frame.label: BATCH.suffix(frame) for frame in timeframes}
+    names = [BATCH.prefix + symbol + suffixes[timeframe] for symbol, timeframe in asked if timeframe in suffixes]
+    return names if len(asked) <= _MOST_NAMED_FILES else None
+
+
+def _changed_series(stored: DataFrame, candles: DataFrame) -> DataFrame:
+    """The series whose files a merge would change. In time order, a tidy file's line numbers rise from 2 on."""
+    versions = stack(stored.select(*BAR_KEY, "line_no"), candles.select(*BAR_KEY))
+    bars = versions.groupBy(*BAR_KEY).agg(F.count("line_no").alias("lines"), F.min("line_no").alias("line_no"))
+    paired = Series.of(bars, SERIES, ["bar_ts"]).previous(line_before=F.col("line_no")).rows
+    is_out_of_place = F.col("line_no") <= F.coalesce("line_before", F.lit(1))
+    return paired.where((F.col("lines") != 1) | is_out_of_place).select(*SERIES).distinct()
+
+
 def replay_schedule(
     ticks: DataFrame,
     runs: DataFrame,
@@ -61,8 +95,8 @@ def replay_schedule(
     All runs are computed in one pass. A bar keeps the version of the first run that saw it, even
     if it was unfinished then, so repeating a run changes nothing.
     """
-    fetched = bars_per_run(ticks, runs, timeframes, zone)
-    first_seen = listed(one_per_bar(fetched, first_by("run_id"), values=["run_id", *VALUES]), instruments)
+    fetched = bars_per_run(listed(ticks, instruments, spread_by="seq"), runs, timeframes, zone)
+    first_seen = one_per_bar(fetched, first_by("run_id"), values=["run_id", *VALUES])
     table = bar_table(ticks.sparkSession, folder, first_seen.schema, zone)
     table.append_missing(first_seen, BAR_KEY)
     return table

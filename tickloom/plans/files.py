@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.ingest import import_csv_history, read_csv_folder
+from tickloom.jobs.ingest import import_csv_history, readable_bars
 from tickloom.jobs.refresh import refresh_csv_history
 from tickloom.operators.history import first_by, one_per_bar, repeated_lines
 from tickloom.operators.indicators import with_indicators
@@ -18,8 +18,8 @@ def _restored(spark: SparkSession, data_dir: str) -> str:
 
 def csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar line of the batch and live files as a typed row; unreadable lines are set aside."""
-    folder, quarantine = _restored(spark, data_dir), new_folder(spark, "unreadable-lines")
-    bars = read_csv_folder(spark, folder, quarantine, load_timeframes(spark, data_dir))
+    files = bar_csv.read_bar_files(spark, _restored(spark, data_dir), load_timeframes(spark, data_dir))
+    bars = readable_bars(files, new_folder(spark, "unreadable-lines"))
     return archive.with_archived_numbers(bars, load(spark, data_dir, "bar_files"))
 
 
@@ -38,7 +38,7 @@ def restart_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the batch files hold after the candle responses have been merged into them."""
     folder, timeframes = _restored(spark, data_dir), load_timeframes(spark, data_dir)
-    refresh_csv_history(load(spark, data_dir, "candle_responses"), folder, timeframes)
+    refresh_csv_history(load(spark, data_dir, "candle_responses"), folder, timeframes, tidy_all=True)
     return bar_csv.scan_bars(spark, folder, bar_csv.BATCH, timeframes)
 
 

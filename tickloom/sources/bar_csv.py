@@ -26,7 +26,7 @@ from tickloom.functions.numbers import parse_number, strip, two_decimals
 from tickloom.functions.timeframes import look_up
 from tickloom.market import MARKET, TIMEFRAMES, Timeframe
 from tickloom.schemas import BAR_KEY, INDICATORS, OHLCV
-from tickloom.sources.text_files import read_lines, read_numbered_lines, write_named_files
+from tickloom.sources.text_files import TextFolder, extend_named_files, write_named_files
 
 # The fields after the time, in file order.
 VALUES = (*OHLCV, *INDICATORS)
@@ -71,7 +71,8 @@ class BarFiles(NamedTuple):
     unreadable: DataFrame
 
 
-def _name_pattern(timeframes: Sequence[Timeframe], layouts: Sequence[Layout]) -> str:
+def name_pattern(timeframes: Sequence[Timeframe], layouts: Sequence[Layout]) -> str:
+    """A glob that every file of these timeframes and layouts matches."""
     return "*{" + ",".join(layout.spell(frame) + EXTENSION for layout in layouts for frame in timeframes) + "}"
 
 
@@ -82,9 +83,9 @@ def read_bar_files(
     layouts: Sequence[Layout] = (LIVE, BATCH),
     zone: str = MARKET.zone,
 ) -> BarFiles:
-    """Read the files of ``layouts`` in ``folder`` as :func:`parse_lines` does, accounting for every line."""
-    lines = read_numbered_lines(spark, folder, _name_pattern(timeframes, layouts))
-    return parse_lines(lines, timeframes, layouts, zone)
+    """Read the files in ``folder`` and its subfolders as :func:`parse_lines` does, accounting for every line."""
+    files = TextFolder(spark, folder, name_pattern(timeframes, layouts), recursive=True)
+    return parse_lines(files.numbered_lines(), timeframes, layouts, zone)
 
 
 def scan_bars(
@@ -95,7 +96,7 @@ def scan_bars(
     zone: str = MARKET.zone,
 ) -> DataFrame:
     """Just the enriched bars in one layout's files under ``folder`` and its subfolders, in a single pass."""
-    lines = read_lines(spark, folder, _name_pattern(timeframes, [layout]), recursive=True)
+    lines = TextFolder(spark, folder, name_pattern(timeframes, [layout]), recursive=True).lines()
     parsed = parse_lines(lines.withColumn("line_no", F.lit(None)), timeframes, [layout], zone)
     return parsed.bars.select(*BAR_KEY, *VALUES)
 
@@ -168,9 +169,32 @@ def write_bar_files(
 
     Nulls are empty fields, and numbers have as many digits as it takes to read them back unchanged.
     """
+    write_named_files(_as_lines(bars, layout, timeframes, zone), folder, ["bar_ts"], layout.header)
+
+
+def extend_daily_files(
+    bars: DataFrame,
+    folder: str,
+    layout: Layout,
+    timeframes: Sequence[Timeframe] = TIMEFRAMES,
+    zone: str = MARKET.zone,
+) -> None:
+    """Append each series' next bars to its file of the day, such as ``live_ACME_3min/2025-02-05/live_ACME_3min.csv``.
+
+    Appending the same bars again changes nothing.
+    """
+    lines, day = _as_lines(bars, layout, timeframes, zone), clock.local_date("bar_ts", zone).cast("string")
+    extend_named_files(lines.withColumn("part", day), folder, ["bar_ts"], layout.header)
+
+
+def _as_lines(bars: DataFrame, layout: Layout, timeframes: Sequence[Timeframe], zone: str) -> DataFrame:
     fields = (F.expr(f"coalesce(string({name}), '')") for name in layout.header.split(","))
-    lines = to_layout(bars, layout, timeframes, zone).withColumn("line_text", F.concat_ws(",", *fields))
-    write_named_files(lines, folder, ["bar_ts"], layout.header)
+    return to_layout(bars, layout, timeframes, zone).withColumn("line_text", F.concat_ws(",", *fields))
+
+
+def logged_symbol(line: Column) -> Column:
+    """The symbol in a line of :func:`log_line`."""
+    return F.regexp_extract(line, r"^\[CANDLE [^\]]*\] (.*) \S+ \S+ \| O:", 1)
 
 
 def log_line(zone: str = MARKET.zone) -> Column:

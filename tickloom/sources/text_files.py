@@ -1,8 +1,13 @@
-"""Text files whose names carry meaning: writing them under exact names, reading them by line number."""
+"""Text files whose names carry meaning: writing them under exact names, reading them by line number.
 
+A name too long for a file system is replaced by a stand-in with the same ending, and kept in full
+in a ``.name`` file beside it. The readers give back the full name.
+"""
+
+import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import chain
@@ -21,6 +26,9 @@ from tickloom.workspace import broadcast_if_small, checkpoint
 # file, and a percent sign that would read as such an escape.
 _UNSAFE_IN_NAME = re.compile(r"[/\\:\x00-\x1f]|^[._]|%(?=[0-9A-F]{2})")
 
+_LONGEST_NAME_BYTES = 255
+_FULL_NAME = ".name"
+
 _COPY_BYTES = 16 * 2**20
 
 
@@ -34,8 +42,7 @@ def write_named_files(lines: DataFrame, folder: str, order: Sequence[str], heade
     piece = F.col(PIECE) if series.is_cut else F.lit(None).cast("int")
     target = Folder(lines.sparkSession, folder)
     with target.scratch() as scratch:
-        scratch.create()
-        writer = _FileWriter(str(target), scratch.name, b"" if header is None else f"{header}\n".encode())
+        writer = _FileWriter.into(target, scratch, header)
         written = (
             series.rows.repartition(*series.piece_keys)
             .sortWithinPartitions(*series.piece_keys, *order)
@@ -48,6 +55,31 @@ def write_named_files(lines: DataFrame, folder: str, order: Sequence[str], heade
         written.write.format("noop").mode("append").save()
 
 
+def extend_named_files(lines: DataFrame, folder: str, order: Sequence[str], header: str | None = None) -> None:
+    """Add to ``<folder>/<name without extension>/<part>/<file_name>`` each ``line_text`` that it lacks.
+
+    A ``part`` must be short, such as a day: its file is replaced whole, so that it is never seen torn.
+    """
+    target = Folder(lines.sparkSession, folder)
+    with target.scratch() as scratch:
+        in_order = lines.repartition("file_name", "part").sortWithinPartitions("file_name", "part", *order)
+        extended = in_order.select("file_name", "part", "line_text").mapInArrow(
+            _FileWriter.into(target, scratch, header).extend_parts, "file_name string, part string"
+        )
+        extended.write.format("noop").mode("append").save()
+
+
+def _escaped(name: str) -> str:
+    return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
+
+
+def _name_on_disk(name: str) -> str:
+    escaped = _escaped(name).encode()
+    if len(escaped) > _LONGEST_NAME_BYTES:
+        escaped = b"~".join([escaped[:80], hashlib.sha256(escaped).hexdigest().encode(), escaped[-80:]])
+    return escaped.decode(errors="ignore")
+
+
 @dataclass
 class _FileWriter:
     """Runs in tasks. A file gets its name only when it is complete, which makes a retry harmless."""
@@ -56,23 +88,44 @@ class _FileWriter:
     scratch_name: str
     header: bytes
 
+    @classmethod
+    def into(cls, target: Folder, scratch: Folder, header: str | None) -> "_FileWriter":
+        """A writer whose unfinished files go to ``scratch``, a child of ``target``."""
+        scratch.create()
+        return cls(str(target), scratch.name, b"" if header is None else f"{header}\n".encode())
+
     def write_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stream sorted lines into whole files, or into the scratch folder if they are a piece of one."""
         for key, runs in consecutive_groups(batches, ["file_name", "piece"]):
             name, piece = key["file_name"][0].as_py(), key["piece"][0].as_py()
             chunks = ("".join(run["line"].to_numpy(zero_copy_only=False)).encode() for run in runs)
             if piece is None:
-                self._save_whole(name, chunks)
+                self._save_named("", name, chain([self.header], chunks))
             else:
                 self._save(f"{self.scratch_name}/{piece}", chunks)
             yield key
 
     def join_pieces(self, pieces: pa.Table) -> pa.Table:
         """Make one file of its pieces."""
-        chunks = chain.from_iterable(map(self._read_piece, sorted(pieces["piece"].to_pylist())))
-        self._save_whole(pieces["file_name"][0].as_py(), chunks)
+        paths = (f"{self.scratch_name}/{piece}" for piece in sorted(pieces["piece"].to_pylist()))
+        self._save_named("", pieces["file_name"][0].as_py(), chain([self.header], *map(self._read, paths)))
         return pieces
 
+    def extend_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put sorted lines at the end of their files, but for those that an earlier attempt put there."""
+        for key, runs in consecutive_groups(batches, ["file_name", "part"]):
+            name = key["file_name"][0].as_py()
+            subfolder = f"{_name_on_disk(name).rsplit('.', 1)[0]}/{key['part'][0].as_py()}/"
+            path, held = subfolder + _name_on_disk(name), self.header
+            if self._files.get_file_info(path).is_file:
+                held = b"".join(self._read(path))
+            else:
+                self._files.create_dir(subfolder)
+            known = set(held.splitlines())
+            lines = (line.encode() for run in runs for line in run["line_text"].to_pylist())
+            self._save_named(subfolder, name, [held + b"".join(line + b"\n" for line in lines if line not in known)])
+        yield from ()
+
     @cached_property
     def _files(self) -> fs.FileSystem:
         scheme, _, path = self.folder.partition(":")
@@ -81,12 +134,15 @@ class _FileWriter:
         file_system, path = fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else self.folder)
         return fs.SubTreeFileSystem(path, file_system)
 
-    def _read_piece(self, piece: int) -> Iterator[bytes]:
-        with self._files.open_input_stream(f"{self.scratch_name}/{piece}") as file:
-            yield from iter(partial(file.read, _COPY_BYTES), b"")
+    def _read(self, path: str) -> Iterator[bytes]:
+        with self._files.open_input_file(path) as file:
+            yield from iter(partial(file.read, min(_COPY_BYTES, file.size())), b"")
 
-    def _save_whole(self, name: str, chunks: Iterable[bytes]) -> None:
-        self._save(_UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name), chain([self.header], chunks))
+    def _save_named(self, subfolder: str, name: str, chunks: Iterable[bytes]) -> None:
+        on_disk = _name_on_disk(name)
+        if on_disk != _escaped(name):
+            self._save(subfolder + on_disk + _FULL_NAME, [_escaped(name).encode()])
+        self._save(subfolder + on_disk, chunks)
 
     def _save(self, path: str, chunks: Iterable[bytes]) -> None:
         unfinished = f"{self.scratch_name}/unfinished-{uuid.uuid4().hex}"
@@ -100,37 +156,53 @@ def _unescaped(name: Column) -> Column:
     return F.when(name.contains("%"), F.url_decode(literal_signs_kept)).otherwise(name)
 
 
-def _with_file_name(rows: DataFrame) -> DataFrame:
-    """Spark gives the ``path`` as a URL, which escapes the name once more than the writer did."""
-    on_disk = rows.withColumn("file_name", _unescaped(F.substring_index("path", "/", -1)))
-    return on_disk.withColumn("file_name", _unescaped(F.col("file_name")))
-
-
-def _scan(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
-    reader = spark.read.schema("line_text string").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    lines = reader.text(folder, lineSep="\n")
-    return lines.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "line_text")
-
+@dataclass(frozen=True)
+class TextFolder:
+    """The files in ``folder`` that match the glob ``pattern``, with ``recursive`` also those in its subfolders.
 
-def read_lines(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
-    """``file_name`` and ``line_text`` of the files that match the glob ``pattern``."""
-    return _with_file_name(_scan(spark, folder, pattern, recursive)).select("file_name", "line_text")
-
-
-def read_numbered_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """:func:`read_lines` with each line's ``line_no``, from 1.
-
-    The files are read once, into a checkpoint, so the caller is free to replace them. A large file
-    is read in splits by many tasks. Rows are consecutive within a split, so adding up the sizes of
-    the splits before it numbers every line without sorting any.
+    Given ``names``, no other file is opened.
     """
-    lines = _scan(spark, folder, pattern, recursive=False)
-    scanned = checkpoint(lines.withColumn("row", F.monotonically_increasing_id()))
-    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
-    splits = (
-        scanned.groupBy("path", "split")
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
-        .select("path", "split", (lines_before - F.col("first_row") + 1).alias("shift"))
-    )
-    numbered = scanned.join(broadcast_if_small(_with_file_name(splits)), ["path", "split"])
-    return numbered.selectExpr("file_name", "row + shift AS line_no", "line_text")
+
+    spark: SparkSession
+    folder: str
+    pattern: str
+    recursive: bool = False
+    names: Collection[str] | None = None
+
+    def lines(self) -> DataFrame:
+        """``file_name`` and ``line_text``."""
+        return self._with_file_name(self._scan(self.pattern, self.names)).select("file_name", "line_text")
+
+    def numbered_lines(self) -> DataFrame:
+        """:meth:`lines` with each line's ``line_no``, from 1.
+
+        The files are read once, into a checkpoint, so the caller is free to replace them. A large file
+        is read in splits by many tasks. Rows are consecutive within a split, so adding up the sizes of
+        the splits before it numbers every line without sorting any.
+        """
+        scanned = checkpoint(self._scan(self.pattern, self.names).withColumn("row", F.monotonically_increasing_id()))
+        lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
+        splits = (
+            scanned.groupBy("path", "split")
+            .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+            .select("path", "split", (lines_before - F.col("first_row") + 1).alias("shift"))
+        )
+        numbered = scanned.join(broadcast_if_small(self._with_file_name(splits)), ["path", "split"])
+        return numbered.selectExpr("file_name", "row + shift AS line_no", "line_text")
+
+    def _scan(self, pattern: str, names: Collection[str] | None = None) -> DataFrame:
+        reader = self.spark.read.schema("line_text string")
+        lines = reader.text(self.folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=self.recursive)
+        if names is not None:
+            lines = lines.where(_unescaped(F.col("_metadata.file_name")).isin(list(map(_name_on_disk, names))))
+        return lines.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "line_text")
+
+    def _with_file_name(self, rows: DataFrame) -> DataFrame:
+        """Spark gives the ``path`` as a URL, which escapes the name once more than the writer did."""
+        escaped = _unescaped(F.substring_index("path", "/", -1))
+        full_names = self._scan(self.pattern + _FULL_NAME)
+        if full_names.inputFiles():
+            of_file = F.left("path", F.length("path") - len(_FULL_NAME)).alias("path")
+            full_names = broadcast_if_small(full_names.select(of_file, F.col("line_text").alias("full_name")))
+            rows, escaped = rows.join(full_names, "path", "left"), F.coalesce("full_name", escaped)
+        return rows.withColumn("file_name", escaped).withColumn("file_name", _unescaped(F.col("file_name")))
