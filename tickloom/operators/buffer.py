@@ -8,7 +8,6 @@ chunks are evaluated in parallel.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import compress
 from operator import or_
 
 import numpy as np
@@ -24,6 +23,9 @@ from tickloom.schemas import PRICES, SERIES, doubles
 
 _BUFFERS_PER_CHUNK = 8
 
+# Buffers are laid end to end and evaluated together, about this many ticks at a time.
+_TICKS_AT_ONCE = 2**17
+
 
 def buffered_snapshots(
     ticks: DataFrame, timeframes: Sequence[Timeframe], capacity: int, rules: IndicatorRules
@@ -68,18 +70,28 @@ def _state_names(rules: IndicatorRules) -> list[str]:
     return ["close", "volume", "rises", "falls", *rules.totals]
 
 
-def _buffer_state(
-    start: np.ndarray, price: np.ndarray, volume: np.ndarray, period: int, fading: np.ndarray
-) -> list[float]:
-    """The values of :func:`_state_names` on the last bar of a buffer whose ticks are in time order."""
-    firsts = np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1], [True]]))
-    closes, volumes = price[firsts[1:] - 1], np.add.reduceat(volume, firsts[:-1])
-    changes = closes[1:] - closes[:-1]
-    recent = changes[-period:].tolist() if len(closes) >= period else []
-    rises, falls = sum(change for change in recent if change > 0), sum(-change for change in recent if change < 0)
+def _buffer_states(
+    buffer_no: np.ndarray, start: np.ndarray, price: np.ndarray, volume: np.ndarray, rules: IndicatorRules
+) -> list[np.ndarray]:
+    """The last bar's start and its :func:`_state_names`, for buffers that each have their ticks in time order."""
+    bounds = np.flatnonzero(np.concatenate([[True], (np.diff(start) != 0) | (np.diff(buffer_no) != 0), [True]]))
+    closes, volumes, owner = price[bounds[1:] - 1], np.add.reduceat(volume, bounds[:-1]), buffer_no[bounds[:-1]]
+    n_bars = np.bincount(owner)
+    newest = np.cumsum(n_bars) - 1
+    oldest, age = newest + 1 - n_bars, newest[owner] - np.arange(len(owner))
+    changes = np.diff(closes, prepend=0.0)
+    changes[oldest] = 0.0
+    recent = np.where((age < rules.period) & (n_bars >= rules.period)[owner], changes, 0.0)
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, oldest)
+
     # An EMA trails the last close by every change so far, each faded by the bars since it.
-    emas = closes[-1] - fading[:, fading.shape[1] - len(changes) :] @ changes
-    return [closes[-1], volumes[-1], rises, falls, len(closes), closes @ volumes, volumes.sum(), *emas]
+    fadings = (retention(span) ** np.arange(1, n_bars.max() + 1) for span in rules.emas.values())
+    emas = [closes[newest] - summed(changes * fading[age]) for fading in fadings]
+    moves = [summed(np.maximum(recent, 0.0)), summed(np.maximum(-recent, 0.0))]
+    totals = [n_bars.astype(float), summed(closes * volumes), summed(volumes), *emas]
+    return [start[bounds[newest]], closes[newest], volumes[newest], *moves, *totals]
 
 
 def _chunk_states(chunk: pa.Table, timeframes: Sequence[Timeframe], capacity: int, rules: IndicatorRules) -> pa.Table:
@@ -87,17 +99,18 @@ def _chunk_states(chunk: pa.Table, timeframes: Sequence[Timeframe], capacity: in
     chunk = chunk.sort_by([("time", "ascending"), ("seq", "ascending")])
     time, price, volume = (chunk[name].to_numpy() for name in ("time", "price", "volume"))
     by_arrival = np.argsort(chunk["seq"].to_numpy())
-    starts = [time - time % (frame.minutes * clock.MINUTE) for frame in timeframes]
-    opens = np.column_stack([chunk[f"opens_{index}"] for index in range(len(timeframes))])[by_arrival]
-    ages = np.arange(min(capacity, len(chunk)), 0, -1)
-    fading = np.array([retention(span) ** ages for span in rules.emas.values()])
-
-    keys, states = [], []
-    for arrival in np.flatnonzero(opens.any(axis=1)):
-        held = np.sort(by_arrival[max(0, arrival + 1 - capacity) : arrival + 1], kind="stable")
-        prices, volumes = price[held], volume[held]
-        for frame, start in compress(zip(timeframes, starts), opens[arrival]):
-            keys.append((frame.label, start[held[-1]]))
-            states.append(_buffer_state(start[held], prices, volumes, rules.period, fading))
-    columns = [pa.repeat(chunk["symbol"][0], len(keys)), *map(pa.array, zip(*keys)), *np.transpose(states)]
-    return pa.table(columns, ["symbol", "timeframe", "start", *_state_names(rules)])
+    states = []
+    for index, frame in enumerate(timeframes):
+        start = time - time % (frame.minutes * clock.MINUTE)
+        ends = np.flatnonzero(chunk[f"opens_{index}"].to_numpy()[by_arrival]) + 1
+        at_once = _TICKS_AT_ONCE // min(capacity, len(chunk)) + 1
+        for some_ends in (ends[first : first + at_once] for first in range(0, len(ends), at_once)):
+            sizes = np.minimum(some_ends, capacity)
+            buffer_no = np.repeat(np.arange(len(sizes)), sizes)
+            arrivals = np.arange(len(buffer_no)) + np.repeat(some_ends - np.cumsum(sizes), sizes)
+            apart = buffer_no * len(chunk)
+            held = np.sort(apart + by_arrival[arrivals], kind="stable") - apart
+            keys = [pa.repeat(key, len(sizes)) for key in (chunk["symbol"][0], frame.label)]
+            columns = [*keys, *_buffer_states(buffer_no, start[held], price[held], volume[held], rules)]
+            states.append(pa.table(columns, ["symbol", "timeframe", "start", *_state_names(rules)]))
+    return pa.concat_tables(states).combine_chunks()
