@@ -78,7 +78,7 @@ def test_the_live_command_picks_up_where_it_stopped(spark, tmp_path):
         message = {"msg_id": number, "ingest_ts": minute(number), "exchange_type": 1, "payload": payload}
         land(tmp_path / "feed" / f"{number}.json", [message])
         main([*command, f"--feed-messages={tmp_path}/feed"])
-    written = [path.read_text().splitlines()[1] for path in sorted(tmp_path.glob("out/csv/*/live_ACME_1min.csv"))]
+    _, *written = (tmp_path / "out/csv/live_ACME_1min/2025-02-05/live_ACME_1min.csv").read_text().splitlines()
     assert [line.split(",")[:2] for line in written] == [
         ["2025-02-05 09:15:00", "100.0"],
         ["2025-02-05 09:16:00", "101.0"],

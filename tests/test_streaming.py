@@ -2,20 +2,23 @@
 
 import json
 from functools import partial
+from itertools import product
 
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.faults import stopping_before
-from tests.support.rows import at, frame, minute, ticks_of, to_pandas, values
-from tickloom.market import ONE_MINUTE
+from tests.support.faults import stopping_after_batch, stopping_before
+from tests.support.rows import at, bars_of, frame, minute, ticks_of, to_pandas, values
+from tickloom.jobs.ingest import import_csv_history
+from tickloom.market import MARKET, ONE_MINUTE
 from tickloom.operators.bars import ohlcv
+from tickloom.operators.indicators import with_indicators
 from tickloom.plans import streams_sql
-from tickloom.schemas import OHLCV
-from tickloom.sources import bar_csv
+from tickloom.schemas import BAR, INPUT_TABLES, OHLCV
+from tickloom.sources import archive, bar_csv
 from tickloom.sources.inputs import load
-from tickloom.sources.table import Table
-from tickloom.streaming import bars, indicators, live, monitors, sinks, ticks
+from tickloom.sources.table import Table, bar_table
+from tickloom.streaming import bars, indicators, live, monitors, resume, sinks, ticks
 from tickloom.streaming.replay import replay
 
 # Local time, price and volume in arrival order: disorder within a bar, a gap, and a tick two bars late.
@@ -36,15 +39,27 @@ JOBS = {
     "alerts": (indicators.crossover_alerts_job, "ticks", "seq", "/alerts/", streams_sql.STREAM_CROSSOVER_ALERTS),
     "resends": (ticks.deduplicate_job, "ticks", "ingest_ts", "/memory/", streams_sql.STREAM_TICK_DEDUP),
     "late ticks": (ticks.late_ticks_job, "ticks", "seq", "/late/", streams_sql.STREAM_LATE_TICKS),
+    "tick buffer": (monitors.tick_buffer_job, "ticks", "seq", "/buffers/", streams_sql.STREAM_TICK_BUFFER),
+    "resumed bars": (resume.resume_job, "ticks", "seq", "/last_bars/", streams_sql.LIVE_RESUME),
+    "open bars": (live.open_bars_job, "feed_messages", "msg_id", "/buffers/", streams_sql.LIVE_OPEN_BARS),
+    "closed bars": (live.closed_bars_job, "feed_messages", "msg_id", "/seen/", streams_sql.LIVE_CLOSED_BARS),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_that_stops_within_a_batch_resumes_to_the_same_rows(spark, odd_tables, tmp_path, name):
+def test_a_job_that_stops_within_a_batch_or_just_after_it_resumes_to_the_same_rows(
+    spark, odd_tables, tmp_path, frequent_compaction, name
+):
     job, table, arrival, interrupted, statement = JOBS[name]
+    if table == "feed_messages":
+        job = partial(job, **{name: load(spark, odd_tables, name) for name in ("instruments", "subscriptions")})
+    if job is resume.resume_job:
+        job = partial(job, csv_folder=archive.restore(load(spark, odd_tables, "bar_files")))
     run = partial(replay, load(spark, odd_tables, table), arrival, job, deliveries=4, folder=str(tmp_path))
     with stopping_before(f"{interrupted}version=0000000001"):
         run()
+    with stopping_after_batch(2):
+        run()
     assert_same_rows(run(), run_sql(statement, odd_tables))
 
 
@@ -65,18 +80,28 @@ def test_a_candle_batch_that_is_delivered_again_after_a_stop_adds_no_row(spark,
     run = partial(replay, load(spark, odd_tables, "candles"), "candle_id", job, deliveries=3, folder=str(tmp_path))
     with stopping_before("-patch"):
         run()
+    with stopping_after_batch(2):
+        run()
     assert_same_rows(run(), run_sql(streams_sql.STREAM_CANDLE_MERGE, odd_tables))
 
 
-def test_small_revisions_of_a_large_day_wait_for_more_before_it_is_rewritten(spark, tmp_path):
-    first_batch = [(seq, "ACME", minute(seq), 100, 1, minute(0)) for seq in range(8)]
-    revisions = [(8 + seq, "ACME", minute(0), 101 + seq, 1, minute(1 + seq)) for seq in range(4)]
-    captured = frame(spark, "ticks", first_batch + revisions)
-    job = partial(bars.current_bars_job, timeframes=[ONE_MINUTE], rewrite_bars=0)
-    streamed = replay(captured, "ingest_ts", job, deliveries=24, folder=str(tmp_path))
-    assert_same_rows(streamed.drop("timeframe"), ohlcv(captured, 1))
-    kinds = [path.name.rpartition("-")[2] for path in sorted(tmp_path.glob("bars/version=*"))]
-    assert kinds == ["patch", "append", "append", "patch", "append"]
+def test_the_table_of_current_bars_holds_each_bar_once(spark, tmp_path):
+    captured, job = ticks_of(spark, *TRADES), partial(bars.current_bars_job, timeframes=[ONE_MINUTE])
+    replay(captured, "seq", job, deliveries=4, folder=str(tmp_path))
+    assert_same_rows(bar_table(spark, f"{tmp_path}/bars", BAR).read().drop("timeframe"), ohlcv(captured, 1))
+
+
+def named_messages(spark, ticks):
+    """Made-up messages from each one's id, symbol, minute and batch."""
+    rows = [
+        (msg_id, minute(time), 1, json.dumps({"token": "unlisted", "name": name, "ltp": 100 + time}), batch)
+        for msg_id, name, time, batch in ticks
+    ]
+    return frame(spark, f"{INPUT_TABLES['feed_messages']}, batch int", rows)
+
+
+def quarantined(spark, folder):
+    return Table(spark, f"{folder}/quarantine", "msg_id bigint, reason string, payload string").read()
 
 
 def live_job(spark, job, **settings):
@@ -108,7 +133,7 @@ def test_closed_bars_leave_out_late_ticks_and_redelivered_messages(spark, messag
         (110, 110, 110, 110, 20, 107),
     ]
     assert_same_rows(bar_csv.scan_bars(spark, f"{tmp_path}/csv", bar_csv.LIVE), written)
-    assert values(Table(spark, f"{tmp_path}/quarantine", "msg_id bigint, reason string").read()) == [(4, "behind")]
+    assert values(quarantined(spark, tmp_path)) == [(4, "redelivered", values(messages, "payload")[4])]
     log = values(sinks.console_job(spark, str(tmp_path)).output(), by="value")
     assert len(log) == 3
     assert log[0] == (
@@ -138,15 +163,68 @@ def test_a_tick_dated_ahead_holds_its_series_back_even_after_it_left_the_buffer(
 
 def test_no_message_stops_the_live_job(spark, tmp_path):
     # Hostile payloads, made up for the test.
-    long_name = "é" * 300
+    long_name = "é" * 5000
     payloads = [json.dumps({"token": "unlisted", "name": name, "ltp": 1e40}) for name in (long_name, "../\0")]
     payloads += ['{"token":"700","ltp":"junk"}', "[" * 5000 + "]" * 5000, None]
     messages = frame(spark, "feed_messages", [(number, minute(0), 1, text) for number, text in enumerate(payloads)])
     written = replay(messages, "msg_id", live_job(spark, live.open_bars_job), 1, str(tmp_path))
     assert values(written, "symbol", by="symbol") == ["../\0", long_name]
-    assert len(list(tmp_path.glob("csv/*/live_*_1min.csv"))) == 2
-    quarantine = Table(spark, f"{tmp_path}/quarantine", "msg_id bigint, reason string").read()
-    assert values(quarantine, "reason", by="msg_id") == ["junk_price", "no_tick", "no_tick"]
+    assert_same_rows(bar_csv.scan_bars(spark, f"{tmp_path}/csv", bar_csv.LIVE), written)
+    rejects = values(quarantined(spark, tmp_path), "reason", "payload", by="msg_id")
+    assert rejects == list(zip(["junk_price", "no_tick", "no_tick"], payloads[2:]))
+
+
+@pytest.mark.parametrize("deliveries", [1, 2])
+@pytest.mark.parametrize(("job", "n_bars"), [(live.open_bars_job, 3), (live.closed_bars_job, 2)])
+def test_messages_that_land_after_higher_ids_still_count(spark, tmp_path, job, n_bars, deliveries):
+    interleaved = named_messages(spark, [(number, "AB"[number % 2], number // 2, number % 2) for number in range(6)])
+    written = replay(interleaved, "batch", live_job(spark, job), 2 * deliveries - 1, str(tmp_path))
+    assert len(list(tmp_path.glob("seen/version=*"))) == deliveries
+    assert values(written, "symbol", "bar_ts", by="symbol bar_ts") == list(product("AB", map(minute, range(n_bars))))
+    assert quarantined(spark, tmp_path).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "state", "n_rows"), [(live.open_bars_job, "buffers", 1), (live.closed_bars_job, "tails", 2)]
+)
+def test_a_live_batch_writes_state_for_its_own_symbols_only(spark, tmp_path, job, state, n_rows):
+    messages = named_messages(spark, [(0, "BUSY", 0, 0), (1, "SILENT", 0, 0), (2, "BUSY", 1, 1)])
+    replay(messages, "batch", live_job(spark, job), 6, str(tmp_path))
+    assert values(Table(spark, f"{tmp_path}/{state}", "symbol string").read_version(1)) == ["BUSY"] * n_rows
+
+
+def test_a_candle_batch_writes_tails_for_its_own_symbols_only(spark, tmp_path):
+    rows = [(0, 0, "BUSY", 0), (1, 0, "SILENT", 0), (2, 1, "BUSY", 1)]
+    candles = frame(spark, "candles", [(*ids, symbol, "1min", minute(time), *[1] * 5) for *ids, symbol, time in rows])
+    replay(candles, "run_id", indicators.candle_indicators_job, 6, str(tmp_path))
+    assert values(Table(spark, f"{tmp_path}/tails", "symbol string").read_version(1)) == ["BUSY"] * 2
+
+
+def test_a_series_of_any_name_grows_in_one_place_and_is_read_back_whole(spark, tmp_path, frequent_compaction):
+    symbols, times = ["ACME", "L" * 57, "é" * 300], [0, 1, 2, 3, 1440, 1441]
+    pairs = product(enumerate(times), symbols)
+    messages = named_messages(spark, [(no, name, time, batch) for no, ((batch, time), name) in enumerate(pairs)])
+    written = replay(messages, "batch", live_job(spark, live.open_bars_job), 18, f"{tmp_path}/live")
+    csv = tmp_path / "live/csv"
+
+    days = {path.parent.name: len(path.read_text().splitlines()) for path in csv.glob("live_ACME_1min/*/*")}
+    assert days == {"2025-02-05": 1 + 4, "2025-02-06": 1 + 2}
+    assert len(written.inputFiles()) == 2
+    assert all("/timeframe=1min/trade_date=" in file for file in written.inputFiles())
+    imported = import_csv_history(spark, str(csv), f"{tmp_path}/imported").read()
+    assert sorted(values(imported, "symbol", "bar_ts")) == list(product(symbols, map(minute, times)))
+
+    again = [(seq, name, minute(time), 1, 1, None) for seq, (time, name) in enumerate(product([*times, 1442], symbols))]
+    job = partial(resume.resume_job, csv_folder=str(csv), timeframes=[ONE_MINUTE])
+    assert values(replay(frame(spark, "ticks", again), "seq", job), "bar_ts") == [minute(1442)] * 3
+
+
+@pytest.mark.parametrize(("symbols", "n_lines"), [((), 1500), (["A B"], 300)])
+def test_the_console_prints_every_line_of_the_wanted_symbols(spark, tmp_path, capsys, symbols, n_lines):
+    enriched = with_indicators(bars_of(spark, [1] * 1200).union(bars_of(spark, [1] * 300, symbol="A B")))
+    sinks.BarSink(spark, str(tmp_path), [ONE_MINUTE], MARKET.zone).append(enriched, 0)
+    sinks.console_job(spark, str(tmp_path), symbols).catch_up()
+    assert len(set(capsys.readouterr().out.splitlines())) == n_lines
 
 
 def test_the_buffer_evicts_by_arrival_across_restarts(spark):

@@ -52,7 +52,8 @@ def _query(options: Options) -> None:
 def _refresh(options: Options) -> None:
     """Merge fetched candle responses, with indicators, into a folder of CSV files."""
     responses = options.read("candle_responses")
-    refresh.refresh_csv_history(responses, options.csv, options.timeframes, options.zone).show(truncate=False)
+    report = refresh.refresh_csv_history(responses, options.csv, options.timeframes, options.zone, options.tidy_all)
+    report.show(truncate=False)
 
 
 def _live(options: Options) -> None:
@@ -65,7 +66,7 @@ def _live(options: Options) -> None:
         options.timeframes,
         zone=options.zone,
     )
-    jobs = [job, sinks.console_job(options.spark, options.output)] if options.echo else [job]
+    jobs = [job] if options.echo is None else [job, sinks.console_job(options.spark, options.output, options.echo)]
     if options.once:
         for each in jobs:
             each.catch_up()
@@ -148,12 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", metavar="PATH", help="write all rows as Parquet instead of showing some")
 
-    job("refresh", _refresh, "candle-responses", "csv")
+    merge = job("refresh", _refresh, "candle-responses", "csv")
+    merge.add_argument("--tidy-all", action="store_true", help="also sort and deduplicate series that were not fetched")
     feed = job("live", _live, "feed-messages", "instruments", "subscriptions", "output")
     feed.add_argument("--bars", choices=_LIVE_JOBS, default="closed", help="write a bar when it closes or opens")
     feed.add_argument("--every", default="5 seconds", help="how often to look for input (default: %(default)s)")
     feed.add_argument("--once", action="store_true", help="stop when the landed messages are done")
-    feed.add_argument("--echo", action="store_true", help="also show the log of new bars on the console")
+    feed.add_argument("--echo", nargs="*", metavar="SYMBOL", help="print the new bars of these symbols, or of all")
     job("ingest", _ingest, "feed-messages", "instruments", "output")
     job("bars", _bars, "ticks", "output")
     job("schedule", _schedule, "ticks", "fetch-runs", "instruments", "output")

@@ -10,8 +10,8 @@ from tickloom.schemas import INPUT_TABLES
 # Timeframes become literals in query plans, which is reasonable only for a short list.
 MAX_TIMEFRAMES = 64
 
-# The most input that a stream takes into one micro-batch while it catches up.
-BATCH_BYTES = 16 * 2**30
+# Spark would otherwise skip a file that is moved in with a time a week before the newest one's.
+_ANY_AGE = "36500d"
 
 
 def read_input(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
@@ -19,13 +19,13 @@ def read_input(spark: SparkSession, table: str, path: str, file_format: str = "p
     return _typed(spark.read.schema(INPUT_TABLES[table]).format(file_format).load(path), file_format)
 
 
-def read_input_stream(
-    spark: SparkSession, table: str, path: str, file_format: str = "parquet", batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Follow a folder into which a receiver lands files of the named table, oldest first."""
+def read_input_stream(spark: SparkSession, table: str, path: str, file_format: str = "parquet") -> DataFrame:
+    """Follow a folder into which a receiver lands files of the named table.
+
+    A batch takes all that has landed, so a backlog is put in order by its ids and not by its files.
+    """
     reader = spark.readStream.schema(INPUT_TABLES[table]).format(file_format)
-    rows = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(path)
-    return _typed(rows, file_format)
+    return _typed(reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).load(path), file_format)
 
 
 def _typed(rows: DataFrame, file_format: str) -> DataFrame:

@@ -21,7 +21,8 @@ from tickloom.operators.series import Series, highest, latest
 from tickloom.operators.signals import direction_of, side_of
 from tickloom.operators.ticks import with_high_water, with_price
 from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, SERIES, doubles
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, bar_table
+from tickloom.streaming.carried import Carried
 from tickloom.streaming.job import StreamJob, per_batch
 from tickloom.workspace import Cache, caching, run_together
 
@@ -56,12 +57,12 @@ def candle_indicators_job(candles: DataFrame, folder: str, rules: IndicatorRules
     A candle is accepted if it has a close and is later than every candle its series has accepted.
     """
     spark = candles.sparkSession
-    tails = Table(spark, f"{folder}/tails", _tail_schema(rules))
-    output = Table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, close double, {doubles(rules.names)}")
+    tails = Carried(spark, f"{folder}/tails", _tail_schema(rules))
+    output = bar_table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, close double, {doubles(rules.names)}")
 
     def step(batch: DataFrame, batch_no: int) -> None:
         with caching() as cache:
-            kept = tails.read(before=batch_no)
+            kept = tails.of_symbols(batch, batch_no)
             closed = batch.where(F.col("close").isNotNull())
             firsts = cache(one_per_bar(closed, first_by("candle_id"), values=["candle_id", "close", "volume"]))
             arrivals = Series.of(firsts, SERIES, ["candle_id"], stored=True)
@@ -72,8 +73,8 @@ def candle_indicators_job(candles: DataFrame, folder: str, rules: IndicatorRules
             enriched = state.rows.where(is_new()).select(*BAR_KEY, "close", *read_indicators(rules))
             run_together(
                 spark,
-                lambda: output.append(enriched, batch_no),
-                lambda: tails.replace(next_tails(state, rules), batch_no),
+                lambda: output.accumulate(enriched, batch_no),
+                lambda: tails.save(next_tails(state, rules), batch_no),
             )
 
     return per_batch(candles, folder, step, output.read)
@@ -125,16 +126,16 @@ def crossover_alerts_job(
     """Append an alert when the fast EMA crosses the slow one on a closed bar, from ticks in ``seq`` order."""
     spark = ticks.sparkSession
     rules = IndicatorRules(spans=(fast, slow), period=1)
-    tails = Table(spark, f"{folder}/tails", f"{open_tail_schema(rules)}, side int")
+    tails = Carried(spark, f"{folder}/tails", f"{open_tail_schema(rules)}, side int")
     alert_schema = "symbol string, bar_ts timestamp, direction string, trigger_seq bigint, close double"
-    alerts = Table(spark, f"{folder}/alerts", f"{alert_schema}, {doubles(rules.emas)}")
+    alerts = Table(spark, f"{folder}/alerts", f"{alert_schema}, {doubles(rules.emas)}", dated_by="bar_ts")
 
     def step(batch: DataFrame, batch_no: int) -> None:
         side, held = F.col("side"), F.col("held")
         with caching() as cache:
             arrived = with_high_water(with_price(batch))
             state = (
-                close_bars(arrived, tails.read(before=batch_no), [timeframe], rules, cache)
+                close_bars(arrived, tails.of_symbols(batch, batch_no), [timeframe], rules, cache)
                 .with_columns(side=F.when(is_new(), side_of(*map(F.col, rules.emas))).otherwise(side))
                 .preceding(held=latest(side))
                 .with_columns(side=F.coalesce(side, held))
@@ -144,8 +145,8 @@ def crossover_alerts_job(
             crossed = crossed.withColumns({"direction": direction_of(side), "trigger_seq": F.col("closed_by")})
             run_together(
                 spark,
-                lambda: alerts.append(crossed, batch_no),
-                lambda: tails.replace(next_tails(state, rules), batch_no),
+                lambda: alerts.accumulate(crossed, batch_no),
+                lambda: tails.save(next_tails(state, rules), batch_no),
             )
 
     return per_batch(ticks, folder, step, alerts.read)

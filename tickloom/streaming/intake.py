@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import zero_if_null
 from tickloom.operators import feed
+from tickloom.operators.history import stack
 from tickloom.sources.table import Table
+from tickloom.workspace import run_together
 
-ARRIVAL = ("msg_id", "pos")
+# Within a batch, ticks go by id. A message that lands after higher ids counts from when it lands.
+ARRIVAL = ("batch_no", "msg_id", "pos")
 
 _QUARANTINE_SCHEMA = (
     "msg_id bigint, pos int, ingest_ts timestamp, exchange_type int, token string, payload string, reason string"
@@ -17,33 +20,48 @@ _QUARANTINE_SCHEMA = (
 class FeedIntake:
     """Admits the subscribed ticks that have a price, and keeps the rejects in ``<folder>/quarantine``.
 
-    A reject's ``reason`` is ``no_tick``, ``junk_price``, or ``behind`` for a message that an earlier
-    batch had already passed: a redelivery, or a sign that messages do not land in order.
+    A message is rejected as ``no_tick``, or as ``redelivered`` if an earlier batch had its id and
+    arrival time. A tick is rejected as ``junk_price``. Each keeps its own text as ``payload``.
     """
 
     def __init__(self, folder: str, instruments: DataFrame, subscriptions: DataFrame) -> None:
+        spark = instruments.sparkSession
         self._instruments, self._subscriptions = instruments, subscriptions
-        self._last_message = Table(instruments.sparkSession, f"{folder}/last_message", "msg_id bigint")
-        self.quarantine = Table(instruments.sparkSession, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self._highest_id = Table(spark, f"{folder}/last_message", "msg_id bigint")
+        self._seen = Table(spark, f"{folder}/seen", "msg_id bigint, ingest_ts timestamp", dated_by="ingest_ts")
+        self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, dated_by="ingest_ts")
 
     def examine(self, messages: DataFrame, batch_no: int) -> DataFrame:
         """The unpacked messages, with a ``reason`` on each row that is rejected."""
-        passed = self._last_message.read(before=batch_no).first()
-        reason = (
-            F.when(F.col("msg_id") <= F.lit(passed and passed.msg_id), "behind")
-            .when(F.col("pos").isNull(), "no_tick")
-            .when(F.col("price").isNull(), "junk_price")
-        )
-        return feed.unpack(messages).withColumn("reason", reason)
+        reason = F.when(F.col("pos").isNull(), "no_tick").when(F.col("price").isNull(), "junk_price")
+        seen = self._seen_among(messages, batch_no)
+        if seen is None:
+            return feed.unpack(messages).withColumn("reason", reason)
+        fresh, again = (messages.join(seen, seen.columns, how) for how in ("left_anti", "left_semi"))
+        return stack(feed.unpack(fresh).withColumn("reason", reason), again.withColumn("reason", F.lit("redelivered")))
 
-    def admit(self, examined: DataFrame) -> DataFrame:
+    def admit(self, examined: DataFrame, batch_no: int) -> DataFrame:
         """The ticks that count, with their place in the order of arrival."""
         ticks = feed.typed_ticks(examined.where(F.col("reason").isNull()), self._instruments)
-        wanted = feed.subscribed(ticks, self._subscriptions)
+        wanted = feed.subscribed(ticks, self._subscriptions).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         return wanted.select("symbol", *ARRIVAL, "ts", "price", zero_if_null("volume").alias("volume"))
 
     def record(self, examined: DataFrame, batch_no: int) -> None:
-        """Keep the batch's rejects, and note how far the messages have come."""
-        self.quarantine.append(examined.where(F.col("reason").isNotNull()), batch_no)
-        seen = examined.select("msg_id").union(self._last_message.read(before=batch_no))
-        self._last_message.replace(seen.agg(F.max("msg_id").alias("msg_id")), batch_no)
+        """Keep the batch's rejects, and note which messages it had."""
+        fresh = examined.where(~F.col("reason").eqNullSafe("redelivered")).select("msg_id", "ingest_ts")
+        ids = fresh.select("msg_id").union(self._highest_id.read(before=batch_no))
+        run_together(
+            examined.sparkSession,
+            lambda: self.quarantine.accumulate(examined.where(F.col("reason").isNotNull()), batch_no),
+            lambda: self._seen.accumulate(fresh.distinct(), batch_no),
+            lambda: self._highest_id.replace(ids.agg(F.max("msg_id").alias("msg_id")), batch_no),
+        )
+
+    def _seen_among(self, messages: DataFrame, batch_no: int) -> DataFrame | None:
+        """Earlier messages that these may repeat. None in the usual case that all their ids are higher."""
+        highest = self._highest_id.read(before=batch_no).first()
+        behind = messages.where(F.col("msg_id") <= F.lit(highest and highest.msg_id))
+        first, last = behind.agg(F.min("msg_id"), F.max("msg_id")).first() if highest else (None, None)
+        if first is None:
+            return None
+        return self._seen.read_around(behind, before=batch_no).where(F.col("msg_id").between(first, last))

@@ -11,7 +11,7 @@ from tickloom.operators.history import stack
 from tickloom.operators.indicators import LIVE_RULES, read_indicators
 from tickloom.operators.series import Series, highest, total
 from tickloom.schemas import BAR_KEY, OHLCV
-from tickloom.sources.table import Table
+from tickloom.streaming.carried import Carried
 from tickloom.streaming.indicators import close_bars, has_just_closed, next_tails, open_tail_schema
 from tickloom.streaming.intake import ARRIVAL, FeedIntake
 from tickloom.streaming.job import StreamJob, per_batch
@@ -48,11 +48,15 @@ def open_bars_job(
             .running(seq=total(F.lit(1)))
             .transform(cache)
         )
-        return buffered_snapshots(series.rows, timeframes, capacity, LIVE_RULES), series.last(capacity)
+        return buffered_snapshots(series.rows, timeframes, capacity, LIVE_RULES), series.last(capacity).where("is_new")
+
+    def still_buffered(ticks: DataFrame) -> DataFrame:
+        return Series.whole(ticks, ["symbol"], ARRIVAL).last(capacity).drop("recency")
 
     spark = messages.sparkSession
     intake, sink = FeedIntake(folder, instruments, subscriptions), BarSink(spark, folder, timeframes, zone)
-    return _feed_job(messages, folder, intake, advance, Table(spark, f"{folder}/buffers", _BUFFER_SCHEMA), sink)
+    buffers = Carried(spark, f"{folder}/buffers", _BUFFER_SCHEMA, still_buffered)
+    return _feed_job(messages, folder, intake, advance, buffers, sink)
 
 
 def closed_bars_job(
@@ -77,17 +81,17 @@ def closed_bars_job(
 
     spark = messages.sparkSession
     intake, sink = FeedIntake(folder, instruments, subscriptions), BarSink(spark, folder, timeframes, zone)
-    return _feed_job(messages, folder, intake, advance, Table(spark, f"{folder}/tails", _TAIL_SCHEMA), sink)
+    return _feed_job(messages, folder, intake, advance, Carried(spark, f"{folder}/tails", _TAIL_SCHEMA), sink)
 
 
 def _feed_job(
-    messages: DataFrame, folder: str, intake: FeedIntake, advance: Advance, state: Table, sink: BarSink
+    messages: DataFrame, folder: str, intake: FeedIntake, advance: Advance, state: Carried, sink: BarSink
 ) -> StreamJob:
     spark = messages.sparkSession
 
     def build_bars(ticks: DataFrame, batch_no: int, cache: Cache) -> None:
-        bars, carried = advance(ticks, state.read(before=batch_no), cache)
-        run_together(spark, lambda: sink.append(bars, batch_no), lambda: state.replace(carried, batch_no))
+        bars, carried = advance(ticks, state.of_symbols(ticks, batch_no), cache)
+        run_together(spark, lambda: sink.append(bars, batch_no), lambda: state.save(carried, batch_no))
 
     def step(batch: DataFrame, batch_no: int) -> None:
         with caching() as cache:
@@ -95,7 +99,7 @@ def _feed_job(
             run_together(
                 spark,
                 lambda: intake.record(examined, batch_no),
-                lambda: build_bars(intake.admit(examined), batch_no, cache),
+                lambda: build_bars(intake.admit(examined, batch_no), batch_no, cache),
             )
 
-    return per_batch(messages, folder, step, sink.table.read)
+    return per_batch(messages, folder, step, sink.read)

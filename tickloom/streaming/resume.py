@@ -15,7 +15,7 @@ from tickloom.operators.series import Series, highest
 from tickloom.operators.ticks import with_price
 from tickloom.schemas import BAR_KEY, BAR_KEY_SCHEMA, SERIES
 from tickloom.sources import bar_csv
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, bar_table
 from tickloom.streaming.job import StreamJob, per_batch
 from tickloom.workspace import Cache, caching, run_together
 
@@ -33,7 +33,7 @@ def resume_job(
     never changed; from then on the job keeps each series' last written bar itself.
     """
     spark = ticks.sparkSession
-    output = Table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, seq bigint, price double, volume double")
+    output = bar_table(spark, f"{folder}/bars", f"{BAR_KEY_SCHEMA}, seq bigint, price double, volume double", zone)
     last_bars = Table(spark, f"{folder}/last_bars", BAR_KEY_SCHEMA)
 
     def written_before(batch_no: int) -> DataFrame:
@@ -47,7 +47,7 @@ def resume_job(
             opened = cache(after_marks(_bucket_openers(with_price(batch), timeframes, cache), marks))
             reached = opened.select(*BAR_KEY).union(marks).groupBy(*SERIES).agg(F.max("bar_ts").alias("bar_ts"))
             run_together(
-                spark, lambda: output.append(opened, batch_no), lambda: last_bars.replace(reached, batch_no)
+                spark, lambda: output.accumulate(opened, batch_no), lambda: last_bars.replace(reached, batch_no)
             )
 
     return per_batch(ticks, folder, step, output.read)

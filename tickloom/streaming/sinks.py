@@ -2,53 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.market import Timeframe
 from tickloom.schemas import ENRICHED_BAR
-from tickloom.sources.bar_csv import LIVE, log_line, write_bar_files
+from tickloom.sources.bar_csv import LIVE, extend_daily_files, log_line, logged_symbol
 from tickloom.sources.folders import Folder
-from tickloom.sources.table import Table
-from tickloom.streaming.job import StreamJob
+from tickloom.sources.table import bar_table
+from tickloom.streaming.job import StreamJob, per_batch
 from tickloom.workspace import run_together
 
-# Whatever its characters, a symbol of this length fits a file name of 255 bytes.
-_LONGEST_FILE_SYMBOL = 56
-
-
-def _short_symbol() -> Column:
-    """A tick can call itself anything, and a name too long for a file must not stop the job."""
-    shortened = F.concat(F.left("symbol", F.lit(20)), F.lit("~"), F.md5("symbol"))
-    return F.when(F.length("symbol") > _LONGEST_FILE_SYMBOL, shortened).otherwise(F.col("symbol"))
-
 
 class BarSink:
-    """Appends to the table ``<folder>/bars``; ``csv`` and ``log`` beside it get one subfolder per batch."""
+    """Appends to three places under ``folder``.
+
+    ``bars`` is a table by timeframe and date, ``csv`` has a folder per series with one file a day,
+    and ``log`` has the lines of each batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, timeframes: Sequence[Timeframe], zone: str) -> None:
         self._folder, self._timeframes, self._zone = Folder(spark, folder), timeframes, zone
-        self.table = Table(spark, f"{folder}/bars", ENRICHED_BAR)
+        self._table = bar_table(spark, f"{folder}/bars", f"{ENRICHED_BAR}, batch_no bigint", zone)
 
     def append(self, bars: DataFrame, batch_no: int) -> None:
         """Write one batch's enriched bars to whichever of the three does not have them yet."""
-        self.table.append(bars, batch_no)
-        written, name = self.table.read_version(batch_no), f"batch-{batch_no:010d}"
-
-        def write_csv(path: str) -> None:
-            write_bar_files(written.withColumn("symbol", _short_symbol()), path, LIVE, self._timeframes, self._zone)
-
+        self._table.accumulate(bars.withColumn("batch_no", F.lit(batch_no)), batch_no)
+        written = self._table.read_version(batch_no).where(F.col("batch_no") == batch_no)
+        lines = written.select(log_line(self._zone))
         run_together(
             written.sparkSession,
-            lambda: (self._folder / "csv").publish(name, write_csv),
-            lambda: (self._folder / "log").publish(name, written.select(log_line(self._zone)).write.text),
+            lambda: extend_daily_files(written, str(self._folder / "csv"), LIVE, self._timeframes, self._zone),
+            lambda: (self._folder / "log").publish(f"batch-{batch_no:010d}", lines.write.text),
         )
 
+    def read(self) -> DataFrame:
+        """All bars written so far."""
+        return self._table.read().drop("batch_no")
+
 
-def console_job(spark: SparkSession, folder: str, lines_shown: int = 1000) -> StreamJob:
-    """Show the log of the live job in ``folder`` as it grows, for watching a handful of symbols."""
+def console_job(spark: SparkSession, folder: str, symbols: Sequence[str] = ()) -> StreamJob:
+    """Print every line that the live job in ``folder`` logs, or only those of ``symbols``."""
     log = Folder(spark, f"{folder}/log")
     log.create()
-    writer = spark.readStream.text(str(log), recursiveFileLookup=True).writeStream.format("console")
-    writer = writer.options(truncate=False, numRows=lines_shown, checkpointLocation=f"{folder}/console_progress")
-    return StreamJob(writer, lambda: spark.read.text(str(log), recursiveFileLookup=True))
+    is_wanted = logged_symbol(F.col("value")).isin(*symbols) if symbols else F.lit(True)
+
+    def show(lines: DataFrame, _: int) -> None:
+        for line in lines.toLocalIterator():
+            print(line.value)
+
+    def output() -> DataFrame:
+        return spark.read.text(str(log), recursiveFileLookup=True).where(is_wanted)
+
+    growing = spark.readStream.text(str(log), recursiveFileLookup=True).where(is_wanted)
+    return per_batch(growing, f"{folder}/console", show, output)

@@ -26,7 +26,7 @@ def deduplicate_job(ticks: DataFrame, folder: str, memory_minutes: int = 10) ->
     Every copy renews that memory, which is where this differs from deduplicating by watermark.
     """
     spark = ticks.sparkSession
-    output = Table(spark, f"{folder}/ticks", f"seq bigint, {_CONTENT_SCHEMA}")
+    output = Table(spark, f"{folder}/ticks", f"seq bigint, {_CONTENT_SCHEMA}", dated_by="ts")
     memory = Table(spark, f"{folder}/memory", f"{_CONTENT_SCHEMA}, ingest_ts timestamp")
 
     def step(batch: DataFrame, batch_no: int) -> None:
@@ -39,7 +39,7 @@ def deduplicate_job(ticks: DataFrame, folder: str, memory_minutes: int = 10) ->
             paired = Series.of(copies, ["content"], arrival, stored=True).previous(before=F.col("ingest_ts"))
             is_resend = F.col("ingest_ts") <= clock.plus_minutes("before", memory_minutes)
             kept = paired.rows.where(F.col("is_new") & ~F.coalesce(is_resend, F.lit(False)))
-            output.append(kept.select("seq", "content.*"), batch_no)
+            output.accumulate(kept.select("seq", "content.*"), batch_no)
 
         def remember_recent() -> None:
             (now,) = rows.agg(F.max(F.unix_micros("ingest_ts"))).first()
@@ -58,7 +58,7 @@ def late_ticks_job(ticks: DataFrame, folder: str, timeframes: Sequence[Timeframe
     """
     spark = ticks.sparkSession
     schema = "seq bigint, timeframe string, symbol string, bar_ts timestamp, mark_ts timestamp, price double"
-    output = Table(spark, f"{folder}/late", schema)
+    output = Table(spark, f"{folder}/late", schema, dated_by="bar_ts")
     # One stand-in tick per symbol: its latest time so far, under the last seq seen.
     reached = Table(spark, f"{folder}/reached", "symbol string, seq bigint, ts timestamp")
 
@@ -72,6 +72,6 @@ def late_ticks_job(ticks: DataFrame, folder: str, timeframes: Sequence[Timeframe
             }
         ).where(F.col("bar_ts") < F.col("mark_ts"))
         furthest = rows.groupBy("symbol").agg(F.max("seq").alias("seq"), F.max("ts").alias("ts"))
-        run_together(spark, lambda: output.append(late, batch_no), lambda: reached.replace(furthest, batch_no))
+        run_together(spark, lambda: output.accumulate(late, batch_no), lambda: reached.replace(furthest, batch_no))
 
     return per_batch(ticks, folder, step, output.read)
