@@ -1,5 +1,7 @@
 """The jobs that maintain a bar history: run again, run in batches, or stopped part-way."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from tests.support.rows import bars_of, frame, minute, values
 from tickloom.jobs import history
 from tickloom.jobs.ingest import screen_candles
 from tickloom.jobs.refresh import replay_schedule
-from tickloom.operators.history import first_by, one_per_bar
+from tickloom.operators.history import first_by, one_per_bar, scan_range
 from tickloom.operators.indicators import with_indicators
 from tickloom.plans import fetches_sql, history_sql, streams_sql
 from tickloom.schemas import BAR_KEY, INDICATORS, OHLCV
@@ -105,3 +107,41 @@ def test_screening_puts_every_candle_in_exactly_one_table(fetched, tmp_path):
     clean, quarantine = screen_candles(fetched, str(tmp_path))
     assert_same_rows(clean.read().union(quarantine.read().drop("rules")), fetched)
     assert clean.read().where("high < low OR close IS NULL").isEmpty()
+
+
+def test_a_second_load_of_ticks_leaves_every_stored_bar(spark, tmp_path):
+    def ticks(*trades):
+        return frame(spark, "ticks", [(seq, symbol, minute(time), seq, 1, None) for seq, symbol, time in trades])
+
+    history.build_from_ticks(ticks((1, "A", 0), (2, "A", 15), (3, "B", 0)), str(tmp_path))
+    table = history.build_from_ticks(ticks((4, "A", 1440), (5, "A", 1), (6, "C", 0)), str(tmp_path))
+    assert values(table.read(), "symbol", "close", by="close") == [("A", 1), ("A", 2), ("B", 3), ("A", 4), ("C", 6)]
+
+
+@pytest.mark.parametrize("kind", ["merged", "upserted", "rebuilt"])
+def test_a_range_is_served_from_the_folders_of_its_dates(spark, stored, tmp_path, capsys, kind):
+    candles = candles_at(spark, {-1440: 9, 0: 10, 1: 11, 2: 12, 1440: 13})
+    if kind == "merged":
+        history.merge(table := history.merge_table(spark, str(tmp_path)), candles)
+    elif kind == "upserted":
+        history.upsert(table := history.upsert_table(spark, str(tmp_path)), candles)
+    else:
+        table = history.rebuild(stored.limit(0), candles, str(tmp_path))
+    served = scan_range(table.scan(), frame(spark, "symbol string", [["ACME"]]), ["1min"], minute(0), minute(1))
+    assert values(served, "close", by="bar_ts") == [10, 11]
+    served.explain("formatted")
+    assert re.search("PartitionFilters: .*trade_date.* >= 2025-02-05.* <= 2025-02-05", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("recent_bars", [20, 3, 0])
+def test_an_update_opens_old_dates_only_for_a_series_that_needs_them(spark, tmp_path, recent_bars):
+    closes = {slot: 10 + slot % 7 for slot in [*range(-30 * 1440, -30 * 1440 + 20), *range(recent_bars)]}
+    table = history.enriched_table(spark, str(tmp_path))
+    history.start_enriched(table, candles_at(spark, closes))
+    if recent_bars == 20:
+        # Deliberately corrupted, so that opening the file would fail.
+        next(tmp_path.glob("*/*/trade_date=2025-01-06/*.parquet")).write_text("not Parquet")
+    history.update_indicators(table, candles_at(spark, {50: 20}))
+    expected = with_indicators(candles_at(spark, closes | {50: 20})).select(*BAR_KEY, *OHLCV, *INDICATORS)
+    today = table.scan().where("trade_date = '2025-02-05'").select(*expected.columns)
+    assert_same_rows(today, expected.where(F.col("bar_ts") >= minute(0)))

@@ -7,6 +7,7 @@ job reads and rewrites only the timeframes and dates that its input touches.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions import clock
 from tickloom.market import FIFTEEN_MINUTE, MARKET, Timeframe
 from tickloom.operators.bars import ohlcv
 from tickloom.operators.history import chosen, first_by, first_copies, last_by, one_per_bar, stack
@@ -24,6 +25,9 @@ from tickloom.workspace import broadcast_if_small, checkpoint
 
 _RUNNING_TOTALS = ("bar_no", "turnover", "traded")
 
+# How far before a change its series' anchor is first looked for: enough for a weekend and a holiday.
+_ANCHOR_DAYS = 4
+
 
 def _replace_store(bars: DataFrame, folder: str, zone: str) -> Table:
     table = bar_table(bars.sparkSession, folder, bars.schema, zone)
@@ -38,11 +42,14 @@ def build_from_ticks(
     rules: IndicatorRules = BATCH_RULES,
     zone: str = MARKET.zone,
 ) -> Table:
-    """Write the ticks' bars with indicators. Other timeframes and dates in the folder stay as they are."""
+    """Merge the ticks' bars, with indicators over these ticks alone, into the table in ``folder``.
+
+    A stored bar wins, so a stray late tick changes nothing and a rerun is harmless.
+    """
     bars = with_indicators(ohlcv(ticks, timeframe.minutes), ["symbol"], rules=rules)
     bars = bars.withColumn("timeframe", F.lit(timeframe.label)).select(*BAR_KEY, *OHLCV, *rules.names)
     table = bar_table(ticks.sparkSession, folder, bars.schema, zone)
-    table.replace_partitions(bars)
+    table.append_missing(bars, BAR_KEY)
     return table
 
 
@@ -127,12 +134,12 @@ def update_indicators(history: Table, fetched: DataFrame) -> DataFrame:
     compared = _compare(history.read_around(fetched), fetched, [])
     changed = checkpoint(compared.where(F.col("change").isNotNull()).drop("change"))
     dirty = broadcast_if_small(changed.groupBy(*SERIES).agg(F.min("bar_ts").alias("dirty_from")))
-    stored = history.read().join(dirty, list(SERIES))
+    stored, anchors = _back_to_anchors(history, dirty)
 
     bar_ts, anchor_ts = F.col("bar_ts"), F.col("anchor_ts")
     tails = checkpoint(
         stack(stored, changed.join(dirty, list(SERIES)))
-        .join(broadcast_if_small(_anchors(stored)), list(SERIES), "left")
+        .join(anchors, list(SERIES), "left")
         .where(anchor_ts.isNull() | (bar_ts >= anchor_ts))
         # A changed bar has no totals yet, so it comes ahead of the stored row that it replaces.
         .withColumn("_version", F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy("bar_no")))
@@ -147,11 +154,31 @@ def update_indicators(history: Table, fetched: DataFrame) -> DataFrame:
     return dirty
 
 
+def _back_to_anchors(history: Table, dirty: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dirty series' stored bars from their anchors on at least, and those anchors.
+
+    Only the dates from shortly before the first change are read. Earlier ones are searched for
+    just those series that have no anchor there, such as new or long silent ones.
+    """
+    first_date = dirty.agg(F.date_sub(clock.local_date(F.min("dirty_from"), history.zone), _ANCHOR_DAYS)).first()[0]
+    is_recent = F.col("trade_date") >= F.lit(first_date)
+    stored = checkpoint(history.scan().where(is_recent).drop("trade_date").join(dirty, list(SERIES)))
+    anchors = broadcast_if_small(_anchors(stored))
+    unanchored = dirty.join(anchors, list(SERIES), "left_anti")
+    earlier = history.scan().where(~is_recent).drop("trade_date")
+    if unanchored.isEmpty() or earlier.isEmpty():
+        return stored, anchors
+    stored = stored.unionByName(checkpoint(earlier.join(broadcast_if_small(unanchored), list(SERIES))))
+    return stored, broadcast_if_small(_anchors(stored))
+
+
 def _anchors(stored: DataFrame) -> DataFrame:
-    """Per series, the last bar with a close that lies a full RSI period before ``dirty_from``."""
-    clean = stored.where(F.col("bar_ts") < F.col("dirty_from"))
-    ends = clean.groupBy(*SERIES).agg((F.max("bar_no") + 1 - BATCH_RULES.period).alias("latest_no"))
-    usable = clean.join(broadcast_if_small(ends), list(SERIES)).where(
-        F.col("close").isNotNull() & (F.col("bar_no") <= F.col("latest_no"))
-    )
-    return usable.groupBy(*SERIES).agg(F.max("bar_ts").alias("anchor_ts"))
+    """Per series, the last bar with a close that lies a full RSI period before ``dirty_from``.
+
+    A series with no such bar has a null ``anchor_ts`` if its very first bar is among the rows, and else no row.
+    """
+    clean_no = F.when(F.col("bar_ts") < F.col("dirty_from"), F.col("bar_no"))
+    ends = stored.groupBy(*SERIES).agg((F.max(clean_no) + 1 - BATCH_RULES.period).alias("latest_no"))
+    is_usable = F.col("close").isNotNull() & (clean_no <= F.col("latest_no"))
+    candidates = stored.join(broadcast_if_small(ends), list(SERIES)).where(is_usable | (F.col("bar_no") == 1))
+    return candidates.groupBy(*SERIES).agg(F.max(F.when(is_usable, F.col("bar_ts"))).alias("anchor_ts"))

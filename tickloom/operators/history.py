@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions import clock
+from tickloom.market import MARKET
 from tickloom.operators.series import Series, total
 from tickloom.operators.ticks import listed
 from tickloom.schemas import BAR_KEY, OHLCV, SERIES
@@ -81,13 +83,27 @@ def first_copies(stored: DataFrame) -> DataFrame:
 
 
 def scan_range(
-    stored: DataFrame, instruments: DataFrame, timeframes: Sequence[str], start: datetime, end: datetime
+    stored: DataFrame,
+    instruments: DataFrame,
+    timeframes: Sequence[str],
+    start: datetime,
+    end: datetime,
+    zone: str = MARKET.zone,
 ) -> DataFrame:
-    """Serve a candle request from the history. Both ends are included and need a time zone."""
+    """Serve a candle request from a history. Both ends are included and need a time zone.
+
+    Of a maintained table's ``scan()``, only the folders of those timeframes and dates in ``zone`` are
+    read. An old store with ``row_id`` may repeat a bar, and its first row then wins.
+    """
     if start.tzinfo is None or end.tzinfo is None:
         raise ValueError("the start and the end of a range need a time zone")
-    in_range = stored.where(F.col("timeframe").isin(*timeframes) & F.col("bar_ts").between(start, end))
-    return listed(one_per_bar(in_range, first_by("row_id")), instruments)
+    bars = stored.where(F.col("timeframe").isin(*timeframes) & F.col("bar_ts").between(start, end))
+    if "trade_date" in stored.columns:
+        dates = (clock.local_date(F.lit(instant), zone) for instant in (start, end))
+        bars = bars.where(F.col("trade_date").between(*dates))
+    if "row_id" in stored.columns:
+        bars = one_per_bar(bars, first_by("row_id"))
+    return listed(bars.select(*BAR_KEY, *OHLCV), instruments)
 
 
 def series_marks(bars: DataFrame) -> DataFrame:
