@@ -10,13 +10,15 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import bars_of, frame, minute, to_pandas, values
 from tickloom.models import activity, direction, ranges, regimes
 from tickloom.operators.bars import ohlcv
+from tickloom.operators.history import last_by, one_per_bar
 from tickloom.plans import bars_sql, models
 from tickloom.sources.inputs import load
+from tickloom.workspace import checkpoint
 
 
 @pytest.fixture(params=["odd", "sample"])
-def tables(request, odd_tables, sample_tables):
-    return odd_tables if request.param == "odd" else str(sample_tables / "sf0.1")
+def tables(request, odd_tables):
+    return odd_tables if request.param == "odd" else str(request.getfixturevalue("sample_tables") / "sf0.1")
 
 
 def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
@@ -51,6 +53,20 @@ def test_range_forecasts_beat_repeating_the_last_range(spark, tables):
     assert errors.forecast <= 0.95 * errors.previous_range
 
 
+def test_range_forecasts_are_as_good_for_ranges_thirty_times_as_wide(spark, tables):
+    candles = one_per_bar(load(spark, tables, "candles").where("timeframe = '15min'"), last_by("candle_id"))
+    ratios = []
+    for widening in (1, 30):
+        examples = ranges.examples(candles.withColumn("high", candles.low + (candles.high - candles.low) * widening))
+        examples = checkpoint(examples)
+        held_out = examples.where(examples.bar_ts >= models.TRAINING_CUT)
+        result = to_pandas(ranges.forecast(ranges.fit(examples, models.TRAINING_CUT), held_out))
+        errors = result[["forecast", "previous_range"]].sub(result.actual_range, axis=0).abs().mean()
+        ratios.append(errors.forecast / errors.previous_range)
+    assert ratios[1] == pytest.approx(ratios[0], abs=0.01)
+    assert ratios[1] <= 0.95
+
+
 def test_a_saved_direction_model_scores_a_bar_without_its_future(spark, odd_tables, tmp_path):
     bars = ohlcv(load(spark, odd_tables, "ticks"), 3)
     everything, early = direction.examples(bars), direction.examples(bars.where(bars.bar_ts < minute(3000)))
@@ -99,16 +115,17 @@ def test_clusters_ignore_partitioning_and_find_rare_profiles_among_many_equal_on
     assert_same_rows(activity.cluster_profiles(profiles.repartition(3)), clustered)
 
 
-def test_regimes_learnt_on_one_series_are_recognised_in_another(spark):
-    def series(seed):
+@pytest.mark.parametrize("calm_move", [0.0002, 0.1])
+def test_regimes_learnt_on_one_series_are_recognised_in_another_of_any_scale(spark, calm_move):
+    def series(seed, scale):
         random = np.random.default_rng(seed)
-        moves = {regimes.RANGING: (0, 0.1), regimes.TRENDING: (0.1, 0.05), regimes.TURBULENT: (0, 0.6)}
+        moves = {regimes.RANGING: (0, 1), regimes.TRENDING: (1, 0.5), regimes.TURBULENT: (0, 6)}
         truth = np.repeat([regimes.RANGING, *moves] * 6, 60)
-        closes = 500 + np.cumsum([random.normal(*moves[regime]) for regime in truth])
+        closes = 500 * np.exp(scale * np.cumsum([random.normal(*moves[regime]) for regime in truth]))
         return regimes.measures(bars_of(spark, closes)), truth
 
-    model = regimes.RegimeModel.fit(series(1)[0])
-    measured, truth = series(2)
+    model = regimes.RegimeModel.fit(series(1, 0.0002)[0])
+    measured, truth = series(2, calm_move)
     labels = np.array(values(model.label(measured), "regime", by="bar_ts"))
     has_settled = np.arange(len(truth)) % 60 >= 20
     for regime in set(truth):

@@ -2,45 +2,67 @@
 
 Ranges are skewed, so the forecast aims at their median, which has the least absolute error. The
 regression works on square roots, which brings the mean near it, and is then reweighted toward it.
+Every example is weighed against its own symbol's usual range, so no width is too wide or too narrow.
 """
 
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
+from tickloom.functions.columns import with_computed
 from tickloom.market import MARKET, Market
 from tickloom.models.linear import linear_term
-from tickloom.operators.ema import with_emas
 from tickloom.operators.series import Series
 
-# A range beyond this is taken for a bad print and enters the model as this much.
-WIDEST_RANGE = 0.05
+# The earlier candles that a forecast looks at.
+LOOK_BACK = 40
 
-# Reweighting divides by each example's error, but by no less than this.
-_SMALLEST_ERROR = 1e-3
+# A range beyond this many times the median of those, flat ones aside, is taken for a bad print and counts as that much.
+BAD_PRINT_FACTOR = 16
+
+# Reweighting divides by each example's error, but by no less than this share of its usual root.
+_SMALLEST_ERROR = 0.02
 
 
 def examples(candles: DataFrame, market: Market = MARKET) -> DataFrame:
-    """Each sound candle after its symbol's first, with ``inputs`` that were known before it began.
+    """Each sound candle after its symbol's first, with ``inputs`` that were known before it began, and its ``label``.
 
     ``candles`` are of one timeframe, one per symbol and ``bar_ts``. A range is high / low - 1.
     """
+
+    def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        roots = F.collect_list(F.sqrt("actual_range")).over(window.rowsBetween(-LOOK_BACK, -1))
+        return rows.withColumns({"previous_range": F.lag("actual_range").over(window), "roots": roots})
+
+    def credible(root: Column) -> Column:
+        return F.least(root, F.col("median") * BAD_PRINT_FACTOR**0.5)
+
+    def smoothed(span: int) -> Column:
+        first, step = credible(F.get("roots", 0)), 2 / (span + 1)
+        return F.aggregate("roots", first, lambda level, root: level + (credible(root) - level) * step)
+
     sound = candles.where((F.col("high") >= F.col("low")) & (F.col("low") > 0))
     ranges = sound.select("symbol", "bar_ts", (F.try_divide("high", "low") - 1).alias("actual_range"))
-    series = Series.of(ranges, ["symbol"], ["bar_ts"]).previous(previous_range=F.col("actual_range"))
-    root = F.sqrt(F.least("previous_range", F.lit(WIDEST_RANGE)))
-    smoothed = with_emas(series.where(F.col("previous_range").isNotNull()), recent=(root, 4), usual=(root, 20))
+    rows = (
+        Series.of(ranges, ["symbol"], ["bar_ts"])
+        .windowed(look_back, behind=LOOK_BACK)
+        .rows.where(F.col("previous_range").isNotNull())
+        .transform(with_computed, ranked=F.sort_array(F.array_remove("roots", 0.0)))
+        .transform(with_computed, median=F.get("ranked", ((F.array_size("ranked") - 1) / 2).cast("int")))
+        .transform(with_computed, recent=smoothed(4), usual=smoothed(20))
+    )
 
     # Ranges are widest near the open and the close, which a parabola over the session can follow.
     elapsed = clock.session_minute("bar_ts", market) / market.session_minutes
     from_noon = F.greatest(F.lit(0.0), F.least(elapsed, F.lit(1.0))) - 0.5
-    usual = F.col("usual")
-    inputs = F.array(root, F.col("recent"), usual, usual * from_noon, usual * from_noon * from_noon)
-    return smoothed.rows.select("symbol", "bar_ts", "actual_range", "previous_range", inputs.alias("inputs"))
+    last, usual = credible(F.sqrt("previous_range")), F.col("usual")
+    inputs = F.array(last, F.col("recent"), usual, usual * from_noon, usual * from_noon * from_noon).alias("inputs")
+    label = credible(F.sqrt("actual_range")).alias("label")
+    return rows.select("symbol", "bar_ts", "actual_range", "previous_range", inputs, label)
 
 
 def fit(rows: DataFrame, cut: datetime, reweightings: int = 2) -> LinearRegressionModel:
@@ -49,16 +71,17 @@ def fit(rows: DataFrame, cut: datetime, reweightings: int = 2) -> LinearRegressi
     One narrow example of a range that stays as it was acts as a prior, so that a short history
     forecasts an average of the earlier ranges.
     """
-    label = F.sqrt(F.least("actual_range", F.lit(WIDEST_RANGE))).alias("label")
-    known = rows.where(F.col("bar_ts") < cut).select("inputs", label)
+    usual = F.col("inputs")[2]
+    known = rows.where((F.col("bar_ts") < cut) & (usual > 0)).select("inputs", "label")
     steady = 0.01
     prior = rows.sparkSession.range(1, numPartitions=1).select(F.lit([steady] * 3 + [0.0] * 2), F.lit(steady))
     training = known.union(prior).withColumn("features", array_to_vector("inputs"))
+    size = F.greatest(usual, "label")
     regression = LinearRegression(fitIntercept=False, solver="normal", weightCol="weight")
-    model = regression.fit(training.withColumn("weight", F.lit(1.0)))
+    model = regression.fit(training.withColumn("weight", 1 / (size * size)))
     for _ in range(reweightings):
-        error = F.greatest(F.abs(linear_term(model) - F.col("label")), F.lit(_SMALLEST_ERROR))
-        model = regression.fit(training.withColumn("weight", 1 / error))
+        error = F.greatest(F.abs(linear_term(model) - F.col("label")), usual * _SMALLEST_ERROR)
+        model = regression.fit(training.withColumn("weight", 1 / (usual * error)))
     return model
 
 

@@ -10,43 +10,43 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import zero_if_null
 from tickloom.models.clustering import fit_kmeans
 from tickloom.operators.ema import with_emas
-from tickloom.operators.indicators import BATCH_RULES, with_rsi
+from tickloom.operators.indicators import BATCH_RULES, with_changes
 from tickloom.operators.series import Series, total
 
 TRENDING, RANGING, TURBULENT = "trending", "ranging", "turbulent"
 
-# A change beyond this share of the price is taken for a bad print when measuring what is usual.
-LARGEST_USUAL_MOVE = 0.05
+# The mean size of a normal variable over the geometric mean of its size.
+_MEAN_OVER_GEOMETRIC = 1.5
 
 
 def measures(bars: DataFrame, period: int = BATCH_RULES.period) -> DataFrame:
-    """Three scale-free measures of each bar's last ``period`` changes, null until there are that many.
+    """Three scale-free measures of each bar's last ``period`` log returns, null until there are that many.
 
     ``efficiency`` is the net move over the distance travelled, from 0 to 1. ``separation`` is the
     gap between EMA 9 and EMA 20 in mean changes. ``agitation`` is the mean change over what has
-    been usual for the symbol so far.
+    been usual for the symbol so far. That is read from a geometric mean, which a bad print hardly moves.
     """
-    close = F.col("close")
-    move = F.when(close > 0, F.abs(F.col("delta")) / close)
-    series = (
-        with_rsi(Series.of(bars.select("symbol", "bar_ts", "close"), ["symbol"], ["bar_ts"]), period)
-        .with_columns(move=F.when(move <= LARGEST_USUAL_MOVE, move))
-        .running(moved=total(F.col("move")), moves=total(F.col("move").isNotNull().cast("int")))
+    level, log_move = F.col("level"), F.log(F.abs("delta"))
+    levels = Series.of(bars.select("symbol", "bar_ts", "close", F.log("close").alias("level")), ["symbol"], ["bar_ts"])
+    series = with_changes(levels, period, close="level").running(
+        log_moved=total(log_move),
+        moves=total(log_move.isNotNull().cast("int")),
+        changes=total(F.col("delta").isNotNull().cast("int")),
     )
-    mean_change = (F.col("rises") + F.col("falls")) / period
-    usual_change = F.abs(F.col("slow")) * F.try_divide("moved", "moves")
-    is_ready = mean_change.isNotNull()
+    travelled = F.col("rises") + F.col("falls")
+    usual_move = _MEAN_OVER_GEOMETRIC * F.exp(F.try_divide("log_moved", "moves"))
+    usual_change = usual_move * F.try_divide("moves", "changes")
 
-    def when_ready(value: Column) -> Column:
-        return F.when(is_ready, zero_if_null(value))
+    def ratio(value: Column, unit: Column) -> Column:
+        return F.when(travelled.isNotNull(), zero_if_null(F.try_divide(value, unit)))
 
-    return with_emas(series, fast=(close, 9), slow=(close, 20)).rows.select(
+    return with_emas(series, fast=(level, 9), slow=(level, 20)).rows.select(
         "symbol",
         "bar_ts",
         "close",
-        when_ready(F.abs(F.col("rsi") / 50 - 1)).alias("efficiency"),
-        when_ready(F.try_divide(F.abs(F.col("fast") - F.col("slow")), mean_change)).alias("separation"),
-        when_ready(F.try_divide(mean_change, usual_change)).alias("agitation"),
+        ratio(F.abs(F.col("rises") - F.col("falls")), travelled).alias("efficiency"),
+        ratio(F.abs(F.col("fast") - F.col("slow")), travelled / period).alias("separation"),
+        ratio(travelled / period, usual_change).alias("agitation"),
     )
 
 

@@ -30,7 +30,7 @@ def range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = checkpoint(ranges.examples(one_per_bar(candles, last_by("candle_id"))))
     model = ranges.fit(examples, TRAINING_CUT)
     model.save(new_folder(spark, "range-model"))
-    return ranges.forecast(model, examples.where(F.col("bar_ts") >= TRAINING_CUT)).drop("inputs")
+    return ranges.forecast(model, examples.where(F.col("bar_ts") >= TRAINING_CUT)).drop("inputs", "label")
 
 
 def activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
