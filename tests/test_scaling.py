@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support.compare import assert_same_rows
 from tests.support.rows import values
 from tickloom.operators.joins import repeat_for_runs
 from tickloom.plans.catalog import QUERIES
@@ -70,6 +71,29 @@ def test_a_side_is_broadcast_only_up_to_its_checked_size(spark, plan_of, max_row
     assert join in operators(plan_of(session.range(100).join(broadcast_if_small(session.range(10)), "id")))
 
 
+@pytest.mark.parametrize("name", ["subscribed_ticks", "tick_unit_repair"])
+def test_without_broadcasts_ticks_are_never_dealt_by_their_bare_token(spark, odd_tables, plan_of, name):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    salted = QUERIES[name](session, odd_tables)
+    by_token = re.findall(r"hashpartitioning\(.*token.*", plan_of(salted))
+    # The one exchange without a salt makes the subscriptions' tokens distinct.
+    assert by_token and sum("_salt" not in keys for keys in by_token) == (name == "subscribed_ticks")
+    assert_same_rows(salted, QUERIES[name](spark, odd_tables))
+
+
+@pytest.mark.parametrize("name", ["indicators_as_of", "tick_indicator_join"])
+def test_once_their_bars_are_built_the_as_of_queries_scan_the_ticks_once(query_plan, name):
+    assert len(re.findall(r"ReadSchema: .*\bts:timestamp", query_plan(name))) == 1
+
+
+@pytest.mark.parametrize("name", ["trend_screener", "market_breadth"])
+def test_unlisted_symbols_are_left_out_before_the_windows(query_plan, name):
+    steps = operators(query_plan(name))
+    assert steps.index("BroadcastHashJoin") < steps.index("Window")
+
+
 @pytest.mark.parametrize("inline_runs", [3, 2])
 def test_a_schedule_of_any_length_reaches_every_row(spark, inline_runs):
     repeated = repeat_for_runs(spark.range(20), spark.range(3).toDF("run_id"), "id", inline_runs)

@@ -8,15 +8,14 @@ gives each piece the exact value to start from.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.batches import consecutive_groups
-from tickloom.functions.smoothing import Progress, Stretch, smooth
+from tickloom.functions.smoothing import Progress, smooth
+from tickloom.operators.handover import Averages, Handover, hand_over
 from tickloom.operators.series import PIECE, Series
 from tickloom.schemas import doubles
 
@@ -31,13 +30,17 @@ def with_emas(series: Series, **averages: tuple[Column, float]) -> Series:
     2 / (span + 1) of the way. It repeats on nulls, and its weight fades over them as if they had
     been values.
     """
+    if any(span < 1 for _, span in averages.values()):
+        raise ValueError(f"a span is at least 1, got {[span for _, span in averages.values()]}")
+    return continue_emas(series, averages, hand_over(series, averages))
+
+
+def continue_emas(series: Series, averages: Averages, handovers: dict[int, Handover]) -> Series:
+    """:func:`with_emas`, given where the averages stand on entering each piece."""
     spans = {name: span for name, (_, span) in averages.items()}
-    if any(span < 1 for span in spans.values()):
-        raise ValueError(f"a span is at least 1, got {list(spans.values())}")
-    values = {name: value.cast("double") for name, (value, _) in averages.items()}
-    seeds = np.tile(Progress(), (1, len(spans), 1))
-    if series.is_cut:
-        seeds = np.concatenate([_piece_seeds(series, values, spans), seeds])
+    seeds = np.tile(Progress(), (max(handovers, default=-1) + 2, len(spans), 1))
+    for piece, handover in handovers.items():
+        seeds[piece] = handover.progress
 
     def smoothed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return _smooth_batches(spans, seeds, batches)
@@ -48,15 +51,11 @@ def with_emas(series: Series, **averages: tuple[Column, float]) -> Series:
     rows = (
         series.rows.withColumn("_seed_no", F.when(F.row_number().over(series.window) == 1, seed_no))
         .sortWithinPartitions(*series.piece_keys, *series.order)
-        .withColumn("_emas", smoother("_seed_no", *values.values()))
+        .withColumn("_emas", smoother("_seed_no", *(value.cast("double") for value, _ in averages.values())))
     )
     return replace(series, rows=rows.drop("_seed_no", *spans).selectExpr("*", "_emas.*").drop("_emas"))
 
 
-def _floats(values: pa.Array) -> np.ndarray:
-    return values.to_numpy(zero_copy_only=False)
-
-
 def _smooth_batches(
     spans: dict[str, float], seeds: np.ndarray, batches: Iterator[Sequence[pa.Array]]
 ) -> Iterator[pa.Array]:
@@ -67,47 +66,7 @@ def _smooth_batches(
         entering = np.concatenate([[unfinished], seeds[seed_no.drop_null().to_numpy()]])
         levels = []
         for index, (values, span) in enumerate(zip(columns, spans.values())):
-            progress = smooth(_floats(values), starts, span, Progress(*entering[:, index].T))
+            progress = smooth(values.to_numpy(zero_copy_only=False), starts, span, Progress(*entering[:, index].T))
             levels.append(pa.array(progress.level, from_pandas=True))
             unfinished[index] = progress.level[-1], progress.idle[-1]
         yield pa.StructArray.from_arrays(levels, list(spans))
-
-
-def _piece_seeds(series: Series, values: dict[str, Column], spans: dict[str, float]) -> np.ndarray:
-    """The progress of every average on entering each piece. ``MAX_CUTS`` bounds their number."""
-    effects_schema = series.rows.select(*series.piece_keys).schema.toNullable().add("effects", "binary")
-    chained = (
-        series.cut_rows.repartition(PIECE)
-        .sortWithinPartitions(PIECE, *series.order)
-        .select(*series.piece_keys, *(value.alias(name) for name, value in values.items()))
-        .mapInArrow(partial(_piece_effects, spans, series.piece_keys), effects_schema)
-        .groupBy(*series.keys)
-        .applyInArrow(lambda pieces: _chain_effects(spans, pieces), f"{PIECE} int, seeds binary")
-        .toArrow()
-    )
-    pieces = chained[PIECE].to_numpy()
-    seeds = np.tile(Progress(), (pieces.max(initial=0) + 1, len(spans), 1))
-    seeds[pieces] = np.frombuffer(b"".join(chained["seeds"].to_pylist())).reshape(-1, *seeds.shape[1:])
-    return seeds
-
-
-def _piece_effects(
-    spans: dict[str, float], keys: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Reduce each piece, which may span many batches, to one :class:`Stretch` per average."""
-    for key, piece in consecutive_groups(batches, keys):
-        effects = dict.fromkeys(spans, Stretch())
-        for run in piece:
-            effects = {name: effects[name].extended(_floats(run[name]), span) for name, span in spans.items()}
-        yield key.append_column("effects", pa.array([np.array(list(effects.values())).tobytes()]))
-
-
-def _chain_effects(spans: dict[str, float], pieces: pa.Table) -> pa.Table:
-    """From the effects of one series' pieces, the progress on entering each."""
-    pieces = pieces.sort_by(PIECE)
-    progress, seeds = [Progress()] * len(spans), []
-    for packed in pieces["effects"].to_pylist():
-        seeds.append(np.array(progress).tobytes())
-        effects = map(Stretch._make, np.frombuffer(packed).reshape(len(spans), -1))
-        progress = list(map(Stretch.applied, effects, progress, spans.values()))
-    return pa.table({PIECE: pieces[PIECE], "seeds": seeds})

@@ -6,16 +6,19 @@ runs from the start of the series; add a column to the keys to restart it per da
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.numbers import divide_if_positive, zero_if_null
 from tickloom.market import MARKET
-from tickloom.operators.ema import with_emas
-from tickloom.operators.series import Series, total
+from tickloom.operators.ema import continue_emas, with_emas
+from tickloom.operators.handover import Handover, hand_over
+from tickloom.operators.series import PIECE, Series, total
 from tickloom.schemas import SERIES, doubles
 
 
@@ -80,18 +83,21 @@ def with_changes(series: Series, period: int, close: str = "close") -> Series:
 
     The totals are null until the series has ``period`` rows.
     """
+    return series.windowed(
+        lambda rows, window: _once_full(_with_moves(rows, window, period, close), period), behind=period
+    )
+
 
-    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frame = window.rowsBetween(1 - period, Window.currentRow)
-        delta, is_full = F.col("delta"), F.row_number().over(window) >= period
-        return rows.withColumn("delta", F.col(close) - F.lag(close).over(window)).withColumns(
-            {
-                "rises": F.when(is_full, F.sum(gain(delta)).over(frame)),
-                "falls": F.when(is_full, F.sum(gain(-delta)).over(frame)),
-            }
-        )
+def _with_moves(rows: DataFrame, window: WindowSpec, period: int, close: str) -> DataFrame:
+    frame, delta = window.rowsBetween(1 - period, Window.currentRow), F.col("delta")
+    moves = {"rises": F.sum(gain(delta)).over(frame), "falls": F.sum(gain(-delta)).over(frame)}
+    rows = rows.withColumns({"delta": F.col(close) - F.lag(close).over(window), "_row_no": F.row_number().over(window)})
+    return rows.withColumns(moves)
 
-    return series.windowed(step, behind=period)
+
+def _once_full(rows: DataFrame, period: int) -> DataFrame:
+    moves = {name: F.when(F.col("_row_no") >= period, F.col(name)) for name in ("rises", "falls")}
+    return rows.withColumns(moves).drop("_row_no")
 
 
 def with_rsi(series: Series, period: int = BATCH_RULES.period) -> Series:
@@ -111,12 +117,46 @@ def with_state(series: Series, rules: IndicatorRules, anchor: Column | None = No
         return own if anchor is None else F.when(anchor, F.col(name)).otherwise(own)
 
     close, volume = F.col("close"), F.col("volume")
-    series = with_changes(series, rules.period).running(
-        bar_no=total(term("bar_no", F.lit(1))),
-        turnover=total(term("turnover", close * volume)),
-        traded=total(term("traded", volume)),
-    )
-    return with_emas(series, **{name: (term(name, close), span) for name, span in rules.emas.items()})
+    terms = {"bar_no": F.lit(1), "turnover": close * volume, "traded": volume}
+    terms = {name: term(name, own) for name, own in terms.items()}
+    averages = {name: (term(name, close), span) for name, span in rules.emas.items()}
+    handovers = hand_over(series, averages, list(terms.values()), (close, rules.period))
+
+    so_far = series.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = _with_moves(series.rows, series.window, rules.period, "close")
+    rows = rows.withColumns({name: F.sum(value).over(so_far) for name, value in terms.items()})
+    if handovers:
+        rows = _continued(rows, handovers, list(terms), rules.period)
+    return continue_emas(replace(series, rows=_once_full(rows, rules.period)), averages, handovers)
+
+
+def _continued(rows: DataFrame, handovers: dict[int, Handover], totals: list[str], period: int) -> DataFrame:
+    """Add to what each piece has worked out alone the part that the pieces before it contribute."""
+    padded = (np.append(np.full(period, np.nan), each.recent)[-period - 1 :] for each in handovers.values())
+    deltas = np.diff(list(padded))
+    # Entry k is what the frame of a piece's row k + 1 holds of the changes up to its first row.
+    rises, falls = (np.fmax(way * deltas, 0.0)[:, ::-1].cumsum(axis=1)[:, ::-1] for way in (1, -1))
+    earlier = {
+        PIECE: pa.array(handovers, pa.int32()),
+        "_rows": [each.n_rows for each in handovers.values()],
+        "_totals": pa.array((each.sums for each in handovers.values()), pa.list_(pa.float64())),
+        "_delta": pa.array(deltas[:, -1], from_pandas=True),
+        "_rises": rises.tolist(),
+        "_falls": falls.tolist(),
+    }
+    row_no, types = F.col("_row_no"), dict(rows.dtypes)
+
+    def added(name: str, before: Column) -> Column:
+        return F.coalesce(before + F.col(name), before, F.col(name)).cast(types[name])
+
+    continued = {
+        **{name: added(name, F.get("_totals", index)) for index, name in enumerate(totals)},
+        **{name: added(name, F.get(f"_{name}", row_no - 1)) for name in ("rises", "falls")},
+        "delta": F.when(row_no == 1, F.col("_delta")).otherwise(F.col("delta")),
+        "_row_no": row_no + F.coalesce("_rows", F.lit(0)),
+    }
+    per_piece = F.broadcast(rows.sparkSession.createDataFrame(pa.table(earlier)))
+    return rows.join(per_piece, PIECE, "left").withColumns(continued).select(*rows.columns)
 
 
 def read_indicators(rules: IndicatorRules) -> list[Column]:

@@ -97,6 +97,15 @@ class Series:
         """Series that are known to be short, which saves searching for long ones."""
         return cls(rows, tuple(keys), tuple(order), cuts=None)
 
+    def cut_alike(self, rows: DataFrame, **more_keys: Sequence[str]) -> Series:
+        """Other rows as series cut at the same points, given the few values of each key that they have beyond these."""
+        cuts = self.cuts
+        for key, levels in more_keys.items() if self.is_cut else ():
+            copies = [cuts.append_column(key, pa.repeat(level, len(cuts))) for level in dict.fromkeys(levels)]
+            cuts = _with_first_pieces(pa.concat_tables(copies).drop_columns("_first_piece"))
+        series = Series(rows, (*self.keys, *more_keys), self.order, cuts)
+        return replace(series, rows=series.placed(rows))
+
     def placed(self, rows: DataFrame, stored: bool = False) -> DataFrame:
         """Assign any rows that have this series' key and order columns to its pieces."""
         if not self.is_cut:
@@ -284,8 +293,10 @@ def _find_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -
         .where(F.array_size("_cuts") > 1)
         .toArrow()
     )
-    if len(cuts) == 0:
-        return None
+    return _with_first_pieces(cuts) if len(cuts) else None
+
+
+def _with_first_pieces(cuts: pa.Table) -> pa.Table:
     pieces = np.array([len(points) + 1 for points in cuts["_cuts"]], np.int32)
     return cuts.append_column("_first_piece", pa.array(np.cumsum(pieces, dtype=np.int32) - pieces))
 

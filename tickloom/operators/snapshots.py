@@ -24,17 +24,13 @@ from tickloom.operators.joins import repeat_for_runs, values_as_of
 from tickloom.operators.series import Series, latest
 from tickloom.operators.ticks import newest_ticks, with_price
 from tickloom.schemas import BAR_KEY, SERIES
-from tickloom.workspace import broadcast_if_small
+from tickloom.workspace import broadcast_if_small, checkpoint
 
 
-def _bar_series(
-    bars: DataFrame, keys: Sequence[str], ticks: DataFrame, timeframes: Sequence[Timeframe]
-) -> Series:
-    """Series of rolled-up bars. None is longer than its symbol's finest, which are cheaper to search."""
-    finest = closes(ticks, min(frame.minutes for frame in timeframes))
-    if Series.of(finest, ["symbol"], ["bar_ts"], stored=True).is_cut:
-        return Series.of(bars, keys, ["bar_ts"])
-    return Series.whole(bars, keys, ["bar_ts"])
+def _bar_series(bars: DataFrame, ticks: DataFrame, timeframes: Sequence[Timeframe], **more: list[str]) -> Series:
+    """Series of rolled-up bars, keyed also by ``more``. They are cut where their symbol's finest bars are."""
+    finest = Series.of(closes(ticks, min(frame.minutes for frame in timeframes)), ["symbol"], ["bar_ts"], stored=True)
+    return finest.cut_alike(bars, timeframe=[frame.label for frame in timeframes], **more)
 
 
 def _with_prior_state(series: Series, rules: IndicatorRules) -> Series:
@@ -69,7 +65,7 @@ def at_bar_open(
     """Each bar's first tick with the indicators it showed: earlier bars complete, this one not."""
     bars = timeframe_parts(with_price(ticks), timeframes)
     bars = bars.select(*BAR_KEY, "open", "open_volume", "close", "volume")
-    prior = _with_prior_state(_bar_series(bars, SERIES, ticks, timeframes), rules).rows
+    prior = _with_prior_state(_bar_series(bars, ticks, timeframes), rules).rows
     opened = _advance(prior, F.col("open"), F.col("open_volume"), rules)
     return opened.select(*BAR_KEY, F.col("open").alias("price"), "volume", *read_indicators(rules))
 
@@ -87,17 +83,17 @@ def at_moments(
     interrupted = priced(
         bucket_parts(seen.where(F.col("ts") <= F.col("as_of")), minutes, ["run_id", "symbol"])
     ).select("run_id", "symbol", F.struct("bar_ts", "close", "volume").alias("_so_far"))
+    bars = checkpoint(ohlcv(ticks, minutes).select("symbol", "bar_ts", "close", "volume"))
 
     # Where the run's own bucket has no price yet, the question is put to the bucket before it.
     bar_ts = clock.plus_minutes("_bucket", F.when(F.col("_so_far").isNull(), -minutes).otherwise(0))
     moments = (
-        repeat_for_runs(ticks.select("symbol").distinct(), runs, spread_by="symbol")
+        repeat_for_runs(bars.select("symbol").distinct(), runs, spread_by="symbol")
         .join(interrupted, ["run_id", "symbol"], "left")
         .select("run_id", "symbol", bar_ts.alias("bar_ts"), "_so_far")
     )
 
-    bars = ohlcv(ticks, minutes).select("symbol", "bar_ts", "close", "volume")
-    series = Series.of(bars, ["symbol"], ["bar_ts"])
+    series = Series.of(bars, ["symbol"], ["bar_ts"], stored=True)
     prior = _with_prior_state(series.with_columns(_whole=F.struct("bar_ts", "close", "volume")), rules)
     found = values_as_of(prior, moments, ["_whole", "close", "rises", "falls", *rules.totals])
     last = F.coalesce("_so_far", "_whole")
@@ -131,7 +127,8 @@ def buffer_against_history(
     )
     keys = (*SERIES, "basis")
     bars = multi_ohlcv(marked.withColumn("basis", F.explode(bases)), timeframes, ["symbol", "basis"])
-    series = _bar_series(bars.select(*keys, "bar_ts", "close", "volume"), keys, ticks, timeframes)
+    bars = bars.select(*keys, "bar_ts", "close", "volume")
+    series = _bar_series(bars, ticks, timeframes, basis=["full", "buffer", "both"])
     last_bars = enriched(series, rules).rows.groupBy(*keys).agg(
         F.count("*").alias("n_bars"),
         F.max("bar_ts").alias("bar_ts"),
@@ -147,13 +144,13 @@ def ticks_with_finished_bar(ticks: DataFrame, minutes: int, rules: IndicatorRule
     All ticks of a bucket see the same bar, so it is looked up per bucket and then joined by equality.
     That spreads a busy symbol over its buckets and sorts no tick.
     """
-    bars = ohlcv(ticks, minutes).select("symbol", "bar_ts", "close", "volume")
-    series = enriched(Series.of(bars, ["symbol"], ["bar_ts"]), rules).with_columns(_found=F.col("bar_ts"))
+    buckets = checkpoint(bucket_parts(ticks, minutes).select("symbol", "bar_ts", "close", "volume"))
+    bars = Series.of(priced(buckets), ["symbol"], ["bar_ts"], stored=True)
+    series = enriched(bars, rules).with_columns(_found=F.col("bar_ts"))
+    moments = buckets.select("symbol", clock.plus_minutes("bar_ts", -minutes).alias("bar_ts"))
     asking = ticks.withColumn("bar_ts", clock.plus_minutes(clock.bucket_start("ts", minutes), -minutes))
-    found = values_as_of(series, asking.select("symbol", "bar_ts").distinct(), ["_found", *rules.names])
-    return asking.join(found.hint("shuffle_hash"), ["symbol", "bar_ts"]).select(
-        "seq", "symbol", "price", F.col("_found").alias("bar_ts"), *rules.names
-    )
+    answered = asking.join(values_as_of(series, moments, ["_found", *rules.names]), ["symbol", "bar_ts"])
+    return answered.select("seq", "symbol", "price", F.col("_found").alias("bar_ts"), *rules.names)
 
 
 def align_timeframes(
@@ -167,7 +164,7 @@ def align_timeframes(
     timeframes = sorted(timeframes, key=lambda frame: frame.minutes)
     shown = [*rules.emas, rules.rsi]
     bars = multi_ohlcv(ticks, timeframes).select(*BAR_KEY, "close", "volume")
-    series = enriched(_bar_series(bars, SERIES, ticks, timeframes), rules)
+    series = enriched(_bar_series(bars, ticks, timeframes), rules)
 
     length = minutes_of(timeframes)
     order = {"_end": clock.plus_minutes("bar_ts", length), "_coarsest_first": -length}
