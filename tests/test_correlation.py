@@ -1,10 +1,13 @@
 """Correlations computed tile by tile, and the groups that their links make."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support.rows import frame, minute, values
+from tickloom.functions.moments import Moments
 from tickloom.operators.components import least_connected
 from tickloom.operators.correlation import closest_peers, linked_groups
 
@@ -46,6 +49,15 @@ def test_groups_follow_chains_of_links_across_tiles(matrix, returns, blocks):
     assert values(linked_groups(returns, returns.select("symbol").distinct(), blocks=blocks), by="symbol") == expected
 
 
+def test_slices_add_up_to_the_whole_and_keep_equal_values_exactly_flat():
+    rows = np.random.default_rng(2).normal(size=(4, 60))
+    rows[0, 40:], rows[1, :40], rows[2] = np.nan, 0.1, 1e3 + 1e-4 * rows[2]
+    moments = reduce(Moments.merged, (Moments.of(part, part) for part in np.array_split(rows, [1, 8, 45], axis=1)))
+    expected = pd.DataFrame(rows.T).corr().to_numpy()
+    assert np.isnan(expected[0, 1])
+    np.testing.assert_allclose(moments.correlation(min_shared=30), expected, atol=1e-8)
+
+
 def test_a_long_shuffled_chain_and_a_star_each_end_at_their_least_node(spark):
     chain = np.random.default_rng(1).permutation(300).tolist()
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1100)), (5000, 5000)]

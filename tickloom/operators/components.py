@@ -4,6 +4,7 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Long
 number of passes near the logarithm of their length, and no neighbourhood is ever collected.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,18 @@ def least_connected(links: DataFrame) -> DataFrame:
     return edges
 
 
+def least_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least node that each can reach over the links that one task holds, which thins them ahead of a shuffle."""
+    root = np.arange(n_nodes)
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _least_roots(edges: DataFrame, named: str) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", named)
 

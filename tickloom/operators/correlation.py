@@ -1,35 +1,39 @@
 """Which symbols move together, by Pearson's correlation over the times that two symbols share.
 
 Exact answers need every pair to be weighed, but no pair needs to become a row. Symbols are hashed
-into blocks, and Spark brings each two blocks together as a *tile* of bounded size. A tile is
-evaluated as a few matrix products and gives back only what can matter: each symbol's best peers,
+into blocks, and Spark brings each two blocks together as a *tile*. A task streams a tile's returns
+a week at a time through a few matrix products, so neither its memory nor the number of blocks
+depends on the length of the history. It gives back only what can matter: each symbol's best peers,
 or one link per symbol. Spark then merges the tiles' answers.
 """
 
 from collections.abc import Callable, Iterator
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.operators.components import least_connected
+from tickloom.functions.batches import consecutive_groups
+from tickloom.functions.moments import Moments
+from tickloom.operators.components import least_connected, least_linked
 from tickloom.operators.market_stats import MIN_SHARED_RETURNS
-from tickloom.workspace import checkpoint
+from tickloom.workspace import broadcast_if_small, checkpoint
 
 # Correlations are ranked and compared to this many decimals, so that noise breaks no tie.
 DECIMALS = 6
 
-# A block holds at most this many symbols, and this many cells of symbols by times.
-_BLOCK_SYMBOLS = 8192
-_BLOCK_CELLS = 4_000_000
+# A block holds about this many symbols at most; a tile's moments then take 200 MB.
+_BLOCK_SYMBOLS = 2048
 
 # Rows of a tile evaluated at once; also the size below which a block is not split for parallelism.
 _STRIP_SYMBOLS = 256
 
-_PACK_MINUTES = 30 * clock.MINUTES_PER_DAY
+_SLICE_MINUTES = 7 * clock.MINUTES_PER_DAY
 
 
 def closest_peers(
@@ -63,115 +67,107 @@ def linked_groups(
     )
 
 
-class _Tile:
-    """The returns of one or two blocks as a matrix of symbols, in name order, by times."""
-
-    def __init__(self, packs: pa.Table, min_shared: int) -> None:
-        self.min_shared = min_shared
-        self.symbols, first_pack, row_of_pack = np.unique(
-            packs["symbol"].to_numpy(), return_index=True, return_inverse=True
-        )
-        self.block = packs["block"].to_numpy()[first_pack]
-        lists = packs["points"].combine_chunks()
-        points = lists.flatten()
-        times, column = np.unique(points.field("time").to_numpy(), return_inverse=True)
-        cells = row_of_pack[lists.value_parent_indices().to_numpy()], column
-        self.values = np.zeros((len(self.symbols), len(times)))
-        self.present = np.zeros_like(self.values)
-        self.values[cells] = points.field("log_return").to_numpy()
-        self.present[cells] = 1.0
-
-    def strips(self, both_ways: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A few symbols of one block at a time, with all the symbols that they meet in this tile."""
-        sides = [np.flatnonzero(self.block == block) for block in np.unique(self.block)]
-        for own, others in zip(sides if both_ways else sides[:1], reversed(sides)):
-            for start in range(0, len(own), _STRIP_SYMBOLS):
-                yield own[start : start + _STRIP_SYMBOLS], others
-
-    def correlate(self, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Shared times and correlation for ``own`` by ``others``; NaN where there is none."""
-        x, y, has_x, has_y = self.values[own], self.values[others].T, self.present[own], self.present[others].T
-        shared = has_x @ has_y
-        sum_x, sum_y, squares_x, squares_y = x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-            correlation = (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-        comparable = (shared >= self.min_shared) & (own[:, None] != others) & (squares_x > 0) & (squares_y > 0)
-        correlation[~comparable] = np.nan
-
-        # Sums of squares lose the spread of returns that barely vary, so those are taken singly.
-        nearly_flat = (spread_x < 1e-6 * squares_x) | (spread_y < 1e-6 * squares_y)
-        for row, column in np.argwhere(comparable & nearly_flat):
-            both = has_x[row] * has_y[:, column] > 0
-            pair = np.stack([x[row, both], y[both, column]])
-            correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
-        return shared, np.clip(correlation, -1.0, 1.0)
-
-    def names(self, rows: np.ndarray) -> pa.Array:
-        """The symbols at the given rows."""
-        return pa.array(self.symbols[rows], pa.string())
-
-
-def _best_in_tile(tile: _Tile, places: int) -> pa.Table:
-    found = []
-    for own, others in tile.strips(both_ways=True):
-        shared, correlation = tile.correlate(own, others)
-        score = np.nan_to_num(np.round(correlation, DECIMALS), nan=-np.inf)
+def block_count(symbols: int, cores: int) -> int:
+    """Enough blocks for a tile to fit a task and to keep the cores busy. Returns are copied once per block."""
+    return ceil(max(1, symbols / _BLOCK_SYMBOLS, min(symbols / _STRIP_SYMBOLS, sqrt(2 * cores))))
+
+
+class _Tile(NamedTuple):
+    """Two blocks' symbols in name order, with each pair's shared times and its correlation or NaN."""
+
+    own: pa.Array
+    others: pa.Array
+    shared: np.ndarray
+    correlation: np.ndarray
+
+    @classmethod
+    def of(cls, batches: Iterator[pa.RecordBatch], min_shared: int) -> "_Tile":
+        """From rows in order of ``slice``, the first of which only lists the symbols."""
+        slices = (pa.Table.from_batches(runs).combine_chunks() for _, runs in consecutive_groups(batches, ["slice"]))
+        roster = next(slices).sort_by("symbol")
+        blocks = roster["block"].to_numpy()
+        own, others = (roster["symbol"].combine_chunks().filter(blocks == end(blocks)) for end in (min, max))
+        strips = [slice(start, start + _STRIP_SYMBOLS) for start in range(0, len(own), _STRIP_SYMBOLS)]
+        moments = [Moments.empty(len(own[strip]), len(others)) for strip in strips]
+        for packs in slices:
+            x, y = _as_matrices(packs, own, others)
+            for index, strip in enumerate(strips):
+                moments[index] = moments[index].merged(Moments.of(x[strip], y))
+        correlation = np.concatenate([each.correlation(min_shared) for each in moments])
+        if own == others:
+            np.fill_diagonal(correlation, np.nan)
+        return cls(own, others, np.concatenate([each.shared for each in moments]), correlation)
+
+    def from_each_side(self) -> list["_Tile"]:
+        """The tile as each of its blocks sees it."""
+        mirrored = _Tile(self.others, self.own, self.shared.T, self.correlation.T)
+        return [self] if self.own == self.others else [self, mirrored]
+
+
+def _as_matrices(packs: pa.Table, *sides: pa.Array) -> list[np.ndarray]:
+    """For each list of symbols, their returns by the times that occur in ``packs``; NaN where there is none."""
+    lists = packs["points"].combine_chunks()
+    points = lists.flatten()
+    times, column = np.unique(points.field("time").to_numpy(), return_inverse=True)
+    matrix = np.full((len(packs) + 1, len(times)), np.nan)
+    matrix[lists.value_parent_indices().to_numpy(), column] = points.field("log_return").to_numpy()
+    return [matrix[pc.index_in(side, packs["symbol"]).fill_null(len(packs)).to_numpy()] for side in sides]
+
+
+def _best_in_tile(whole: _Tile, places: int) -> Iterator[pa.RecordBatch]:
+    for tile in whole.from_each_side():
+        score = np.nan_to_num(np.round(tile.correlation, DECIMALS), nan=-np.inf)
         for _ in range(places):
-            best = score.argmax(axis=1)
-            rows = np.flatnonzero(score[np.arange(len(own)), best] >= -1)
-            cells = rows, best[rows]
-            peers = {
-                "symbol": tile.names(own[rows]),
-                "peer": tile.names(others[best[rows]]),
-                "n_shared": shared[cells].astype(np.int64),
-                "correlation": correlation[cells],
-                "score": score[cells],
-            }
-            found.append(pa.table(peers))
+            rows = np.flatnonzero(score.max(axis=1) >= -1)
+            cells = rows, score.argmax(axis=1)[rows]
+            yield pa.record_batch(
+                {
+                    "symbol": tile.own.take(rows),
+                    "peer": tile.others.take(cells[1]),
+                    "n_shared": tile.shared[cells].astype(np.int64),
+                    "correlation": tile.correlation[cells],
+                    "score": score[cells],
+                }
+            )
             score[cells] = -np.inf
-    return pa.concat_tables(found)
 
 
-def _links_in_tile(tile: _Tile, threshold: float) -> pa.Table:
+def _links_in_tile(tile: _Tile, threshold: float) -> Iterator[pa.RecordBatch]:
     """One link per symbol, to the least symbol that it reaches within the tile."""
-    nodes = np.arange(len(tile.symbols))
-    root = nodes.copy()
-    for own, others in tile.strips(both_ways=False):
-        rows, columns = np.nonzero(np.round(tile.correlate(own, others)[1], DECIMALS) >= threshold)
-        left, right = root[own[rows]], root[others[columns]]
-        while (apart := left != right).any():
-            left, right = left[apart], right[apart]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
-            left, right = root[left], root[right]
-    linked = root != nodes
-    return pa.table({"node": tile.names(nodes[linked]), "root": tile.names(root[linked])})
+    both = pa.concat_arrays([tile.own, tile.others]).to_numpy(zero_copy_only=False)
+    symbols, node = np.unique(both, return_inverse=True)
+    rows, columns = np.nonzero(np.round(tile.correlation, DECIMALS) >= threshold)
+    root = least_linked(len(symbols), node[rows], node[len(tile.own) + columns])
+    yield pa.record_batch({"node": symbols, "root": symbols[root]}).filter(root != np.arange(len(symbols)))
 
 
 def _per_tile(
-    returns: DataFrame, evaluate: Callable[[_Tile], pa.Table], schema: str, min_shared: int, blocks: int | None
+    returns: DataFrame,
+    evaluate: Callable[[_Tile], Iterator[pa.RecordBatch]],
+    schema: str,
+    min_shared: int,
+    blocks: int | None,
 ) -> DataFrame:
-    """Run ``evaluate`` on every tile. Returns travel packed by the month, to keep the shuffle lean."""
+    """Run ``evaluate`` on every tile. A symbol with too few returns to have any correlation is in none."""
     point = F.struct(F.unix_micros("bar_ts").alias("time"), "log_return")
-    month = clock.bucket_start("bar_ts", _PACK_MINUTES).alias("month")
-    packs = checkpoint(returns.groupBy("symbol", month).agg(F.collect_list(point).alias("points")).drop("month"))
-    blocks = blocks or _block_count(packs)
+    week = F.unix_micros(clock.bucket_start("bar_ts", _SLICE_MINUTES)).alias("slice")
+    packs = checkpoint(returns.groupBy("symbol", week).agg(F.collect_list(point).alias("points")))
+    lengths = packs.groupBy("symbol").agg(F.sum(F.array_size("points")).alias("length"))
+    roster = broadcast_if_small(lengths.where(F.col("length") >= min_shared).select("symbol"))
+    cores = packs.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks or block_count(roster.count(), cores)
+
+    def evaluate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in consecutive_groups(batches, ["tile"]):
+            yield from evaluate(_Tile.of(tile, min_shared))
+
     return (
-        packs.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+        packs.join(roster, "symbol", "left_semi")
+        .unionByName(roster.withColumn("slice", F.lit(-(2**63))), allowMissingColumns=True)
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
-        .repartition(min(blocks * blocks, 4 * packs.sparkSession.sparkContext.defaultParallelism), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: evaluate(_Tile(tile, min_shared)), schema)
+        .repartition(min(blocks * blocks, 4 * cores), "tile")
+        .sortWithinPartitions("tile", "slice")
+        .mapInArrow(evaluate_all, schema)
     )
-
-
-def _block_count(packs: DataFrame) -> int:
-    """Enough blocks for a tile to fit a task, and for the tiles to keep the cluster busy."""
-    points = packs.select("symbol", F.explode(F.col("points")["time"]).alias("time"))
-    symbols, times = points.agg(F.approx_count_distinct("symbol"), F.approx_count_distinct("time")).first()
-    to_fit = max(symbols / _BLOCK_SYMBOLS, symbols * times / _BLOCK_CELLS)
-    to_spread = min(symbols / _STRIP_SYMBOLS, sqrt(4 * packs.sparkSession.sparkContext.defaultParallelism))
-    return ceil(max(1, to_fit, to_spread))
