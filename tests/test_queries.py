@@ -1,9 +1,9 @@
 """Every ready-made query against the DuckDB statement of its result."""
 
 import importlib
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -26,6 +26,7 @@ CUT = [
     "open_bars",
     "indicators_as_of",
     "timeframe_alignment",
+    "buffer_indicators",
     "tick_indicator_join",
     "last_ticks",
     "lateness_profile",
@@ -52,30 +53,30 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def results(
-    request: pytest.FixtureRequest, spark: SparkSession, odd_tables: str, empty_tables: str, sample_tables: Path
+    request: pytest.FixtureRequest, spark: SparkSession, odd_tables: str, empty_tables: str
 ) -> Iterator[dict[tuple[str, str], Future]]:
     """Actual and expected rows of the selected cases. Queries this small leave cores idle, so several run."""
     cutting = spark.newSession()
     cutting.conf.set(PIECE_ROWS_SETTING, 40)
-    setups = {
-        "sample": (spark, str(sample_tables / "sf0.01")),
-        "odd": (spark, odd_tables),
-        "cut": (cutting, odd_tables),
-        "empty": (spark, empty_tables),
-    }
+    setups = {"odd": (spark, odd_tables), "cut": (cutting, odd_tables), "empty": (spark, empty_tables)}
+    if "TEST_DATA_DIR" in os.environ:
+        setups["sample"] = spark, str(request.getfixturevalue("sample_tables") / "sf0.01")
 
     def run(name: str, tables: str) -> tuple:
         session, folder = setups[tables]
         return QUERIES[name](session, folder).toArrow(), run_sql(STATEMENTS[name], folder)
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [case for case in selected if case["tables"] in setups]
     with ThreadPoolExecutor(5) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query_gives_the_rows_of_its_statement(results, name, tables):
+def test_query_gives_the_rows_of_its_statement(request, results, name, tables):
+    if tables == "sample":
+        request.getfixturevalue("sample_tables")
     actual, expected = results[name, tables].result()
     assert (len(expected) == 0) == (tables == "empty")
     assert_same_rows(actual, expected)
