@@ -37,7 +37,8 @@ def text_key() -> Column:
 
 def texts_of(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """``doc_id``, the whole ``text`` and ``columns``. A table too small to be split is dealt to all cores."""
-    return spread(docs.select("doc_id", whole_text().alias("text"), *columns), _LEAST_SPLIT_BYTES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *columns)
+    return spread(texts, _LEAST_SPLIT_BYTES)
 
 
 def as_table(rows: DataFrame, purpose: str) -> DataFrame:

@@ -48,7 +48,8 @@ def deduplicate(docs: DataFrame, history: DataFrame | None = None, shard_slots:
     A repeated row counts in ``group_size`` each time and gets the same verdict. A null id loses to
     any other, and stays only where its whole group has none.
     """
-    digests = checkpoint(digests_of(docs))
+    # Numbered, so that even rows which are alike in every column can be dealt to different tasks.
+    digests = checkpoint(digests_of(docs).withColumn("row", F.monotonically_increasing_id()))
     delivery = digests
     if history is None:
         middle = digests.agg(F.min("doc_id") / 2 + F.max("doc_id") / 2).first()[0]
