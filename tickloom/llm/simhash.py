@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import look_up, text_key, texts_of
 from tickloom.llm.words import as_bytes
-from tickloom.operators.components import least_connected
+from tickloom.operators.components import least_connected, least_linked
 from tickloom.operators.series import rows_per_piece
 from tickloom.workspace import broadcast_if_small, checkpoint
 
@@ -149,12 +149,7 @@ def _contracted(links: DataFrame) -> DataFrame:
 
     def to_stars(share: pa.Table) -> pa.Table:
         nodes, ends = np.unique(np.concatenate([share["node"], share["root"]]), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": nodes, "root": nodes[root]})
+        return pa.table({"node": nodes, "root": nodes[least_linked(len(nodes), *np.split(ends, 2))]})
 
     links = checkpoint(links)
     shares = links.count() // rows_per_piece(links.sparkSession) + 1
