@@ -6,7 +6,6 @@ compared with them by the Jensen-Shannon distance, which runs from 0 (same) to 1
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -104,8 +103,16 @@ def apply_rules(docs: DataFrame, references: Mapping[str, Reference], rules: Rul
         for batch in in_slices(batches):
             for language, rows in _by_language(batch):
                 candidates = [references[language]] if language in references else list(references.values())
-                counts = np.array([_counts(text) for text in as_bytes(rows["text"])], np.int64)
-                columns = [rows["doc_id"], *counts.T, *_distances(rows["text"], candidates)]
+                words, byte_counts = Words.of(rows["text"]), _byte_counts(rows["text"])
+                columns = [
+                    rows["doc_id"],
+                    words.per_text(),
+                    words.per_text(pc.utf8_length(words.distinct).to_numpy()),
+                    byte_counts[:, list(SYMBOLS)].sum(axis=1),
+                    list(map(_repeated_lines, as_bytes(rows["text"]))),
+                    _words_in_repeated_windows(words),
+                    *_distances(words, byte_counts @ CLASS_OF_BYTE, candidates),
+                ]
                 yield pa.record_batch(columns, ["doc_id", *_COUNTS, "character_distance", "word_distance"])
 
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
@@ -148,9 +155,8 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str | None, pa.RecordB
         yield language, batch.filter(pc.equal(coded.indices, code))
 
 
-def _character_histograms(texts: pa.Array) -> np.ndarray:
-    byte_counts = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in as_bytes(texts)]
-    return np.array(byte_counts) @ CLASS_OF_BYTE
+def _byte_counts(texts: pa.Array) -> np.ndarray:
+    return np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in as_bytes(texts)])
 
 
 def _tallies(texts: pa.Array) -> dict[str, tuple]:
@@ -161,31 +167,38 @@ def _tallies(texts: pa.Array) -> dict[str, tuple]:
     is_letters = pc.utf8_is_alpha(plain.dictionary)
     return {
         "word": (plain.dictionary.filter(is_letters), pa.array(counts).filter(is_letters)),
-        "class": (list(CHARACTER_CLASSES), _character_histograms(texts).sum(axis=0)),
+        "class": (list(CHARACTER_CLASSES), _byte_counts(texts).sum(axis=0) @ CLASS_OF_BYTE),
         "all": (["words"], [len(words.codes)]),
     }
 
 
-def _distances(texts: pa.Array, candidates: list[Reference]) -> list[pa.Array]:
+def _distances(words: Words, characters: np.ndarray, candidates: list[Reference]) -> list[pa.Array]:
     """Each text's character and word distances from the candidate to which their sum is least."""
-    words, characters = Words.of(texts), _character_histograms(texts)
-    plain, nearest = words.plain_forms(), np.full((2, len(texts)), np.inf)
+    plain, nearest = words.plain_forms(), np.full((2, words.n_texts), np.inf)
     for reference in candidates:
         bins = len(reference.word_counts)
         bin_no = pc.index_in(plain, pa.array(reference.common_words, plain.type)).fill_null(bins - 1).to_numpy()
-        histograms = np.bincount(words.text_no * bins + bin_no[words.codes], minlength=len(texts) * bins)
+        histograms = np.bincount(words.text_no * bins + bin_no[words.codes], minlength=words.n_texts * bins)
         by_characters = jensen_shannon(characters, reference.character_counts)
         by_words = jensen_shannon(histograms.reshape(-1, bins), reference.word_counts)
         nearest = np.where(by_characters + by_words < nearest.sum(axis=0), [by_characters, by_words], nearest)
     return [pa.array(distances, mask=np.isinf(distances)) for distances in nearest]
 
 
-def _counts(text: bytes) -> tuple[int, int, int, int, int]:
-    words = text.split()
+def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(*(words[skip:] for skip in range(REPEAT_WINDOW))))
-    seen = Counter(windows)
-    repeated = [start for start, window in enumerate(windows) if seen[window] > 1] if len(seen) < len(windows) else []
-    covered = sum(min(after - start, REPEAT_WINDOW) for start, after in zip(repeated, [*repeated[1:], len(words)]))
-    symbols = len(text) - len(text.translate(None, SYMBOLS))
-    return len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines)), covered
+    return len(lines) - len(set(lines))
+
+
+def _words_in_repeated_windows(words: Words) -> np.ndarray:
+    """Equal windows of a text get equal numbers, exactly: first those of one word, then ever longer ones."""
+
+    def numbered(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)[1]
+
+    windows, length = numbered(words.text_no, words.codes), 1
+    while step := min(length, REPEAT_WINDOW - length):
+        windows, length = numbered(windows[:-step], windows[step:]), length + step
+    starts = np.flatnonzero(np.bincount(windows)[windows] > 1)
+    covered = np.minimum(np.diff(starts, append=len(words.codes)), REPEAT_WINDOW)
+    return np.bincount(words.text_no[starts], covered, words.n_texts).astype(np.int64)
