@@ -63,6 +63,8 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "none", True),
     ("Copyright 2020 Example Works\nAll rights reserved", ["LicenseRef-All-Rights-Reserved"], "proprietary", False),
     ("This text is in the public domain.", ["LicenseRef-Public-Domain"], "public_domain", False),
+    ("// SPDX-License-Identifier: LGPL-3.0-or-later\nint x;", ["LGPL-3.0-or-later"], "copyleft", False),
+    ("Distributed under MIT.", ["MIT"], "permissive", False),
     ("She studied at MIT and reserved a table.", [], "none", False),
 ]
 

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-# A sentence is about legal terms only if it contains one of these. Every known sentence does.
+# A sentence is taken to be about legal terms only if it contains one of these.
 CUES = (
     "licen[cs]",
     "copyright",
@@ -10,15 +10,15 @@ CUES = (
     "permission",
     "warrant",
     "redistribut",
-    "public\\W+domain",
-    "creative\\W+commons",
+    r"public\W+domain",
+    r"creative\W+commons",
     "advertising",
-    "under\\W+(?:the\\W+)?(?:cc|[al]?gpl|gnu)",
+    r"under\W+(?:the\W+terms\W+of\W+)?(?:(?:the|an?)\W+)?(?:[al]?gpl|(?:cc0?|gnu|mit|mpl|apache|bsd|[234]\W+clause)\b)",
 )
 
 _GRANT = (
-    "(?:licensed|released|distributed|available|published|provided) (?:to you )?"
-    "under (?:the terms of )?(?:the |an? )?"
+    "(?:(?:licensed|released|distributed|available|published|provided) (?:to you )?"
+    "under (?:the terms of )?(?:the |an? )?|spdx license identifier )"
 )
 _GNU = "(?:gnu )?(?:(a)ffero |(l)esser |(l)ibrary )?general public license"
 _GNU_VERSION = "(?:as published by the free software foundation )?(?:either )?(?:version |v ?)(2.1|[123])(?:.0)?"
@@ -40,7 +40,7 @@ SENTENCES = (
     ("APACHE-COPY", "you may obtain a copy of the license at"),
     ("APACHE-AS-IS", "software distributed under the license is distributed on an as is basis"),
     ("APACHE-SEE", "see the license for the specific language governing permissions"),
-    ("MPL", "(?:subject to the terms of the |under the )mozilla public license (?:version |v ?)?2.0"),
+    ("MPL", f"(?:subject to the terms of the |{_GRANT})(?:mozilla public license|mpl) (?:version |v ?)?2.0"),
     ("$1$2$3GPL-$4", f"(?:{_GRANT}|modify it under the terms of the ){_GNU} {_GNU_VERSION}"),
     ("$1GPL-$2", f"{_GRANT}(?:gnu )?([al]?)gpl ?(?:version |v ?)?(2.1|[123])(?:.0)?"),
     ("OR-LATER", "or (?:at your option )?(?:any )?later"),
