@@ -6,9 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, odd_rows
+from tests.llm.support import documents, odd_rows, prose, rows_of
 from tests.support.rows import frame, to_pandas, values
-from tickloom.llm.mixing import DIMENSIONS, Mixture, mix, rake
+from tickloom.llm.mixing import DIMENSIONS, Mixture, mix, rake, sample
 
 WEIGHTS = {"topic": {"art": 1, "law": 1}, "lang": {"de": 2, "en": 3}, "source": {"books": 3, "news": 3, "web": 4}}
 
@@ -56,8 +56,8 @@ def test_a_scarce_level_is_taken_whole_and_an_unweighted_one_not_at_all(spark):
 
 def test_odd_rows_get_the_same_verdicts_in_any_layout(spark):
     mixed = mix(documents(spark, odd_rows()))
-    verdicts = values(mixed, by="doc_id text_key")
-    again = values(mix(documents(spark, odd_rows()[::-1]).repartition(5)), by="doc_id text_key")
+    verdicts = values(mixed, by="doc_id lang")
+    again = values(mix(documents(spark, odd_rows()[::-1]).repartition(5)), by="doc_id lang")
     assert [row[:5] + row[6:] for row in verdicts] == [row[:5] + row[6:] for row in again]
     assert len(verdicts) == len(odd_rows()) == len(set(verdicts)) + 1
     assert verdicts[0][:3] == (None, "", "")
@@ -65,6 +65,14 @@ def test_odd_rows_get_the_same_verdicts_in_any_layout(spark):
     assert all(0 < chance <= 1 for chance in values(mixed, "probability"))
 
 
+def test_a_sample_is_the_kept_rows_with_all_their_columns(spark):
+    docs = documents(spark, odd_rows() + rows_of((prose(seed, 2000) for seed in range(60)), 100))
+    drawn = sample(docs, Mixture(seed=3))
+    assert drawn.columns == docs.columns
+    kept = [values(mix(docs, Mixture(seed=seed)).where("kept"), "doc_id", by="doc_id") for seed in (3, 4)]
+    assert values(drawn, "doc_id", by="doc_id") == kept[0] != kept[1]
+
+
 def test_an_empty_table_and_impossible_mixtures(spark):
     assert mix(documents(spark, [])).isEmpty()
     for settings in ({"share": 2}, {"weights": {"colour": {}}}, {"weights": {"lang": {"en": -1}}}):

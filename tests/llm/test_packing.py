@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, normalizers
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.faults import failing_once
 from tests.support.rows import to_pandas, values
-from tickloom.llm.packing import ID, assemble, manifest, pack
+from tickloom.llm.packing import ID, assemble, pack, with_checksums
 from tickloom.llm.round_robin import CREDIT_PER_TOKEN, RoundRobin
 from tickloom.llm.vocabulary import Encoder, read_definition
 
@@ -82,7 +82,7 @@ def test_every_id_of_odd_rows_lies_once_in_a_full_window(session, tokenizer):
     pieces = pack(documents(session, odd_rows()), window=256)
     windows = {number: np.frombuffer(ids, ID) for number, ids in values(assemble(pieces, 256), "sequence_id", "ids")}
     placed, used = Counter(), []
-    for doc_id, start, length, checksum, doc_tokens, number, offset, _ in values(manifest(pieces)):
+    for doc_id, start, length, checksum, doc_tokens, number, offset, *_ in values(with_checksums(pieces)):
         ids = windows[number][offset : offset + length]
         assert 0 < length == len(ids) and zlib.crc32(ids) == checksum
         placed.update((doc_id, doc_tokens, place, token) for place, token in enumerate(ids.tolist(), start))

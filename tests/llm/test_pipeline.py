@@ -55,9 +55,11 @@ def test_a_repeated_row_stays_once_and_a_reused_id_loses_only_its_copy(session,
     assert Counter((doc_id, (text or "").lower()) for doc_id, text in kept) == Counter(expected)
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
-    assert packed.isEmpty() and "sequence_id" in packed.columns
+def test_the_command_on_an_empty_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", write_corpus(tmp_path, [], []), f"{tmp_path}/windows"])
+    corpus_pipeline.main()
+    windows = spark.read.parquet(f"{tmp_path}/windows")
+    assert windows.isEmpty() and windows.columns == ["sequence_id", "ids", "n_tokens", "offsets"]
 
 
 def test_a_look_up_too_large_to_broadcast_loses_and_doubles_no_row(cramped):

@@ -2,7 +2,7 @@
 
 Iterative proportional fitting (raking) scales the sampling rate of every cell, one dimension after
 another, until the expected tokens meet all the marginal targets. Only the table of cells is
-iterated on; texts are read once and never shuffled. Everything is built-in Spark SQL.
+iterated on; texts are not shuffled. Everything is built-in Spark SQL.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import with_computed
-from tickloom.llm.corpus import look_up, text_key, texts_of
+from tickloom.llm.corpus import look_up, texts_of, whole_text
 from tickloom.operators.series import rows_per_piece
 from tickloom.workspace import checkpoint
 
@@ -53,7 +53,7 @@ class Mixture:
 def mix(
     docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None
 ) -> DataFrame:
-    """For every row: ``doc_id``, its levels, ``n_tokens``, its calibrated ``probability``, ``kept`` and ``text_key``.
+    """For every row: ``doc_id``, its levels, ``n_tokens``, its calibrated ``probability`` and ``kept``.
 
     ``topic`` and ``tokens`` name columns of ``docs``. Without them, the topic is :func:`hashed_topic`
     and the tokens are the words and one end mark. A null level is the level "", and null tokens are 0.
@@ -61,26 +61,38 @@ def mix(
     No document is drawn twice, so a level with too few tokens is taken whole and stays below its
     target. The draw is a hash of seed, id and text: a retry, or a repeated row, gets the same verdict.
     """
-    given = {name: F.col(column).alias(name) for name, column in (("topic", topic), ("n_tokens", tokens)) if column}
-    rows = texts_of(docs, "source", "lang", *given.values())
-    if len(given) < 2:
-        rows = with_computed(rows, words=F.regexp_extract_all("text", F.lit(r"\S+"), 0))
-        derived = {"topic": hashed_topic(F.col("words")), "n_tokens": F.array_size("words") + 1}
-        rows = rows.withColumns({name: column for name, column in derived.items() if name not in given})
-    cell = F.struct(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in DIMENSIONS))
-    n_tokens = F.coalesce(F.col("n_tokens").cast("bigint"), F.lit(0))
-    described = checkpoint(rows.select("doc_id", text_key(), cell.alias("cell"), n_tokens.alias("n_tokens")))
+    named = {"_topic": topic, "_tokens": tokens}
+    given = texts_of(docs, "source", "lang", *(F.col(column).alias(name) for name, column in named.items() if column))
+    described = _described(given, topic and "_topic", tokens and "_tokens")
+    described = checkpoint(described.select("row.doc_id", "cell", "n_tokens", "draw"))
+    return _drawn(described, mixture).select(
+        "doc_id", *(F.col("cell")[name].alias(name) for name in reversed(DIMENSIONS)), "n_tokens", "probability", "kept"
+    )
+
+
+def sample(
+    docs: DataFrame, mixture: Mixture = Mixture(), topic: str | None = None, tokens: str | None = None
+) -> DataFrame:
+    """The rows that :func:`mix` keeps, with all their columns. They are read twice rather than joined to verdicts."""
+    return _drawn(_described(docs, topic, tokens), mixture).where("kept").select("row.*")
 
+
+def _described(docs: DataFrame, topic: str | None, tokens: str | None) -> DataFrame:
+    """Each whole ``row`` with its ``cell``, its ``n_tokens`` and the hash that decides its ``draw``."""
+    row, words = F.col("row"), F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
+    draw = F.xxhash64(F.col("doc_id").cast("bigint"), whole_text())
+    rows = docs.select(F.struct("*").alias("row"), draw.alias("draw"), "text")
+    rows = rows if topic and tokens else with_computed(rows, words=words)
+    levels = {"topic": row[topic] if topic else hashed_topic(F.col("words")), "lang": row.lang, "source": row.source}
+    cell = F.struct(*(F.coalesce(levels[name].cast("string"), F.lit("")).alias(name) for name in DIMENSIONS))
+    n_tokens = F.coalesce(row[tokens], F.lit(0)) if tokens else F.array_size("words") + 1
+    return rows.select("row", cell.alias("cell"), n_tokens.cast("bigint").alias("n_tokens"), "draw")
+
+
+def _drawn(described: DataFrame, mixture: Mixture) -> DataFrame:
     rates = rake(described.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), mixture)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text_key"), 11) / 2**53
-    return look_up(described, rates.select("cell", "probability"), "cell").select(
-        "doc_id",
-        *(F.col("cell")[name].alias(name) for name in reversed(DIMENSIONS)),
-        "n_tokens",
-        "probability",
-        (draw < F.col("probability")).alias("kept"),
-        "text_key",
-    )
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "draw"), 11) / 2**53
+    return look_up(described, rates.drop("tokens"), "cell").withColumn("kept", uniform < F.col("probability"))
 
 
 def hashed_topic(words: Column) -> Column:

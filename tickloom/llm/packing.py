@@ -49,7 +49,8 @@ def pack(
 
     ``start`` and ``length`` place a piece among its document's ``doc_tokens`` ids, which end with
     ``end_id``; ``sequence_id`` and ``offset`` place it in a window. Every row is packed as a document
-    of its own, also an empty or a repeated one. A null source counts as the source "".
+    of its own, also an empty or a repeated one. A null source counts as the source "". Within a
+    source, documents follow the order of the input's partitions.
 
     ``weights`` are the target proportions by source, by default those of the corpus. Once a source
     has run out the others fill its share, and sources without a weight come last.
@@ -76,10 +77,10 @@ def pack(
     return placed.mapInArrow(lambda batches: (_cut(each, order, window) for each in in_slices(batches, "ids")), _PIECES)
 
 
-def manifest(pieces: DataFrame) -> DataFrame:
-    """The pieces with the CRC-32 of their ids in place of the ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with the CRC-32 of their ids, by which a data loader can verify what it reads."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids")
 
 
 def assemble(pieces: DataFrame, window: int = WINDOW) -> DataFrame:

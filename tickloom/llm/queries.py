@@ -43,7 +43,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training windows, with a checksum of its ids."""
-    return packing.manifest(packing.pack(load(spark, data_dir, "documents")))
+    return packing.with_checksums(packing.pack(load(spark, data_dir, "documents"))).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raked_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's calibrated probability, and whether it is in the half of the tokens that is drawn."""
-    return mixing.mix(load(spark, data_dir, "documents")).drop("text_key")
+    return mixing.mix(load(spark, data_dir, "documents"))
