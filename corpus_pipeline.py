@@ -3,13 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the documents that they keep,
 with the columns of ``documents`` and no others. A null text counts as an empty one but is passed
 on as it is, and an empty table stays empty. Rows with the same id and text are one document, which
-leaves a deduplicating or mixing stage at most once.
+leaves a deduplicating stage at most once; the other stages treat all its rows alike.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import exact_dedup, mixing, packing, quality_classifier, simhash
 from tickloom.llm.corpus import DOCUMENT_COLUMNS, as_table, load, survivors
+from tickloom.session import build_session
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, with flatter shares of sources, languages and topics."""
-    return survivors(docs, mixing.mix(docs))
+    return mixing.sample(docs.select(*DOCUMENT_COLUMNS))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a window that mirrors the mixture; the result has a row per piece of a document."""
-    return packing.manifest(packing.pack(docs))
+    return packing.with_checksums(packing.pack(docs))
 
 
 STAGES = [
@@ -53,3 +56,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Turn a folder with the tables ``documents`` and ``labels`` into Parquet with one row per training window."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session()
+    packing.assemble(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
