@@ -1,7 +1,7 @@
 """What each piece of a cut series takes over from the pieces before it, found in one pass.
 
 Every piece is reduced to a summary: its rows, its sums, its first and last few values, and its
-effect on each average. The number of cuts is bounded, so the summaries are chained on the driver.
+effect on each average. The number of cuts is bounded, so the summaries can be collected and chained.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
