@@ -3,7 +3,6 @@
 import json
 import os
 import string
-from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -19,7 +18,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # An encoder forgets the fragments that it has seen once they take this much memory.
 MEMO_BYTES = 32 * 2**20
-_FRAGMENTS_PER_CALL = 1024
+_FRAGMENTS_PER_RUN = 128
 
 
 def read_definition(path: str | None = None) -> str:
@@ -88,16 +87,23 @@ class Encoder:
             whole = (self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
             ids = pa.array(whole, self._ids.type)
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._is_letter[data[:-1]] & self._ends_letters[data[1:]]
-        is_cut[:-2] |= (data[:-1] == ord(" ")) & self._is_visible[data[1:]]
+        is_cut = self._safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = fragments.dictionary_encode()
+        coded = _strings(data, cuts).dictionary_encode()
         ids = self._recalled(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether cutting before each byte leaves the ids as they are; false at both ends."""
+        text, tables = data.tobytes(), (self._is_letter, self._ends_letters, self._is_visible)
+        is_letter, ends_letters, is_visible = (np.frombuffer(text.translate(table), bool) for table in tables)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
+        is_cut[1:-1] |= is_letter[:-1] & ends_letters[1:]
+        is_cut[0] = False
+        return is_cut
+
     def _forget(self) -> None:
         self._fragments, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -113,13 +119,22 @@ class Encoder:
         return self._ids.take(places)
 
     def _encoded(self, fragments: pa.Array) -> pa.ListArray:
-        """Many fragments go into one call. Tokens spell their text byte for byte, which shows where each ends."""
-        starts = range(0, len(fragments), _FRAGMENTS_PER_CALL)
-        calls = (fragments[start : start + _FRAGMENTS_PER_CALL].to_pylist() for start in starts)
-        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), np.uint32)
-        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), raw_bytes(fragments)[1], side="right")
-        return pa.ListArray.from_arrays(offsets, ids)
+        """Fragments are encoded in runs, joined where they could be cut again.
+
+        Tokens spell their text byte for byte, which shows where each fragment's ids end.
+        """
+        data, bounds = raw_bytes(fragments)
+        is_joined = self._safe_cuts(data)[bounds]
+        is_joined[:-1] &= np.diff(bounds) > 1
+        is_joined[::_FRAGMENTS_PER_RUN] = False
+        runs = _strings(data, bounds[~is_joined]).to_numpy(zero_copy_only=False)
+        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right"), ids)
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
 def _is_plain_byte_level(tokenizer: tokenizers.Tokenizer) -> bool:
