@@ -30,7 +30,7 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING = (
     "kept keep_id text_key digest shard node root least rows id key stays count words topic n_tokens cell "
-    "probability spans terms term sentences queue place ids grade grading score position block system tie row draw"
+    "probability spans terms term sentences queue place ids grade grading score position block system opening row draw"
 ).split()
 
 

@@ -87,10 +87,10 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, cramped
         assert [text[span["start"] : span["end"]] for span in spans] == targets
 
 
-def test_tied_turns_have_one_order_however_they_arrive(spark):
-    rows = [(1, 0, "user", text) for text in "abcdef"]
-    forward, backward = (values(format_windows(table(spark, "conversations", each))) for each in (rows, rows[::-1]))
-    assert forward == backward
+def test_tied_turns_go_by_role_and_then_by_their_whole_text(session):
+    rows = [(1, 0, role, f"{start * 40}{end}") for role in ("assistant", "user") for start in "abcdef" for end in "xyz"]
+    ((_, *read),) = values(read_back(format_windows(table(session, "conversations", rows[::-1]))))
+    assert tuple(read[:4]) == summaries(rows)[1]
 
 
 def test_an_empty_table_and_an_impossible_budget(spark):

@@ -8,7 +8,7 @@ that each of them is a target exactly once.
 import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
@@ -27,6 +27,9 @@ SYSTEM, ASSISTANT = "system", "assistant"
 
 _ROWS_AT_A_TIME = 512
 
+# The points at which a long conversation is cut are sent to all tasks, so they hold only this much of a text.
+_OPENING_CHARACTERS = 32
+
 _WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -71,8 +74,8 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokenizer_path:
     ``first_turn`` of ``conv_id``, counted from 0. No turn is ever cut: one that does not fit beside
     the system turn gets a window of its own, whose ``n_tokens`` shows that it is over the budget.
 
-    Every row is a turn, a repeated one too. Rows go by ``turn``, with null last and ties in a fixed
-    order. A null role is an empty one, and the rows without ``conv_id`` are one conversation.
+    Every row is a turn, a repeated one too. Rows go by ``turn`` with null last, then by role and
+    text. A null role is an empty one, and the rows without ``conv_id`` are one conversation.
     """
     definition = read_definition(tokenizer_path)
 
@@ -130,8 +133,9 @@ def _blocks(turns: DataFrame, budget: Budget) -> DataFrame:
         F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"),
         F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
         whole_text().alias("text"),
-    ).withColumn("tie", F.xxhash64("role", "text"))
-    series = Series.of(rows, ["conversation"], ["turn", "tie"], stored=True)
+    ).withColumn("opening", F.left("text", F.lit(_OPENING_CHARACTERS)))
+    series = Series.of(rows, ["conversation"], ["turn", "role", "opening"], stored=True)
+    series = replace(series, order=("turn", "role", "text"))
     system_text = latest(F.when(F.col("role") == SYSTEM, F.col("text")))
     numbered = series.preceding(position=total(F.lit(1)), system=system_text).result().fillna(0, ["position"])
 
