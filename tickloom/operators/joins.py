@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import Series, latest
-from tickloom.workspace import broadcast_rows
+from tickloom.workspace import broadcast_rows, is_tiny
 
 MAX_SALTS = 256
 
@@ -30,11 +30,11 @@ def values_as_of(series: Series, moments: DataFrame, values: Sequence[str]) -> D
 def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
     """Join many rows, of which one key may hold any share, to a far smaller narrow table.
 
-    The table is counted and, if small, broadcast. Otherwise every key is salted: its rows are dealt
+    The table is measured and, if small, broadcast. Otherwise every key is salted: its rows are dealt
     out by ``spread_by``, and each salt meets its own copy of the table.
     """
     spark = rows.sparkSession
-    if dimension.count() <= broadcast_rows(spark):
+    if is_tiny(dimension) or dimension.count() <= broadcast_rows(spark):
         return rows.join(F.broadcast(dimension), list(keys), how)
     salts = min(spark.sparkContext.defaultParallelism, MAX_SALTS)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.table import Table, is_time_to_compact
-from tickloom.workspace import broadcast_if_small
+from tickloom.workspace import broadcast_if_small, is_tiny
 
 
 def latest_written(rows: DataFrame) -> DataFrame:
@@ -32,7 +32,10 @@ class Carried:
         held = self._table.read(before=batch_no)
         if not self._table.exists():
             return held
-        return self._current(held.join(broadcast_if_small(rows.select("symbol").distinct()), "symbol", "left_semi"))
+        symbols = rows.select("symbol").distinct()
+        if not is_tiny(held):
+            symbols = broadcast_if_small(symbols)
+        return self._current(held.join(symbols, "symbol", "left_semi"))
 
     def save(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch's rows, unless an earlier attempt has."""

@@ -68,6 +68,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the sources behind ``rows`` have fewer bytes than a broadcast may have rows, which saves counting."""
+    return source_bytes(rows) <= broadcast_rows(rows.sparkSession)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and count a narrow side of a join. Beyond :func:`broadcast_rows` the join shuffles both sides."""
     rows = checkpoint(rows)
