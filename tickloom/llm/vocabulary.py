@@ -111,7 +111,9 @@ class Encoder:
         """The ids of distinct fragments, of which only the unseen ones are encoded."""
         if self._fragments.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
-        places = pc.index_in(fragments, self._fragments).fill_null(-1).to_numpy().copy()
+        # Asked this way round, the hash table is built over the few fragments and not over the memo.
+        recurring, places = pc.index_in(self._fragments, fragments), np.full(len(fragments), -1)
+        places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
         if len(new := fragments.filter(places < 0)):
             places[places < 0] = len(self._fragments) + np.arange(len(new))
             self._fragments = pa.concat_arrays([self._fragments, new])

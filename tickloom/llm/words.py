@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The text that a task works on at a time. Arrays with an entry per word take a few times as much.
-SLICE_BYTES = 8 * 2**20
+# The text that a task works on at a time. Arrays with an entry per word take some twenty times as much.
+SLICE_BYTES = 3 * 2**20
 
 # Classes of characters by the first byte of their UTF-8 form, which outside ASCII tells the script.
 CHARACTER_CLASSES = {
@@ -45,7 +45,9 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterat
 def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows that hold about ``SLICE_BYTES`` each."""
     slice_no = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    return pairwise([*np.unique(slice_no, return_index=True)[1], len(values)])
+    yield from pairwise([*np.unique(slice_no, return_index=True)[1], len(values)])
+    # A worker outlives its task, and would otherwise hold on to Arrow's freed memory while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
