@@ -51,6 +51,7 @@ CASES = [
     ("\n\n".join(MIT), ["MIT"], "permissive", False),
     ("\n\n".join(MIT[::-1]), [], "none", True),
     ("\n\n".join(MIT[::2]), [], "none", True),
+    (" ".join([*MIT[:2], "The Software shall be used on weekdays only.", MIT[2]]), [], "none", True),
     (GNU.format("General", 2), ["GPL-2.0-or-later"], "copyleft", False),
     (GNU.format("Lesser General", 2.1), ["LGPL-2.1-or-later"], "copyleft", False),
     (APACHE, ["Apache-2.0"], "permissive", False),

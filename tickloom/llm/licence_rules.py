@@ -12,7 +12,8 @@ CUES = (
     "redistribut",
     r"public\W+domain",
     r"creative\W+commons",
-    "advertising",
+    r"advertising\W+materials",
+    r"software\W+(?:shall|may|must)",
     r"under\W+(?:the\W+terms\W+of\W+)?(?:(?:the|an?)\W+)?(?:[al]?gpl|(?:cc0?|gnu|mit|mpl|apache|bsd|[234]\W+clause)\b)",
 )
 

@@ -2,8 +2,8 @@
 
 See German et al., "A Sentence-Matching Method for Automatic License Identification of Source Code
 Files" (2010). The sentences about legal terms are normalised and mapped to identifiers, and ordered
-rules are matched against that sequence. So a notice with a clause added, missing or out of place is
-not mistaken for the licence that it resembles.
+rules are matched against that sequence. So a notice with such a sentence added, missing or out of
+place is not mistaken for the licence that it resembles.
 """
 
 from pyspark.sql import Column, DataFrame
