@@ -40,7 +40,7 @@ def grades_from_flags(labels: DataFrame) -> DataFrame:
 
 
 def fit(
-    docs: DataFrame, ratings: DataFrame, top_grade: int = TOP_GRADE, max_rows: int = 10_000, l1: float = 2.0
+    docs: DataFrame, ratings: DataFrame, top_grade: int = TOP_GRADE, max_rows: int = 10_000, l1: float = 1.0
 ) -> OrdinalModel:
     """Fit on at most ``max_rows`` rated documents, chosen by a hash of their ids, with their whole texts.
 
