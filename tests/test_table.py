@@ -82,3 +82,9 @@ def test_a_writer_clears_only_hidden_versions_of_its_own(spark, table, tmp_path)
         table.replace(notes(spark, **{note: 5}))
     assert sorted(int(path.name[8:18]) for path in tmp_path.iterdir()) == [0, 3, 4]
     assert held(table.read()) == "e"
+
+
+def test_a_stream_that_writes_no_rows_piles_up_no_versions(spark, table, tmp_path, frequent_compaction):
+    for batch_no in range(12):
+        table.accumulate(notes(spark), batch_no)
+    assert len(list(tmp_path.iterdir())) == 3

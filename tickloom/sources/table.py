@@ -190,9 +190,10 @@ class Table:
 
     def _live_paths(self, before: int | None) -> list[str]:
         """The versions, or partitions of versions, that nothing newer hides."""
-        live, patched = [], set()
+        live, patched, has_patch = [], set(), False
         for _, kind, name in reversed(self._versions(before)):
-            partitions = self._partitions(name) if patched or kind == "patch" else {""}
+            has_patch |= kind == "patch"
+            partitions = self._partitions(name) if has_patch else {""}
             if partitions & patched:
                 live += [name + partition for partition in sorted(partitions - patched)]
             elif partitions:

@@ -1,4 +1,4 @@
-"""What a job carries from one micro-batch to the next, kept so that a batch costs what its own symbols cost."""
+"""What a job carries from one micro-batch to the next, kept so that a batch rewrites nothing of silent symbols."""
 
 from collections.abc import Callable
 
