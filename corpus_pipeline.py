@@ -11,8 +11,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import exact_dedup, mixing, packing, quality_classifier, simhash
-from tickloom.llm.corpus import DOCUMENT_COLUMNS, as_table, load, survivors
+from tickloom.llm.corpus import DOCUMENT_COLUMNS, load, survivors
 from tickloom.session import build_session
+from tickloom.workspace import as_table
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.workspace import checkpoint
+from tickloom.workspace import as_table, checkpoint
 
 
 def least_connected(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def least_connected(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     edges = checkpoint(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = as_table(_small_star(checkpoint(_large_star(edges))), "links")
     return edges
 
 

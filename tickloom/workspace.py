@@ -51,6 +51,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back.
+
+    Unlike a checkpoint, this lets later passes read only some columns, and it resets Spark's size
+    estimate, which a loop of joins would otherwise square again and again until planning stalls.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def source_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of the sources behind ``rows``; huge if it has none."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
