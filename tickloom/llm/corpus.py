@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.workspace import broadcast_if_small, broadcast_rows, checkpoint, new_folder, spread
+from tickloom.workspace import broadcast_if_small, broadcast_rows, checkpoint, spread
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -41,13 +41,6 @@ def texts_of(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return spread(texts, _LEAST_SPLIT_BYTES)
 
 
-def as_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write wide rows to the shared folder and read them back, so that later passes read only some columns."""
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", size: Column | None = None) -> DataFrame:
     """Join ``rows``, of which one ``key`` may hold any share, to a ``table`` with one row per key.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import with_computed
 from tickloom.llm.corpus import look_up, texts_of, whole_text
 from tickloom.operators.series import rows_per_piece
-from tickloom.workspace import checkpoint
+from tickloom.workspace import as_table, broadcast_if_small, checkpoint
 
 # In the order of raking. Where the targets cannot all be met, the last one comes closest.
 DIMENSIONS = ("topic", "lang", "source")
@@ -106,27 +106,31 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add the sampling ``probability`` to rows of ``cell``, a struct of the dimensions, and its ``tokens``."""
     cells = checkpoint(cells.select("cell", "cell.*", "tokens"))
     n_cells, all_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    fits_one_task = n_cells <= rows_per_piece(cells.sparkSession)
 
-    def gathered(rows: DataFrame) -> DataFrame:
-        """A table that fits one task is put there, where the sweeps need no shuffles."""
-        return rows.coalesce(1) if n_cells <= rows_per_piece(rows.sparkSession) else rows
+    def with_level_sum(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Few cells are summed in one task, where sweeps need no shuffle. Of many, no level is ever gathered."""
+        if fits_one_task:
+            return rows.coalesce(1).withColumn("level_sum", F.sum(value).over(Window.partitionBy(name)))
+        rows = as_table(rows.drop("level_sum"), "cells")
+        return rows.join(broadcast_if_small(rows.groupBy(name).agg(F.sum(value).alias("level_sum"))), name)
 
-    state = gathered(cells).withColumn("factor", F.lit(float(mixture.share)))
+    state = cells.withColumn("factor", F.lit(float(mixture.share)))
     for name in DIMENSIONS:
-        weight = _level_weight(name, F.sum("tokens").over(Window.partitionBy(name)), mixture)
-        levels = gathered(cells).groupBy(name).agg(_level_weight(name, F.sum("tokens"), mixture).alias("weight"))
+        levels = cells.groupBy(name).agg(_level_weight(name, F.sum("tokens"), mixture).alias("weight"))
         tokens_per_weight = mixture.share * (all_tokens or 0) / (levels.agg(F.sum("weight")).first()[0] or 1)
-        state = state.withColumn(f"{name}_target", weight * tokens_per_weight)
+        target = _level_weight(name, F.col("level_sum"), mixture) * tokens_per_weight
+        state = with_level_sum(state, name, F.col("tokens")).withColumn(f"{name}_target", target)
 
     probability = F.least("factor", F.lit(1.0))
     for done in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
         for _ in range(min(_SWEEPS_PER_JOB, mixture.max_sweeps - done)):
             state = state.withColumn("previous", probability)
             for name in DIMENSIONS:
-                expected = F.sum(F.col("tokens") * probability).over(Window.partitionBy(name))
-                correction = F.coalesce(F.try_divide(f"{name}_target", expected), F.lit(0.0))
-                state = state.withColumn("factor", F.least(F.col("factor") * correction, F.lit(_LARGEST_FACTOR)))
-        state = gathered(checkpoint(state))
+                correction = F.coalesce(F.try_divide(f"{name}_target", "level_sum"), F.lit(0.0))
+                factor = F.least(F.col("factor") * correction, F.lit(_LARGEST_FACTOR))
+                state = with_level_sum(state, name, F.col("tokens") * probability).withColumn("factor", factor)
+        state = checkpoint(state)
         if state.where(F.abs(probability - F.col("previous")) > mixture.tolerance * probability).isEmpty():
             break
     return state.select("cell", "tokens", probability.alias("probability"))

@@ -16,11 +16,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import as_table, texts_of
+from tickloom.llm.corpus import texts_of
 from tickloom.llm.round_robin import RoundRobin, Turns, ranges
 from tickloom.llm.vocabulary import Encoder, read_definition
 from tickloom.llm.words import in_slices, raw_bytes
-from tickloom.workspace import broadcast_if_small, checkpoint
+from tickloom.workspace import as_table, broadcast_if_small, checkpoint
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
