@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, prose, rows_of
 from tests.support.faults import failing_once
 from tests.support.rows import to_pandas, values
 from tickloom.llm.packing import ID, assemble, pack, with_checksums
@@ -58,6 +58,12 @@ def test_encoding_by_fragments_gives_the_ids_of_whole_texts(tokenizer, encoder,
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_a_full_memo_is_forgotten_without_changing_any_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.vocabulary.MEMO_BYTES", 5_000)
+    for text in map(prose, range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
+
+
 def test_a_tokenizer_that_normalises_is_given_whole_texts():
     stripping = Tokenizer.from_str(read_definition())
     stripping.normalizer = normalizers.Strip()
@@ -114,5 +120,15 @@ def test_rare_sources_share_a_queue_and_unweighted_ones_come_last(spark):
     assert values(pack(docs, {"site7": 1}), "doc_id", by="sequence_id offset")[0] == 7
 
 
+def test_workers_do_not_carry_one_tokenizer_into_the_next_job(spark, tokenizer, tmp_path):
+    lowering = Tokenizer.from_str(read_definition())
+    lowering.normalizer = normalizers.Lowercase()
+    lowering.save(str(tmp_path / "lowering.json"))
+    docs = documents(spark, rows_of(["Mixed Case"]))
+    for path, expected in ((None, tokenizer), (str(tmp_path / "lowering.json"), lowering)):
+        (ids,) = values(pack(docs, tokenizer_path=path), "ids")
+        assert np.frombuffer(ids, ID).tolist() == [*ids_of(expected, "Mixed Case"), 1]
+
+
 def test_an_empty_table(spark):
     assert assemble(pack(documents(spark, []))).isEmpty()

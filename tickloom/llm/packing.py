@@ -8,7 +8,7 @@ every document learns its place in its queue, and is then cut where it lies; no
 until :func:`assemble` gathers the windows.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import texts_of
 from tickloom.llm.round_robin import RoundRobin, Turns, ranges
-from tickloom.llm.vocabulary import Encoder, read_definition
+from tickloom.llm.vocabulary import Encoder, shared_encoder
 from tickloom.llm.words import in_slices, raw_bytes
 from tickloom.workspace import as_table, broadcast_if_small, checkpoint
 
@@ -61,7 +61,7 @@ def pack(
     own_queue = _sources_with_own_queue(docs.select(source.alias("source")), weights, window)
     queue = F.array_position(F.lit(own_queue).cast("array<string>"), source).cast("int")
     queued = texts_of(docs, "source", queue.alias("queue"))
-    tokens = as_table(_tokenised(queued, read_definition(tokenizer_path), end_id), "tokens")
+    tokens = as_table(_tokenised(queued, shared_encoder(docs.sparkSession, tokenizer_path), end_id), "tokens")
 
     shards = checkpoint(tokens.groupBy("queue", "shard").agg(F.sum("doc_tokens").alias("tokens")))
     totals = dict(shards.groupBy("queue").agg(F.sum("tokens")).collect())
@@ -106,14 +106,13 @@ def _binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
-def _tokenised(queued: DataFrame, definition: str, end_id: int) -> DataFrame:
+def _tokenised(queued: DataFrame, encoder: Callable[[], Encoder], end_id: int) -> DataFrame:
     """Each document's ids, the task that made them as ``shard``, and its ``place`` in that task's part of its queue."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, filled = None, {}
+        filled = {}
         for batch in in_slices(batches):
-            encoder = encoder or Encoder(definition)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids, bounds = np.insert(ids.astype(ID, copy=False), bounds[1:], end_id), bounds + np.arange(len(bounds))
             places = []
             for queue, length in zip(batch["queue"].to_pylist(), np.diff(bounds).tolist()):

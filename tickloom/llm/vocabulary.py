@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from pyspark.sql import SparkSession
 
 from tickloom.llm.words import raw_bytes
 
@@ -116,8 +118,8 @@ class Encoder:
         places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
         if len(new := fragments.filter(places < 0)):
             places[places < 0] = len(self._fragments) + np.arange(len(new))
-            self._fragments = pa.concat_arrays([self._fragments, new])
-            self._ids = pa.concat_arrays([self._ids, self._encoded(new)])
+            ids = pa.concat_arrays([self._ids, self._encoded(new)])
+            self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), ids
         return self._ids.take(places)
 
     def _encoded(self, fragments: pa.Array) -> pa.ListArray:
@@ -135,6 +137,23 @@ class Encoder:
         return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right"), ids)
 
 
+def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
+    """Broadcast a tokenizer file. The function returned gives a task the one encoder of its Python worker.
+
+    A worker keeps a broadcast value between tasks, so they share the parsed tokenizer and the
+    fragments seen so far. Ids never depend on those, and a new worker simply starts afresh.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": read_definition(path)})
+
+    def of_worker() -> Encoder:
+        held = shipped.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]
+
+    return of_worker
+
+
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
