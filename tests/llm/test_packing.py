@@ -130,5 +130,13 @@ def test_workers_do_not_carry_one_tokenizer_into_the_next_job(spark, tokenizer,
         assert np.frombuffer(ids, ID).tolist() == [*ids_of(expected, "Mixed Case"), 1]
 
 
+@pytest.mark.parametrize(("n_docs", "lengths"), [(8, [8]), (11, [8, 8]), (12, [8, 4])])
+def test_the_last_window_is_padded_except_at_a_power_of_two(spark, n_docs, lengths):
+    pieces = pack(documents(spark, rows_of([""] * n_docs)), window=8)
+    windows = [np.frombuffer(ids, ID) for ids in values(assemble(pieces, 8), "ids", by="sequence_id")]
+    assert list(map(len, windows)) == lengths
+    assert np.concatenate(windows).tolist() == [1] * n_docs + [0] * (sum(lengths) - n_docs)
+
+
 def test_an_empty_table(spark):
     assert assemble(pack(documents(spark, []))).isEmpty()

@@ -84,10 +84,15 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 
 def assemble(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """One row per window: its ``ids`` padded with zeros, its ``n_tokens``, and the ``offsets`` where pieces begin."""
+    """One row per window: its ``ids``, its ``n_tokens``, and the ``offsets`` where pieces begin.
+
+    A short window is padded with zeros, unless its length is a power of two.
+    """
+    n_tokens = F.sum("length")
+    n_bytes = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(window).cast("int") * ID.itemsize
     return pieces.groupBy("sequence_id").agg(
-        F.rpad(F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)"), window * ID.itemsize, F.lit(b"\0")).alias("ids"),
-        F.sum("length").alias("n_tokens"),
+        F.rpad(F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)"), n_bytes, F.lit(b"\0")).alias("ids"),
+        n_tokens.alias("n_tokens"),
         F.sort_array(F.collect_list("offset")).alias("offsets"),
     )
 
