@@ -1,7 +1,7 @@
 """Windows by an exact round trip and by hand. All turns here are made up for the tests."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +13,7 @@ from tests.support.rows import values
 from tickloom.llm import chat_template
 from tickloom.llm.chat import Budget, choose_spans, format_windows, read_back
 from tickloom.llm.vocabulary import read_definition
+from tickloom.workspace import as_table
 
 TRICKY = st.lists(st.sampled_from([*chat_template.CONTROL_STRINGS, *"<[\\/s>\n", "INST]"]), max_size=12).map("".join)
 BUDGET = Budget(tokens=200, history_turns=2, history_tokens=70, block_turns=16)
@@ -78,7 +79,7 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, cramped
         values(format_windows(table(each, "conversations", rows), BUDGET), by="first_turn") for each in (spark, cramped)
     )
     assert windows == cut
-    for _, first_turn, n_repeated, n_tokens, text, spans in windows[1:]:
+    for _, first_turn, n_repeated, n_tokens, text, spans, _ in windows[1:]:
         system, *shown = chat_template.parse(text)
         assert n_tokens == len(tokenizer.encode(text).ids) <= BUDGET.tokens
         assert system == rows[0][2:] and 2 <= n_repeated <= 3
@@ -87,6 +88,21 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, cramped
         assert [text[span["start"] : span["end"]] for span in spans] == targets
 
 
+def test_stored_windows_read_back_alike_however_they_are_laid_out(spark):
+    lengths = {1: 1, 2: 9, 3: 15, 4: 16, 5: 17, 6: 40}
+    rows = [row for conv_id, turns in lengths.items() for row in conversation(conv_id, turns)]
+    windows = as_table(format_windows(table(spark, "conversations", rows), BUDGET), "windows")
+    counts = Counter(values(windows, "conv_id"))
+    assert counts[3] > 1
+    assert set(values(windows, "conv_id", "n_windows")) == {
+        (conv_id, counts[conv_id] if turns < BUDGET.block_turns else None) for conv_id, turns in lengths.items()
+    }
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", windows.first_turn.desc())
+    for layout in (windows, backwards, windows.repartition(3, "text")):
+        read = values(read_back(layout), by="conv_id")
+        assert [(conv_id, tuple(rest[:4])) for conv_id, *rest in read] == list(summaries(rows).items())
+
+
 def test_tied_turns_go_by_role_and_then_by_their_whole_text(session):
     rows = [(1, 0, role, f"{start * 40}{end}") for role in ("assistant", "user") for start in "abcdef" for end in "xyz"]
     ((_, *read),) = values(read_back(format_windows(table(session, "conversations", rows[::-1]))))

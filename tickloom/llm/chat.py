@@ -7,7 +7,7 @@ that each of them is a target exactly once.
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
@@ -38,6 +38,7 @@ _WINDOWS = pa.schema(
         "n_tokens": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "n_windows": pa.int64(),
     }
 )
 _SUMMARIES = pa.schema(
@@ -51,6 +52,7 @@ _SUMMARIES = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_WINDOWS_OR_SUMMARIES = _WINDOWS.append(pa.field("summary", pa.struct(_SUMMARIES)))
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokenizer_path:
     The first ``n_repeated`` turns of the text are the system turn and history; the next is turn
     ``first_turn`` of ``conv_id``, counted from 0. No turn is ever cut: one that does not fit beside
     the system turn gets a window of its own, whose ``n_tokens`` shows that it is over the budget.
+    ``n_windows`` counts the conversation's windows, and is null from ``block_turns`` turns on.
 
     Every row is a turn, a repeated one too. Rows go by ``turn`` with null last, then by role and
     text. A null role is an empty one, and the rows without ``conv_id`` are one conversation.
@@ -96,16 +99,24 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what its windows hold, to show that nothing was lost.
 
     ``turns_sha256`` covers each new turn's role and text, each followed by a line break.
-    ``loss_sha256`` covers the unescaped text under the loss mask. A digest must see its input in
-    order, so one task streams a conversation's windows; it does not hold them.
+    ``loss_sha256`` covers the unescaped text under the loss mask.
+
+    A conversation whose ``n_windows`` windows lie side by side is summarised there, and its text is
+    not shuffled. A digest must see its input in order, so the windows of any other one are sent to
+    one task, which streams them and does not hold them.
     """
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (_summary(conv_id, own) for conv_id, own in groupby(_rows(batches), itemgetter("conv_id")))
-        return (pa.RecordBatch.from_pylist(rows, _SUMMARIES) for rows in _in_lists(summaries))
+    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_lists(_summarise_complete(_rows(batches))):
+            yield pa.RecordBatch.from_pylist(rows, _WINDOWS_OR_SUMMARIES)
 
-    in_order = windows.select(*_WINDOWS.names).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(summarise, from_arrow_schema(_SUMMARIES))
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_lists(_summarise_rest(_rows(batches))):
+            yield pa.RecordBatch.from_pylist(rows, _SUMMARIES)
+
+    reduced = windows.select(*_WINDOWS.names).mapInArrow(in_place, from_arrow_schema(_WINDOWS_OR_SUMMARIES))
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return in_order.mapInArrow(gathered, from_arrow_schema(_SUMMARIES))
 
 
 def choose_spans(
@@ -165,7 +176,10 @@ def _in_lists(rows: Iterator[dict]) -> Iterator[list[dict]]:
 
 def _windows(block: dict, parts: list[tuple[str, str, str]], sizes: list[int], budget: Budget) -> Iterator[dict]:
     roles = [turn["role"] for turn in block["turns"]]
-    for repeated, new in choose_spans(roles, sizes, len(roles) - block["n_new"], budget):
+    start = len(roles) - block["n_new"]
+    spans = list(choose_spans(roles, sizes, start, budget))
+    is_only_block = block["turns"][start]["position"] == 0 and block["n_new"] < budget.block_turns
+    for repeated, new in spans:
         shown = [*repeated, *new]
         written = [part for turn in shown for part in parts[turn]]
         ends = list(accumulate(map(len, written)))
@@ -177,10 +191,25 @@ def _windows(block: dict, parts: list[tuple[str, str, str]], sizes: list[int], b
             "n_tokens": sum(sizes[turn] for turn in shown),
             "text": "".join(written),
             "loss_spans": [(start, end) for turn, start, end in texts if turn in new and roles[turn] == ASSISTANT],
+            "n_windows": len(spans) if is_only_block else None,
         }
 
 
-def _summary(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _summarise_complete(windows: Iterator[dict]) -> Iterator[dict]:
+    """Replace each run of windows that is a whole conversation by its ``summary``; at most a block is held."""
+    for (conv_id, n_windows), run in groupby(windows, itemgetter("conv_id", "n_windows")):
+        if n_windows and len(run := sorted(run, key=itemgetter("first_turn"))) == n_windows:
+            yield {"conv_id": conv_id, "summary": _summary(conv_id, run)}
+        else:
+            yield from run
+
+
+def _summarise_rest(rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, summary), windows in groupby(rows, itemgetter("conv_id", "summary")):
+        yield summary or _summary(conv_id, windows)
+
+
+def _summary(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
     for window in windows:
