@@ -55,6 +55,13 @@ def test_a_repeated_row_stays_once_and_a_reused_id_loses_only_its_copy(session,
     assert Counter((doc_id, (text or "").lower()) for doc_id, text in kept) == Counter(expected)
 
 
+def test_verdicts_reach_texts_without_repeated_rows_in_one_scan(session, corpus, capsys):
+    kept = corpus_pipeline.drop_exact_copies(session, load(session, corpus, "documents"), corpus)
+    kept.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert set(values(load(session, corpus, "documents"), "doc_id")) - set(values(kept, "doc_id")) == {COPIED}
+
+
 def test_the_command_on_an_empty_corpus(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", write_corpus(tmp_path, [], []), f"{tmp_path}/windows"])
     corpus_pipeline.main()

@@ -62,15 +62,19 @@ def survivors(docs: DataFrame, verdicts: DataFrame, group: str = "text_key") ->
     """The documents that an operator kept, given its ``doc_id``, ``text_key`` and ``kept`` for every row.
 
     Of the kept rows that share an id and the verdicts' column ``group``, one comes out. Only the
-    exceptions are joined, so the texts are not shuffled while those are few.
+    exceptions are joined, so the texts are not shuffled while those are few. They are read a second
+    time only if a kept row is repeated.
     """
     rows = verdicts.select("doc_id", "text_key", group, "kept").toDF("id", "key", "of", "kept")
     fates = rows.groupBy("id", "key", "of").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     stays = F.col("kept") & (F.row_number().over(Window.partitionBy("id", "of").orderBy("key")) == 1)
     fates = fates.select("id", "key", "rows", stays.alias("stays"))
-    exceptions = broadcast_if_small(fates.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"))
+    exceptions = checkpoint(fates.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"))
 
     keyed = docs.select(*DOCUMENT_COLUMNS, text_key())
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    repeated = keyed.join(exceptions.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text_key"])
-    return keyed.join(exceptions, same, "left_anti").union(repeated).drop("text_key")
+    kept, repeats = keyed.join(broadcast_if_small(exceptions), same, "left_anti"), exceptions.where("stays")
+    if not repeats.isEmpty():
+        repeated = keyed.join(broadcast_if_small(repeats), same, "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["doc_id", "text_key"]))
+    return kept.drop("text_key")
