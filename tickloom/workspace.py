@@ -54,8 +54,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def as_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
-    Unlike a checkpoint, this lets later passes read only some columns, and it resets Spark's size
-    estimate, which a loop of joins would otherwise square again and again until planning stalls.
+    Unlike a checkpoint, this lets later passes read only some columns, in as many tasks as their size
+    needs. It also resets Spark's size estimate, which a loop of joins would otherwise square again and
+    again until planning stalls.
     """
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder, compression="zstd")
@@ -84,9 +85,12 @@ def is_tiny(rows: DataFrame) -> bool:
     return source_bytes(rows) <= broadcast_rows(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count a narrow side of a join. Beyond :func:`broadcast_rows` the join shuffles both sides."""
-    rows = checkpoint(rows)
+def broadcast_if_small(rows: DataFrame, stored: bool = False) -> DataFrame:
+    """Count a narrow side of a join. Beyond :func:`broadcast_rows` the join shuffles both sides.
+
+    The rows are first computed into the shared folder, unless they are ``stored`` already.
+    """
+    rows = rows if stored else checkpoint(rows)
     return rows.hint("broadcast" if rows.count() <= broadcast_rows(rows.sparkSession) else "merge")
 
 
