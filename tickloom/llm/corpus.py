@@ -41,13 +41,16 @@ def texts_of(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return spread(texts, _LEAST_SPLIT_BYTES)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", size: Column | None = None) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", size: Column | None = None, stored: bool = False
+) -> DataFrame:
     """Join ``rows``, of which one ``key`` may hold any share, to a ``table`` with one row per key.
 
     A small table is broadcast; ``size`` says for how many narrow rows each of its rows counts. Of a
-    large table only the busiest keys are broadcast, and the others go through a shuffle join.
+    large table only the busiest keys are broadcast, and the others go through a shuffle join. The
+    table is first computed into the shared folder, unless it is ``stored`` already.
     """
-    table = checkpoint(table)
+    table = table if stored else checkpoint(table)
     total = table.count() if size is None else table.agg(F.sum(size)).first()[0] or 0
     if total <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
@@ -73,8 +76,9 @@ def survivors(docs: DataFrame, verdicts: DataFrame, group: str = "text_key") ->
 
     keyed = docs.select(*DOCUMENT_COLUMNS, text_key())
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    kept, repeats = keyed.join(broadcast_if_small(exceptions), same, "left_anti"), exceptions.where("stays")
+    kept = keyed.join(broadcast_if_small(exceptions, stored=True), same, "left_anti")
+    repeats = exceptions.where("stays")
     if not repeats.isEmpty():
-        repeated = keyed.join(broadcast_if_small(repeats), same, "left_semi")
+        repeated = keyed.join(broadcast_if_small(repeats, stored=True), same, "left_semi")
         kept = kept.union(repeated.dropDuplicates(["doc_id", "text_key"]))
     return kept.drop("text_key")

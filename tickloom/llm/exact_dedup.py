@@ -22,7 +22,7 @@ from tickloom.llm.corpus import look_up, text_key, texts_of
 from tickloom.llm.perfect_hash import PerfectHash
 from tickloom.llm.words import raw_bytes
 from tickloom.operators.series import rows_per_piece
-from tickloom.workspace import checkpoint
+from tickloom.workspace import as_table, checkpoint
 
 # A shard has at most this many slots on average. Shards are halved as the index grows.
 SHARD_SLOTS = 2048
@@ -113,10 +113,11 @@ def resolve(digests: DataFrame, index: DataFrame) -> DataFrame:
     columns = digests.columns
     rows = digests.withColumn("shard", _shard_of_digest(bits))
     parts = F.ceil(F.count("*") / rows_per_piece(digests.sparkSession)).alias("parts")
-    crowded = checkpoint(rows.groupBy("shard").agg(parts).where(F.col("parts") > 1))
+    crowded = as_table(rows.groupBy("shard").agg(parts).where(F.col("parts") > 1), "crowded")
     n_parts = F.coalesce("parts", F.lit(1))
-    asking = look_up(rows, crowded, "shard").withColumn("part", F.pmod(F.xxhash64(*columns), n_parts))
-    answering = look_up(index, crowded, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    asking, answering = (look_up(side, crowded, "shard", stored=True) for side in (rows, index))
+    asking = asking.withColumn("part", F.pmod(F.xxhash64(*columns), n_parts))
+    answering = answering.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         found = _find(questions, shard)
