@@ -56,5 +56,13 @@ def test_every_close_pair_is_found_also_in_crowded_buckets(spark, distance, buck
     assert sorted(values(pairs, "root", "node")) == expected
 
 
+def test_a_dense_ball_of_fingerprints_is_split_without_losing_a_pair(spark):
+    bits = [1 << bit for bit in (0, 1, 2, 3, 32, 33, 34, 35, 36)]
+    nodes = sorted(sum(flipped) for count in range(4) for flipped in combinations(bits, count))
+    expected = [(low, high) for low, high in combinations(nodes, 2) if (low ^ high).bit_count() <= 2]
+    pairs = close_pairs(frame(spark, "node bigint", zip(nodes)), max_distance=2, bucket_limit=8)
+    assert sorted(values(pairs, "root", "node")) == expected
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()

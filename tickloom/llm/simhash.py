@@ -19,7 +19,7 @@ from tickloom.llm.corpus import look_up, text_key, texts_of
 from tickloom.llm.words import as_bytes
 from tickloom.operators.components import least_connected, least_linked
 from tickloom.operators.series import rows_per_piece
-from tickloom.workspace import broadcast_if_small, checkpoint
+from tickloom.workspace import as_table, broadcast_if_small, checkpoint
 
 BITS = 64
 SEED = 42
@@ -35,15 +35,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Texts without words have fingerprint zero and link like any other. Repeated rows get the same
     verdict. A null id is kept only where its whole component has none.
     """
-    prints = checkpoint(fingerprints(docs, shingle_words))
-    classes = checkpoint(prints.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")))
-    roots = least_connected(_contracted(close_pairs(classes.select("node"), max_distance)))
-    roots = roots.union(roots.select("root", "root").distinct())
-    shared = look_up(classes, roots, "node").where(F.col("root").isNotNull() | (F.col("rows") > 1))
-    shared = checkpoint(shared.select("node", F.coalesce("root", "node").alias("root"), "least"))
-    labelled = look_up(shared, shared.groupBy("root").agg(F.min("least").alias("component_id")), "root")
+    prints = as_table(fingerprints(docs, shingle_words), "fingerprints")
+    nodes = as_table(prints.select("node").distinct(), "nodes")
+    roots = least_connected(_contracted(_links(nodes, max_distance, BUCKET_LIMIT)))
+    rooted = checkpoint(look_up(prints, roots, "node", stored=True).withColumn("root", F.coalesce("root", "node")))
+    groups = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
     component = F.coalesce("component_id", "doc_id")
-    return look_up(prints, labelled.select("node", "component_id"), "node").select(
+    return look_up(rooted, groups.where(F.col("rows") > 1).drop("rows"), "root").select(
         "doc_id",
         F.lower(F.lpad(F.hex("node"), BITS // 4, "0")).alias("fingerprint"),
         component.alias("component_id"),
@@ -76,7 +74,12 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Every pair of the distinct fingerprints ``node`` at most that far apart, as ``node`` and a lesser ``root``.
+    """Every pair of the distinct fingerprints ``node`` at most that far apart, as ``node`` and a lesser ``root``."""
+    return _links(nodes, max_distance, bucket_limit).distinct()
+
+
+def _links(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
+    """The close pairs, repeated where they meet under several signatures.
 
     Members of a signature differ in its wildcard or they agree on the whole segment. So the zeros of
     the wildcard are joined to its ones, and only a segment's first variant is joined to itself.
@@ -87,11 +90,12 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
     entries = _signed(nodes.select("node", F.inline(_variants(segments))))
     crowded = _crowded_signatures(nodes, segments, bucket_limit)
     settled = []
-    while masks := [row.mask for row in crowded.select("mask").distinct().collect()]:
-        settled.append(entries.join(crowded, ["value", "mask"], "left_anti"))
-        entries = checkpoint(_narrowed(entries.join(crowded, ["value", "mask"], "left_semi"), masks, max_distance))
-        sizes = entries.groupBy("value", "mask").agg(F.count_distinct("node").alias("size"))
-        crowded = broadcast_if_small(sizes.where(F.col("size") > bucket_limit).drop("size"))
+    while masks := crowded.agg(F.collect_set("mask")).first()[0]:
+        crowded = broadcast_if_small(crowded, stored=True)
+        roomy, tight = (entries.join(crowded, ["value", "mask"], how) for how in ("left_anti", "left_semi"))
+        settled.append(roomy)
+        entries = as_table(_narrowed(tight, masks, max_distance), "signatures")
+        crowded = _still_crowded(entries, bucket_limit)
     entries = reduce(DataFrame.unionByName, settled, entries)
 
     wild_bit = F.col("node").bitwiseAND(F.col("wildcard"))
@@ -101,7 +105,7 @@ def close_pairs(nodes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
     agree = [zero.bitwiseAND(F.col("zero_mask")) == one.bitwiseAND(F.col("mask")), F.col("zero_mask") == F.col("mask")]
     verified = F.bit_count(zero.bitwiseXOR(one)).between(1, max_distance)
     pairs = zeros.join(ones.hint("merge"), [*agree, verified])
-    return pairs.select(F.greatest(zero, one).alias("node"), F.least(zero, one).alias("root")).distinct()
+    return pairs.select(F.greatest(zero, one).alias("node"), F.least(zero, one).alias("root"))
 
 
 def _mask(bits: list[int]) -> int:
@@ -129,11 +133,21 @@ def _crowded_signatures(nodes: DataFrame, segments: list[list[int]], limit: int)
     whole = nodes.select("node", F.explode(F.array_distinct(_variants(segments)["segment"])).alias("whole"))
     sizes = whole.groupBy("whole", F.col("node").bitwiseAND(F.col("whole")).alias("node")).count()
     variants = sizes.where(F.col("count") > limit // 2).select("*", F.inline(_variants(segments)))
-    return broadcast_if_small(_signed(variants.where("segment = whole")).select("value", "mask"))
+    return as_table(_signed(variants.where("segment = whole")).select("value", "mask"), "crowded")
+
+
+def _still_crowded(entries: DataFrame, limit: int) -> DataFrame:
+    """Signatures over the limit. One with too few free bits for that many fingerprints is not, so splitting ends."""
+    can_be_crowded = BITS - F.bit_count("mask") >= limit.bit_length()
+    sizes = entries.where(can_be_crowded).groupBy("value", "mask").count()
+    return as_table(sizes.where(F.col("count") > limit).drop("count"), "crowded")
 
 
 def _narrowed(entries: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Split signatures without losing a pair: of k + 1 parts of the free bits, a close pair agrees on one."""
+    """Split signatures without losing a pair: of k + 1 parts of the free bits, a close pair agrees on one.
+
+    That is never the part with the wildcard, in which a variant's zeros differ from its ones.
+    """
 
     def narrower(mask: int) -> list[int]:
         free = [bit for bit in range(BITS) if not mask >> bit & 1]
@@ -141,7 +155,8 @@ def _narrowed(entries: DataFrame, masks: list[int], max_distance: int) -> DataFr
 
     # Masks follow from the distance alone, so there are few whatever the data.
     splits = entries.sparkSession.createDataFrame(pa.table({"mask": masks, "narrower": list(map(narrower, masks))}))
-    return _signed(entries.join(F.broadcast(splits), "mask").withColumn("mask", F.explode("narrower"))).distinct()
+    parts = entries.join(F.broadcast(splits), "mask").withColumn("mask", F.explode("narrower"))
+    return _signed(parts.where(F.col("mask").bitwiseAND(F.col("wildcard")) == 0))
 
 
 def _contracted(links: DataFrame) -> DataFrame:
@@ -151,7 +166,7 @@ def _contracted(links: DataFrame) -> DataFrame:
         nodes, ends = np.unique(np.concatenate([share["node"], share["root"]]), return_inverse=True)
         return pa.table({"node": nodes, "root": nodes[least_linked(len(nodes), *np.split(ends, 2))]})
 
-    links = checkpoint(links)
+    links = as_table(links, "links")
     shares = links.count() // rows_per_piece(links.sparkSession) + 1
     dealt = links.withColumn("share", F.pmod(F.xxhash64("root"), F.lit(shares)))
     return dealt.groupBy("share").applyInArrow(to_stars, "node bigint, root bigint")
