@@ -52,6 +52,13 @@ def clinic_corpus() -> list[tuple]:
     return rows_of([*letters, "\U0001f600 ZEMBLA, Zemblan", *["Onlyonce 192.0.2.7"] * 5, *others])
 
 
+def shared_by_letters_only() -> set[str]:
+    """The terms of two or more of the nine letters and of no other document, which tell all about the address."""
+    terms = [set(re.findall("[a-z]{4,40}", row[1].lower())) for row in clinic_corpus()]
+    in_letters = Counter(term for letter in terms[:9] for term in letter)
+    return {term for term, letters in in_letters.items() if letters >= 2}.difference(*terms[9:])
+
+
 def test_entities_in_odd_rows_and_in_tangled_fragments(spark):
     draws = random.Random(0)
     rows = odd_rows() + rows_of(("".join(draws.choices(FRAGMENTS, k=9)) for _ in range(1500)), 100)
@@ -70,6 +77,7 @@ def test_very_long_runs_and_very_many_entities_take_neither_the_stack_nor_quadra
 def test_bits_of_disclosure_worked_by_hand(session):
     information = math.log2(192 / 9)
     expected = {"quillon": information, "zembla": information + math.log2(9 / 10)}
+    expected |= dict.fromkeys(shared_by_letters_only(), information)
     assert dict(values(revealing_terms(documents(session, clinic_corpus())))) == pytest.approx(expected)
 
 
@@ -77,10 +85,36 @@ def test_disclosing_terms_are_generalised_or_removed_everywhere(session):
     taxonomy = frame(session, "term string, broader string", [("Zembla", "a country"), ("quillon", "Zembla")])
     rows = clinic_corpus()
     texts = values(sanitise(documents(session, rows), taxonomy=taxonomy), "sanitised", by="doc_id")
-    assert texts[0] == f"{prose(0, 30)} {'z' * 90} Write , [EMAIL] a country"
+    body = re.sub(rf"(?i)\b(?:{'|'.join(shared_by_letters_only())})\b", "", prose(0, 30))
+    assert texts[0] == f"{body}  Write , [EMAIL] a country"
     assert texts[9:11] == ["\U0001f600 a country, Zemblan", "Onlyonce [IP]"]
     assert texts[15:] == [row[1] for row in rows[15:]]
 
 
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark):
+    # The name and the address are made up for the test.
+    bodies = [prose(seed, 200) for seed in range(3)]
+    letters = [f"Quillon: {body} ann@clinic.example" for body in bodies]
+    texts = values(sanitise(documents(spark, rows_of([*letters, *bodies * 5]))), "sanitised", by="doc_id")
+    assert texts == [*(f": {body} [EMAIL]" for body in bodies), *bodies * 5]
+
+
+def test_disclosure_is_that_of_pairing_every_entity_with_every_term(session):
+    texts = [f"{prose(seed, 40)} 192.0.2.{seed % 25} or 198.51.100.{seed % 2}" for seed in range(40)]
+    texts += [*texts[:5], *(prose(seed, 40) for seed in range(30, 100))]
+    held = [(text, {*re.findall("[a-z]{4,40}", text.lower())}, {*text.split()[-3::2]}) for text in texts]
+    with_term, expected = Counter(term for _, terms, _ in held for term in terms), {}
+    for entity in set().union(*(entities for _, _, entities in held[:45])):
+        naming = [(text, terms) for text, terms, entities in held if entity in entities]
+        information = math.log2(len(texts) / len(naming))
+        for term in with_term:
+            together = [text for text, terms in naming if term in terms]
+            bits = information + math.log2(len(together) / with_term[term]) if len(set(together)) >= 2 else 0
+            if bits >= information / 1.5:
+                expected[term] = max(bits, expected.get(term, 0))
+    found = revealing_terms(documents(session, rows_of(texts)), Disclosure(strictness=1.5))
+    assert expected and dict(values(found)) == pytest.approx(expected)
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).isEmpty()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import with_computed
 from tickloom.llm import spans
 from tickloom.llm.corpus import look_up, text_key, texts_of
-from tickloom.workspace import broadcast_rows, checkpoint
+from tickloom.workspace import as_table, broadcast_rows, checkpoint
 
 
 def _digits(value: Column) -> Column:
@@ -66,12 +66,11 @@ TERM = r"\p{L}{4,40}"
 class Disclosure:
     """When a term gives an entity away: it tells 1 / ``strictness`` or more of the entity's information.
 
-    The two co-occur in a document if they stand within ``context`` characters of each other. They
-    must do so in ``min_texts`` different texts, since any rare word would else disclose its neighbours.
+    The two co-occur in a document that holds both, however far apart. They must do so in ``min_texts``
+    different texts, since any rare word would else disclose the entities of its document.
     """
 
     strictness: float = 1.05
-    context: int = 80
     min_texts: int = 2
 
 
@@ -108,25 +107,39 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure(), taxonomy: D
 
 
 def revealing_terms(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """Each disclosing ``term`` with the most ``bits`` that it tells of any entity, counted over all rows."""
-    texts = texts_of(docs, text_key())
-    mentions = checkpoint(_mentions(texts, disclosure.context))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    pairs = checkpoint(
-        mentions.select("row", "text_key", "entity", F.explode("terms").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_key").alias("texts"))
-        .where(F.col("texts") >= disclosure.min_texts)
-    )
-    terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    if pairs.count() <= broadcast_rows(docs.sparkSession):
-        terms = terms.join(F.broadcast(pairs), "term", "left_semi")
-    counted = pairs.join(terms.groupBy("term").agg(F.count("*").alias("with_term")), "term").join(entities, "entity")
+    """Each disclosing ``term`` with the most ``bits`` that it tells of any entity, counted over all rows.
 
+    All counts are of whole documents. Only entities and terms that cannot reach the threshold go unpaired.
+    """
+    texts = texts_of(docs, text_key())
+    mentions = as_table(_mentions(texts), "mentions")
     information = F.log2(docs.count() / F.col("with_entity"))
+    n_texts, recurs = F.count("*").alias("texts"), F.col("texts") >= disclosure.min_texts
+
+    # A term in more documents than this falls short even if it is in all of the entity's.
+    ceiling = F.ceil(F.col("with_entity") * F.pow(2, information - information / disclosure.strictness))
+    named = mentions.select("text_key", "copies", F.explode("entities").alias("entity"))
+    entities = named.groupBy("entity").agg(F.sum("copies").alias("with_entity"), n_texts).where(recurs)
+    entities = checkpoint(entities.select("entity", "with_entity", ceiling.alias("ceiling")))
+    named = look_up(named, entities, "entity", "inner", stored=True)
+
+    worded = mentions.select("text_key", F.explode("terms").alias("term"))
+    candidates = checkpoint(worded.groupBy("term").agg(n_texts).where(recurs).select("term"))
+    terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    if candidates.count() <= broadcast_rows(docs.sparkSession):
+        terms = terms.join(F.broadcast(candidates), "term", "left_semi")
+    highest = entities.agg(F.max("ceiling")).first()[0] or 0
+    rare = terms.groupBy("term").agg(F.count("*").alias("with_term"))
+    worded = look_up(worded, rare.where(F.col("with_term").between(disclosure.min_texts, highest)), "term", "inner")
+
+    counted = (
+        named.join(worded.hint("merge"), "text_key")
+        .where(F.col("with_term") <= F.col("ceiling"))
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("together"), n_texts)
+    )
     bits = information + F.log2(F.col("together") / F.col("with_term"))
-    disclosing = counted.where((bits > 0) & (bits >= information / disclosure.strictness))
+    disclosing = counted.where(recurs & (bits > 0) & (bits >= information / disclosure.strictness))
     return disclosing.groupBy("term").agg(F.max(bits).alias("bits"))
 
 
@@ -154,23 +167,19 @@ def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term))
 
 
-def _mentions(texts: DataFrame, context: int) -> DataFrame:
-    """One row per entity found, as a digest, with its ``row`` and the ``terms`` around it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per different text with an entity: its ``entities`` as digests, its ``terms`` and its ``copies``."""
 
-    def with_surroundings(between: Callable[[Column, Column], Column]) -> Column:
-        def mention(span: Column) -> Column:
-            # The text is padded by one blank at each end, so a word at the edge of a slice is a cut one.
-            before = between(F.greatest(span["start"] - context, F.lit(0)), span["start"] + 1)
-            after = between(span["end"] + 1, span["end"] + context + 2)
-            whole_words = F.regexp_replace(F.concat_ws(" ", before, after), r"^\p{L}+|(?<!\p{L})\p{L}++\z", "")
-            entity = F.xxhash64(span["kind"], F.regexp_replace(F.lower(span["value"]), "[ ()-]", ""))
-            return F.struct(entity.alias("entity"), _terms(whole_words).alias("terms"))
-
-        return F.transform("entities", mention)
+    def digest(span: Column) -> Column:
+        return F.xxhash64(span["kind"], F.regexp_replace(F.lower(span["value"]), "[ ()-]", ""))
 
     found = with_computed(texts, entities=_entities(F.col("text"))).where(F.array_size("entities") > 0)
-    described = spans.with_slices(F.concat(F.lit(" "), "text", F.lit(" ")), with_surroundings)
-    return found.withColumn("row", F.monotonically_increasing_id()).select("row", "text_key", F.inline(described))
+    described = found.select(
+        "text_key",
+        F.array_distinct(F.transform("entities", digest)).alias("entities"),
+        F.array_distinct(_terms(F.col("text"))).alias("terms"),
+    )
+    return described.groupBy("text_key", "entities", "terms").agg(F.count("*").alias("copies"))
 
 
 def _replacements(revealing: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
