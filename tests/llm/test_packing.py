@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, normalizers
 from tests.llm.support import documents, odd_rows, prose, rows_of
 from tests.support.faults import failing_once
 from tests.support.rows import to_pandas, values
-from tickloom.llm.packing import ID, assemble, pack, with_checksums
+from tickloom.llm.packing import ID, LEAST_QUANTUM, WINDOW, assemble, pack, with_checksums
 from tickloom.llm.round_robin import CREDIT_PER_TOKEN, RoundRobin
 from tickloom.llm.vocabulary import Encoder, read_definition
 
@@ -84,8 +84,9 @@ def test_the_closed_form_sends_what_the_loop_sends(queues, window):
     assert output == played(totals, weights, window)
 
 
-def test_every_id_of_odd_rows_lies_once_in_a_full_window(session, tokenizer):
-    pieces = pack(documents(session, odd_rows()), window=256)
+@pytest.mark.parametrize("weights", [None, {"site0": 2, "site1": 1, "site2": 1}])
+def test_every_id_of_odd_rows_lies_once_in_a_full_window(session, tokenizer, weights):
+    pieces = pack(documents(session, odd_rows()), weights, window=256)
     windows = {number: np.frombuffer(ids, ID) for number, ids in values(assemble(pieces, 256), "sequence_id", "ids")}
     placed, used = Counter(), []
     for doc_id, start, length, checksum, doc_tokens, number, offset, *_ in values(with_checksums(pieces)):
@@ -113,11 +114,31 @@ def test_every_window_holds_the_target_proportions_despite_lost_tasks(spark, wei
     assert ((complete - targets).cumsum().abs() <= 3).all(axis=None)
 
 
-def test_rare_sources_share_a_queue_and_unweighted_ones_come_last(spark):
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_rare_sources_keep_their_shares_in_whole_turns_despite_lost_tasks(spark, hot_rows):
+    sources = [f"site{number}" for number in range(200)] + ["hot"] * hot_rows
+    docs = documents(spark, [(seed, prose(seed), "en", source, 0) for seed, source in enumerate(sources)])
+    pieces = to_pandas(pack(failing_once(docs))).sort_values(["sequence_id", "offset"])
+    held = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    targets = WINDOW * held.sum() / pieces.length.sum()
+    assert ((held[:-1] - targets).cumsum().abs() <= LEAST_QUANTUM + targets).all(axis=None)
+    at_an_end = (pieces.start + pieces.length == pieces.doc_tokens) | (pieces.offset + pieces.length == WINDOW)
+    assert (pieces[~at_an_end & (pieces.offset > 0) & (pieces.source != "hot")].length == LEAST_QUANTUM).all()
+    assert pieces.groupby("doc_id").start.is_monotonic_increasing.all()
+
+
+def test_sources_of_few_long_documents_get_their_share_of_every_window(spark):
+    rows = [(seed, prose(seed, 30), "en", "web", 0) for seed in range(198)]
+    rows += [(seed, prose(seed, 2000), "en", f"books{seed}", 0) for seed in (198, 199)]
+    held = to_pandas(pack(documents(spark, rows))).pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    assert ((held[:-1] - WINDOW * held.sum() / held.sum().sum()).abs() <= 3).all(axis=None)
+
+
+def test_unweighted_sources_come_last(spark):
     docs = documents(spark, [(seed, prose(seed, 20), "en", f"site{seed}", 0) for seed in range(200)])
-    pieces = to_pandas(pack(docs))
-    assert len(pieces) <= 200 + pieces.sequence_id.max()
     assert values(pack(docs, {"site7": 1}), "doc_id", by="sequence_id offset")[0] == 7
+    order = values(pack(docs, {"site7": 1, "site9": 1e-30}), "doc_id", by="sequence_id offset")
+    assert order[: order.count(9) + 1] == [7] + [9] * order.count(9)
 
 
 def test_workers_do_not_carry_one_tokenizer_into_the_next_job(spark, tokenizer, tmp_path):

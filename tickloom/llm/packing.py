@@ -4,20 +4,22 @@ Every source is a queue of tokens. Deficit round-robin interleaves the queues in
 window's worth per round, and the stream is cut into windows. Only the last window has padding.
 
 Texts are tokenised once into a table in the shared folder. From each task's token counts alone,
-every document learns its place in its queue, and is then cut where it lies; no token is shuffled
-until :func:`assemble` gathers the windows.
+every document learns its place in its queue, and is then cut where it lies. While every source has a
+turn in every round, no token is shuffled until :func:`assemble` gathers the windows. Otherwise there
+can be any number of sources, and the turns are shuffled by round to add up their positions.
 """
 
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import texts_of
-from tickloom.llm.round_robin import RoundRobin, Turns, ranges
+from tickloom.llm.round_robin import RoundRobin, Turns, ranges, saved_turns
 from tickloom.llm.vocabulary import Encoder, shared_encoder
 from tickloom.llm.words import in_slices, raw_bytes
 from tickloom.workspace import as_table, broadcast_if_small, checkpoint
@@ -25,13 +27,17 @@ from tickloom.workspace import as_table, broadcast_if_small, checkpoint
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 
-# Sources due fewer tokens a window than this share one queue, so that their documents are not shredded.
+# A source due fewer tokens a window than this saves up until it has so many, so that its documents are not shredded.
 LEAST_QUANTUM = 16
 
 # Ids are stored end to end as little-endian unsigned 32-bit numbers.
 ID = np.dtype("<u4")
 
-_TOKENS = "doc_id bigint, source string, queue int, shard int, place bigint, doc_tokens bigint, ids binary"
+_TOKENS = "doc_id bigint, source string, queue binary, shard int, place bigint, doc_tokens bigint, ids binary"
+_TURNS = (
+    "doc_id bigint, source string, doc_tokens bigint, queue binary, waits boolean, "
+    "round bigint, place bigint, start bigint, length bigint, ids binary"
+)
 _PIECES = (
     "doc_id bigint, source string, doc_tokens bigint, "
     "start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
@@ -57,24 +63,30 @@ def pack(
     """
     if window < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("the window must be positive, and no weight negative")
-    source = F.coalesce("source", F.lit(""))
-    own_queue = _sources_with_own_queue(docs.select(source.alias("source")), weights, window)
-    queue = F.array_position(F.lit(own_queue).cast("array<string>"), source).cast("int")
-    queued = texts_of(docs, "source", queue.alias("queue"))
+    queued = texts_of(docs, "source", F.coalesce("source", F.lit("")).cast("binary").alias("queue"))
     tokens = as_table(_tokenised(queued, shared_encoder(docs.sparkSession, tokenizer_path), end_id), "tokens")
 
     shards = checkpoint(tokens.groupBy("queue", "shard").agg(F.sum("doc_tokens").alias("tokens")))
-    totals = dict(shards.groupBy("queue").agg(F.sum("tokens")).collect())
-    lengths = [totals.get(number, 0) for number in range(len(own_queue) + 1)]
-    shares = lengths
-    if weights is not None:
-        shares = [sum(weights[name] for name in weights.keys() - own_queue), *(weights[name] for name in own_queue)]
-    order = RoundRobin.of(lengths, shares, window)
-
-    ahead = F.sum("tokens").over(Window.partitionBy("queue").orderBy("shard")) - F.col("tokens")
-    placed = tokens.join(broadcast_if_small(shards.select("queue", "shard", ahead.alias("ahead"))), ["queue", "shard"])
-    placed = placed.withColumn("place", F.col("ahead") + F.col("place"))
-    return placed.mapInArrow(lambda batches: (_cut(each, order, window) for each in in_slices(batches, "ids")), _PIECES)
+    queues = _queues(shards, weights, window)
+    ahead = _ahead("tokens", Window.partitionBy("queue").orderBy("shard"))
+    shards = shards.select("queue", "shard", ahead.alias("ahead"))
+
+    def placed(by_shard: DataFrame) -> DataFrame:
+        joined = tokens.join(broadcast_if_small(by_shard), ["queue", "shard"])
+        return joined.withColumn("place", F.col("ahead") + F.col("place"))
+
+    if not queues.where(F.col("quantum") < LEAST_QUANTUM).isEmpty():
+        saving = placed(shards.join(queues, "queue"))
+        turns = saving.mapInArrow(lambda batches: map(_turns, in_slices(batches, "ids")), _TURNS)
+        return _in_windows(_positioned(turns), window)
+
+    # No quantum is small, so there are at most window / LEAST_QUANTUM queues with a weight, and as many without.
+    few = sorted(queues.select("queue", "total", "weight").collect())
+    names = [bytes(row.queue) for row in few]
+    order = RoundRobin.of([row.total for row in few], [row.weight for row in few], window)
+    return placed(shards).mapInArrow(
+        lambda batches: (_cut(each, names, order, window) for each in in_slices(batches, "ids")), _PIECES
+    )
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -97,13 +109,24 @@ def assemble(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _sources_with_own_queue(sources: DataFrame, weights: Mapping[str, float] | None, window: int) -> list[str]:
-    """At most ``window / LEAST_QUANTUM`` sources. Without weights, a share of the rows stands for one of the tokens."""
-    if weights is not None:
-        least = sum(weights.values()) * LEAST_QUANTUM / window
-        return sorted(name for name, weight in weights.items() if weight and weight >= least)
-    large = sources.groupBy("source").count().where(F.col("count") >= sources.count() * LEAST_QUANTUM / window)
-    return sorted(row.source for row in large.collect())
+def _queues(shards: DataFrame, weights: Mapping[str, float] | None, window: int) -> DataFrame:
+    """Each queue's ``total`` of tokens, ``weight``, ``quantum`` and ``stagger``, and whether it ``waits`` till last."""
+    queues = shards.groupBy("queue").agg(F.sum("tokens").alias("total"))
+    if weights is None:
+        queues = queues.withColumn("weight", F.col("total"))
+    else:
+        given = [(name.encode(), float(weight)) for name, weight in weights.items()]
+        given = shards.sparkSession.createDataFrame(given, "queue binary, weight double")
+        queues = queues.join(given, "queue", "left").fillna(0.0, ["weight"])
+    waits = F.col("weight") == 0
+    weighted, waiting = queues.agg(F.sum("weight"), F.sum(F.when(waits, F.col("total")))).first()
+    share = F.when(waits, F.col("total") / waiting).otherwise(F.try_divide("weight", F.lit(weighted)))
+    stagger = F.pmod(F.xxhash64("queue"), F.lit(2**32)) / 2**32
+    return queues.withColumns({"waits": waits, "quantum": window * share, "stagger": stagger})
+
+
+def _ahead(length: str, order: WindowSpec) -> Column:
+    return F.sum(length).over(order) - F.col(length)
 
 
 def _binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -136,9 +159,10 @@ def _tokenised(queued: DataFrame, encoder: Callable[[], Encoder], end_id: int) -
     return queued.mapInArrow(tokenise, _TOKENS)
 
 
-def _cut(docs: pa.RecordBatch, order: RoundRobin, window: int) -> pa.RecordBatch:
+def _cut(docs: pa.RecordBatch, names: list[bytes], order: RoundRobin, window: int) -> pa.RecordBatch:
     """Cut documents at the ends of their queue's turns and of windows. The pieces reuse the buffer of ids."""
-    queues, places, lengths = (docs[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
+    queues = pc.index_in(docs["queue"], pa.array(names, docs["queue"].type)).to_numpy()
+    places, lengths = (docs[name].to_numpy() for name in ("place", "doc_tokens"))
     by_queue = []
     for queue in np.unique(queues):
         rows = np.flatnonzero(queues == queue)
@@ -161,3 +185,52 @@ def _cut(docs: pa.RecordBatch, order: RoundRobin, window: int) -> pa.RecordBatch
             "ids": _binary(raw_bytes(docs["ids"])[0], np.append(0, np.cumsum(length))),
         }
     )
+
+
+def _turns(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Cut documents at the ends of their queue's turns, and give each part the round in which it is sent."""
+    columns = ("place", "doc_tokens", "total", "quantum", "stagger")
+    places, lengths, totals, quanta, staggers = (docs[name].to_numpy() for name in columns)
+    doc, place, length, rounds = saved_turns(places, places + lengths, totals, quanta, staggers, LEAST_QUANTUM)
+    return pa.record_batch(
+        {
+            **{name: docs[name].take(doc) for name in ("doc_id", "source", "doc_tokens", "queue", "waits")},
+            # A tiny weight's round can be beyond any integer, but the bits of a double sort as the double does.
+            "round": rounds.view(np.int64),
+            "place": place,
+            "start": place - places[doc],
+            "length": length,
+            "ids": _binary(raw_bytes(docs["ids"])[0], np.append(0, np.cumsum(length))),
+        }
+    )
+
+
+def _positioned(turns: DataFrame) -> DataFrame:
+    """Each turn's ``position`` in the stream, summed over ranges of rounds, then their rounds, then their turns."""
+    key = ["waits", "round"]
+    rounds = turns.groupBy(key).agg(F.sum("length").alias("tokens"))
+    rounds = checkpoint(rounds.repartitionByRange(*key).withColumn("part", F.spark_partition_id()))
+    parts = rounds.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+    parts = parts.select("part", _ahead("tokens", Window.orderBy("part")).alias("before"))
+    before = F.col("before") + _ahead("tokens", Window.partitionBy("part").orderBy(key))
+    rounds = rounds.join(F.broadcast(parts), "part").select(*key, before.alias("before"))
+    position = F.col("before") + _ahead("length", Window.partitionBy(key).orderBy("queue", "place"))
+    return turns.join(broadcast_if_small(rounds), key).withColumn("position", position)
+
+
+def _in_windows(turns: DataFrame, window: int) -> DataFrame:
+    """Cut positioned turns at the ends of windows."""
+    sequences = F.expr(f"sequence(position DIV {window}, (position + length - 1) DIV {window})")
+    position, opening = F.col("position"), F.col("sequence_id") * window
+    first = F.greatest(position, opening)
+    length = F.least(position + F.col("length"), opening + window) - first
+    return turns.withColumn("sequence_id", F.explode(sequences)).select(
+        "doc_id",
+        "source",
+        "doc_tokens",
+        (F.col("start") + first - position).alias("start"),
+        length.alias("length"),
+        "sequence_id",
+        (first - opening).alias("offset"),
+        F.substring("ids", (first - position) * ID.itemsize + 1, length * ID.itemsize).alias("ids"),
+    )

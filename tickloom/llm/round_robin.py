@@ -24,6 +24,25 @@ def ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return owner, np.arange(len(owner)) + (first + counts - np.cumsum(counts))[owner]
 
 
+def saved_turns(
+    starts: np.ndarray, stops: np.ndarray, totals: np.ndarray, quanta: np.ndarray, staggers: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut non-empty spans into turns of ``least`` tokens or more: each part's span, start, length and round.
+
+    Every span comes with its queue's total, quantum and stagger, and needs nothing of other queues. A
+    queue with a smaller quantum carries its deficit over several rounds. It sends a turn once it has
+    earned the fraction ``stagger`` of it and owes the rest, so that equal queues do not all send at once.
+    Quanta never change: when a queue runs dry the rounds get shorter, which keeps the others' proportions.
+    """
+    price = np.rint(np.maximum(quanta, least) * CREDIT_PER_TOKEN).astype(np.int64)
+    span, turn = ranges(((starts + 1) * CREDIT_PER_TOKEN - 1) // price, (stops * CREDIT_PER_TOKEN - 1) // price)
+    first = turn * price[span] // CREDIT_PER_TOKEN
+    end = np.minimum((turn + 1) * price[span] // CREDIT_PER_TOKEN, totals[span])
+    rounds = np.where(quanta[span] < least, np.floor((first + staggers[span] * (end - first)) / quanta[span]), turn)
+    start = np.maximum(starts[span], first)
+    return span, start, np.minimum(stops[span], end) - start, rounds
+
+
 class Turns(NamedTuple):
     """Stretches of tokens sent in one turn: which span each is of, where in its queue and where in the output."""
 
