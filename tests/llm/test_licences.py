@@ -76,6 +76,23 @@ def test_notices_are_named_only_when_their_sentences_are_all_there_in_order(spar
     assert values(scanned.where("doc_id = 4"), "sentences") == [["AS-IS", "MIT-NOTICE", "MIT-GRANT"]]
 
 
+def test_every_match_of_a_wording_counts_in_lines_without_stops(spark):
+    # The notices and their holders are made up for the test.
+    holders = "Copyright 2019 Example Works\nAll rights reserved\nCopyright 2020 Sample Labs\nAll rights reserved"
+    cases = [
+        ("Licensed under CC BY 4.0\nLicensed under CC BY-NC 4.0", ["CC-BY-4.0", "CC-BY-NC-4.0"], "restricted", False),
+        (
+            "Licensed under GPL v2 or later\nReleased under MIT\nLicensed under GPL v3 or later",
+            ["GPL-2.0-or-later", "MIT", "GPL-3.0-or-later"],
+            "copyleft",
+            False,
+        ),
+        (f"{holders}\nReleased under MIT", ["MIT"], "permissive", False),
+    ]
+    scanned = scan_licences(documents(spark, rows_of(case[0] for case in cases)))
+    assert values(scanned, "licences", "category", "needs_review", by="doc_id") == [case[1:] for case in cases]
+
+
 def test_odd_rows_have_no_licence_and_a_notice_at_the_end_of_a_long_text_is_found(spark):
     rows = odd_rows() + rows_of([f"{prose(0, 60_000)} {'-' * 200_000} Released under the MIT License."], 100)
     categories = values(scan_licences(documents(spark, rows)), "category", by="doc_id")

@@ -80,8 +80,8 @@ class Rule(NamedTuple):
     sequence: str
 
 
-# "All rights reserved" directly ahead of a grant is a formula of that notice.
-_HEAD = "(?:ALL-RIGHTS (?:COPYRIGHT )*+)?"
+# "All rights reserved" directly ahead of a grant is a formula of that notice, which each further holder may repeat.
+_HEAD = "(?:ALL-RIGHTS (?:COPYRIGHT (?:ALL-RIGHTS )?+)*+)?"
 _GNU_TAIL = "(?:GNU-USEFUL )?(?:GNU-SEE )?(?:GNU-COPY )?"
 _BSD = "BSD-GRANT BSD-SOURCE BSD-BINARY "
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import with_computed
+from tickloom.llm import spans
 from tickloom.llm.corpus import texts_of
 from tickloom.llm.licence_rules import CATEGORIES, CUES, NEUTRAL, RULES, SENTENCES
 
@@ -63,10 +64,13 @@ def _identifiers(sentence: Column) -> Column:
 
     def found(identifier: str, wording: str) -> Column:
         pattern = rf"\b{_NOT_DENIED}{wording}(?!\S)"
-        name = F.regexp_replace(F.regexp_extract(sentence, pattern, 0), pattern, identifier)
-        located = F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), name.alias("name"))
-        return F.when(sentence.rlike(pattern), located)
 
-    known = F.sort_array(F.array_compact(F.array(*(found(*each) for each in SENTENCES))))
+        def located(match: Column) -> Column:
+            name = F.regexp_replace(match["value"], pattern, identifier)
+            return F.struct(match["start"].alias("at"), name.alias("name"))
+
+        return F.when(sentence.rlike(pattern), F.transform(spans.matches(sentence, pattern), located))
+
+    known = F.sort_array(F.flatten(F.array_compact(F.array(*(found(*each) for each in SENTENCES)))))
     names = F.replace(F.upper(F.array_join(known["name"], ",")), F.lit(" "), F.lit("-"))
     return F.split(F.regexp_replace(names, "^$", UNKNOWN), ",")
