@@ -80,6 +80,15 @@ def test_texts_that_stray_from_their_language_are_rejected_once_long_enough(spar
     assert all(values(apply_rules(documents(spark, rows), {}), "kept"))
 
 
+def test_the_smallest_of_very_many_languages_is_judged_by_its_own_reference(spark):
+    # The language labels are made up for the test.
+    rows = [(seed, prose(seed), f"lang{seed}", "site", 0) for seed in range(1000)]
+    docs = documents(spark, [*rows, (1000, prose(0, 100, "de").upper(), "capitals", "site", 0)])
+    references = language_references(docs, min_words=100)
+    assert values(apply_rules(docs, references), "kept") == [True] * 1001
+    assert len(references) == 1001
+
+
 def test_references_of_odd_rows_and_of_an_empty_table(spark):
     assert language_references(documents(spark, odd_rows())).keys() == {"en"}
     assert language_references(documents(spark, [])) == {}

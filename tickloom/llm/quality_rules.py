@@ -45,12 +45,11 @@ class Reference(NamedTuple):
     word_counts: list[int]
 
 
-def language_references(
-    docs: DataFrame, common_words: int = 16, min_words: int = 2_000, max_languages: int = 1_000
-) -> dict[str, Reference]:
-    """The references of the ``max_languages`` largest languages that have ``min_words`` words or more.
+def language_references(docs: DataFrame, common_words: int = 16, min_words: int = 2_000) -> dict[str, Reference]:
+    """The references of all languages that have ``min_words`` words or more.
 
     Words are counted within each task before they are shuffled. A null language has no reference.
+    The references are gathered in one mapping, since a document without its own is compared with them all.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,14 +76,14 @@ def language_references(
     languages = leading.groupBy("lang").agg(
         counts_of("class").alias("classes"), counts_of("word").alias("words"), counts_of("all")["words"].alias("total")
     )
-    largest = languages.where(F.col("total") >= min_words).orderBy(F.desc("total"), "lang").take(max_languages)
+    sizeable = languages.where(F.col("total") >= min_words).collect()
     return {
         language: Reference(
             [classes[name] for name in CHARACTER_CLASSES],
             sorted(words),
             [*(words[word] for word in sorted(words)), total - sum(words.values())],
         )
-        for language, classes, words, total in largest
+        for language, classes, words, total in sorted(sizeable, key=lambda row: (-row.total, row.lang))
     }
 
 
