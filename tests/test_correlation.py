@@ -1,5 +1,6 @@
 """Correlations computed tile by tile, and the groups that their links make."""
 
+import tracemalloc
 from functools import reduce
 
 import numpy as np
@@ -29,6 +30,53 @@ def returns(spark, matrix):
     return frame(spark, "symbol string, bar_ts timestamp, log_return double", rows)
 
 
+@pytest.fixture(scope="module")
+def chains():
+    """1,500 symbols, shuffled into 100 chains."""
+    return np.random.default_rng(7).permutation([f"S{index:04}" for index in range(1500)]).reshape(100, 15).tolist()
+
+
+@pytest.fixture(scope="module")
+def wide_matrix(chains):
+    """Times by symbols: neighbours share factors, the first chain is all twins, and the second starts late."""
+    factors = np.random.default_rng(8).normal(size=(len(chains), 90, 20))
+    factors[1, :35] = np.nan
+    columns = {
+        symbol: own[:, index : index + 5].sum(axis=1)
+        for chain, own in zip(chains, factors)
+        for index, symbol in enumerate(chain)
+    }
+    return pd.DataFrame(columns | dict.fromkeys(chains[0], factors[0, :, 0])).sort_index(axis=1)
+
+
+@pytest.fixture
+def wide_returns(spark, wide_matrix):
+    rows = wide_matrix.rename(index=lambda time: minute(300 * time)).stack().reset_index()
+    return spark.createDataFrame(rows, "bar_ts timestamp, symbol string, log_return double")
+
+
+@pytest.fixture
+def task_megabytes(spark, monkeypatch):
+    """The peak memory of every Arrow task, added up."""
+    megabytes = spark.sparkContext.accumulator(0.0)
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def traced(step):
+        def run(batches):
+            tracemalloc.start()
+            try:
+                yield from step(batches)
+                megabytes.add(tracemalloc.get_traced_memory()[1] / 1e6)
+            finally:
+                tracemalloc.stop()
+
+        return run
+
+    monkeypatch.setattr(frames, "mapInArrow", lambda rows, step, schema: map_in_arrow(rows, traced(step), schema))
+    return megabytes
+
+
 @pytest.mark.parametrize("blocks", [1, 7])
 def test_the_best_peers_are_those_of_the_full_matrix(matrix, returns, blocks):
     exact = matrix.corr(min_periods=30)
@@ -49,6 +97,13 @@ def test_groups_follow_chains_of_links_across_tiles(matrix, returns, blocks):
     assert values(linked_groups(returns, returns.select("symbol").distinct(), blocks=blocks), by="symbol") == expected
 
 
+@pytest.mark.parametrize(("blocks", "tiles"), [(1, 1), (2, 3)])
+def test_wide_tiles_are_grouped_without_holding_all_their_pairs(chains, wide_returns, task_megabytes, blocks, tiles):
+    groups = linked_groups(wide_returns, wide_returns.select("symbol").distinct(), blocks=blocks)
+    assert values(groups, by="symbol") == sorted((symbol, min(chain), 15) for chain in chains for symbol in chain)
+    assert 0 < task_megabytes.value < 30 * tiles
+
+
 def test_slices_add_up_to_the_whole_and_keep_equal_values_exactly_flat():
     rows = np.random.default_rng(2).normal(size=(4, 60))
     rows[0, 40:], rows[1, :40], rows[2] = np.nan, 0.1, 1e3 + 1e-4 * rows[2]

@@ -1,14 +1,18 @@
 """Which symbols move together, by Pearson's correlation over the times that two symbols share.
 
 Exact answers need every pair to be weighed, but no pair needs to become a row. Symbols are hashed
-into blocks, and Spark brings each two blocks together as a *tile*. A task streams a tile's returns
-a week at a time through a few matrix products, so neither its memory nor the number of blocks
-depends on the length of the history. It gives back only what can matter: each symbol's best peers,
-or one link per symbol. Spark then merges the tiles' answers.
+into blocks, and Spark brings each two blocks together as a *tile*. A task cuts the blocks into strips
+and weighs two strips, a *patch*, at a time: their returns pass week by week from a temporary file
+through a few matrix products. It therefore holds the pairs of one patch only, and the number of blocks
+does not depend on the length of the history. It gives back only what can matter: each symbol's best
+peers, or one link per symbol. Spark then merges the tiles' answers.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import combinations_with_replacement, product
 from math import ceil, sqrt
+from tempfile import TemporaryFile
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +31,17 @@ from tickloom.workspace import broadcast_if_small, checkpoint
 # Correlations are ranked and compared to this many decimals, so that noise breaks no tie.
 DECIMALS = 6
 
-# A block holds about this many symbols at most; a tile's moments then take 200 MB.
+# A block holds about this many symbols at most; a task has one week of two blocks' returns in memory.
 _BLOCK_SYMBOLS = 2048
 
-# Rows of a tile evaluated at once; also the size below which a block is not split for parallelism.
+# The side of a patch, whose moments take 3 MB; also the size below which a block is not split for parallelism.
 _STRIP_SYMBOLS = 256
 
 _SLICE_MINUTES = 7 * clock.MINUTES_PER_DAY
 
+# One slice of a strip's returns: the row numbers the strip's symbols, and the column the slice's times.
+_CELLS = pa.schema({"row": pa.int32(), "column": pa.int32(), "log_return": pa.float64()})
+
 
 def closest_peers(
     returns: DataFrame, places: int = 5, min_shared: int = MIN_SHARED_RETURNS, blocks: int | None = None
@@ -72,60 +79,94 @@ def block_count(symbols: int, cores: int) -> int:
     return ceil(max(1, symbols / _BLOCK_SYMBOLS, min(symbols / _STRIP_SYMBOLS, sqrt(2 * cores))))
 
 
-class _Tile(NamedTuple):
-    """Two blocks' symbols in name order, with each pair's shared times and its correlation or NaN."""
+class _Patch(NamedTuple):
+    """Two strips as positions among their tile's symbols, with each pair's shared times and its correlation or NaN."""
 
-    own: pa.Array
-    others: pa.Array
+    own: np.ndarray
+    others: np.ndarray
     shared: np.ndarray
     correlation: np.ndarray
 
+    def from_each_side(self) -> list["_Patch"]:
+        """The patch as each of its strips sees it."""
+        mirrored = _Patch(self.others, self.own, self.shared.T, self.correlation.T)
+        return [self] if np.array_equal(self.own, self.others) else [self, mirrored]
+
+
+class _Tile(NamedTuple):
+    """Two blocks' symbols in name order, and their patches, in which each strip meets the others in that order."""
+
+    symbols: pa.Array
+    patches: Iterator[_Patch]
+
     @classmethod
     def of(cls, batches: Iterator[pa.RecordBatch], min_shared: int) -> "_Tile":
         """From rows in order of ``slice``, the first of which only lists the symbols."""
         slices = (pa.Table.from_batches(runs).combine_chunks() for _, runs in consecutive_groups(batches, ["slice"]))
         roster = next(slices).sort_by("symbol")
-        blocks = roster["block"].to_numpy()
-        own, others = (roster["symbol"].combine_chunks().filter(blocks == end(blocks)) for end in (min, max))
-        strips = [slice(start, start + _STRIP_SYMBOLS) for start in range(0, len(own), _STRIP_SYMBOLS)]
-        moments = [Moments.empty(len(own[strip]), len(others)) for strip in strips]
-        for packs in slices:
-            x, y = _as_matrices(packs, own, others)
-            for index, strip in enumerate(strips):
-                moments[index] = moments[index].merged(Moments.of(x[strip], y))
-        correlation = np.concatenate([each.correlation(min_shared) for each in moments])
-        if own == others:
-            np.fill_diagonal(correlation, np.nan)
-        return cls(own, others, np.concatenate([each.shared for each in moments]), correlation)
-
-    def from_each_side(self) -> list["_Tile"]:
-        """The tile as each of its blocks sees it."""
-        mirrored = _Tile(self.others, self.own, self.shared.T, self.correlation.T)
-        return [self] if self.own == self.others else [self, mirrored]
-
-
-def _as_matrices(packs: pa.Table, *sides: pa.Array) -> list[np.ndarray]:
-    """For each list of symbols, their returns by the times that occur in ``packs``; NaN where there is none."""
-    lists = packs["points"].combine_chunks()
+        return cls(roster["symbol"].combine_chunks(), _patches(roster, slices, min_shared))
+
+
+def _strips(roster: pa.Table) -> tuple[list[np.ndarray], Iterator[tuple[int, int]]]:
+    """A tile's strips as positions in ``roster``, and the numbers of each two that make a patch."""
+    blocks, partner = roster["block"].to_numpy(), roster["partner"][0].as_py()
+    own, others = (
+        [side[start : start + _STRIP_SYMBOLS] for start in range(0, len(side), _STRIP_SYMBOLS)]
+        for side in (np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks == partner))
+    )
+    if blocks[0] == partner:
+        return own, combinations_with_replacement(range(len(own)), 2)
+    return own + others, product(range(len(own)), range(len(own), len(own) + len(others)))
+
+
+def _patches(roster: pa.Table, slices: Iterator[pa.Table], min_shared: int) -> Iterator[_Patch]:
+    """Each patch over the whole history. The slices arrive only once, so they are put aside in a file."""
+    strips, pairs = _strips(roster)
+    with TemporaryFile() as file:
+        widths = []
+        with pa.ipc.new_file(file, _CELLS) as writer:
+            for packs in slices:
+                times = pc.unique(pc.struct_field(pc.list_flatten(packs["points"]), "time")).sort()
+                widths.append(len(times))
+                for strip in strips:
+                    writer.write_batch(_as_cells(packs, roster["symbol"].take(strip), times))
+        stored = pa.ipc.open_file(file)
+
+        def matrices(strip: int) -> Iterator[np.ndarray]:
+            for index, width in enumerate(widths):
+                rows, columns, values = map(np.asarray, stored.get_batch(index * len(strips) + strip).columns)
+                matrix = np.full((len(strips[strip]), width), np.nan)
+                matrix[rows, columns] = values
+                yield matrix
+
+        for own, other in pairs:
+            moments = reduce(Moments.merged, map(Moments.of, matrices(own), matrices(other)))
+            correlation = moments.correlation(min_shared)
+            if own == other:
+                np.fill_diagonal(correlation, np.nan)
+            yield _Patch(strips[own], strips[other], moments.shared, correlation)
+
+
+def _as_cells(packs: pa.Table, symbols: pa.ChunkedArray, times: pa.Array) -> pa.RecordBatch:
+    """The returns that ``symbols`` have in ``packs``, as cells of a matrix of those by ``times``."""
+    lists = packs["points"].take(pc.index_in(symbols, packs["symbol"])).combine_chunks()
     points = lists.flatten()
-    times, column = np.unique(points.field("time").to_numpy(), return_inverse=True)
-    matrix = np.full((len(packs) + 1, len(times)), np.nan)
-    matrix[lists.value_parent_indices().to_numpy(), column] = points.field("log_return").to_numpy()
-    return [matrix[pc.index_in(side, packs["symbol"]).fill_null(len(packs)).to_numpy()] for side in sides]
+    cells = [lists.value_parent_indices(), pc.index_in(points.field("time"), times), points.field("log_return")]
+    return pa.record_batch(cells, schema=_CELLS)
 
 
-def _best_in_tile(whole: _Tile, places: int) -> Iterator[pa.RecordBatch]:
-    for tile in whole.from_each_side():
-        score = np.nan_to_num(np.round(tile.correlation, DECIMALS), nan=-np.inf)
+def _best_in_tile(tile: _Tile, places: int) -> Iterator[pa.RecordBatch]:
+    for patch in (side for whole in tile.patches for side in whole.from_each_side()):
+        score = np.nan_to_num(np.round(patch.correlation, DECIMALS), nan=-np.inf)
         for _ in range(places):
             rows = np.flatnonzero(score.max(axis=1) >= -1)
             cells = rows, score.argmax(axis=1)[rows]
             yield pa.record_batch(
                 {
-                    "symbol": tile.own.take(rows),
-                    "peer": tile.others.take(cells[1]),
-                    "n_shared": tile.shared[cells].astype(np.int64),
-                    "correlation": tile.correlation[cells],
+                    "symbol": tile.symbols.take(patch.own[rows]),
+                    "peer": tile.symbols.take(patch.others[cells[1]]),
+                    "n_shared": patch.shared[cells].astype(np.int64),
+                    "correlation": patch.correlation[cells],
                     "score": score[cells],
                 }
             )
@@ -134,11 +175,11 @@ def _best_in_tile(whole: _Tile, places: int) -> Iterator[pa.RecordBatch]:
 
 def _links_in_tile(tile: _Tile, threshold: float) -> Iterator[pa.RecordBatch]:
     """One link per symbol, to the least symbol that it reaches within the tile."""
-    both = pa.concat_arrays([tile.own, tile.others]).to_numpy(zero_copy_only=False)
-    symbols, node = np.unique(both, return_inverse=True)
-    rows, columns = np.nonzero(np.round(tile.correlation, DECIMALS) >= threshold)
-    root = least_linked(len(symbols), node[rows], node[len(tile.own) + columns])
-    yield pa.record_batch({"node": symbols, "root": symbols[root]}).filter(root != np.arange(len(symbols)))
+    root = nodes = np.arange(len(tile.symbols))
+    for patch in tile.patches:
+        rows, columns = np.nonzero(np.round(patch.correlation, DECIMALS) >= threshold)
+        root = least_linked(len(nodes), root[patch.own[rows]], root[patch.others[columns]])[root]
+    yield pa.record_batch({"node": tile.symbols, "root": tile.symbols.take(root)}).filter(root != nodes)
 
 
 def _per_tile(
