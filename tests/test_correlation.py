@@ -2,6 +2,7 @@
 
 import tracemalloc
 from functools import reduce
+from importlib import import_module
 
 import numpy as np
 import pandas as pd
@@ -64,6 +65,8 @@ def task_megabytes(spark, monkeypatch):
 
     def traced(step):
         def run(batches):
+            # Arrow imports pandas on first use, which would count against a new worker's first task.
+            import_module("pandas")
             tracemalloc.start()
             try:
                 yield from step(batches)
@@ -104,6 +107,26 @@ def test_wide_tiles_are_grouped_without_holding_all_their_pairs(chains, wide_ret
     assert 0 < task_megabytes.value < 30 * tiles
 
 
+@pytest.mark.parametrize(("blocks", "tiles"), [(1, 1), (2, 3)])
+def test_wide_tiles_are_ranked_without_holding_all_their_pairs(
+    wide_matrix, wide_returns, task_megabytes, blocks, tiles
+):
+    exact, lengths = wide_matrix.corr(min_periods=30), wide_matrix.count()
+    expected = [
+        (symbol, place, peer, min(lengths[symbol], lengths[peer]), pytest.approx(exact[symbol][peer]))
+        for symbol in exact
+        for place, peer in enumerate(exact[symbol].drop(symbol).round(6).nlargest(5).index, 1)
+    ]
+    assert values(closest_peers(wide_returns, blocks=blocks), by="symbol place") == expected
+    assert 0 < task_megabytes.value < 30 * tiles
+
+
+def test_empty_blocks_repeat_no_peer(returns):
+    peers = closest_peers(returns.where("symbol IN ('loner0', 'loner1', 'twin')"), blocks=3)
+    assert values(peers.where("symbol = 'loner1'"), "peer", by="place") == ["loner0", "twin"]
+    assert peers.count() == 6
+
+
 def test_slices_add_up_to_the_whole_and_keep_equal_values_exactly_flat():
     rows = np.random.default_rng(2).normal(size=(4, 60))
     rows[0, 40:], rows[1, :40], rows[2] = np.nan, 0.1, 1e3 + 1e-4 * rows[2]

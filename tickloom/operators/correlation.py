@@ -156,21 +156,28 @@ def _as_cells(packs: pa.Table, symbols: pa.ChunkedArray, times: pa.Array) -> pa.
 
 
 def _best_in_tile(tile: _Tile, places: int) -> Iterator[pa.RecordBatch]:
+    """Each symbol's best peers. Those so far stand ahead of a patch's, so that ties go by name."""
+    leaders = np.full((3, len(tile.symbols), max(places, 0)), np.nan)
     for patch in (side for whole in tile.patches for side in whole.from_each_side()):
-        score = np.nan_to_num(np.round(patch.correlation, DECIMALS), nan=-np.inf)
-        for _ in range(places):
-            rows = np.flatnonzero(score.max(axis=1) >= -1)
-            cells = rows, score.argmax(axis=1)[rows]
-            yield pa.record_batch(
-                {
-                    "symbol": tile.symbols.take(patch.own[rows]),
-                    "peer": tile.symbols.take(patch.others[cells[1]]),
-                    "n_shared": patch.shared[cells].astype(np.int64),
-                    "correlation": patch.correlation[cells],
-                    "score": score[cells],
-                }
-            )
-            score[cells] = -np.inf
+        challengers = np.broadcast_arrays(patch.correlation, patch.shared, patch.others)
+        field = np.concatenate([leaders[:, patch.own], challengers], axis=2)
+        score = np.fmax(np.round(field[0], DECIMALS), -np.inf)
+        rows = np.arange(len(patch.own))
+        for place in range(places):
+            best = score.argmax(axis=1)
+            leaders[:, patch.own, place] = np.where(score[rows, best] >= -1, field[:, rows, best], np.nan)
+            score[rows, best] = -np.inf
+    rows, columns = np.nonzero(~np.isnan(leaders[0]))
+    correlation, shared, peers = leaders[:, rows, columns]
+    yield pa.record_batch(
+        {
+            "symbol": tile.symbols.take(rows),
+            "peer": tile.symbols.take(peers.astype(np.int64)),
+            "n_shared": shared.astype(np.int64),
+            "correlation": correlation,
+            "score": np.round(correlation, DECIMALS),
+        }
+    )
 
 
 def _links_in_tile(tile: _Tile, threshold: float) -> Iterator[pa.RecordBatch]:
